@@ -30,6 +30,9 @@ from keyloom.plans.lookups.by_value import (
     reverse_lookup_all_terms,
     reverse_lookup_as_of,
 )
+from keyloom.plans.models.behaviour import coverage_segments, unusual_keys
+from keyloom.plans.models.owners import learned_owner_groups, same_owner_model
+from keyloom.plans.models.values import misfiled_value_model
 from keyloom.plans.quality.backfill import (
     account_tables_reconciliation,
     backfill_duplicate_audit,
@@ -127,6 +130,11 @@ __all__ = [
     "approx_split_points",
     "approx_profile_sizes",
     "new_key_prefilter",
+    "coverage_segments",
+    "unusual_keys",
+    "same_owner_model",
+    "learned_owner_groups",
+    "misfiled_value_model",
     "stream_hourly_feed_health",
     "stream_index_load",
     "stream_new_values",

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.frames import union_all
 from keyloom.operators.skew import lookup_join, spread_by
 from keyloom.sources.scratch import materialize, materialize_counted
 
@@ -27,12 +28,35 @@ def connected_components(edges: DataFrame, piece_size: int = PIECE_SIZE) -> Data
     return _follow_parents(_contract(edges, piece_size), F.coalesce).withColumnRenamed("label", "component")
 
 
-def label_groups(nodes: DataFrame, edges: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """(node, smallest, size) for distinct `nodes`: the smallest node and size of each one's component."""
+def components_with_sizes(edges: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """(node, smallest, size) for every node on an edge: the smallest node and the size of its component."""
     members = connected_components(edges, piece_size)
     groups = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    labelled = nodes.join(lookup_join(members, groups, ["component"]), "node", "left")
-    return labelled.select(
+    return lookup_join(members, groups, ["component"]).drop("component")
+
+
+def bounded_components(edges: DataFrame, max_size: int) -> DataFrame:
+    """`components_with_sizes`, with those over `max_size` broken up along their weakest edges.
+
+    Each pass drops the edges of an oversize component whose whole-number `strength` is not above its
+    mean. Nodes that lose all their edges are no longer listed.
+    """
+    is_oversize = F.col("size") > max_size
+    finished = []
+    while True:
+        members, oversize = materialize_counted(components_with_sizes(edges), is_oversize)
+        finished.append(members.where(~is_oversize))
+        if not oversize:
+            return union_all(finished)
+        inside = lookup_join(edges, members.where(is_oversize).withColumnRenamed("node", "src"), ["src"])
+        means = inside.groupBy("smallest").agg(F.avg("strength").alias("mean"))
+        stronger = lookup_join(inside, means, ["smallest"]).where(F.col("strength") > F.col("mean"))
+        edges = materialize(stronger.select("src", "dst", "strength"))
+
+
+def with_singletons(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, smallest, size) for all distinct `nodes`; one that `members` lacks is a group of its own."""
+    return nodes.join(members, "node", "left").select(
         "node", F.coalesce("smallest", "node").alias("smallest"), F.coalesce("size", F.lit(1)).alias("size")
     )
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import is_blank
 from keyloom.model import ENTRY, MAX_HOLDERS, VALUE
-from keyloom.operators.graph import label_groups
+from keyloom.operators.graph import components_with_sizes, with_singletons
 from keyloom.operators.skew import top_per_group
 
 
@@ -33,7 +33,7 @@ def shared_identifiers(entries: DataFrame, max_holders: int = MAX_HOLDERS) -> Da
 def member_pairs(groups: DataFrame, first: str, second: str) -> DataFrame:
     """The ordered pairs within each of `small_groups`: at most 45 for a group of ten."""
     firsts = groups.select("*", F.posexplode("members").alias("_place", first))
-    later: Column = F.slice("members", F.col("_place") + 2, F.size("members"))
+    later = F.slice("members", F.col("_place") + 2, F.size("members"))
     return firsts.withColumn(second, F.explode(later)).drop("members", "_place")
 
 
@@ -47,4 +47,4 @@ def clusters(entries: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """(phonenum, cluster_id, cluster_size) for every key; a cluster is named after its smallest key."""
     keys = entries.select(F.col("phonenum").alias("node")).distinct()
     edges = spanning_edges(shared_identifiers(entries, max_holders))
-    return label_groups(keys, edges).toDF("phonenum", "cluster_id", "cluster_size")
+    return with_singletons(keys, components_with_sizes(edges)).toDF("phonenum", "cluster_id", "cluster_size")

@@ -148,11 +148,14 @@ class Table:
         self._commit(self._fold(version) if self._key and len(parts) > MAX_PARTS else version)
         return part
 
+    def folders(self) -> list[str]:
+        """The data folders of the latest version, for tools that read plain files."""
+        return [f"{self.path}/data/{part.folder}" for part in self.version().parts]
+
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions and failed writes, removable once no job is running."""
-        used = {part.folder for part in self.version().parts}
-        names = files.matching_names(self.spark, f"{self.path}/data/*")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        folders = {f"{self.path}/data/{name}" for name in files.matching_names(self.spark, f"{self.path}/data/*")}
+        return sorted(folders - set(self.folders()))
 
     def _commit(self, version: Version) -> None:
         version = replace(version, number=version.number + 1)

@@ -33,15 +33,23 @@ def stream_index_load(
 def stream_new_values(
     spark: SparkSession, source: Source | str, out: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each account value that the index lacks for its subscriber, once, when it first arrives."""
+    """Append each account value that the index lacks for its subscriber, once, when it first arrives.
+
+    The index enters the stream's state once, with the first batch, instead of being joined to every batch.
+    """
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
-    indexed = inputs.index().where(F.col("attriname").isin(*DAILY_VID.labels.values())).select(*ENTRY).distinct()
-    sighted = with_novelty(sighted_entries(inputs, [DAILY_VID]), ENTRY, F.min("date").alias("date"))
-    firsts = sighted.where("is_new").drop("is_new")
+    snapshot = outputs.table("_streams/new-values-start")
+    if not snapshot.exists():
+        snapshot.replace(inputs.index().where(F.col("attriname").isin(*DAILY_VID.labels.values())).select(*ENTRY))
+    indexed = spark.readStream.schema(", ".join(f"{name} string" for name in ENTRY)).parquet(*snapshot.folders())
+
+    # Only a sighting has a date.
+    both = sighted_entries(inputs, [DAILY_VID]).unionByName(indexed, allowMissingColumns=True)
+    states = with_novelty(both, ENTRY, F.min("date").alias("date"), F.bool_or(F.col("date").isNull()).alias("indexed"))
+    fresh = states.where(F.col("is_new") & ~F.col("indexed")).select(*ENTRY, "date")
     table = outputs.table("new_values")
-    # Joining last means that the index is asked about a value once, not once per sighting.
-    run(firsts, outputs, "new-values", pace, lambda batch, name: table.put(batch.join(indexed, list(ENTRY), "left_anti"), name))
-    return contents(table, firsts.schema)
+    run(fresh, outputs, "new-values", pace, table.put)
+    return contents(table, fresh.schema)
 
 
 def stream_standing_lookups(

@@ -35,12 +35,13 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(_plain(row) for row in table.to_pylist())
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, folder: Path | str) -> None:
-    """The result has the columns, types and rows of the job's SQL statement."""
+def assert_matches_sql(result: DataFrame, job: Callable, folder: Path | str) -> int:
+    """The result has the columns, types and rows of the job's SQL statement. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, expected_sql(job))
     assert _layout(actual.schema) == _layout(expected.schema)
     got, wanted = bag(actual), bag(expected)
     assert got == wanted, f"extra: {_some(got - wanted)}, missing: {_some(wanted - got)}"
+    return actual.num_rows
 
 
 @contextmanager
