@@ -14,8 +14,9 @@ _PADDING = "decode('{}'::BLOB)".format("".join(f"\\x{code:02X}" for code in rang
 def expected_sql(job: Callable) -> str | None:
     """One self-contained query for a job run with its defaults; None if SQL cannot state its result."""
     statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not statement.exists():
-        return None
+    return with_common_views(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def with_common_views(query: str) -> str:
     views = Path(__file__).with_name("common.sql").read_text(encoding="utf-8")
-    query = f"{views}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
-    return query.replace("$PADDING", _PADDING)
+    return f"{views}\nSELECT * FROM (\n{query})".replace("$PADDING", _PADDING)

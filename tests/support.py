@@ -4,13 +4,19 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.expected import expected_sql
+from keyloom.sources import files
+from keyloom.sources.inputs import Source
+from keyloom.sources.table import Table
 
 TABLES = (
     "daily_hardware", "daily_passwd", "daily_profile", "daily_vid", "raw_profile", "raw_usernames", "raw_usernames2",
@@ -35,6 +41,20 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(_plain(row) for row in table.to_pylist())
 
 
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """Rows as a sorted list of tuples, with nulls first."""
+    return sorted(bag(rows).elements(), key=lambda row: [(value is not None, value) for value in row])
+
+
+def published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    return Table(spark, f"{out}/{name}").read()
+
+
+def overlay(source: str, out: str, *names: str) -> Source:
+    """The tables of `source`, but the named ones as a job has written them to `out`."""
+    return Source(source, {name: f"{out}/{name}" for name in names})
+
+
 def assert_matches_sql(result: DataFrame, job: Callable, folder: Path | str) -> int:
     """The result has the columns, types and rows of the job's SQL statement. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, expected_sql(job))
@@ -64,6 +84,41 @@ def as_on_a_cluster(spark: SparkSession):
     })
 
 
+@contextmanager
+def stop_before_publishing(table: str, after: int = 0, publish: bool = False) -> Iterator[None]:
+    """Expect a job to die once it has written a table's files, `after` so many good versions of that table.
+
+    With `publish`, it dies just after making them visible instead.
+    """
+    create_text, attempts = files.create_text, count()
+
+    def stopping(spark: SparkSession, folder: str, name: str, text: str) -> None:
+        stops = folder.endswith(f"/{table}/_versions") and next(attempts) >= after
+        if publish or not stops:
+            create_text(spark, folder, name, text)
+        if stops:
+            raise OSError("stopped by the test")
+
+    with patch.object(files, "create_text", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards holds the physical plan of every query run inside, as Spark's event log would record it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList(max(0, store.executionsCount() - 50), 50)
+        return [listed.apply(no) for no in range(listed.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    plans = []
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
 def _some(rows: Counter) -> str:
     return f"{rows.total()} {str(list(rows)[:3])[:600]}"
 
