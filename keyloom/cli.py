@@ -1,4 +1,4 @@
-"""The command line: `python -m keyloom daily|backfill|job ...`, or the same through `spark-submit`."""
+"""The command line: `python -m keyloom COMMAND ...`, or the same through `spark-submit`."""
 
 import argparse
 import inspect
@@ -9,11 +9,13 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from keyloom import jobs
-from keyloom.config import ConfigError, parse_config
+from keyloom.config import ConfigError, RunConfig, parse_config
 from keyloom.functions.times import start_of
+from keyloom.plans.loads.catch_up import catch_up
 from keyloom.session import build_session
 from keyloom.sources import files
 from keyloom.sources.outputs import Outputs
+from keyloom.sources.table import Table
 from keyloom.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,11 @@ log = logging.getLogger(__name__)
 _USAGE_ERROR = 2
 _PARSERS = {bool: lambda text: text.lower() == "true", int: int, float: float, str: str}
 
+# Defaults for these suit the sample tables only, so a real run has to name its own.
+_SAMPLE_DEFAULTS = ("day", "load_time", "secret")
+
+_CONFIG_HELP = "the configuration file, on any file system that Spark can read"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. Wrong arguments or settings write nothing; a failing job raises its error."""
@@ -28,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("keyloom").setLevel(logging.INFO)
     try:
-        arguments.run(build_session(f"keyloom {arguments.command}"), arguments)
+        arguments.run(arguments)
     except ConfigError as error:
         log.error("%s", error)
         return _USAGE_ERROR
@@ -38,25 +45,39 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyloom", description="Build and maintain the index and the profile table.")
     commands = parser.add_subparsers(dest="command", required=True)
+    places = argparse.ArgumentParser(add_help=False)
+    places.add_argument("--source", required=True, help="a folder of tables, or catalog:DATABASE")
+    places.add_argument("--out", required=True, help="the folder to publish tables in")
 
     daily = commands.add_parser("daily", help="load one day of the feeds")
     daily.add_argument("day", type=_day, help="yyyyMMdd")
-    daily.add_argument("config", help="the configuration file, on any file system that Spark can read")
+    daily.add_argument("config", help=_CONFIG_HELP)
     daily.set_defaults(run=_daily)
 
     backfill = commands.add_parser("backfill", help="load the whole history")
     backfill.add_argument("date", nargs="?", help="ignored; lets a scheduler call both runs alike")
-    backfill.add_argument("config", help="the configuration file, on any file system that Spark can read")
+    backfill.add_argument("config", help=_CONFIG_HELP)
     backfill.set_defaults(run=_backfill)
 
-    job = commands.add_parser("job", help="run any job by name")
-    job.add_argument("name", choices=jobs.__all__, metavar="name", help=", ".join(jobs.__all__))
-    job.add_argument("--source", required=True, help="a folder of tables, or catalog:DATABASE")
-    job.add_argument("--out", required=True, help="the folder to publish tables in")
-    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter; @FILE reads it from a file")
+    missed = commands.add_parser("catch-up", parents=[places], help="load the missed days of the device feed")
+    missed.add_argument("--max-days", type=int, help="stop after this many days")
+    missed.set_defaults(run=_catch_up)
+
+    job = commands.add_parser("job", parents=[places], help="run any job by name")
+    job.add_argument("name", choices=jobs.__all__, metavar="name", help="one of those that `list` shows")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, or NAME=@FILE")
     job.add_argument("--every", help="keep a stream running, with a batch at this interval, such as '5 minutes'")
     job.add_argument("--files-per-batch", type=int, help="the most files of a feed that a stream takes at a time")
+    job.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     job.set_defaults(run=_job)
+
+    listing = commands.add_parser("list", help="show all jobs, or describe one")
+    listing.add_argument("name", nargs="?", choices=jobs.__all__, metavar="name")
+    listing.set_defaults(run=_list)
+
+    unused = commands.add_parser("unused", help="show the data folders that a table no longer needs")
+    unused.add_argument("table", help="the folder of a published table")
+    unused.set_defaults(run=_unused)
     return parser
 
 
@@ -68,39 +89,85 @@ def _day(text: str) -> str:
     return text
 
 
-def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    config = parse_config(files.read_text(spark, arguments.config))
+def _daily(arguments: argparse.Namespace) -> None:
+    spark = build_session(f"keyloom daily {arguments.day}")
+    config = _read_config(spark, arguments.config)
     jobs.daily_run(spark, config.source, config.out, arguments.day, config.index, config.profile).show()
 
 
-def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    config = parse_config(files.read_text(spark, arguments.config))
+def _backfill(arguments: argparse.Namespace) -> None:
+    spark = build_session("keyloom backfill")
+    config = _read_config(spark, arguments.config)
     jobs.backfill_run(spark, config.source, config.out, config.index, config.profile).show()
 
 
-def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _catch_up(arguments: argparse.Namespace) -> None:
+    days = catch_up(build_session("keyloom catch-up"), arguments.source, arguments.out, arguments.max_days)
+    log.info("loaded %d days: %s", len(days), ", ".join(days))
+
+
+def _job(arguments: argparse.Namespace) -> None:
     """A job that writes does so in `--out`; the result of one that only reports is published there."""
+    spark = build_session(f"keyloom {arguments.name}")
     job = getattr(jobs, arguments.name)
     accepted = inspect.signature(job).parameters
     parameters = dict(_parameter(spark, job, setting) for setting in arguments.set)
-    if "secret" in accepted and "secret" not in parameters:
-        raise ConfigError(f"{arguments.name} needs --set secret=@FILE")
+    for name in _SAMPLE_DEFAULTS:
+        if name in accepted and accepted[name].default is not None and name not in parameters:
+            raise ConfigError(f"{arguments.name} needs --set {name}=...")
     if "pace" in accepted:
         parameters["pace"] = Pace(arguments.files_per_batch, arguments.every)
     if "out" in accepted:
-        job(spark, arguments.source, arguments.out, **parameters)
+        result = job(spark, arguments.source, arguments.out, **parameters)
     else:
-        Outputs(spark, arguments.out).table(arguments.name).replace(job(spark, arguments.source, **parameters))
+        result = Outputs(spark, arguments.out).table(arguments.name).replace(job(spark, arguments.source, **parameters))
+    if arguments.show:
+        result.show(arguments.show)
+
+
+def _list(arguments: argparse.Namespace) -> None:
+    if not arguments.name:
+        for name in jobs.__all__:
+            print(f"{name}\n    {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+        return
+    job = getattr(jobs, arguments.name)
+    print(inspect.getdoc(job), end="\n\n")
+    for name in _settable(job):
+        print(f"--set {name}=... (default {inspect.signature(job).parameters[name].default})")
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    for folder in Table(build_session("keyloom unused"), arguments.table).unused_folders():
+        print(folder)
+
+
+def _read_config(spark: SparkSession, path: str) -> RunConfig:
+    return parse_config(_read_file(spark, path))
+
+
+def _read_file(spark: SparkSession, path: str) -> str:
+    if not files.exists(spark, path):
+        raise ConfigError(f"there is no file {path}")
+    return files.read_text(spark, path)
+
+
+def _settable(job: Callable) -> dict[str, Callable[[str], object]]:
+    """The parameters of a job that can be given as text, each with its parser."""
+    parsers = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        types = [each for each in get_args(parameter.annotation) or [parameter.annotation] if each in _PARSERS]
+        if types and name not in ("source", "out"):
+            parsers[name] = _day if name == "day" else _PARSERS[types[0]]
+    return parsers
 
 
 def _parameter(spark: SparkSession, job: Callable, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
-    parameter = inspect.signature(job).parameters.get(name)
-    types = (get_args(parameter.annotation) or [parameter.annotation]) if parameter else []
-    parse = next((_PARSERS[each] for each in types if each in _PARSERS), None)
-    if parse is None or name in ("source", "out"):
+    parse = _settable(job).get(name)
+    if parse is None:
         raise ConfigError(f"{job.__name__} has no parameter {name!r} that can be set")
+    value = _read_file(spark, text[1:]).rstrip("\n") if text.startswith("@") else text
     try:
-        return name, parse(files.read_text(spark, text[1:]).rstrip("\n") if text.startswith("@") else text)
-    except ValueError as error:
+        return name, parse(value)
+    except (ValueError, argparse.ArgumentTypeError) as error:
         raise ConfigError(f"{name} cannot be {text!r}") from error

@@ -14,6 +14,10 @@ feed_rows AS (
     )
 ),
 sightings AS (SELECT * FROM feed_rows WHERE row_key IS NOT NULL),
+dated_rows AS (
+    SELECT * FROM (SELECT *, epoch(try_strptime(day, '%Y%m%d'))::BIGINT AS start FROM feed_rows)
+    WHERE regexp_full_match(day, '[0-9]{8}') AND start IS NOT NULL
+),
 
 -- Every row of the history under the daily column names; row_key is null where the key is rejected.
 history_rows AS (

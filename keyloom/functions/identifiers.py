@@ -24,7 +24,7 @@ def _passes_id_check(number: Column) -> Column:
 
 
 def verdict(label: Column, number: Column) -> Column:
-    """"bad_form", "bad_check" or "ok" for a number filed under one of the labels in `FORMS`."""
+    """Judge a number filed under one of the labels in `FORMS` as "bad_form", "bad_check" or "ok"."""
     well_formed = F.coalesce(*[F.when(label == name, number.rlike(form)) for name, form in FORMS.items()])
     checks_out = (
         F.when(label == "imsi", True)

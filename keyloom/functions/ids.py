@@ -16,7 +16,9 @@ def document_id(key: Column | str, label: Column | str, basis: Column | str) ->
         F.lit('","attrivalue":"'), basis,
         F.lit('"}'),
     )
-    return F.regexp_replace(F.md5(text), r"\A0+(?=.)", "")
+    zero = F.lit("0")
+    # A digest of zeros alone is stripped to nothing, the only result that sorts below "0".
+    return F.greatest(F.ltrim(F.md5(text), zero), zero)
 
 
 def pseudonym(key: Column | str, secret: Column) -> Column:

@@ -84,3 +84,8 @@ def canonical_key(row_key: Column | str) -> Column:
     """The key that a stored key ought to be; null if it does not end in a well-formed number."""
     number = F.substring_index(row_key, "_", -1)
     return F.when(_is_bare_number(number) & number.rlike(r"\A[0-9]+\z"), _salted(number))
+
+
+def recovered_key(phonenum: Column | str) -> Column:
+    """The store key of any text whose last run of digits is a well-formed number; otherwise null."""
+    return canonical_key(F.regexp_extract(phonenum, r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1))

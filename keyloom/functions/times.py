@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import quotient
+
 HOUR = 3_600
 DAY = 86_400
 
@@ -30,9 +32,4 @@ def hour_start(time: Column) -> Column:
 
 def epoch_seconds(moment: Column) -> Column:
     """Whole milliseconds, divided toward zero: half a second before 1970 is 0, not -1."""
-    return F.call_function("div", F.unix_millis(moment.cast("timestamp")), F.lit(1000))
-
-
-def or_zero(number: Column | str) -> Column:
-    """Null as 0, which is how the stores write an unknown time."""
-    return F.coalesce(number, F.lit(0))
+    return quotient(F.unix_millis(moment.cast("timestamp")), 1000)

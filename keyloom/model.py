@@ -50,6 +50,9 @@ ACCOUNT_FIELDS = (
     "website", "webaccount", "appname", "appaccount",
 )
 
+# The device fields whose changes are worth following.
+TRACKED_DEVICE_FIELDS = ("imei", "imsi", "model")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -64,7 +67,7 @@ class Feed:
     family: str
     fields: tuple[str, ...]
     also_indexed: tuple[str, ...] = ()
-    renames: Mapping[str, str] = field(default_factory=dict)
+    renames: Mapping[str, str] = field(default_factory=dict, compare=False)
     is_history: bool = False
 
     @property

@@ -1,23 +1,24 @@
 """From wide feed rows to profile cells, and from cell versions to current values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import trim
-from keyloom.model import CELL, CELL_VERSION
+from keyloom.model import CELL, CELL_VERSION, INDEXED_FEEDS, LABELS
 from keyloom.operators.frames import greatest_per_group, to_long
+from keyloom.sources.scratch import small_table
 
 
-def as_text(names: Sequence[str]) -> dict[str, Column]:
+def as_text(names: Iterable[str]) -> dict[str, Column]:
     """Columns as untouched cell values, by qualifier."""
-    return {name: F.col(name).cast("string") for name in names}
+    return {name: F.expr(f"CAST(`{name}` AS STRING)") for name in names}
 
 
-def trimmed(names: Sequence[str]) -> dict[str, Column]:
+def trimmed(names: Iterable[str]) -> dict[str, Column]:
     """Columns as trimmed cell values, by qualifier."""
-    return {name: trim(F.col(name).cast("string")) for name in names}
+    return {name: trim(text) for name, text in as_text(names).items()}
 
 
 def latest(value: Column | str, order: Sequence[str] = ("ts",)) -> Column:
@@ -32,15 +33,15 @@ def latest(value: Column | str, order: Sequence[str] = ("ts",)) -> Column:
 def latest_cells(
     rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str] = ("row_key",), order: Sequence[str] = ("ts",)
 ) -> DataFrame:
-    """The winning value of each field of each key: (*keys, qualifier, *order, value).
+    """The `latest` value of each field of each key: (*keys, qualifier, *order, value).
 
     Rows are merged while they are still wide, so the shuffle carries a key once and not once a field.
     """
-    slots = {qualifier: f"_{no}" for no, qualifier in enumerate(values)}
-    fields = rows.select(*keys, *order, *[values[qualifier].alias(slot) for qualifier, slot in slots.items()])
-    merged = fields.groupBy(*keys).agg(*[latest(slot, order).alias(slot) for slot in slots.values()])
-    cells = to_long(merged, keys, {qualifier: F.col(slot) for qualifier, slot in slots.items()}, "qualifier", "_cell")
-    return cells.select(*keys, "qualifier", "_cell.*")
+    slots = [f"_{no}" for no in range(len(values))]
+    fields = rows.select(*keys, *order, *values.values()).toDF(*keys, *order, *slots)
+    winners = [f"max(nvl2({slot}, struct({', '.join(order)}, {slot} AS value), NULL)) AS {slot}" for slot in slots]
+    merged = fields.groupBy(*keys).agg(*map(F.expr, winners))
+    return to_long(merged, keys, dict(zip(values, slots)), "qualifier", "_cell").select(*keys, "qualifier", "_cell.*")
 
 
 def in_family(cells: DataFrame, family: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,4 +68,13 @@ def current_value(family: str, qualifier: str) -> Column:
 def current_fields(versions: DataFrame, families: Mapping[str, str]) -> DataFrame:
     """One wide row of current values per row key; `families` gives each wanted qualifier's family."""
     wanted = versions.where(F.col("family").isin(*set(families.values())) & F.col("qualifier").isin(*families))
-    return wanted.groupBy("row_key").agg(*[current_value(family, name).alias(name) for name, family in families.items()])
+    fields = [current_value(family, name).alias(name) for name, family in families.items()]
+    return wanted.groupBy("row_key").agg(*fields)
+
+
+def searchable_cells(versions: DataFrame) -> DataFrame:
+    """The versions of the fields that the index covers, in its terms: (phonenum, attriname, value, ts)."""
+    places = [(feed.family, column, label) for feed in INDEXED_FEEDS for column, label in feed.labels.items()]
+    labels = small_table(versions.sparkSession, places, "family string, qualifier string, attriname string")
+    labelled = versions.where(F.col("qualifier").isin(*LABELS)).join(F.broadcast(labels), ["family", "qualifier"])
+    return labelled.select(F.col("row_key").alias("phonenum"), "attriname", "value", "ts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.ids import document_id
 from keyloom.functions.text import trim
 from keyloom.model import ENTRY, Feed
+from keyloom.operators.cells import as_text
 from keyloom.operators.frames import to_long
 
 # What the third part of a document id is made from.
@@ -16,7 +17,7 @@ ID_BASES = {"label": "attriname", "value": "attrivalue"}
 
 def attribute_rows(rows: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     """One row per searchable non-null value of a feed, untrimmed: (*keep, attriname, attrivalue)."""
-    values = {label: F.col(column).cast("string") for column, label in feed.labels.items()}
+    values = {feed.labels[column]: text for column, text in as_text(feed.labels).items()}
     return to_long(rows, keep, values, "attriname", "attrivalue")
 
 

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import is_blank
-from keyloom.functions.times import or_zero
 from keyloom.model import LABELS, MAX_HOLDERS
 from keyloom.operators.links import member_pairs
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, many_to_many_join
 from keyloom.sources.scratch import materialize, small_table
 
 # Fields that say the same thing about an owner are weighed together.
@@ -66,7 +66,7 @@ def gather_facts(index: DataFrame, cells: DataFrame) -> Facts:
     holders = facts.groupBy("fact").count().where(F.col("count") > 1)
     rarity = holders.select("fact", (F.col("count") <= MAX_HOLDERS).alias("is_rare"))
     keys = facts.groupBy("key").agg(F.count("*").alias("size"), F.bit_or("kind").alias("kinds"))
-    return Facts(materialize(lookup_join(facts, rarity, ["fact"])), keys)
+    return Facts(materialize(lookup_join(facts, rarity, ["fact"])), materialize(keys))
 
 
 def candidate_pairs(facts: Facts) -> DataFrame:
@@ -96,7 +96,7 @@ def pair_features(pairs: DataFrame, facts: Facts) -> DataFrame:
         F.when(a_is_smaller, F.col("key_b")).otherwise(F.col("key_a")).alias("other"),
         or_zero(F.col("kinds_a").bitwiseAND(F.col("kinds_b"))).alias("comparable"),
     ))
-    probes = lookup_join(described, facts.shared, ["key"])
+    probes = many_to_many_join(described, facts.shared, ["key"])
     held = facts.shared.select(F.col("key").alias("other"), "fact")
     matches = lookup_join(probes, held, ["other", "fact"], "left_semi").groupBy(*_PAIR).agg(
         F.bit_or(F.when(F.col("is_rare"), F.col("kind"))).alias("rare"), F.bit_or("kind").alias("any")

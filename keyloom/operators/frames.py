@@ -19,10 +19,21 @@ def per_feed(feeds: Iterable[Feed], rows_of: Callable[[Feed], DataFrame], pad: b
     return union_all((rows_of(feed).select(F.lit(feed.table).alias("source_table"), "*") for feed in feeds), pad)
 
 
-def to_long(rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str) -> DataFrame:
+def to_long(
+    rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column | str], name: str, value: str
+) -> DataFrame:
     """One row per non-null value, from a single scan; `name` holds the value's key in `values`."""
-    named = [column.alias(label) for label, column in values.items()]
-    return rows.unpivot(list(keep), named, name, value).where(F.col(value).isNotNull())
+    wide = rows.select(*keep, *values.values()).toDF(*keep, *values)
+    return having(wide.unpivot(list(keep), None, name, value), value)
+
+
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike `dropna`, the filter reaches the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, type_name in rows.dtypes if type_name == "string"]
 
 
 def greatest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

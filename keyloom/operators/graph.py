@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import quotient
 from keyloom.operators.frames import union_all
 from keyloom.operators.skew import lookup_join, spread_by
 from keyloom.sources.scratch import materialize, materialize_counted
@@ -55,10 +56,9 @@ def bounded_components(edges: DataFrame, max_size: int) -> DataFrame:
 
 
 def with_singletons(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, smallest, size) for all distinct `nodes`; one that `members` lacks is a group of its own."""
-    return nodes.join(members, "node", "left").select(
-        "node", F.coalesce("smallest", "node").alias("smallest"), F.coalesce("size", F.lit(1)).alias("size")
-    )
+    """Add `smallest` and `size` to rows with a distinct `node`; one that `members` lacks is a group of its own."""
+    alone = {"smallest": F.coalesce("smallest", "node"), "size": F.coalesce("size", F.lit(1))}
+    return nodes.join(members, "node", "left").withColumns(alone)
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
@@ -157,8 +157,9 @@ def _blocks_of_arcs(edges: DataFrame, piece_size: int) -> DataFrame:
     regions = _follow_parents(_contract(edges, piece_size), lambda above, parent: F.concat_ws("/", above, parent))
     arcs = lookup_join(_both_ways(edges), regions.withColumnRenamed("node", "src"), ["src"])
     order = ["label", "src", "dst"]
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(piece_size))
-    return materialize(arcs.repartitionByRange(*order).sortWithinPartitions(*order).select("src", "dst", block.alias("block")))
+    in_order = arcs.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = quotient(F.monotonically_increasing_id(), piece_size)
+    return materialize(in_order.select("src", "dst", block.alias("block")))
 
 
 def _search_blocks(arcs: DataFrame, starts: DataFrame) -> DataFrame:

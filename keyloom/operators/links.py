@@ -1,50 +1,63 @@
 """Links between subscriber keys that hold the same identifier."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import is_blank
 from keyloom.model import ENTRY, MAX_HOLDERS, VALUE
 from keyloom.operators.graph import components_with_sizes, with_singletons
-from keyloom.operators.skew import top_per_group
+from keyloom.operators.skew import first_per_group
+from keyloom.sources.scratch import materialize
 
 
-def small_groups(rows: DataFrame, keys: Sequence[str], member: str, max_size: int) -> DataFrame:
-    """(*keys, members) for groups of 2 to `max_size` distinct rows, with the members sorted.
+def shared_identifiers(entries: DataFrame) -> DataFrame:
+    """(attriname, attrivalue, members) for the values that link their holders, who are sorted.
 
-    One member more than the limit is enough to know that a group is over it, so no more are gathered.
+    One holder more than `MAX_HOLDERS` is enough to know a placeholder, so no more are ever gathered.
     """
-    gathered = top_per_group(rows, keys, [member], max_size + 1).groupBy(*keys)
-    groups = gathered.agg(F.sort_array(F.collect_list(member)).alias("members"))
-    return groups.where(F.size("members").between(2, max_size))
-
+    holders = _identifying(entries).distinct()
+    return _linking(first_per_group(holders, VALUE, ["phonenum"], MAX_HOLDERS + 1, members="phonenum"))
 
-def shared_identifiers(entries: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """(attriname, attrivalue, members) for the values that link their holders.
 
-    Names do not, since strangers share them; nor do blanks, or placeholders held by too many keys.
-    """
-    identifying = entries.where((F.col("attriname") != "Name") & ~is_blank(F.col("attrivalue")))
-    return small_groups(identifying.select(*ENTRY).distinct(), VALUE, "phonenum", max_holders)
+def shared_identifiers_before_and_after(entries: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `members` of `shared_identifiers`, without and with some added entries, from one pass over both."""
+    both = _identifying(entries).withColumn("is_new", F.lit(False))
+    both = both.unionByName(_identifying(added).withColumn("is_new", F.lit(True)))
+    holders = both.groupBy(*ENTRY).agg(F.bool_and("is_new").alias("is_new"))
+    # Earlier holders come first, so that new ones never crowd them out of the list.
+    groups = first_per_group(
+        holders, VALUE, ["is_new", "phonenum"], MAX_HOLDERS + 1,
+        before=F.when(~F.col("is_new"), F.col("phonenum")), after="phonenum",
+    )
+    groups = materialize(groups.where(F.size("after") >= 2).select("before", "after"))
+    return tuple(_linking(groups.select(F.col(moment).alias("members"))) for moment in ("before", "after"))
 
 
 def member_pairs(groups: DataFrame, first: str, second: str) -> DataFrame:
-    """The ordered pairs within each of `small_groups`: at most 45 for a group of ten."""
+    """The ordered pairs among each row's few `members`: at most 45 for the ten holders of a linking value."""
     firsts = groups.select("*", F.posexplode("members").alias("_place", first))
     later = F.slice("members", F.col("_place") + 2, F.size("members"))
     return firsts.withColumn(second, F.explode(later)).drop("members", "_place")
 
 
-def spanning_edges(groups: DataFrame) -> DataFrame:
-    """Edges from the first member of each group to the others, which is all that connectivity needs."""
+def linked_components(groups: DataFrame) -> DataFrame:
+    """`components_with_sizes` of the keys in groups. An edge from a group's first member to each other will do."""
     others = F.slice("members", 2, F.size("members"))
-    return groups.select(F.col("members")[0].alias("src"), F.explode(others).alias("dst")).distinct()
+    edges = groups.select(F.col("members")[0].alias("src"), F.explode(others).alias("dst")).distinct()
+    return components_with_sizes(edges)
 
 
-def clusters(entries: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+def clusters(entries: DataFrame) -> DataFrame:
     """(phonenum, cluster_id, cluster_size) for every key; a cluster is named after its smallest key."""
     keys = entries.select(F.col("phonenum").alias("node")).distinct()
-    edges = spanning_edges(shared_identifiers(entries, max_holders))
-    return with_singletons(keys, components_with_sizes(edges)).toDF("phonenum", "cluster_id", "cluster_size")
+    members = with_singletons(keys, linked_components(shared_identifiers(entries)))
+    return members.toDF("phonenum", "cluster_id", "cluster_size")
+
+
+def _identifying(entries: DataFrame) -> DataFrame:
+    """Names identify nobody, since strangers share them, and nor do blanks."""
+    return entries.where((F.col("attriname") != "Name") & ~is_blank(F.col("attrivalue"))).select(*ENTRY)
+
+
+def _linking(groups: DataFrame) -> DataFrame:
+    return groups.where(F.size("members").between(2, MAX_HOLDERS))

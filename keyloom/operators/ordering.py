@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keyloom.functions.times import or_zero
+from keyloom.functions.numbers import or_zero, place_in_partition
 from keyloom.sources.scratch import materialize
 
 # A timeline is cut into slices of 2^16 seconds. With one row per second, a slice has at most 65,536
@@ -21,6 +21,20 @@ def _before(groups: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `position`, the number of rows before each in an order without ties.
+
+    Each range of a distributed sort numbers its own rows and is stored, which fixes the ranges. The
+    sizes of earlier ranges are then added from a broadcast of one row per range.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_place": place_in_partition()}))
+    earlier = or_zero(F.sum("count").over(_before([], "_range")))
+    starts = ranged.groupBy("_range").count().select("_range", earlier.alias("_start"))
+    placed = ranged.join(F.broadcast(starts), "_range")
+    return placed.select(*rows.columns, (F.col("_start") + F.col("_place")).alias("position"))
+
+
 def with_offset(
     rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -75,21 +89,25 @@ def count_after() -> Running:
     return Running(F.lit(1), F.sum, lambda left, right: or_zero(left) + or_zero(right), looks_ahead=True)
 
 
-def with_running(timeline: DataFrame, keys: Sequence[str], time: str, **columns: Running) -> DataFrame:
-    """Add running aggregates to a timeline: non-null keys, with one row per key and second.
+def with_running(
+    timeline: DataFrame, keys: Sequence[str], time: str, wanted: Column | bool = True, **columns: Running
+) -> DataFrame:
+    """Add running aggregates to the `wanted` rows of a timeline: non-null keys, with one row per key and second.
 
-    One window runs inside each time slice of a key, and a second over the key's slice summaries.
+    One window runs inside each time slice of a key, and a second over the key's slice summaries. Slices
+    without a wanted row take part only through their summary.
     """
-    sliced = timeline.withColumn("_slice", F.shiftright(time, _SLICE_BITS))
+    sliced = timeline.withColumns({"_slice": F.shiftright(time, _SLICE_BITS), "_wanted": F.lit(wanted)})
     piece = [*keys, "_slice"]
-    summaries = sliced.groupBy(*piece).agg(*[run.aggregate(run.value).alias(name) for name, run in columns.items()])
-    carried = summaries.select(
-        *piece, *[run.over(F.col(name), keys, "_slice").alias(f"_{name}") for name, run in columns.items()]
+    summaries = sliced.groupBy(*piece).agg(
+        F.bool_or("_wanted").alias("_needed"), *[run.aggregate(run.value).alias(name) for name, run in columns.items()]
     )
-    return sliced.join(carried, piece).select(
-        *timeline.columns,
-        *[run.combine(F.col(f"_{name}"), run.over(run.value, piece, time)).alias(name) for name, run in columns.items()],
+    carried = summaries.select(
+        *piece, "_needed", *[run.over(F.col(name), keys, "_slice").alias(f"_{name}") for name, run in columns.items()]
     )
+    running = {name: run.combine(F.col(f"_{name}"), run.over(run.value, piece, time)) for name, run in columns.items()}
+    scanned = sliced.join(carried.where("_needed"), piece).withColumns(running)
+    return scanned.where("_wanted").select(*timeline.columns, *columns)
 
 
 def as_of(
@@ -110,5 +128,7 @@ def as_of(
         .agg(tie_break("event").alias("event"), F.max("_asked").alias("_asked"))
     )
     event = F.col("event")
-    scanned = with_running(timeline, keys, time, earlier=greatest_before(event), next_time=least_after(event[time]))
-    return scanned.where("_asked").select(*keys, time, F.coalesce(event, "earlier").alias("event"), "next_time")
+    answered = with_running(
+        timeline, keys, time, F.col("_asked"), earlier=greatest_before(event), next_time=least_after(event[time])
+    )
+    return answered.select(*keys, time, F.coalesce(event, "earlier").alias("event"), "next_time")

@@ -1,14 +1,12 @@
 """Checks on whole records before they are stored: typed conversion and the cell size limit."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.conversion import NUMBER_TYPES, is_fault, keeps_blanks, leading_type, parse, printed
+from keyloom.functions.conversion import NUMBER_TYPES, TEXT_TYPES, is_fault, keeps_blanks, leading_type, parse, printed
 from keyloom.functions.text import is_blank, trim
 from keyloom.sources.registry import Schema
 
@@ -19,18 +17,34 @@ class RejectedRecord(ValueError):
 
 @dataclass(frozen=True)
 class Screened:
-    """Rows with an array `bad_fields`, and the value of each cell that a good row gives, by qualifier."""
+    """Keyed rows and how to store them.
+
+    `values` gives each cell's text by qualifier, the key's own cell first. `faults` tells, by qualifier,
+    when a value spoils its record. `sent` names the columns that a quarantine should show.
+    """
 
     rows: DataFrame
+    sent: Sequence[str]
     values: Mapping[str, Column]
+    faults: Mapping[str, Column]
 
     @property
-    def clean(self) -> DataFrame:
-        return self.rows.where(F.size("bad_fields") == 0)
+    def key_qualifier(self) -> str:
+        return next(iter(self.values))
 
     @property
+    def is_faulty(self) -> Column:
+        return any_of(self.faults.values())
+
     def faulty(self) -> DataFrame:
-        return self.rows.where(F.size("bad_fields") > 0)
+        """The spoiled records as they were sent, with the names of their `bad_fields`."""
+        return self.rows.where(self.is_faulty).select(*self.sent, names_where(self.faults).alias("bad_fields"))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds. Never null."""
+    conditions = list(conditions)
+    return F.greatest(*conditions, F.lit(False)) if conditions else F.lit(False)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -40,42 +54,40 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_remove(F.split(listed, "\n"), "")
 
 
-def is_oversize(values: Iterable[Column], max_bytes: int) -> Column:
-    """A filter for rows in which any of the values takes more than `max_bytes` in UTF-8."""
-    return reduce(or_, (F.octet_length(value) > max_bytes for value in values), F.lit(False))
+def is_oversize(value: Column, max_bytes: int) -> Column:
+    return F.octet_length(value) > max_bytes
 
 
-def screen_sizes(rows: DataFrame, values: Mapping[str, Column], max_bytes: int) -> Screened:
-    """Mark the fields that a store with this cell size limit would refuse."""
-    faults = {name: F.octet_length(value) > max_bytes for name, value in values.items()}
-    return Screened(rows.withColumn("bad_fields", names_where(faults)), values)
+def screen_sizes(sightings: DataFrame, sent: Sequence[str], values: Mapping[str, Column], max_bytes: int) -> Screened:
+    """Take values as they are, refusing only those over a store's cell size limit."""
+    return Screened(sightings, sent, values, {name: is_oversize(value, max_bytes) for name, value in values.items()})
 
 
-def screen_by_schema(sightings: DataFrame, schema: Schema, max_bytes: int) -> Screened:
-    """Convert each trimmed field by its registered type, marking bad numbers and oversize values."""
+def screen_by_schema(sightings: DataFrame, sent: Sequence[str], schema: Schema, max_bytes: int) -> Screened:
+    """Convert each trimmed field by its registered type, refusing bad numbers and oversize values."""
     key, *fields = schema.fields
     column_types = {name.lower(): type_name for name, type_name in sightings.dtypes}
-    parsed_columns, faults = {}, {}
     values = {key.name: F.col("row_key")}
+    faults = {key.name: is_oversize(values[key.name], max_bytes)}
+    numbers = {}
     for no, field in enumerate(fields):
-        column, type_name = F.col(f"`{field.column}`"), leading_type(field.types)
+        type_name = leading_type(field.types)
+        as_sent = F.expr(f"CAST(`{field.column}` AS STRING)")
+        text = trim(as_sent)
         if (type_name, column_types[field.column]) == ("long", "bigint"):
-            values[field.name] = column.cast("string")
-            continue
-        text = trim(column.cast("string"))
-        if type_name in NUMBER_TYPES:
-            parsed_columns[f"_parsed{no}"] = parse(text, type_name)
-            parsed = F.col(f"_parsed{no}")
-            faults[field.name] = is_fault(text, parsed)
+            values[field.name] = as_sent
+        elif type_name in TEXT_TYPES:
+            values[field.name] = text
+            faults[field.name] = is_oversize(text, max_bytes)
         else:
             parsed = parse(text, type_name)
-            faults[field.name] = F.octet_length(parsed.cast("string")) > max_bytes
-        value = printed(parsed, type_name)
-        if parsed is not text and keeps_blanks(field.types):
-            value = F.when(is_blank(text), text).otherwise(value)
-        values[field.name] = value
-    faults[key.name] = F.octet_length("row_key") > max_bytes
-    return Screened(sightings.withColumns(parsed_columns).withColumn("bad_fields", names_where(faults)), values)
+            if type_name in NUMBER_TYPES:
+                # As a column of its own, a number is parsed once for both its check and its text.
+                numbers[f"_number{no}"], parsed = parsed, F.col(f"_number{no}")
+                faults[field.name] = is_fault(text, parsed)
+            value = printed(parsed, type_name)
+            values[field.name] = F.when(is_blank(text), text).otherwise(value) if keeps_blanks(field.types) else value
+    return Screened(sightings.withColumns(numbers), sent, values, faults)
 
 
 def fail_on_any(faulty: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.skew import lookup_join
+from keyloom.functions.numbers import quotient
+from keyloom.operators.skew import lookup_join, many_to_many_join
 
 # A text is cut into this many segments for the one-edit search, or into characters if it is shorter.
 _SEGMENTS = 8
@@ -49,8 +50,8 @@ def _with_masks(rows: DataFrame, text: str) -> DataFrame:
     """One `_mask` per segment of a text of `_length` characters: a hash of what lies around it."""
     length, segment = F.col("_length").cast("bigint"), F.col("_segment")
     segments = F.least(length, F.lit(_SEGMENTS))
-    before = F.call_function("div", segment * length, segments)
-    after = length - F.call_function("div", (segment + 1) * length, segments)
+    before = quotient(segment * length, segments)
+    after = length - quotient((segment + 1) * length, segments)
     mask = F.xxhash64(length, segment, F.left(text, before.cast("int")), F.right(text, after.cast("int")))
     numbered = rows.withColumn("_segment", F.explode(F.sequence(F.lit(0), segments - 1)))
     return numbered.withColumn("_mask", mask).drop("_length", "_segment")
@@ -67,5 +68,5 @@ def within_one_edit(terms: DataFrame, texts: DataFrame) -> DataFrame:
     lengths = F.explode(F.sequence(F.greatest(term_length - 1, F.lit(1)), term_length + 1))
     wanted = _with_masks(terms.withColumn("_length", lengths), "term")
     offered = _with_masks(texts.withColumn("_length", F.length("text")), "text")
-    measured = lookup_join(offered, wanted, ["_mask"]).withColumn("distance", F.levenshtein("term", "text", 1))
+    measured = many_to_many_join(offered, wanted, ["_mask"]).withColumn("distance", F.levenshtein("term", "text", 1))
     return measured.where(F.col("distance") >= 0).drop("_mask").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import with_offset
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, many_to_many_join
 from keyloom.sources.scratch import materialize
 
 # Bounds are loosened by this much, so that floating-point error never excludes a borderline pair.
@@ -27,7 +27,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
     # Walk the smaller set of each pair, so that a huge set costs no more than its partner.
     holdings = shared.select("key", "member")
-    probes = lookup_join(candidates, holdings.withColumnRenamed("key", "small"), ["small"])
+    probes = many_to_many_join(candidates, holdings.withColumnRenamed("key", "small"), ["small"])
     hits = lookup_join(probes, holdings.withColumnRenamed("key", "large"), ["large", "member"], "left_semi")
     overlap = F.col("shared_count")
     return (
@@ -58,7 +58,7 @@ def _candidates(shared: DataFrame, threshold: float, min_size: int) -> DataFrame
     size, reach = F.col("size"), F.col("reach")
     as_small = shared.where(reach >= needed(2 * size))
     as_large = shared.where(reach >= needed(size + F.greatest(size * threshold, F.lit(min_size))))
-    met = lookup_join(
+    met = many_to_many_join(
         as_large.toDF("large", "member", "large_size", "large_reach"),
         as_small.toDF("small", "member", "small_size", "small_reach"),
         ["member"],

@@ -1,40 +1,37 @@
 """Joins and rankings that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.operators.frames import union_all
 from keyloom.operators.sketches import frequent_items
 
-# Keys lighter than this share are never treated as hot, which caps their number at 1,000.
-_LEAST_HOT_SHARE = 0.002
+# Keys lighter than this share are never treated as hot, which caps their number at 4,000.
+_LEAST_HOT_SHARE = 0.0005
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be very frequent, to a table with few rows per key.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise one
-    sketching pass over `rows` finds the hot keys; their rows are salted over all shuffle partitions
-    and only their lookup rows are repeated. Adaptive execution cannot stand in for this: it does not
-    split a join whose lookup side comes straight from an aggregation, as most here do.
+    sketching pass over the keys of `rows` finds the hot ones; their rows are salted over all shuffle
+    partitions and only their lookup rows are repeated. Adaptive execution cannot stand in for this: it
+    does not split a join whose lookup side comes straight from an aggregation, as most here do.
 
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
     if _can_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    hot_hashes = _frequent_hashes(rows, key_hash, share=max(_LEAST_HOT_SHARE, 0.5 / ways))
-    if not hot_hashes:
-        return rows.join(lookup, list(on), how)
+    return _salted_join(rows, lookup, on, how, skewed=[rows])
+
 
-    is_hot = key_hash.isin(hot_hashes)
-    # The partition id spreads exact copies too. Unlike rand(), it is the same when a task is retried.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` in which either side may have hot keys; each is salted where it is heavier."""
+    if _can_broadcast(left) or _can_broadcast(right):
+        return left.join(right, list(on))
+    return _salted_join(left, right, on, "inner", skewed=[left, right])
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -47,11 +44,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return ranked.where(F.col("rank") <= count)
 
 
-def spread_by(rows: DataFrame, column: str) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, **lists: Column | str
+) -> DataFrame:
+    """One row per group, with each of `lists` gathered, in order and without nulls, from its first `count` rows."""
+    group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = {name: F.collect_list(item).over(group) for name, item in lists.items()}
+    return top_per_group(rows, keys, order, count).withColumns(gathered).where("rank = 1").select(*keys, *lists)
+
+
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring equal values together where that fits: oversized partitions are split, tiny ones merged."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", column)
-    return rows.repartition(column)
+        return rows.hint("rebalance", *columns)
+    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns))
 
 
 def _can_broadcast(table: DataFrame) -> bool:
@@ -59,6 +65,33 @@ def _can_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _frequent_hashes(rows: DataFrame, key_hash: Column, share: float) -> list[int]:
-    hashes = rows.select(key_hash.alias("hash"), F.lit(0).alias("whole"))
-    return [row.hash for row in frequent_items(hashes, "hash", ["whole"], share).collect()]
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skewed: Sequence[DataFrame]
+) -> DataFrame:
+    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One bit of the hash is left free for the side on which a key is counted.
+    key_hash = F.shiftright(F.xxhash64(*[F.col(name).cast(left.schema[name].dataType) for name in on]), 1)
+    heavier_side = _hot_keys(skewed, key_hash, share=max(_LEAST_HOT_SHARE, 0.5 / ways))
+    if not heavier_side:
+        return left.join(right, list(on), how)
+
+    def with_salt(rows: DataFrame, side: int) -> DataFrame:
+        spread = [key for key, heavier in heavier_side.items() if heavier == side]
+        repeated = [key for key, heavier in heavier_side.items() if heavier != side]
+        salts = F.array(F.lit(0))
+        if repeated:
+            salts = F.when(key_hash.isin(repeated), F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(salts)
+        if spread:
+            # The partition id spreads exact copies too. Unlike rand(), it is the same when a task is retried.
+            salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
+            salts = F.when(key_hash.isin(spread), F.array(salt)).otherwise(salts)
+        return rows.withColumn("_salt", F.explode(salts))
+
+    return with_salt(left, 0).join(with_salt(right, 1), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(sides: Sequence[DataFrame], key_hash: Column, share: float) -> Mapping[int, int]:
+    """For the hash of each key that has `share` of all rows on one side, the side on which it has more."""
+    items = union_all(rows.select((key_hash * 2 + side).alias("item")) for side, rows in enumerate(sides))
+    frequent = frequent_items(items.withColumn("whole", F.lit(0)), "item", ["whole"], share).collect()
+    return dict(divmod(row.item, 2) for row in sorted(frequent, key=lambda row: row.estimate))

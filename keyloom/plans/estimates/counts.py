@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import trim
 from keyloom.functions.times import DAY, day_start
 from keyloom.model import DAILY_FEEDS, INDEXED_FEEDS, VALUE
@@ -29,7 +30,7 @@ def approx_index_cardinality(
     table.put(sketches, load)
     saved = table.read()
     totals = [
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("document_count"),
+        or_zero(F.sum("row_count")).alias("document_count"),
         F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("key_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("values")).alias("value_estimate"),
     ]

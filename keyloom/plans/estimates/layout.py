@@ -1,8 +1,9 @@
 """Figures for laying out the profile store, and a filter that spares it needless reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import quotient
 from keyloom.model import DAILY_FEEDS
 from keyloom.operators.frames import union_all
 from keyloom.operators.ordering import with_offset
@@ -26,8 +27,8 @@ def approx_split_points(spark: SparkSession, source: Source | str, ranges: int =
     weights = Inputs(spark, source).cells().groupBy("row_key").agg(F.count("*").alias("cells"))
     running = with_offset(weights, ["row_key"], weight="cells")
 
-    def splits_within(cells):
-        return F.call_function("div", cells * ranges, F.col("total")).cast("int")
+    def splits_within(cells: Column) -> Column:
+        return quotient(cells * ranges, F.col("total")).cast("int")
 
     first = splits_within(F.col("offset")) + 1
     last = F.least(splits_within(F.col("offset") + F.col("cells")), F.lit(ranges - 1))
@@ -66,6 +67,7 @@ def new_key_prefilter(spark: SparkSession, source: Source | str, out: str | None
 
 
 def save_key_filter(cells: DataFrame, table: Table) -> None:
+    """Write a Bloom filter of the row keys, sized for their estimated number."""
     words = filter_words(cells.agg(F.approx_count_distinct("row_key", 0.02)).first()[0])
     # Sorted word numbers compress to a fraction of their size.
     bloom = bloom_filter(cells.select("row_key"), "row_key", words).sortWithinPartitions("word")

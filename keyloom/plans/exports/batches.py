@@ -1,13 +1,16 @@
 """Exports in pieces of bounded size, for bulk loaders and serving stores."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import place_in_partition, quotient
 from keyloom.model import BATCH_SIZE, CELL, ENTRY, VALUE
 from keyloom.operators.cells import current_cells
-from keyloom.operators.ordering import with_offset
+from keyloom.operators.ordering import with_offset, with_position
+from keyloom.operators.skew import first_per_group, lookup_join
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
+from keyloom.sources.scratch import materialize, materialize_counted
 
 POSTING_CHUNK = 256
 
@@ -15,9 +18,6 @@ POSTING_CHUNK = 256
 _SHORT_BATCHES = 256
 _BATCHES_PER_SHORT_ONE = 20
 
-# `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
-
 
 def index_export_batches(
     spark: SparkSession,
@@ -32,8 +32,7 @@ def index_export_batches(
     """
     documents = Inputs(spark, source).index()
     tasks = max(_SHORT_BATCHES, documents.count() // (batch_size * _BATCHES_PER_SHORT_ONE))
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    batch_id = F.concat_ws("-", F.spark_partition_id(), _quotient(place, batch_size))
+    batch_id = F.concat_ws("-", F.spark_partition_id(), quotient(place_in_partition(), batch_size))
     batched = documents.coalesce(tasks).withColumn("batch_id", batch_id)
     table = Outputs(spark, out).table("index_export")
     return table.replace(batched, partition_by=["batch_id"], file_format=file_format)
@@ -52,10 +51,10 @@ def cell_bulk_load_batches(
     sizes = cells.groupBy(*record).agg(
         F.count("*").alias("cell_count"), F.sum(F.octet_length("value")).alias("value_bytes")
     )
-    records = with_offset(sizes, record).select(
+    records = with_position(sizes, record).select(
         *record,
-        _quotient(F.col("offset"), batch_size).alias("batch_no"),
-        (F.col("offset") % batch_size).cast("int").alias("batch_offset"),
+        quotient(F.col("position"), batch_size).alias("batch_no"),
+        (F.col("position") % batch_size).cast("int").alias("batch_offset"),
         "cell_count",
         "value_bytes",
     )
@@ -71,16 +70,26 @@ def index_posting_lists(
 ) -> DataFrame:
     """Write the sorted keys of each indexed value in chunks of bounded size, partitioned by label.
 
-    `key_count` is the value's number of keys over all its chunks.
+    `key_count` is the value's number of keys over all its chunks. Nearly all values fit one chunk,
+    which is gathered directly; only the keys of the others need a distributed sort.
     """
-    holders = Inputs(spark, source).index().select(*ENTRY).distinct()
-    numbered = with_offset(holders, ["phonenum"], within=VALUE)
-    chunks = numbered.groupBy(*VALUE, _quotient(F.col("offset"), chunk_size).cast("int").alias("chunk_no")).agg(
-        F.sort_array(F.collect_list("phonenum")).alias("phonenums"), F.max("total").alias("key_count")
+    documents = Inputs(spark, source).index().select(*ENTRY)
+    size = F.size("phonenums")
+    heads = first_per_group(documents.distinct(), VALUE, ["phonenum"], chunk_size + 1, phonenums="phonenum")
+    heads, long_lists = materialize_counted(heads, size > chunk_size)
+    chunks = heads.where(size <= chunk_size).select(
+        *VALUE, F.lit(0).alias("chunk_no"), "phonenums", size.cast("bigint").alias("key_count")
     )
+    if long_lists:
+        common_values = materialize(heads.where(size > chunk_size).select(*VALUE))
+        holders = lookup_join(documents, common_values, VALUE, "left_semi").distinct()
+        chunks = chunks.unionByName(_sorted_chunks(holders, chunk_size))
     table = Outputs(spark, out).table("posting_lists")
     return table.replace(chunks.sortWithinPartitions(*VALUE, "chunk_no"), partition_by=["attriname"])
 
 
-def _quotient(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor))
+def _sorted_chunks(holders: DataFrame, chunk_size: int) -> DataFrame:
+    numbered = with_offset(holders, ["phonenum"], within=VALUE)
+    return numbered.groupBy(*VALUE, quotient(F.col("offset"), chunk_size).cast("int").alias("chunk_no")).agg(
+        F.sort_array(F.collect_list("phonenum")).alias("phonenums"), F.max("total").alias("key_count")
+    )

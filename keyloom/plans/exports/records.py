@@ -1,19 +1,17 @@
-"""Exports of whole records: typed, nested, wide or masked."""
+"""Exports of whole records: typed, nested or wide."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.functions.conversion import is_fault, parse
-from keyloom.functions.ids import pseudonym
-from keyloom.functions.text import blank_to_null, keep_initial, keep_last_four, trim
+from keyloom.functions.text import trim
 from keyloom.model import DAILY_FEEDS, DAILY_HARDWARE, DAILY_PROFILE
-from keyloom.operators.cells import current_value
+from keyloom.operators.cells import current_cells
 from keyloom.operators.records import fail_on_any, names_where
 from keyloom.operators.shaping import shaped
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
-from keyloom.sources.scratch import small_table
 
 # The number fields of a personal record, with their types.
 PERSON_NUMBERS = {"age": "int", "salary": "double", "asset": "long"}
@@ -23,9 +21,6 @@ DEVICE_DOCUMENT = """
     slots array<struct<carrier: struct<roaming: boolean, mnc: string, brand: string>, slot: int, iccid: string>>
 """
 
-# Good for trial runs only: anyone who knows the secret can test a guessed key against a pseudonym.
-DEMO_SECRET = "demo:"
-
 
 def typed_profile_records(
     spark: SparkSession, source: Source | str, out: str | None = None, strict: bool = False
@@ -70,32 +65,15 @@ def wide_profiles(spark: SparkSession, source: Source | str, out: str | None = N
     A family in which the subscriber has no cell is null.
     """
     inputs = Inputs(spark, source)
-    families = []
-    for feed in DAILY_FEEDS:
-        fields = inputs.registry.latest(feed.family).fields
-        values = F.struct(*[current_value(feed.family, field.name).alias(field.name) for field in fields])
-        families.append(F.when(F.bool_or(F.col("family") == feed.family), values).alias(feed.family))
-    return Outputs(spark, out).table("wide_profiles").replace(inputs.cells().groupBy("row_key").agg(*families))
-
-
-def masked_profile_export(
-    spark: SparkSession, source: Source | str, out: str | None = None, secret: str = DEMO_SECRET
-) -> DataFrame:
-    """Export the personal profiles with pseudonyms for keys, and identifying fields masked."""
-    family = DAILY_PROFILE.family
-    numbers = ["bankcard", "idcard", "telephone"]
-    fields = ["name", "gender", "birth", *numbers]
-    cells = Inputs(spark, source).cells().where(F.col("family") == family)
-    current = cells.groupBy("row_key").agg(*[trim(current_value(family, name)).alias(name) for name in fields])
-    known = current.withColumns({name: blank_to_null(F.col(name)) for name in fields})
-    # As a literal, the secret would show in query plans and so in event logs; table contents do not.
-    hidden_secret = small_table(spark, [(secret,)], "secret string").scalar()
-    masked = known.select(
-        pseudonym("row_key", hidden_secret).alias("pseudonym"),
-        keep_initial(F.col("name")).alias("name"),
-        "gender",
-        F.regexp_substr("birth", F.lit(r"\A[0-9]{4}")).cast("int").alias("birth_year"),
-        *[keep_last_four(F.col(name)).alias(name) for name in numbers],
-    )
-    # Without the sort, rows would stand in key order, which would give the keys away.
-    return Outputs(spark, out).table("masked_profiles").replace(masked.sortWithinPartitions("pseudonym"))
+    layout = {feed.family: [field.name for field in inputs.registry.latest(feed.family).fields] for feed in DAILY_FEEDS}
+    # Cells that no schema names share one qualifier: they show that the family is there, and bound the map.
+    named = F.when(F.col("qualifier").isin([name for names in layout.values() for name in names]), F.col("qualifier"))
+    cells = current_cells(inputs.cells().where(F.col("family").isin(*layout)).withColumn("qualifier", named))
+    entry = F.struct(F.coalesce("qualifier", F.lit("")), "value")
+    maps = [F.map_from_entries(F.collect_list(F.when(F.col("family") == name, entry))).alias(name) for name in layout]
+    families = [
+        F.when(F.size(family) > 0, F.struct(*[F.element_at(family, name).alias(name) for name in names])).alias(family)
+        for family, names in layout.items()
+    ]
+    profiles = cells.groupBy("row_key").agg(*maps).select("row_key", *families)
+    return Outputs(spark, out).table("wide_profiles").replace(profiles)

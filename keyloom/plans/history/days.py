@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyloom.model import DAILY_FEEDS, DAILY_PROFILE
 from keyloom.operators.cells import current_cells, latest_cells, select_cells, trimmed
 from keyloom.operators.frames import union_all
+from keyloom.operators.skew import spread_by
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 
@@ -24,9 +25,10 @@ def daily_change_feed(spark: SparkSession, source: Source | str, out: str | None
     # A stored value has no day, which sorts it before all days.
     values = loaded.unionByName(stored, allowMissingColumns=True)
     old_value = F.lag("value").over(Window.partitionBy("row_key", "qualifier").orderBy("day"))
-    steps = values.select("row_key", "qualifier", "day", old_value.alias("old_value"), F.col("value").alias("new_value"))
+    steps = values.withColumns({"old_value": old_value, "new_value": F.col("value")})
     changes = steps.where(F.col("day").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
-    return Outputs(spark, out).table("profile_changes").replace(changes, partition_by=["day"])
+    by_day = spread_by(changes.select("row_key", "qualifier", "day", "old_value", "new_value"), "day")
+    return Outputs(spark, out).table("profile_changes").replace(by_day, partition_by=["day"])
 
 
 def key_growth(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -36,8 +38,8 @@ def key_growth(spark: SparkSession, source: Source | str) -> DataFrame:
     # The stored keys count as active on a day of their own, null, which sorts before all others.
     appearances = union_all([*active, inputs.cells().select("row_key")], pad=True).distinct()
     of_key = Window.partitionBy("row_key").orderBy("day")
-    steps = appearances.select("day", F.lag("day").over(of_key).alias("last_day"), F.row_number().over(of_key).alias("no"))
-    per_gap = steps.groupBy("day", "last_day").agg(F.count("*").alias("keys"), F.count_if(F.col("no") == 1).alias("new"))
+    steps = appearances.withColumns({"last_day": F.lag("day").over(of_key), "is_new": F.row_number().over(of_key) == 1})
+    per_gap = steps.groupBy("day", "last_day").agg(F.count("*").alias("keys"), F.count_if("is_new").alias("new"))
     per_day = per_gap.groupBy("day").agg(
         F.sum("keys").alias("active_keys"),
         F.sum("new").alias("new_keys"),

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import trim
-from keyloom.functions.times import DAY, or_zero
+from keyloom.functions.times import DAY
 from keyloom.model import DAILY_HARDWARE, DAILY_VID
+from keyloom.operators.frames import having
 from keyloom.operators.ordering import as_of, count_after, greatest_before, least_after, with_running
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.inputs import Inputs, Source
@@ -34,15 +36,15 @@ def device_history(spark: SparkSession, source: Source | str) -> DataFrame:
 def account_device_as_of(spark: SparkSession, source: Source | str, max_age: int = DAY) -> DataFrame:
     """Attach to each distinct app sighting the handset last reported at most `max_age` seconds before it."""
     inputs = Inputs(spark, source)
-    apps = _timed(inputs.sightings(DAILY_VID), "appname")
+    apps = materialize(_timed(inputs.sightings(DAILY_VID), "appname").distinct())
     handsets = as_of(_timed(inputs.sightings(DAILY_HARDWARE), "imei"), apps, ["row_key"], "time")
     recent = handsets.where(F.try_subtract("time", "event.time") <= max_age).select(
         "row_key", "time", "event.imei", F.col("event.time").alias("device_time")
     )
-    matched = lookup_join(apps.distinct(), recent, ["row_key", "time"], "left")
+    matched = lookup_join(apps, recent, ["row_key", "time"], "left")
     return matched.select("row_key", "time", "appname", "imei", "device_time")
 
 
 def _timed(sightings: DataFrame, field: str) -> DataFrame:
     """(row_key, time, trimmed field) of the rows that have both a time and that field."""
-    return sightings.dropna(subset=["time", field]).select("row_key", "time", trim(field).alias(field))
+    return having(sightings, "time", field).select("row_key", "time", trim(field).alias(field))

@@ -7,8 +7,14 @@ from keyloom.functions.keys import subscriber_number
 from keyloom.functions.text import blank_to_null, trim
 from keyloom.model import DAILY_HARDWARE, DAILY_PROFILE, DEFAULT_DAY, ENTRY
 from keyloom.operators.cells import latest, select_cells
-from keyloom.operators.graph import nearest_seeds
-from keyloom.operators.links import clusters, member_pairs, shared_identifiers
+from keyloom.operators.graph import nearest_seeds, with_singletons
+from keyloom.operators.links import (
+    clusters,
+    linked_components,
+    member_pairs,
+    shared_identifiers,
+    shared_identifiers_before_and_after,
+)
 from keyloom.plans.loads.index import sighted_entries
 from keyloom.plans.upkeep.erasure import NUMBER, erasure_requests
 from keyloom.sources.inputs import Inputs, Source
@@ -35,12 +41,15 @@ def cluster_daily_update(
     inputs = Inputs(spark, source)
     indexed = inputs.index().select(*ENTRY)
     reported = sighted_entries(inputs, [DAILY_HARDWARE], day).select(*ENTRY)
-    old = clusters(indexed).select("phonenum", F.col("cluster_id").alias("old_cluster_id"))
-    new = Outputs(spark, out).table(CLUSTERS).replace(clusters(indexed.unionByName(reported)))
-    compared = new.join(old, "phonenum", "left").select(
-        "phonenum", "old_cluster_id", F.col("cluster_id").alias("new_cluster_id")
-    )
-    return compared.where(~F.col("old_cluster_id").eqNullSafe(F.col("new_cluster_id")))
+    before, after = map(linked_components, shared_identifiers_before_and_after(indexed, reported))
+    seen = indexed.withColumn("was_indexed", F.lit(True)).unionByName(reported, allowMissingColumns=True)
+    keys = seen.groupBy(F.col("phonenum").alias("node")).agg(F.bool_or("was_indexed").alias("was_indexed"))
+    old_id = F.when(F.col("was_indexed"), F.col("smallest"))
+    old = with_singletons(keys, before).select("node", old_id.alias("old_cluster_id"))
+    both = with_singletons(old, after).toDF("phonenum", "old_cluster_id", "cluster_id", "cluster_size")
+    written = Outputs(spark, out).table(CLUSTERS).replace(both)
+    moved = written.where(~F.col("old_cluster_id").eqNullSafe(F.col("cluster_id")))
+    return moved.select("phonenum", "old_cluster_id", F.col("cluster_id").alias("new_cluster_id"))
 
 
 def golden_profiles(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loads of the reverse index, which finds subscribers by the value of an attribute."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import IndexOptions
@@ -14,6 +15,13 @@ from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 
 
+class IndexLoad(NamedTuple):
+    """The documents that a load has published, and how many came from each table."""
+
+    documents: DataFrame
+    counts: Mapping[str, int]
+
+
 def daily_index_load(
     spark: SparkSession,
     source: Source | str,
@@ -23,9 +31,10 @@ def daily_index_load(
 ) -> DataFrame:
     """Add one day's device, personal and account sightings to the index, and return their documents.
 
-    A rerun swaps that day's documents and leaves all other loads alone.
+    Each searchable value of a row with a usable key becomes one document, shaped by the index's latest
+    registered schema. A rerun swaps that day's documents and leaves all other loads alone.
     """
-    return load_index(Inputs(spark, source), Outputs(spark, out), INDEXED_FEEDS, day, options)
+    return load_index(Inputs(spark, source), Outputs(spark, out), INDEXED_FEEDS, day, options).documents
 
 
 def backfill_index_load(
@@ -35,7 +44,7 @@ def backfill_index_load(
 
     A rerun swaps the earlier back-fill and leaves the daily loads alone.
     """
-    return load_index(Inputs(spark, source), Outputs(spark, out), HISTORY, None, options)
+    return load_index(Inputs(spark, source), Outputs(spark, out), HISTORY, None, options).documents
 
 
 def index_store_upsert(
@@ -67,17 +76,25 @@ def index_full_rebuild(spark: SparkSession, source: Source | str, out: str | Non
 
 def load_index(
     inputs: Inputs, outputs: Outputs, feeds: Sequence[Feed], day: str | None, options: IndexOptions
-) -> DataFrame:
+) -> IndexLoad:
     """Write the documents of one day, or of the history, in files of at most one batch each."""
     target = inputs.registry.latest(INDEX_SUBJECT).spark_type()
+
+    def entries_of(feed: Feed) -> DataFrame:
+        if options.drop_repeats:
+            return sighted_entries(inputs, [feed], day)
+        return entries(sent_attributes(inputs, feed, day))
+
+    cleaned = union_all(entries_of(feed).withColumn("feed_no", F.lit(no)) for no, feed in enumerate(feeds))
     if options.drop_repeats:
-        cleaned = sighted_entries(inputs, feeds, day).distinct()
-    else:
-        cleaned = union_all(entries(sent_attributes(inputs, feed, day)) for feed in feeds)
-    documents = shaped(with_id(cleaned, options.id_basis), target)
+        cleaned = cleaned.groupBy(*ENTRY, "date").agg(F.min("feed_no").alias("feed_no"))
+    counts = Observation()
+    per_table = [F.count_if(F.col("feed_no") == no).alias(feed.table) for no, feed in enumerate(feeds)]
+    documents = shaped(with_id(cleaned, options.id_basis).observe(counts, *per_table), target)
+
     index = outputs.index()
     part = index.put(documents, f"daily-{day}" if day else "backfill", rows_per_file=options.batch_size)
-    return index.read_part(part)
+    return IndexLoad(index.read_part(part), counts.get)
 
 
 def sent_attributes(inputs: Inputs, feed: Feed, day: str | None = None) -> DataFrame:

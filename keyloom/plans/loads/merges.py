@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.model import (
-    ACCOUNT_HISTORY, CELL, CELL_VERSION, DAILY_HARDWARE, DAILY_PROFILE, DAILY_VID, DEFAULT_DAY, PROFILES,
-    RAW_PROFILE, Feed,
+    ACCOUNT_HISTORY,
+    CELL,
+    CELL_VERSION,
+    DAILY_HARDWARE,
+    DAILY_PROFILE,
+    DAILY_VID,
+    DEFAULT_DAY,
+    PROFILES,
+    RAW_PROFILE,
+    TRACKED_DEVICE_FIELDS,
+    Feed,
 )
 from keyloom.operators.cells import as_text, in_family, latest, latest_cells, select_cells, trimmed
 from keyloom.operators.frames import greatest_per_group, to_long, union_all
@@ -15,9 +24,6 @@ from keyloom.operators.skew import lookup_join
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 
-# The device fields whose changes are worth following.
-TRACKED_DEVICE_FIELDS = ("imei", "imsi", "model")
-
 # The time given to sightings without one unless the caller names another: 31 May 2018, 00:00 UTC.
 DEFAULT_LOAD_TIME = 1_527_724_800
 
@@ -44,7 +50,7 @@ def profile_store_upsert(
     )
     winner = F.coalesce(new, old)
     cells = merged.select(*CELL, winner["value"].alias("value"), winner["ts"].alias("ts"), action.alias("action"))
-    return Outputs(spark, out).versioned_profiles().replace(cells).drop("ts")
+    return Outputs(spark, out).profiles().replace(cells).drop("ts")
 
 
 def backfill_gap_fill(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -56,10 +62,8 @@ def backfill_gap_fill(spark: SparkSession, source: Source | str, out: str | None
     family, fields = RAW_PROFILE.family, RAW_PROFILE.fields
     offered = latest_cells(inputs.sightings(RAW_PROFILE), as_text(fields))
     taken = select_cells(inputs.cells(), family, fields).select("row_key", "qualifier").distinct()
-    table = Outputs(spark, out).versioned_profiles()
-    added = table.stage(in_family(offered.join(taken, taken.columns, "left_anti"), family))
-    table.publish(table.stage(inputs.table(PROFILES)), added)
-    return table.read_part(added)
+    gaps = in_family(offered.join(taken, taken.columns, "left_anti"), family)
+    return Outputs(spark, out).extend(inputs, PROFILES, gaps)
 
 
 def versioned_cell_merge(
@@ -89,7 +93,7 @@ def versioned_cell_merge(
         {"family": F.lit(family), "origin": F.when(F.col("fed"), "feed").otherwise("store")}
     )
 
-    table = Outputs(spark, out).versioned_profiles()
+    table = Outputs(spark, out).profiles()
     devices = table.stage(merged.select(*CELL_VERSION, "origin"))
     table.publish(table.stage(store.where(F.col("family") != family)), devices)
 
@@ -111,7 +115,7 @@ def profile_full_rebuild(spark: SparkSession, source: Source | str, out: str | N
         _rebuilt_family(inputs, DAILY_PROFILE, [RAW_PROFILE]),
         _rebuilt_family(inputs, DAILY_VID, ACCOUNT_HISTORY),
     ])
-    return Outputs(spark, out).versioned_profiles().replace(cells).drop("family", "ts")
+    return Outputs(spark, out).profiles().replace(cells).drop("family", "ts")
 
 
 def _rebuilt_family(inputs: Inputs, daily: Feed, history: Sequence[Feed]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import ProfileOptions
 from keyloom.model import ACCOUNT_HISTORY, DAILY_FEEDS, DEFAULT_DAY, RAW_PROFILE, Feed
 from keyloom.operators.cells import as_text, in_family, latest_cells
 from keyloom.operators.frames import per_feed, union_all
-from keyloom.operators.records import fail_on_any, screen_by_schema, screen_sizes
+from keyloom.operators.records import Screened, fail_on_any, screen_by_schema, screen_sizes
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 
@@ -26,7 +26,8 @@ def daily_profile_load(
     """Convert one day of all four feeds by their latest schemas, upsert the cells, and return them.
 
     Every schema is checked against its table before anything is written. Of several values for one
-    cell, that of the latest sighting wins. Fields that the day lacks keep their stored values.
+    cell, that of the latest sighting wins. Fields that the day lacks keep their stored values. Records
+    with a bad number or an oversize value go to the table `profile_quarantine` instead.
     """
     return load_daily_profiles(Inputs(spark, source), Outputs(spark, out), day, options)
 
@@ -49,46 +50,59 @@ def backfill_account_load(
 
 
 def load_daily_profiles(inputs: Inputs, outputs: Outputs, day: str, options: ProfileOptions) -> DataFrame:
-    cells, refused, key_qualifiers = [], {}, {}
+    """Upsert one day of every feed as a single load."""
+    families = {}
     for feed in DAILY_FEEDS:
         schema = inputs.registry.latest(feed.family)
-        columns = inputs.feed(feed).columns
-        schema.check_loadable(columns)
-        screened = screen_by_schema(inputs.sightings(feed, day), schema, options.max_cell_bytes)
-        cells.append(in_family(latest_cells(screened.clean, screened.values), feed.family))
-        refused[feed.table] = screened.faulty.select(*columns, "bad_fields")
-        key_qualifiers[feed.family] = schema.fields[0].name
-    quarantine = per_feed(DAILY_FEEDS, lambda feed: refused[feed.table], pad=True)
-    return _upsert(outputs, f"daily-{day}", union_all(cells), quarantine, key_qualifiers, options)
+        sent = inputs.feed(feed).columns
+        schema.check_loadable(sent)
+        sightings = inputs.sightings(feed, day).withColumn("source_table", F.lit(feed.table))
+        families[feed.family] = screen_by_schema(sightings, ["source_table", *sent], schema, options.max_cell_bytes)
+    return _upsert(outputs, f"daily-{day}", families, options)
 
 
-def load_history_profiles(inputs: Inputs, outputs: Outputs, feeds: Sequence[Feed], options: ProfileOptions) -> DataFrame:
+def load_history_profiles(
+    inputs: Inputs, outputs: Outputs, feeds: Sequence[Feed], options: ProfileOptions
+) -> DataFrame:
     """Upsert history tables that fill the same family."""
     family, fields = feeds[0].family, feeds[0].fields
-    columns = ["phonenum", *fields, "updatetime"]
-    records = inputs.with_key_and_time(per_feed(feeds, lambda feed: inputs.accepted(feed).select(*columns)), feeds[0])
-    screened = screen_sizes(records, as_text(fields), options.max_cell_bytes)
-    values = {"phonenum": F.col("row_key"), **screened.values, **as_text(["time"])}
-    cells = in_family(latest_cells(screened.clean, values), family)
-    quarantine = screened.faulty.select("source_table", *columns, "bad_fields")
-    return _upsert(outputs, f"backfill-{family}", cells, quarantine, {family: "phonenum"}, options)
-
-
-def _upsert(
-    outputs: Outputs,
-    load: str,
-    cells: DataFrame,
-    quarantine: DataFrame,
-    key_qualifiers: Mapping[str, str],
-    options: ProfileOptions,
-) -> DataFrame:
+    sent = ["phonenum", *fields, "updatetime"]
+    sightings = inputs.with_key_and_time(per_feed(feeds, lambda feed: inputs.accepted(feed).select(*sent)), feeds[0])
+    values = {"phonenum": F.col("row_key"), **as_text([*fields, "time"])}
+    screened = screen_sizes(sightings, ["source_table", *sent], values, options.max_cell_bytes)
+    return _upsert(outputs, f"backfill-{family}", {family: screened}, options)
+
+
+def _upsert(outputs: Outputs, load: str, families: Mapping[str, Screened], options: ProfileOptions) -> DataFrame:
+    """Publish the cells of the good records, once the others are in quarantine.
+
+    Faults are noticed while the cells are written, so only a family that has any is read a second time.
+    """
     if options.strict:
-        fail_on_any(quarantine)
-    else:
-        outputs.table(QUARANTINE).put(quarantine, load)
+        fail_on_any(union_all((screened.faulty() for screened in families.values()), pad=True))
+
+    faults, is_faulty = Observation(), F.col("is_faulty")
+    fault_counts = [F.count_if(is_faulty & (F.col("family") == family)).alias(family) for family in families]
+    offered = union_all(_offered_cells(family, screened) for family, screened in families.items())
+    cells = offered.observe(faults, *fault_counts).where(~is_faulty).drop("is_faulty")
+    metrics = [metric for family, each in families.items() for metric in _family_metrics(family, each.key_qualifier)]
     profiles = outputs.profiles()
-    metrics = [metric for family, key in key_qualifiers.items() for metric in _family_metrics(family, key)]
-    return profiles.read_part(profiles.put(cells, load, metrics=metrics))
+    part = profiles.stage(cells, load, metrics=metrics)
+
+    quarantine = outputs.table(QUARANTINE)
+    refused = [families[family].faulty() for family, count in faults.get.items() if count]
+    if refused:
+        quarantine.put(union_all(refused, pad=True), load)
+    elif load in quarantine.loads():
+        quarantine.put(quarantine.read().limit(0), load)
+    profiles.add(part)
+    return profiles.read_part(part)
+
+
+def _offered_cells(family: str, screened: Screened) -> DataFrame:
+    """The winning cells of the good records and, apart from them, of those that are `is_faulty`."""
+    records = screened.rows.withColumn("is_faulty", screened.is_faulty)
+    return in_family(latest_cells(records, screened.values, keys=["row_key", "is_faulty"]), family, keep=["is_faulty"])
 
 
 def _family_metrics(family: str, key_qualifier: str) -> list[Column]:

@@ -1,31 +1,25 @@
-"""Whole runs: both products for a day or for the history, and catching up on missed days.
+"""Whole runs: both products, for a day or for the history.
 
 Each load is published in one step under a fixed name, so a run that stopped anywhere can simply be
 started again. Any failure ends the run with its error.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import IndexOptions, ProfileOptions
 from keyloom.functions.times import start_of
-from keyloom.model import (
-    ACCOUNT_HISTORY, CELL, DAILY_FEEDS, DAILY_HARDWARE, DEFAULT_DAY, HISTORY, INDEXED_FEEDS, RAW_PROFILE, Feed,
-)
-from keyloom.operators.cells import in_family, latest_cells, trimmed
+from keyloom.model import ACCOUNT_HISTORY, DAILY_FEEDS, DEFAULT_DAY, HISTORY, INDEXED_FEEDS, RAW_PROFILE, Feed
 from keyloom.operators.frames import per_feed, union_all
-from keyloom.plans.loads.index import load_index, sent_attributes
-from keyloom.plans.loads.merges import TRACKED_DEVICE_FIELDS
+from keyloom.plans.loads.index import load_index
 from keyloom.plans.loads.profiles import load_daily_profiles, load_history_profiles
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.scratch import small_table
-from keyloom.sources.table import Table
 
 RUN_COUNTS = "run_counts"
-DEVICE_PROFILES = "device_profiles"
 
 _COUNTS_SCHEMA = "product string, source_table string, row_count bigint, key_count bigint"
 
@@ -45,17 +39,16 @@ def daily_run(
     start_of(day)
     inputs, outputs = Inputs(spark, source), Outputs(spark, out)
 
-    def records(feed: Feed) -> DataFrame:
-        columns = dict.fromkeys(["phonenum", *(field.column for field in inputs.registry.latest(feed.family).fields)])
-        return inputs.with_key(inputs.accepted(feed, day).select(*columns).distinct(), feed)
+    def record_columns(feed: Feed) -> list[str]:
+        return [field.column for field in inputs.registry.latest(feed.family).fields]
 
     counts = []
     if index:
-        load_index(inputs, outputs, INDEXED_FEEDS, day, index)
-        counts.append(_counts(spark, "index", INDEXED_FEEDS, lambda feed: sent_attributes(inputs, feed, day)))
+        load = load_index(inputs, outputs, INDEXED_FEEDS, day, index)
+        counts.append(_index_counts(inputs, INDEXED_FEEDS, day, load.counts))
     if profile:
         load_daily_profiles(inputs, outputs, day, profile)
-        counts.append(_counts(spark, "profile", DAILY_FEEDS, records))
+        counts.append(_profile_counts(inputs, DAILY_FEEDS, day, record_columns))
     return _record(outputs, f"daily-{day}", counts)
 
 
@@ -68,74 +61,46 @@ def backfill_run(
 ) -> DataFrame:
     """Load all history: the index, then personal records, then accounts. Counts are as in `daily_run`."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-
-    def records(feed: Feed) -> DataFrame:
-        return inputs.with_key(inputs.accepted(feed).select("phonenum", *feed.fields, "updatetime").distinct(), feed)
-
     counts = []
     if index:
-        load_index(inputs, outputs, HISTORY, None, index)
-        counts.append(_counts(spark, "index", HISTORY, lambda feed: sent_attributes(inputs, feed)))
+        load = load_index(inputs, outputs, HISTORY, None, index)
+        counts.append(_index_counts(inputs, HISTORY, None, load.counts))
     if profile:
         load_history_profiles(inputs, outputs, [RAW_PROFILE], profile)
         load_history_profiles(inputs, outputs, ACCOUNT_HISTORY, profile)
-        counts.append(_counts(spark, "profile", HISTORY, records))
+        counts.append(_profile_counts(inputs, HISTORY, None, lambda feed: [*feed.fields, "updatetime"]))
     return _record(outputs, "backfill", counts)
 
 
-def catch_up(spark: SparkSession, source: Source | str, out: str, max_days: int | None = None) -> list[str]:
-    """Load the days of the device feed that its profile table lacks, oldest first, and return them.
-
-    A day and the record that it is finished are published in the same step. So a restart skips the
-    finished days and redoes an unfinished one, and no reader sees half a day.
-    """
-    inputs, table = Inputs(spark, source), _device_profiles(Outputs(spark, out))
-    days = _missing_days(inputs, table)[:max_days]
-    _load_days(inputs, table, days)
-    return days
-
-
-def daily_catch_up_restart(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
-    """Catch up in two sittings, the second knowing only what the table records; return the table.
+def _index_counts(inputs: Inputs, feeds: Sequence[Feed], day: str | None, written: Mapping[str, int]) -> DataFrame:
+    """The load has counted its documents as it wrote them, so only their keys are shuffled again."""
 
-    A later day overwrites an earlier one whatever their times, and where the stop falls does not matter.
-    """
-    inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-    table = _device_profiles(outputs)
-    days = _missing_days(inputs, table)
-    _load_days(inputs, table, days[: len(days) // 2])
-    catch_up(spark, source, outputs.folder)
-    if not table.exists():
-        return small_table(spark, [], "row_key string, qualifier string, value string, day string, ts bigint")
-    return table.read().select("row_key", "qualifier", "value", "day", "ts")
+    def keys(feed: Feed) -> DataFrame:
+        searchable = " OR ".join(f"{column} IS NOT NULL" for column in feed.labels)
+        return inputs.sightings(feed, day).where(searchable).select("row_key", F.lit(0).alias("rows"))
 
+    return _totals("index", per_feed(feeds, keys), written)
 
-def _device_profiles(outputs: Outputs) -> Table:
-    return outputs.table(DEVICE_PROFILES, CELL, precedence=["day"])
 
+def _profile_counts(
+    inputs: Inputs, feeds: Sequence[Feed], day: str | None, columns_of: Callable[[Feed], Sequence[str]]
+) -> DataFrame:
+    """The distinct records as they were sent, over the key and the columns that the load takes."""
 
-def _missing_days(inputs: Inputs, table: Table) -> list[str]:
-    finished = table.loads()
-    days = [row.day for row in inputs.feed(DAILY_HARDWARE).select("day").distinct().collect()]
-    return sorted(day for day in days if f"daily-{day}" not in finished)
-
+    def keys(feed: Feed) -> DataFrame:
+        records = inputs.accepted(feed, day).select(*dict.fromkeys(["phonenum", *columns_of(feed)])).distinct()
+        return inputs.with_key(records, feed).select("row_key", F.lit(1).alias("rows"))
 
-def _load_days(inputs: Inputs, table: Table, days: Sequence[str]) -> None:
-    # One plan serves all days: Spark pushes the filter on the day down to the scan.
-    cells = latest_cells(inputs.sightings(DAILY_HARDWARE), trimmed(TRACKED_DEVICE_FIELDS), keys=["row_key", "day"])
-    cells = in_family(cells, DAILY_HARDWARE.family, keep=["day"])
-    for day in days:
-        table.put(cells.where(F.col("day") == day), f"daily-{day}")
+    return _totals("profile", per_feed(feeds, keys), {feed.table: 0 for feed in feeds})
 
 
-def _counts(spark: SparkSession, product: str, feeds: Sequence[Feed], rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
-    """Rows and keys per table. Each table also adds a row without a key, so that empty ones show zeros."""
-    keys = per_feed(feeds, lambda feed: rows_of(feed).select("row_key"))
-    everyone = small_table(spark, [(feed.table, None) for feed in feeds], "source_table string, row_key string")
-    counted = keys.unionByName(everyone).groupBy("source_table").agg(
-        F.count("row_key").alias("row_count"), F.count_distinct("row_key").alias("key_count")
+def _totals(product: str, keys: DataFrame, counted: Mapping[str, int]) -> DataFrame:
+    """Add up (source_table, row_key, rows) onto the rows already `counted`, which also lists the empty tables."""
+    tables = small_table(keys.sparkSession, counted.items(), "source_table string, rows bigint")
+    totals = union_all([keys, tables], pad=True).groupBy("source_table").agg(
+        F.sum("rows").alias("row_count"), F.count_distinct("row_key").alias("key_count")
     )
-    return counted.select(F.lit(product).alias("product"), "*")
+    return totals.select(F.lit(product).alias("product"), "*")
 
 
 def _record(outputs: Outputs, run: str, counts: Sequence[DataFrame]) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import ascii_lower
-from keyloom.functions.times import or_zero
 from keyloom.model import VALUE
 from keyloom.operators.search import prefix_matches, within_one_edit
-from keyloom.operators.skew import lookup_join, top_per_group
+from keyloom.operators.skew import first_per_group, lookup_join
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.scratch import materialize
 
@@ -29,10 +29,8 @@ def prefix_lookup(spark: SparkSession, source: Source | str, listed: int = VALUE
     counts = matches.groupBy(*asked).agg(
         F.count("*").alias("value_count"), F.sum("document_count").alias("document_count")
     )
-    firsts = top_per_group(matches, asked, ["attrivalue"], listed).groupBy(*asked).agg(
-        F.sort_array(F.collect_list("attrivalue")).alias("first_values")
-    )
-    answered = lookup_join(lookup_join(terms, counts, asked, "left"), firsts, asked, "left")
+    firsts = first_per_group(matches, asked, ["attrivalue"], listed, first_values="attrivalue")
+    answered = lookup_join(terms, counts.join(firsts, asked), asked, "left")
     return answered.select(
         "term_id", *[or_zero(name).alias(name) for name in ("value_count", "document_count")],
         F.coalesce("first_values", F.array()).alias("first_values"),

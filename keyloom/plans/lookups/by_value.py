@@ -4,14 +4,15 @@ A value is answered once however many terms ask for it, and the answer is then j
 Case matters, and a term without a label or text matches nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.times import or_zero
+from keyloom.functions.numbers import or_zero
 from keyloom.model import ENTRY, VALUE
 from keyloom.operators.cells import current_fields
+from keyloom.operators.frames import having
 from keyloom.operators.ordering import END_OF_TIME, as_of
-from keyloom.operators.skew import lookup_join, top_per_group
+from keyloom.operators.skew import first_per_group, lookup_join, many_to_many_join, top_per_group
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.scratch import materialize
 
@@ -27,10 +28,8 @@ def reverse_lookup(spark: SparkSession, source: Source | str, hits: int = HITS_P
     terms = inputs.terms("exact")
     holders = _holders(inputs, terms)
     counts = holders.groupBy(*VALUE).agg(F.count("*").alias("key_count"), F.max("date").alias("last_date"))
-    lists = _most_recent(holders, hits).groupBy(*VALUE).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "phonenum")))["phonenum"].alias("phonenums")
-    )
-    answered = lookup_join(lookup_join(terms, counts, VALUE, "left"), lists, VALUE, "left")
+    lists = first_per_group(holders, VALUE, _newest_first(), hits, phonenums="phonenum")
+    answered = lookup_join(terms, counts.join(lists, list(VALUE)), VALUE, "left")
     return answered.select(
         "term_id", or_zero("key_count").alias("key_count"),
         F.coalesce("phonenums", F.array()).alias("phonenums"), "last_date",
@@ -41,7 +40,7 @@ def lookup_with_profile(spark: SparkSession, source: Source | str, hits: int = H
     """For each exact term, its most recently seen holders with some of their current profile fields."""
     inputs = Inputs(spark, source)
     terms = inputs.terms("exact")
-    found = lookup_join(terms, _most_recent(_holders(inputs, terms), hits), VALUE)
+    found = lookup_join(terms, top_per_group(_holders(inputs, terms), VALUE, _newest_first(), hits), VALUE)
     profiles = current_fields(inputs.cells(), HIT_FIELDS).withColumnRenamed("row_key", "phonenum")
     described = lookup_join(found, profiles, ["phonenum"], "left")
     return described.select("term_id", F.col("rank").alias("hit_no"), "phonenum", *HIT_FIELDS)
@@ -54,8 +53,8 @@ def reverse_lookup_as_of(spark: SparkSession, source: Source | str) -> DataFrame
     """
     inputs = Inputs(spark, source)
     terms = inputs.terms("exact").withColumn("date", F.coalesce("as_of", F.lit(END_OF_TIME)))
-    documents = _matching(inputs, terms).select(*ENTRY, "date")
-    answers = as_of(documents, terms.dropna(subset=VALUE), VALUE, "date", tie_break=F.min)
+    documents = materialize(_matching(inputs, terms).select(*ENTRY, "date"))
+    answers = as_of(documents, having(terms, *VALUE), VALUE, "date", tie_break=F.min)
     answered = lookup_join(terms, answers, [*VALUE, "date"], "left")
     return answered.select("term_id", "event.phonenum", "event.date", F.col("next_time").alias("next_date"))
 
@@ -63,24 +62,40 @@ def reverse_lookup_as_of(spark: SparkSession, source: Source | str) -> DataFrame
 def reverse_lookup_all_terms(spark: SparkSession, source: Source | str) -> DataFrame:
     """For each request with two or more distinct exact terms, the keys that hold all of its values.
 
-    Only the holders of a request's rarest value are tried against its other values, so a request
-    that includes a placeholder does not pull in everyone who holds that.
+    Requests for the same values are one question. Only the holders of its rarest value are tried against
+    the others, so a request that includes a placeholder does not pull in everyone who holds that.
     """
     inputs = Inputs(spark, source)
     conditions = inputs.terms("exact").select("request_id", *VALUE).distinct()
-    holders = materialize(_holders(inputs, conditions))
+    holders = _holders(inputs, conditions)
+    requests = materialize(_answerable_requests(conditions, holders))
+
+    # The first request of each question stands in for all.
+    questions = requests.groupBy("question", "condition_count", *VALUE).agg(F.min("request_id").alias("request_id"))
+    candidates = materialize(many_to_many_join(holders, questions, VALUE).drop(*VALUE, "date"))
+    met = lookup_join(many_to_many_join(candidates, conditions, ["request_id"]), holders, ENTRY)
+    per_key = met.groupBy("question", "condition_count", "phonenum").agg(
+        F.count("*").alias("met_count"), F.max("date").alias("last_date")
+    )
+    answers = materialize(per_key.where(F.col("met_count") == F.col("condition_count")))
+    answered = many_to_many_join(requests, answers, ["question", "condition_count"])
+    return answered.select("request_id", "phonenum", "condition_count", "last_date")
+
+
+def _answerable_requests(conditions: DataFrame, holders: DataFrame) -> DataFrame:
+    """The requests with several conditions that each have a holder, with their rarest value and `question`.
+
+    A question is a 192-bit fingerprint of the set of conditions, which needs no request in one place.
+    """
     supply = holders.groupBy(*VALUE).agg(F.count("*").alias("holder_count"))
-    # A condition that nobody meets has a null count, sorts first, and so leaves its request no candidate.
     requests = lookup_join(conditions, supply, VALUE, "left").groupBy("request_id").agg(
-        F.count("*").cast("int").alias("condition_count"), F.min(F.struct("holder_count", *VALUE)).alias("rarest")
-    )
-    rarest = requests.where(F.col("condition_count") >= 2).select("request_id", "condition_count", "rarest.*")
-    candidates = lookup_join(holders, rarest, VALUE).select("request_id", "condition_count", "phonenum")
-    met = lookup_join(lookup_join(materialize(candidates), conditions, ["request_id"]), holders, ENTRY)
-    per_key = met.groupBy("request_id", "phonenum", "condition_count").agg(
-        F.count("*").alias("met_count"), F.max("date").alias("last_date")
+        F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), *VALUE)) for seed in range(3)]).alias("question"),
+        F.count("*").cast("int").alias("condition_count"),
+        F.count("holder_count").alias("held_count"),
+        F.min(F.struct("holder_count", *VALUE)).alias("rarest"),
     )
-    return per_key.where(F.col("met_count") == F.col("condition_count")).drop("met_count")
+    answerable = requests.where("condition_count >= 2 AND held_count = condition_count")
+    return answerable.select("request_id", "question", "condition_count", *[f"rarest.{name}" for name in VALUE])
 
 
 def _matching(inputs: Inputs, terms: DataFrame) -> DataFrame:
@@ -88,9 +103,12 @@ def _matching(inputs: Inputs, terms: DataFrame) -> DataFrame:
 
 
 def _holders(inputs: Inputs, terms: DataFrame) -> DataFrame:
-    """(phonenum, attriname, attrivalue, date): each holder of a requested value, with its last date."""
-    return _matching(inputs, terms).groupBy(*ENTRY).agg(F.max("date").alias("date"))
+    """(phonenum, attriname, attrivalue, date): each holder of a requested value, with its last date.
+
+    They are stored, so that the index is searched once however often they are needed.
+    """
+    return materialize(_matching(inputs, terms).groupBy(*ENTRY).agg(F.max("date").alias("date")))
 
 
-def _most_recent(holders: DataFrame, count: int) -> DataFrame:
-    return top_per_group(holders, VALUE, [F.desc("date"), "phonenum"], count)
+def _newest_first() -> list[Column]:
+    return [F.desc("date"), F.asc("phonenum")]

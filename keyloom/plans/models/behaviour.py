@@ -9,7 +9,7 @@ from keyloom.functions.times import DAY, day_start
 from keyloom.model import DAILY_FEEDS, LABELS, Feed
 from keyloom.operators.frames import per_feed, to_long, union_all
 from keyloom.operators.kmeans import weighted_kmeans
-from keyloom.operators.ordering import with_offset
+from keyloom.operators.ordering import with_position
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.scratch import materialize, small_table
@@ -24,7 +24,9 @@ _VARIETIES = {
 _BENEFIT_OF_DOUBT = 5
 
 
-def coverage_segments(spark: SparkSession, source: Source | str, out: str | None = None, segments: int = 8) -> DataFrame:
+def coverage_segments(
+    spark: SparkSession, source: Source | str, out: str | None = None, segments: int = 8
+) -> DataFrame:
     """Give each indexed key its `pattern` of known attributes, and a `segment` of keys with similar gaps.
 
     A pattern has a 1 or 0 for each label of `LABELS`, in that order. Segments are numbered from the
@@ -33,7 +35,7 @@ def coverage_segments(spark: SparkSession, source: Source | str, out: str | None
     labels = list(LABELS.values())
     place = F.array_position(F.lit(labels), F.col("attriname")).cast("int")
     bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1), len(labels) - place)).otherwise(0)
-    keys = Inputs(spark, source).index().groupBy("phonenum").agg(F.bit_or(bit).alias("bits"))
+    keys = materialize(Inputs(spark, source).index().groupBy("phonenum").agg(F.bit_or(bit).alias("bits")))
 
     # However many keys there are, eleven labels make at most 2,048 patterns.
     histogram = sorted(keys.groupBy("bits").count().collect())
@@ -51,7 +53,8 @@ def coverage_segments(spark: SparkSession, source: Source | str, out: str | None
     Outputs(spark, out).table("coverage_segments").replace(summary.coalesce(1))
 
     rows = zip((bits for bits, _ in histogram), patterns, assignment)
-    return keys.join(F.broadcast(small_table(spark, rows, "bits int, pattern string, segment int")), "bits").drop("bits")
+    segment_of = small_table(spark, rows, "bits int, pattern string, segment int")
+    return keys.join(F.broadcast(segment_of), "bits").drop("bits")
 
 
 def unusual_keys(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -77,8 +80,8 @@ def unusual_keys(spark: SparkSession, source: Source | str, out: str | None = No
     scored = levels.join(F.broadcast(normal), ["measure", "level"]).groupBy("row_key").agg(findings.alias("findings"))
     score = F.round(F.aggregate("findings.surprise", F.lit(0.0), Column.__add__), 6)
     described = scored.select("row_key", score.alias("score"), F.slice("findings.measure", 1, 3).alias("reasons"))
-    ranked = with_offset(described.withColumn("lowest_first", -F.col("score")), ["lowest_first", "row_key"])
-    return ranked.select((F.col("offset") + 1).alias("key_rank"), "row_key", "score", "reasons")
+    ranked = with_position(described, [F.desc("score"), "row_key"])
+    return ranked.select((F.col("position") + 1).alias("key_rank"), "row_key", "score", "reasons")
 
 
 def _count_level(count: Column) -> Column:

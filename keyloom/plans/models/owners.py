@@ -69,7 +69,8 @@ def learned_owner_groups(
     training = pairs.where(_is_training())
     proposed = candidate_pairs(facts).withColumn("is_candidate", F.lit(True))
     wanted = proposed.unionByName(training.select(*_PAIR), allowMissingColumns=True)
-    evidence = materialize(pair_features(wanted.groupBy(*_PAIR).agg(F.max("is_candidate").alias("is_candidate")), facts))
+    wanted = wanted.groupBy(*_PAIR).agg(F.bool_or("is_candidate").alias("is_candidate"))
+    evidence = materialize(pair_features(materialize(wanted), facts))
     model = train_matcher(lookup_join(training, evidence, _PAIR))
 
     # The hash breaks ties, so that a group of equally sure links comes apart gradually.

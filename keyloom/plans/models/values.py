@@ -65,10 +65,12 @@ def train_value_model(values: DataFrame) -> PipelineModel | None:
     labels = sorted(row.attriname for row in values.select("attriname").distinct().collect())
     if not labels:
         return None
-    features = [SQLTransformer(statement=_TRAITS), HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 14)]
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 14)
+    features = [SQLTransformer(statement=_TRAITS), hashing]
     numbered = StringIndexerModel.from_labels(labels, inputCol="attriname", outputCol="label").transform(values)
     classifier = NaiveBayes(smoothing=0.05).fit(PipelineModel(features).transform(numbered))
-    return PipelineModel([*features, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return PipelineModel([*features, classifier, naming])
 
 
 def predict_labels(model: PipelineModel | None, values: DataFrame) -> DataFrame:

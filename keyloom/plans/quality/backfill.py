@@ -1,15 +1,15 @@
 """What a back-fill would do, to be read before running one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import history_key, history_key_outcome
-from keyloom.functions.times import or_zero
+from keyloom.functions.numbers import or_zero
 from keyloom.model import ACCOUNT_FIELDS, ACCOUNT_HISTORY, ENTRY, HISTORY, MAX_CELL_BYTES, RAW_USERNAMES, Feed
 from keyloom.operators.cells import as_text, current_cells, latest_cells, select_cells
 from keyloom.operators.documents import entries
-from keyloom.operators.frames import per_feed, to_long, union_all
-from keyloom.operators.records import is_oversize
+from keyloom.operators.frames import having, per_feed, to_long, union_all
+from keyloom.operators.records import any_of, is_oversize
 from keyloom.plans.loads.index import sent_attributes
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
@@ -36,17 +36,16 @@ def cell_size_check(
 ) -> DataFrame:
     """Show where the history's bytes lie, per column, and quarantine rows with a value the store would refuse."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-    columns = {
-        feed.table: as_text([name for name in inputs.table(feed.table).columns if name not in ("phonenum", "updatetime")])
-        for feed in HISTORY
-    }
+
+    def values(feed: Feed) -> dict[str, Column]:
+        return as_text(name for name in inputs.table(feed.table).columns if name not in ("phonenum", "updatetime"))
 
     def sizes(feed: Feed) -> DataFrame:
-        lengths = {name: F.octet_length(value) for name, value in columns[feed.table].items()}
+        lengths = {name: F.octet_length(value) for name, value in values(feed).items()}
         return to_long(inputs.table(feed.table), [], lengths, "column_name", "size")
 
     # One row without a size for each column keeps the columns that have no values in the report.
-    listed = [(table, name, None) for table, names in columns.items() for name in names]
+    listed = [(feed.table, name, None) for feed in HISTORY for name in values(feed)]
     every_column = small_table(spark, listed, "source_table string, column_name string, size int")
     size = F.col("size")
     report = per_feed(HISTORY, sizes).unionByName(every_column).groupBy("source_table", "column_name").agg(
@@ -55,25 +54,28 @@ def cell_size_check(
         F.max(size).cast("bigint").alias("max_bytes"),
         F.count_if(size > LARGE_VALUE_BYTES).alias("large_count"),
         F.count_if(size > max_cell_bytes).alias("oversize_count"),
-    ).collect()
+    )
+    report = outputs.table("cell_sizes").replace(report)
+    blamed = {row.source_table for row in report.where("oversize_count > 0").select("source_table").collect()}
 
     def oversize_rows(feed: Feed) -> DataFrame:
-        # Only the columns that the report blames are read again, and so usually no table at all.
-        blamed = [row.column_name for row in report if row.source_table == feed.table and row.oversize_count]
-        return inputs.table(feed.table).where(is_oversize([columns[feed.table][name] for name in blamed], max_cell_bytes))
+        # Only the tables that the report blames are read again, which usually is none.
+        suspects = values(feed).values() if feed.table in blamed else []
+        return inputs.table(feed.table).where(any_of(is_oversize(value, max_cell_bytes) for value in suspects))
 
     outputs.table("oversize_quarantine").replace(per_feed(HISTORY, oversize_rows, pad=True))
-    counts = ", ".join(f"{name} bigint" for name in report[0].__fields__[2:])
-    return small_table(spark, report, f"source_table string, column_name string, {counts}")
+    return report
 
 
 def account_tables_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:
     """The distinct records of both account tables under one set of names, with their copies in each."""
     inputs = Inputs(spark, source)
     record = ["phonenum", *ACCOUNT_FIELDS, "updatetime"]
-    rows = per_feed(ACCOUNT_HISTORY, lambda feed: inputs.feed(feed).select(*record)).dropna(subset="phonenum")
+    rows = per_feed(ACCOUNT_HISTORY, lambda feed: having(inputs.feed(feed), "phonenum").select(*record))
     in_first = F.col("source_table") == RAW_USERNAMES.table
-    return rows.groupBy(*record).agg(F.count_if(in_first).alias("copies_first"), F.count_if(~in_first).alias("copies_second"))
+    return rows.groupBy(*record).agg(
+        F.count_if(in_first).alias("copies_first"), F.count_if(~in_first).alias("copies_second")
+    )
 
 
 def backfill_overwrite_preview(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Reports on what the daily feeds deliver."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import feed_key_fault, is_feed_key
-from keyloom.functions.text import trim
-from keyloom.functions.times import DAY, day_start, or_zero
+from keyloom.functions.numbers import or_zero, sum_if
+from keyloom.functions.text import is_blank, trim
+from keyloom.functions.times import DAY, day_start
 from keyloom.model import DAILY_FEEDS, Feed
-from keyloom.operators.frames import per_feed
-from keyloom.operators.skew import top_per_group
+from keyloom.operators.frames import per_feed, text_columns, to_long
+from keyloom.operators.skew import spread_by, top_per_group
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 
@@ -25,8 +26,9 @@ def daily_key_quarantine(spark: SparkSession, source: Source | str, out: str | N
     """
     inputs = Inputs(spark, source)
     rows = per_feed(DAILY_FEEDS, inputs.feed, pad=True).withColumn("reason", feed_key_fault(F.col("phonenum")))
-    table = Outputs(spark, out).table("key_quarantine")
-    quarantine = table.replace(rows.where(F.col("reason").isNotNull()), partition_by=_FEED_DAY)
+    # Rejects are sparse, so every reading task would otherwise leave tiny files of its own.
+    rejects = spread_by(rows.where(F.col("reason").isNotNull()), *_FEED_DAY)
+    quarantine = Outputs(spark, out).table("key_quarantine").replace(rejects, partition_by=_FEED_DAY)
     return quarantine.select(*_FEED_DAY, "phonenum", "time", "reason")
 
 
@@ -39,17 +41,18 @@ def daily_load_metrics(spark: SparkSession, source: Source | str) -> DataFrame:
         return rows.groupBy(*rows.columns).count().select("day", "phonenum", "count")
 
     row_key, copies = F.col("row_key"), F.col("count")
-    keyed = per_feed(DAILY_FEEDS, distinct_rows).withColumn("row_key", F.when(is_feed_key("phonenum"), trim("phonenum")))
+    usable_key = F.when(is_feed_key("phonenum"), trim("phonenum"))
+    keyed = per_feed(DAILY_FEEDS, distinct_rows).withColumn("row_key", usable_key)
     per_key = keyed.groupBy(*_FEED_DAY, "row_key").agg(
         F.sum(copies).alias("rows_read"),
-        _sum_if(F.col("phonenum").isNull(), copies).alias("null_keys"),
+        sum_if(F.col("phonenum").isNull(), copies).alias("null_keys"),
         F.count(row_key).alias("records"),
     )
     return per_key.groupBy(*_FEED_DAY).agg(
         F.sum("rows_read").alias("rows_read"),
         F.sum("null_keys").alias("null_keys"),
-        _sum_if(row_key.isNull(), F.col("rows_read") - F.col("null_keys")).alias("bad_keys"),
-        _sum_if(row_key.isNotNull(), F.col("rows_read") - F.col("records")).alias("repeats"),
+        sum_if(row_key.isNull(), F.col("rows_read") - F.col("null_keys")).alias("bad_keys"),
+        sum_if(row_key.isNotNull(), F.col("rows_read") - F.col("records")).alias("repeats"),
         F.sum("records").alias("records"),
         F.count(row_key).alias("key_count"),
         F.min(row_key).alias("sample_key"),
@@ -60,10 +63,15 @@ def field_fill_rates(spark: SparkSession, source: Source | str) -> DataFrame:
     """Per table, day and text column: how often it is null, blank, the word null, padded or really filled."""
     inputs = Inputs(spark, source)
 
+    def columns(feed: Feed) -> list[str]:
+        return text_columns(inputs.feed(feed).drop("day"))
+
     def values(feed: Feed) -> DataFrame:
-        rows = inputs.feed(feed)
-        columns = [name for name, type_name in rows.dtypes if type_name == "string" and name != "day"]
-        return rows.unpivot("day", columns, "column_name", "raw")
+        return to_long(inputs.feed(feed), ["day"], {name: name for name in columns(feed)}, "column_name", "raw")
+
+    def day_sizes(feed: Feed) -> DataFrame:
+        days = inputs.feed(feed).groupBy("day").agg(F.count("*").alias("rows"))
+        return days.withColumn("column_name", F.explode(F.lit(columns(feed))))
 
     column = [*_FEED_DAY, "column_name"]
     text, copies = F.col("text"), F.col("copies")
@@ -72,15 +80,17 @@ def field_fill_rates(spark: SparkSession, source: Source | str) -> DataFrame:
         .groupBy(*column, "text")
         .agg(F.count("*").alias("copies"), F.count_if(F.col("raw") != text).alias("padded"))
     )
-    is_filled = (text != "") & (text != "null")
-    return per_value.groupBy(*column).agg(
-        _sum_if(text.isNull(), copies).alias("null_count"),
-        _sum_if(text == "", copies).alias("blank_count"),
-        _sum_if(text == "null", copies).alias("null_word_count"),
-        _sum_if(is_filled, copies).alias("filled_count"),
-        _sum_if(is_filled, F.col("padded")).alias("padded_count"),
+    # Most fields are null, so nulls are not tallied but are what remains of the day's rows.
+    tallies = per_value.unionByName(per_feed(DAILY_FEEDS, day_sizes), allowMissingColumns=True)
+    is_filled = ~is_blank(text)
+    return tallies.groupBy(*column).agg(
+        (F.sum("rows") - or_zero(F.sum(copies))).alias("null_count"),
+        sum_if(text == "", copies).alias("blank_count"),
+        sum_if(text == "null", copies).alias("null_word_count"),
+        sum_if(is_filled, copies).alias("filled_count"),
+        sum_if(is_filled, F.col("padded")).alias("padded_count"),
         F.count_if(is_filled).alias("distinct_count"),
-        (_sum_if(is_filled, copies) / F.sum(copies)).alias("fill_rate"),
+        (sum_if(is_filled, copies) / F.sum("rows")).alias("fill_rate"),
     )
 
 
@@ -107,16 +117,14 @@ def hot_keys(spark: SparkSession, source: Source | str, count: int = 20) -> Data
     """The keys that send the most rows in each feed, with their share: they overload single store rows."""
     inputs = Inputs(spark, source)
     rows = per_feed(DAILY_FEEDS, lambda feed: inputs.sightings(feed).select("row_key", "day"))
-    per_key = rows.groupBy("source_table", "row_key").agg(
-        F.count("*").alias("row_count"), F.count_distinct("day").alias("day_count")
-    )
-    totals = per_key.groupBy("source_table").agg(F.sum("row_count").alias("total"))
-    busiest = top_per_group(per_key, ["source_table"], [F.desc("row_count"), "row_key"], count)
-    return busiest.join(totals, "source_table").select(
-        "source_table", F.col("rank").alias("key_rank"), "row_key", "row_count", "day_count",
-        (F.col("row_count") / F.col("total")).alias("share"),
+    per_day = rows.groupBy("source_table", "row_key", "day").count()
+    key = ["source_table", "row_key"]
+    tallies = per_day.groupingSets([key, ["source_table"]], *key).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("day_count")
     )
-
-
-def _sum_if(condition: Column, amount: Column) -> Column:
-    return F.sum(F.when(condition, amount).otherwise(0))
+    # A table's total has a null key and at least as many rows as any other, so it always ranks first.
+    busiest = top_per_group(tallies, ["source_table"], [F.desc("row_count"), "row_key"], count + 1)
+    share = F.col("row_count") / F.max("row_count").over(Window.partitionBy("source_table"))
+    return busiest.select(
+        "source_table", (F.col("rank") - 1).alias("key_rank"), "row_key", "row_count", "day_count", share.alias("share")
+    ).where("key_rank > 0")

@@ -1,14 +1,16 @@
 """A dry run of every registered schema against the feeds."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.conversion import NUMBER_TYPES, TEXT_TYPES, keeps_blanks, leading_type, parse
+from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import is_blank, trim
-from keyloom.functions.times import or_zero
-from keyloom.model import DAILY_FEEDS
+from keyloom.model import DAILY_FEEDS, Feed
+from keyloom.operators.cells import as_text
 from keyloom.operators.frames import to_long, union_all
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.scratch import small_table
@@ -19,6 +21,17 @@ _FIELDS_SCHEMA = """
 """
 
 
+class _AuditedField(NamedTuple):
+    subject: str
+    version: int
+    field: str
+    is_latest: bool
+    column: str
+    has_column: bool
+    leading: str
+    keeps_blanks: bool
+
+
 def schema_version_audit(spark: SparkSession, source: Source | str) -> DataFrame:
     """For each field of each schema version: how many values would convert, vanish or break a load.
 
@@ -26,41 +39,45 @@ def schema_version_audit(spark: SparkSession, source: Source | str) -> DataFrame
     read once, however many versions there are: each column is tallied by the types it would parse as.
     """
     inputs = Inputs(spark, source)
-    fields, values, number_columns = [], [], set()
-    for feed in DAILY_FEEDS:
-        rows = inputs.feed(feed)
-        available = {name.lower() for name in rows.columns}
-        versions = inputs.registry.versions(feed.family)
-        named = {}
-        for schema in versions:
-            for field in schema.fields:
-                leading = leading_type(field.types)
-                fields.append((
-                    feed.family, schema.version, field.name, schema is versions[-1],
-                    field.column, field.column in available, leading, keeps_blanks(field.types),
-                ))
-                if field.column in available and field.column not in named:
-                    named[field.column] = F.col(f"`{field.column}`").cast("string")
-                if leading in NUMBER_TYPES:
-                    number_columns.add(field.column)
-        if named:
-            values.append(to_long(rows.withColumn("subject", F.lit(feed.family)), ["subject"], named, "column", "raw"))
-
-    values = union_all(values) if values else small_table(spark, [], "subject string, column string, raw string")
-    tallied = small_table(spark, fields, _FIELDS_SCHEMA).join(
-        _tallies(values, sorted(number_columns)), ["subject", "column"], "left"
-    )
+    fields = {feed: _audited_fields(inputs, feed) for feed in DAILY_FEEDS}
+    listed = [field for of_feed in fields.values() for field in of_feed]
+    values = union_all(_values(inputs, feed, of_feed) for feed, of_feed in fields.items())
+    tallied = small_table(spark, listed, _FIELDS_SCHEMA).join(_tallies(values, listed), ["subject", "column"], "left")
     return tallied.select("subject", "version", "field", "is_latest", *_outcomes())
 
 
-def _tallies(values: DataFrame, number_columns: Sequence[str]) -> DataFrame:
-    """Per column: its `blanks`, its other values (`filled`), and how many of those each number type takes."""
+def _audited_fields(inputs: Inputs, feed: Feed) -> list[_AuditedField]:
+    available = {name.lower() for name in inputs.feed(feed).columns}
+    versions = inputs.registry.versions(feed.family)
+    return [
+        _AuditedField(
+            feed.family, schema.version, field.name, schema is versions[-1],
+            field.column, field.column in available, leading_type(field.types), keeps_blanks(field.types),
+        )
+        for schema in versions
+        for field in schema.fields
+    ]
+
+
+def _values(inputs: Inputs, feed: Feed, fields: Sequence[_AuditedField]) -> DataFrame:
+    """(subject, column, text) for the non-null values of the key and of every column that a field names."""
+    named = as_text(sorted({"phonenum", *(field.column for field in fields if field.has_column)}))
+    values = to_long(inputs.feed(feed), [], named, "column", "raw")
+    return values.select(F.lit(feed.family).alias("subject"), "column", trim("raw").alias("text"))
+
+
+def _tallies(values: DataFrame, fields: Sequence[_AuditedField]) -> DataFrame:
+    """Per column: its `blanks`, its other values (`filled`), and how many parse as each number type it has had."""
     text = F.col("text")
-    number_text = F.when(F.col("column").isin(*number_columns), text)
-    return values.withColumn("text", trim("raw")).groupBy("subject", "column").agg(
+
+    def parsed_as(type_name: str) -> Column:
+        columns = sorted({field.column for field in fields if field.leading == type_name})
+        return F.count(F.when(F.col("column").isin(columns), parse(text, type_name, finite=False)))
+
+    return values.groupBy("subject", "column").agg(
         F.count_if(is_blank(text)).alias("blanks"),
         F.count_if(~is_blank(text)).alias("filled"),
-        *[F.count(parse(number_text, name, finite=False)).alias(f"as_{name}") for name in NUMBER_TYPES],
+        *[parsed_as(name).alias(f"as_{name}") for name in NUMBER_TYPES],
     )
 
 

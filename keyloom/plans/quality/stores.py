@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.identifiers import FORMS, verdict
 from keyloom.functions.text import trim
-from keyloom.model import DAILY_FEEDS, ENTRY, HISTORY, INDEXED_FEEDS, MAX_HOLDERS, VALUE
-from keyloom.operators.cells import latest
+from keyloom.model import DAILY_FEEDS, ENTRY, HISTORY, LABELS, MAX_HOLDERS, VALUE
+from keyloom.operators.cells import latest, searchable_cells
 from keyloom.operators.frames import union_all
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
-from keyloom.sources.scratch import small_table
+from keyloom.sources.scratch import materialize
 
 
 def index_id_collisions(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -65,7 +65,8 @@ def row_key_salt_balance(spark: SparkSession, source: Source | str) -> DataFrame
         F.min(F.struct(-F.col("cells"), "row_key"))["row_key"].alias("heaviest_key"),
         F.max("cells").alias("heaviest_cells"),
     )
-    mean = cells.groupBy("bucket").count().agg(F.avg("count")).scalar()
+    buckets = materialize(buckets)
+    mean = buckets.agg(F.avg("cell_count")).scalar()
     return buckets.select(
         "bucket", "key_count", "cell_count", "value_bytes", (F.col("cell_count") / mean).alias("load_ratio"),
         "heaviest_key", "heaviest_cells",
@@ -75,20 +76,13 @@ def row_key_salt_balance(spark: SparkSession, source: Source | str) -> DataFrame
 def index_profile_consistency(spark: SparkSession, source: Source | str) -> DataFrame:
     """The attributes whose newest value is in only one of the stores, or differs between them."""
     inputs = Inputs(spark, source)
-    places = [(feed.family, column, label) for feed in INDEXED_FEEDS for column, label in feed.labels.items()]
-    labels = small_table(spark, places, "family string, qualifier string, attriname string")
-    indexed = inputs.index().where(F.col("attriname").isin([label for *_, label in places])).select(
-        "phonenum", "attriname", F.col("date").alias("ts"), "attrivalue"
-    )
-    stored = inputs.cells().join(F.broadcast(labels), ["family", "qualifier"]).select(
-        F.col("row_key").alias("phonenum"), "attriname", "ts", "value"
-    )
-    both = indexed.unionByName(stored, allowMissingColumns=True).groupBy("phonenum", "attriname").agg(
+    indexed = inputs.index().where(F.col("attriname").isin(*LABELS.values())).withColumnRenamed("date", "ts")
+    both = union_all([indexed, searchable_cells(inputs.cells())], pad=True).groupBy("phonenum", "attriname").agg(
         latest("attrivalue")["value"].alias("index_value"), trim(latest("value")["value"]).alias("profile_value")
     )
     index_value, profile_value = F.col("index_value"), F.col("profile_value")
-    status = F.when(profile_value.isNull(), "index_only").when(index_value.isNull(), "profile_only").otherwise("differs")
-    return both.where(~index_value.eqNullSafe(profile_value)).withColumn("status", status)
+    one_sided = F.when(profile_value.isNull(), "index_only").when(index_value.isNull(), "profile_only")
+    return both.where(~index_value.eqNullSafe(profile_value)).withColumn("status", one_sided.otherwise("differs"))
 
 
 def feed_key_coverage(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -1 +1 @@
-"""Jobs that rewrite a store: expiry, compaction, migration, repair and erasure."""
+"""Jobs that rewrite a store: expiry, compaction, migration, repair, rollback and erasure."""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import subscriber_number
-from keyloom.functions.times import or_zero
-from keyloom.model import INDEX, PROFILES
+from keyloom.functions.numbers import or_zero
+from keyloom.model import DAILY_FEEDS, HISTORY, INDEX, PROFILES
+from keyloom.operators.frames import per_feed, union_all
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
+from keyloom.sources.scratch import materialize
 
 RECEIPTS = "erasure_receipts"
 NUMBER = "subscriber_number"
@@ -30,14 +32,15 @@ def key_erasure(spark: SparkSession, source: Source | str, out: str | None = Non
     until their `Table.unused_folders` are removed.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-    receipt = erasure_requests(inputs)
+    receipt = materialize(erasure_requests(inputs))
     numbers = receipt.select(NUMBER)
 
     staged, leftovers = [], []
     for name, key, removed in _STORES:
         store = inputs.table(name)
         numbered = store.withColumn(NUMBER, subscriber_number(key))
-        counts = numbered.groupBy(NUMBER).agg(F.count("*").alias(removed))
+        erased = lookup_join(numbered.select(NUMBER), numbers, [NUMBER], "left_semi")
+        counts = erased.groupBy(NUMBER).agg(F.count("*").alias(removed))
         receipt = receipt.join(counts, NUMBER, "left").withColumn(removed, or_zero(removed))
 
         table = outputs.table(name)
@@ -45,7 +48,7 @@ def key_erasure(spark: SparkSession, source: Source | str, out: str | None = Non
         staged.append((table, part))
         leftovers.append(table.read_part(part).select(subscriber_number(key).alias(NUMBER)))
 
-    if not leftovers[0].union(leftovers[1]).distinct().join(numbers, NUMBER, "left_semi").isEmpty():
+    if lookup_join(union_all(leftovers), numbers, [NUMBER], "left_semi").count():
         raise IncompleteErasure("an erased number is still a key of a rewritten store")
     receipts = outputs.table(RECEIPTS)
     recorded = receipts.put(receipt)
@@ -54,6 +57,18 @@ def key_erasure(spark: SparkSession, source: Source | str, out: str | None = Non
     return receipts.read_part(recorded)
 
 
+def erasure_residue(spark: SparkSession, source: Source | str) -> DataFrame:
+    """Per erased subscriber and source table, the rows from which a load or rebuild would bring them back.
+
+    Erasure cleans the two stores only. `last_time` is that of the newest such row, 0 if unknown.
+    """
+    inputs = Inputs(spark, source)
+    columns = [subscriber_number("row_key").alias(NUMBER), "ts"]
+    rows = per_feed(DAILY_FEEDS + HISTORY, lambda feed: inputs.sightings(feed).select(*columns))
+    residue = lookup_join(rows, materialize(erasure_requests(inputs).select(NUMBER)), [NUMBER], "left_semi")
+    return residue.groupBy(NUMBER, "source_table").agg(F.count("*").alias("row_count"), F.max("ts").alias("last_time"))
+
+
 def erasure_requests(inputs: Inputs) -> DataFrame:
     """(subscriber_number, term_count) for each number that erasure is asked for."""
     numbers = inputs.terms("erase").select(subscriber_number("attrivalue").alias(NUMBER))

@@ -39,4 +39,4 @@ def cell_store_compaction(
     """
     newest = top_per_group(Inputs(spark, source).cells(), CELL, [F.desc("ts")], max_versions)
     kept = newest.where((F.col("rank") == 1) | (F.col("ts") >= start_of(day) - keep_days * DAY))
-    return Outputs(spark, out).versioned_profiles().replace(kept.withColumnRenamed("rank", "version_no"))
+    return Outputs(spark, out).profiles().replace(kept.withColumnRenamed("rank", "version_no"))

@@ -10,6 +10,7 @@ from keyloom.operators.frames import greatest_per_group
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
+from keyloom.sources.scratch import materialize
 
 
 def index_value_id_migration(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -32,15 +33,15 @@ def row_key_repair(spark: SparkSession, source: Source | str, out: str | None =
     """
     store = Inputs(spark, source).table(PROFILES)
     cells = store.withColumn("canonical", canonical_key("row_key"))
-    affected = cells.where(F.col("canonical") != F.col("row_key")).select("canonical").distinct()
+    affected = materialize(cells.where(F.col("canonical") != F.col("row_key")).select("canonical").distinct())
     moving = lookup_join(cells, affected, ["canonical"], "left_semi")
     staying = lookup_join(cells, affected, ["canonical"], "left_anti").select(*store.columns)
 
-    spellings = moving.select(F.col("canonical").alias("row_key"), *CELL_VERSION[1:], F.col("row_key").alias("source_key"))
+    spellings = moving.withColumns({"row_key": F.col("canonical"), "source_key": F.col("row_key")})
     merged = greatest_per_group(spellings, CELL, ["ts", "value", "source_key"])
     value = F.when(F.col("qualifier") == "phonenum", F.col("row_key")).otherwise(F.col("value"))
 
-    table = Outputs(spark, out).versioned_profiles()
+    table = Outputs(spark, out).profiles()
     repaired = table.stage(merged.withColumn("value", value).select(*CELL_VERSION, "source_key"))
     table.publish(table.stage(staying), repaired)
     return table.read_part(repaired)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import history_key, is_feed_key, is_history_key
+from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import trim
-from keyloom.functions.times import epoch_seconds, or_zero, start_of
+from keyloom.functions.times import epoch_seconds, start_of
 from keyloom.model import CELL_VERSION, DOCUMENT, INDEX, PROFILES, Feed
 from keyloom.sources import files
 from keyloom.sources.registry import Registry

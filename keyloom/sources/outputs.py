@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.model import CELL, INDEX, PROFILES
+from keyloom.sources.inputs import Inputs
 from keyloom.sources.scratch import fresh_folder
 from keyloom.sources.table import LOAD_ORDER, Table
 
@@ -31,9 +32,15 @@ class Outputs:
         return self.table(INDEX)
 
     def profiles(self) -> Table:
-        """The profile table as loads see it: a later load overwrites the cells it has, and no others."""
+        """The profile table. A load overwrites the cells that it has; all others keep their versions."""
         return self.table(PROFILES, CELL, (LOAD_ORDER, "ts"))
 
-    def versioned_profiles(self) -> Table:
-        """The profile table for jobs that rewrite it whole, with any number of versions of a cell."""
-        return self.table(PROFILES)
+    def extend(self, inputs: Inputs, name: str, rows: DataFrame) -> DataFrame:
+        """Publish an input table with rows added, and return those. In place, only they are written."""
+        table = self.table(name)
+        added = table.stage(rows)
+        if inputs.location(name) == table.path and table.exists():
+            table.add(added)
+        else:
+            table.publish(table.stage(inputs.table(name)), added)
+        return table.read_part(added)

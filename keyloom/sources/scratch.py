@@ -35,18 +35,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes any values that depend on partitioning, and gives the optimizer
     real sizes for the joins that follow.
     """
-    return _store(rows)
-
-
-def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, also counting the rows (that meet a condition) as they are written."""
-    observation = Observation()
-    count = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    stored = _store(rows.observe(observation, count.alias("rows")))
-    return stored, observation.get["rows"]
-
-
-def _store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
@@ -54,6 +42,13 @@ def _store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """`materialize`, also counting the rows that meet a condition as they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Parameters or metadata as a DataFrame that is part of the plan, with a size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,8 +9,7 @@ Nothing is ever overwritten or deleted; `unused_folders` tells an operator what
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from uuid import uuid4
 
@@ -18,22 +17,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from keyloom.operators.frames import greatest_per_group, union_all
 from keyloom.sources import files
 
 log = logging.getLogger(__name__)
 
-# Stands in a table's precedence for the order in which its parts were first published.
+# Stands in a table's precedence for the order in which its upserts were first published.
 LOAD_ORDER = "_load_order"
 
-# A keyed table folds its parts together rather than let readers merge more than this many.
-MAX_PARTS = 32
-
-_CODECS = {"parquet": "zstd", "orc": "zstd"}
+# Upserts are folded together rather than let readers merge more than this many.
+MAX_UPSERTS = 32
 
 
 @dataclass(frozen=True)
 class Part:
-    """One write. `report` holds its row count under "rows", and any metrics the job asked for."""
+    """One write. `report` holds its row count under "rows", and any metrics the job asked for.
+
+    Only an upsert has a `load_order`.
+    """
 
     name: str
     folder: str
@@ -41,25 +42,34 @@ class Part:
     schema: str
     partition_by: Sequence[str]
     report: Mapping[str, object]
+    load_order: int | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one moment. `folded` names the loads merged into other parts."""
+    """What a table consists of at one moment. `folded` has the order of each load merged into another part."""
 
     number: int = 0
     parts: Sequence[Part] = ()
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
-    folded: Sequence[str] = ()
+    folded: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def plain(self) -> list[Part]:
+        return [part for part in self.parts if part.load_order is None]
+
+    @property
+    def upserts(self) -> list[Part]:
+        return [part for part in self.parts if part.load_order is not None]
 
 
 class Table:
     """A published table with one writer at a time.
 
-    Without a `key`, its rows are those of all its parts. With one, parts are upserts: of the rows
-    that share a key, the one with the greatest `precedence` counts. An upsert therefore costs as
-    much as its own rows, however large the table is.
+    Without a `key`, loads are appended. With one, they are upserts with one row per key: such a row
+    hides the appended rows of its key, and among upserts the greatest `precedence` counts. An upsert
+    therefore costs as much as its own rows, however large the table is.
     """
 
     def __init__(
@@ -87,10 +97,18 @@ class Table:
         return {part.name for part in version.parts if part.name} | set(version.folded)
 
     def read(self) -> DataFrame:
+        """The rows of the latest version, which later writes leave readable."""
         version = self.version()
         if not version.parts:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._combine(version.parts, version)
+        if not version.upserts:
+            return self._concatenated(version.plain)
+        winners = self._winners(version.upserts, version).drop(LOAD_ORDER)
+        if not version.plain:
+            return winners
+        upserted = self._concatenated(version.upserts)
+        untouched = self._concatenated(version.plain).join(upserted, list(version.key), "left_anti")
+        return union_all([winners, untouched], pad=True)
 
     def read_part(self, *parts: Part) -> DataFrame:
         """The rows of one part, published or not, or of several parts with the same layout."""
@@ -116,8 +134,9 @@ class Table:
         """Write rows without showing them to readers. A failed write raises and changes nothing."""
         folder = uuid4().hex
         observation = Observation()
-        observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics)
-        writer = observed.write.format(file_format).option("compression", _CODECS.get(file_format, "none"))
+        writer = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics).write.format(file_format)
+        if file_format == "parquet":
+            writer = writer.option("compression", "zstd")
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         if partition_by:
@@ -129,7 +148,18 @@ class Table:
 
     def publish(self, *parts: Part) -> None:
         """Make the table consist of exactly these staged parts."""
-        self._commit(Version(self.version().number, parts, self._key, self._precedence))
+        self._commit(Version(self.version().number, parts))
+
+    def add(self, part: Part) -> None:
+        """Publish a staged load. One of the same name is swapped for it, and keeps its place in the order."""
+        version = self.version()
+        if self._key:
+            orders = {**version.folded, **{old.name: old.load_order for old in version.upserts if old.name}}
+            part = replace(part, load_order=orders.get(part.name, version.number))
+            version = replace(version, key=self._key, precedence=self._precedence)
+        parts = [part if part.name and old.name == part.name else old for old in version.parts]
+        version = replace(version, parts=parts if part in parts else [*parts, part])
+        self._commit(self._fold(version) if len(version.upserts) > MAX_UPSERTS else version)
 
     def replace(self, rows: DataFrame, **layout) -> DataFrame:
         """Make the table hold exactly these rows, and return them as read from it."""
@@ -138,14 +168,9 @@ class Table:
         return self.read_part(part)
 
     def put(self, rows: DataFrame, name: str = "", **layout) -> Part:
-        """Add a load. A named load that is already there is swapped for the new one, in its place."""
+        """Stage a load and add it."""
         part = self.stage(rows, name, **layout)
-        version = self.version()
-        parts = [part if name and old.name == name else old for old in version.parts]
-        if part not in parts:
-            parts.append(part)
-        version = replace(version, parts=parts, key=self._key, precedence=self._precedence)
-        self._commit(self._fold(version) if self._key and len(parts) > MAX_PARTS else version)
+        self.add(part)
         return part
 
     def folders(self) -> list[str]:
@@ -163,26 +188,31 @@ class Table:
         files.create_text(self.spark, f"{self.path}/_versions", name, json.dumps(asdict(version)))
 
     def _fold(self, version: Version) -> Version:
-        """Merge all parts but the newest. The oldest is left alone while it outweighs the rest."""
-        oldest, *middle, newest = version.parts
+        """Merge all upserts but the newest. The oldest is left alone while it outweighs the rest."""
+        oldest, *middle, newest = version.upserts
         spare_oldest = oldest.report["rows"] > sum(part.report["rows"] for part in middle)
         kept, merged = ([oldest], middle) if spare_oldest else ([], [oldest, *middle])
-        folded = sorted({*version.folded, *(part.name for part in merged if part.name)})
-        return replace(version, parts=[*kept, self.stage(self._combine(merged, version)), newest], folded=folded)
+        together = replace(self.stage(self._winners(merged, version)), load_order=merged[-1].load_order)
+        folded = {**version.folded, **{part.name: part.load_order for part in merged if part.name}}
+        return replace(version, parts=[*version.plain, *kept, together, newest], folded=folded)
+
+    def _concatenated(self, parts: Sequence[Part]) -> DataFrame:
+        return union_all([self.read_part(*alike) for _, alike in groupby(parts, _scan_group)], pad=True)
 
-    def _combine(self, parts: Sequence[Part], version: Version) -> DataFrame:
-        if not version.key or len(parts) == 1:
-            return _union([self.read_part(*alike) for _, alike in groupby(parts, _scan_group)])
-        rows = _union([self.read_part(part).withColumn(LOAD_ORDER, F.lit(no)) for no, part in enumerate(parts)])
+    def _winners(self, upserts: Sequence[Part], version: Version) -> DataFrame:
+        """The row that counts for each key, with the order of the load that it came from."""
+        rows = union_all([self._with_load_order(part) for part in upserts], pad=True)
+        if len(upserts) == 1:
+            return rows
         others = [name for name in rows.columns if name not in (*version.key, *version.precedence)]
-        winners = rows.groupBy(*version.key).agg(F.max(F.struct(*version.precedence, *others)).alias("_row"))
-        return winners.select(*version.key, "_row.*").select(*rows.drop(LOAD_ORDER).columns)
+        return greatest_per_group(rows, version.key, [*version.precedence, *others]).select(*rows.columns)
+
+    def _with_load_order(self, part: Part) -> DataFrame:
+        # Folded rows carry their own order, so that a rerun of an old load cannot overtake later ones.
+        rows = self.read_part(part)
+        return rows if LOAD_ORDER in rows.columns else rows.withColumn(LOAD_ORDER, F.lit(part.load_order))
 
 
 def _scan_group(part: Part) -> tuple:
     """Parts that agree on this can be read in one scan; a partitioned part needs its own."""
     return part.file_format, part.schema, part.folder if part.partition_by else None
-
-
-def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

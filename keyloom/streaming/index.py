@@ -61,8 +61,12 @@ def stream_standing_lookups(
     """
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
     terms = inputs.terms("exact").select("term_id", *VALUE)
-    table = outputs.table("standing_hits", key=["term_id"])
-    totals = [F.sum("hit_count").alias("hit_count"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    table = outputs.table("standing_hits")
+    totals = [
+        F.sum("hit_count").alias("hit_count"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    ]
 
     def add_hits(batch: DataFrame, name: str) -> None:
         if name in table.loads():
@@ -72,8 +76,8 @@ def stream_standing_lookups(
             hits = hits.unionByName(table.read()).groupBy("term_id").agg(*totals)
         table.publish(table.stage(hits, name))
 
-    sightings = sighted_entries(inputs, INDEXED_FEEDS).select(
-        *VALUE, F.lit(1).cast("bigint").alias("hit_count"), F.col("date").alias("first_time"), F.col("date").alias("last_time")
+    sightings = sighted_entries(inputs, INDEXED_FEEDS).selectExpr(
+        *VALUE, "1L AS hit_count", "date AS first_time", "date AS last_time"
     )
     run(sightings, outputs, "standing-lookups", pace, add_hits)
     return contents(table, "term_id bigint, hit_count bigint, first_time bigint, last_time bigint")

@@ -7,6 +7,7 @@ from keyloom.functions.text import is_blank, trim
 from keyloom.functions.times import hour_start
 from keyloom.model import ACCOUNT_FIELDS, DAILY_HARDWARE, DAILY_VID
 from keyloom.operators.cells import latest, trimmed
+from keyloom.operators.frames import having
 from keyloom.operators.skew import top_per_group
 from keyloom.sources.inputs import Source
 from keyloom.sources.outputs import Outputs
@@ -41,7 +42,8 @@ def stream_sim_changes(
     is the only state, it holds two SIMs of a gateway that reports millions, and a replay changes nothing.
     """
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
-    reports = inputs.sightings(DAILY_HARDWARE).select("row_key", trim("imsi").alias("imsi"), F.col("time").alias("seen"))
+    timed = having(inputs.sightings(DAILY_HARDWARE), "time", "imsi")
+    reports = timed.select("row_key", trim("imsi").alias("imsi"), F.col("time").alias("seen"))
     table = outputs.table("latest_sims", key=["row_key"])
 
     def merge(batch: DataFrame, _: str) -> None:
@@ -51,7 +53,7 @@ def stream_sim_changes(
             batch = batch.unionByName(stored.select("row_key", both).dropna())
         table.put(_latest_two(batch))
 
-    run(reports.where(~is_blank(F.col("imsi")) & F.col("seen").isNotNull()), outputs, "latest-sims", pace, merge)
+    run(reports.where(~is_blank(F.col("imsi"))), outputs, "latest-sims", pace, merge)
     return contents(table, _SIMS_SCHEMA).dropna(subset="previous_imsi")
 
 
@@ -66,7 +68,7 @@ def stream_feed_match(
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
     accounts = inputs.sightings(DAILY_VID).select("row_key", "time", F.lit(True).alias("is_account"))
     devices = inputs.sightings(DAILY_HARDWARE).select("row_key", "time", F.lit(False).alias("is_account"), "imei")
-    timed = accounts.unionByName(devices, allowMissingColumns=True).dropna(subset="time")
+    timed = having(accounts.unionByName(devices, allowMissingColumns=True), "time")
     hours = timed.groupBy("row_key", hour_start(F.col("time")).alias("hour_start")).agg(
         F.count_if("is_account").alias("account_rows"),
         F.count_if(~F.col("is_account")).alias("device_rows"),

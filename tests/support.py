@@ -23,6 +23,12 @@ TABLES = (
     "index_store", "cell_store", "schema_versions", "store_requests", "owner_labels",
 )
 
+# Treat tables as large: nothing is broadcast unasked, and small partitions are not merged.
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run a query in DuckDB over the Parquet tables of a folder."""
@@ -37,8 +43,7 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """Rows as a multiset of tuples."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(_plain(row) for row in table.to_pylist())
+    return Counter(_plain(row) for row in _as_arrow(rows).to_pylist())
 
 
 def rows_of(rows: DataFrame) -> list[tuple]:
@@ -55,9 +60,9 @@ def overlay(source: str, out: str, *names: str) -> Source:
     return Source(source, {name: f"{out}/{name}" for name in names})
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, folder: Path | str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Callable, folder: Path | str) -> int:
     """The result has the columns, types and rows of the job's SQL statement. Returns the number of rows."""
-    actual, expected = result.toArrow(), run_sql(folder, expected_sql(job))
+    actual, expected = _as_arrow(result), run_sql(folder, expected_sql(job))
     assert _layout(actual.schema) == _layout(expected.schema)
     got, wanted = bag(actual), bag(expected)
     assert got == wanted, f"extra: {_some(got - wanted)}, missing: {_some(wanted - got)}"
@@ -77,11 +82,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 
 def as_on_a_cluster(spark: SparkSession):
-    """Treat tables as large: nothing is broadcast unasked, and small partitions are not merged."""
-    return settings(spark, {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    })
+    return settings(spark, CLUSTER_SETTINGS)
 
 
 @contextmanager
@@ -119,6 +120,10 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _some(rows: Counter) -> str:
     return f"{rows.total()} {str(list(rows)[:3])[:600]}"
 

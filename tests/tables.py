@@ -97,8 +97,8 @@ _LABELS = "imei imsi idNum bankCard plateNum Name weixinNick qq taobaoNick weibo
 
 # Deliberately corrupted values, and numbers at the edges of their types.
 _VALUES = [
-    "", " ", "null", " null\t", "NULL", "a", "A", " a", "a\x00", "\x01b\n", " a", "a　", "ab", "ba", "abc", "é",
-    "É", "￮", "😀", "😀x", "张三", 'q"\\', "a%", "a_", "x" * 1500, "guest", "true", "TRUE", "yes", "1984-02-03",
+    "", " ", "null", " null\t", "NULL", "a", "A", " a", "a\x00", "\x01b\n", "\u00a0a", "a\u3000", "ab", "ba", "abc",
+    "é", "É", "\uffee", "😀", "😀x", "张三", 'q"\\', "a%", "a_", "x" * 1500, "guest", "true", "TRUE", "yes", "1984-02-03",
     "490154203237518", "490154203237519", "4111111111111111", "11010519491231002X", "11010519491231002x",
 ]
 _NUMBERS = [
@@ -108,7 +108,7 @@ _NUMBERS = [
 _NUMBER_COLUMNS = {"age", "salary", "asset", "capital", "screeninch", "failedtries"}
 _ODD_KEYS = [
     None, "", " ", "___", "null", "12a", "1 2", "7", "_7_", "١٢٣", "𝟏𝟐", "+8610000000001", "861-123-45678", "-" * 18,
-    "123456789012345678", "8620000000001", "861٠٠٠٠٠٠٠٠٠١", " 8610000000001", "9999_8610000000001",
+    "123456789012345678", "8620000000001", "861٠٠٠٠٠٠٠٠٠١", "\u00a08610000000001", "9999_8610000000001",
 ]
 _DAYS = [DAY] * 6 + ["20180527", "20180527", "20180530", "20180601", "20180230", "2018-05-28", ""]
 _TIMES = [
@@ -180,7 +180,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
     def request(no: int) -> dict:
         kind = rng.choice(["exact"] * 6 + ["prefix", "prefix", "fuzzy", "key", "key"])
         held = rng.choice(documents + crowd[:200])
-        label, term = rng.choice([(held["attriname"], held["attrivalue"])] * 5 + [(None, "a"), ("qq", None), ("qq", " ")])
+        incomplete = [(None, "a"), ("qq", None), ("qq", " ")]
+        label, term = rng.choice([(held["attriname"], held["attrivalue"])] * 5 + incomplete)
         if kind == "prefix" and term:
             term = term[: rng.randint(1, len(term))]
         if kind == "key":

@@ -69,7 +69,8 @@ def test_rolling_keys_need_only_the_new_day(spark, small_data, out):
 
 
 def assert_frequent_values(spark, folder: str) -> None:
-    values = Counter(exact(folder, "SELECT attriname, trim(raw, $PADDING) FROM feed_fields JOIN index_labels USING (field)"))
+    labelled = "SELECT attriname, trim(raw, $PADDING) FROM feed_fields JOIN index_labels USING (field)"
+    values = Counter(exact(folder, labelled))
     totals = Counter(label for label, _ in values.elements())
     found = rows_of(jobs.approx_frequent_values(spark, folder))
     listed = Counter(row[:2] for row in found)
@@ -90,7 +91,8 @@ def test_frequent_values_among_more_than_the_sketch_holds(spark, make_source):
 
 def test_profile_sizes(spark, data):
     sizes = defaultdict(list)
-    for family, size in exact(data, "SELECT family, sum(strlen(qualifier || value))::BIGINT FROM cell_store GROUP BY row_key, 1"):
+    records = "SELECT family, sum(strlen(qualifier || value))::BIGINT FROM cell_store GROUP BY row_key, 1"
+    for family, size in exact(data, records):
         sizes[family].append(size)
     report = jobs.approx_profile_sizes(spark, data).collect()
     assert len(report) == len(sizes)
@@ -103,7 +105,8 @@ def test_profile_sizes(spark, data):
 
 
 def test_prefilter_knows_every_stored_key(spark, data):
-    keys = exact(data, "SELECT row_key, count(*), row_key IN (SELECT row_key FROM cell_store) FROM sightings GROUP BY 1")
+    counted = "SELECT row_key, count(*), row_key IN (SELECT row_key FROM cell_store) FROM sightings GROUP BY 1"
+    keys = exact(data, counted)
     answers = rows_of(jobs.new_key_prefilter(spark, data))
     assert [row[:2] for row in answers] == sorted(row[:2] for row in keys)
     wrong = set(answers) - set(keys)

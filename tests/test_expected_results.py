@@ -1,30 +1,71 @@
 """Every job that SQL can state returns what its statement does."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from keyloom import jobs
 from keyloom.expected import expected_sql
-from tests.support import as_on_a_cluster, assert_matches_sql
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql, settings
 
 JOBS = [getattr(jobs, name) for name in jobs.__all__]
 STATED = pytest.mark.parametrize("job", [job for job in JOBS if expected_sql(job)], ids=lambda job: job.__name__)
 
 
+@contextmanager
+def results_on(request, folder: str, values: dict[str, object]) -> Iterator[dict[Callable, Future]]:
+    """Start the jobs of all selected tests that use the requesting fixture.
+
+    On small tables one job leaves most cores idle, so several run at a time, each in a session of its own.
+    """
+    spark = request.getfixturevalue("spark")
+
+    def run(job: Callable):
+        session = spark.newSession()
+        with settings(session, values):
+            return job(session, folder).toArrow()
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, medium_data):
+    with results_on(request, medium_data, {}) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, odd_data):
+    with results_on(request, odd_data, CLUSTER_SETTINGS | {"spark.sql.session.timeZone": "Asia/Kathmandu"}) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, empty_data):
+    with results_on(request, empty_data, {}) as results:
+        yield results
+
+
 @STATED
-def test_sample_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), job, small_data)
+def test_sample_tables(sample_results, medium_data, job):
+    assert assert_matches_sql(sample_results[job].result(), job, medium_data) > 0
 
 
 @STATED
-def test_odd_and_skewed_tables_without_broadcasts(spark, odd_data, job):
-    with as_on_a_cluster(spark):
-        assert assert_matches_sql(job(spark, odd_data), job, odd_data) > 0
+def test_odd_and_skewed_tables_without_broadcasts(odd_results, odd_data, job):
+    assert assert_matches_sql(odd_results[job].result(), job, odd_data) > 0
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables(spark, empty_data, job):
-    result = job(spark, empty_data)
+def test_empty_tables(empty_results, empty_data, job):
+    result = empty_results[job].result()
     if expected_sql(job):
         assert_matches_sql(result, job, empty_data)
     else:
-        assert [row for row in result.collect() if any(row)] == []
+        assert [row for row in result.to_pylist() if any(row.values())] == []

@@ -56,14 +56,14 @@ def test_cell_batches_are_consecutive_sorted_and_split_no_record(spark, odd_data
     assert len(cells) == sum(record[4] for record in records)
 
 
-def test_tables_are_partitioned_as_their_readers_need(spark, small_data, out):
+def test_tables_are_partitioned_as_their_readers_need(spark, odd_data, out):
     for job, table, partition in [
         (jobs.index_posting_lists, "posting_lists", "attriname=imei"),
         (jobs.daily_change_feed, "profile_changes", f"day={DAY}"),
         (jobs.daily_key_quarantine, "key_quarantine", f"source_table=daily_vid/day={DAY}"),
     ]:
-        job(spark, small_data, out)
-        assert job(spark, small_data, out).count() == published(spark, out, table).count()
+        job(spark, odd_data, out)
+        assert job(spark, odd_data, out).count() == published(spark, out, table).count()
         assert (live_folder(spark, out, table) / partition).is_dir()
     assert {"qq", "slots", "digest", "idcard"} < set(published(spark, out, "key_quarantine").columns)
 
@@ -73,7 +73,7 @@ def test_typed_records_and_their_quarantine_are_separate_tables(spark, make_sour
     jobs.typed_profile_records(spark, make_source(daily_profile=rows), out)
     assert rows_of(published(spark, out, "typed_profiles").select("phonenum", "age")) == [(key(1), 7)]
     quarantine = published(spark, out, "typed_profiles_quarantine")
-    assert rows_of(quarantine.select("phonenum", "age", "as_sent.age")) == [(key(2), None, "7.5")]
+    assert rows_of(quarantine.selectExpr("phonenum", "age", "as_sent.age AS sent")) == [(key(2), None, "7.5")]
 
 
 def test_the_size_check_quarantines_whole_rows(spark, make_source, out):

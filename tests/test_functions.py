@@ -22,7 +22,8 @@ def check(spark):
 
 
 def test_trim_strips_control_characters_but_not_wider_spaces(check):
-    check(text.trim, {"\t a b\r\n": "a b", "\x00\x1fa\x01": "a", " a　": " a　", " \n": "", None: None})
+    wide = "\u00a0a\u3000"
+    check(text.trim, {"\t a b\r\n": "a b", "\x00\x1fa\x01": "a", wide: wide, " \n": "", None: None})
 
 
 def test_masks_count_code_points(check):

@@ -21,7 +21,8 @@ def sighting(number: int, time: int | None = 5, day: str = DAY, **fields) -> dic
 
 
 def test_repeats_are_judged_before_cleaning(spark, make_source):
-    source = make_source(daily_vid=[sighting(1, qq="a"), sighting(1, qq="a"), sighting(1, qq=" a"), sighting(1, None, wx=" ")])
+    rows = [sighting(1, qq="a"), sighting(1, qq="a"), sighting(1, qq=" a"), sighting(1, None, wx=" ")]
+    source = make_source(daily_vid=rows)
     documents = jobs.daily_index_load(spark, source).select("attriname", "attrivalue", "date")
     assert rows_of(documents) == [("qq", "a", 5), ("qq", "a", 5), ("weixinNick", "", 0)]
     assert jobs.daily_index_load(spark, source, options=IndexOptions(drop_repeats=True)).count() == 2
@@ -30,7 +31,8 @@ def test_repeats_are_judged_before_cleaning(spark, make_source):
 def test_values_share_an_id_unless_it_is_based_on_the_value(spark, make_source):
     source = make_source(daily_vid=[sighting(1, qq="a"), sighting(1, qq="b")])
     for basis, ids in (("label", 1), ("value", 2)):
-        assert jobs.daily_index_load(spark, source, options=IndexOptions(id_basis=basis)).select("id").distinct().count() == ids
+        documents = jobs.daily_index_load(spark, source, options=IndexOptions(id_basis=basis))
+        assert documents.select("id").distinct().count() == ids
 
 
 def test_index_reruns_add_nothing_and_leave_other_loads_alone(spark, small_data, out):
@@ -52,7 +54,8 @@ def test_documents_are_written_in_batches_and_shaped_by_the_latest_schema(spark,
     registry = [*REGISTRY, schema("reverse_index", 3, "id source", tags=["null", tags])]
     source = make_source(daily_vid=[sighting(no, qq="a") for no in range(25)], schema_versions=registry)
     documents = jobs.daily_index_load(spark, source, out, options=IndexOptions(batch_size=10))
-    assert documents.schema.simpleString() == "struct<phonenum:string,id:string,source:string,tags:array<struct<n:int>>>"
+    texts = [(name, "string") for name in ("phonenum", "id", "source")]
+    assert documents.dtypes == [*texts, ("tags", "array<struct<n:int>>")]
     assert sorted(pq.read_metadata(path).num_rows for path in Path(out).rglob("*.parquet")) == [5, 10, 10]
 
 
@@ -75,7 +78,8 @@ def test_tables_can_come_from_a_catalog_database(spark, small_data):
     spark.sql("CREATE DATABASE history")
     for name in ("raw_usernames", "raw_usernames2"):
         spark.read.parquet(f"{small_data}/{name}.parquet").write.saveAsTable(f"history.{name}")
-    assert bag(jobs.backfill_account_load(spark, "catalog:history")) == bag(jobs.backfill_account_load(spark, small_data))
+    from_catalog = jobs.backfill_account_load(spark, "catalog:history")
+    assert bag(from_catalog) == bag(jobs.backfill_account_load(spark, small_data))
 
 
 def test_later_loads_overwrite_only_the_cells_they_have(spark, make_source, out):
@@ -125,13 +129,21 @@ def test_bad_and_oversize_records_are_quarantined_whole(spark, make_source, out)
     jobs.daily_profile_load(spark, source, out, options=options)
     jobs.backfill_account_load(spark, source, out, options)
     assert rows_of(published(spark, out, "cell_store").select("row_key").distinct()) == [(key(n),) for n in (2, 3, 6)]
-    assert rows_of(published(spark, out, "profile_quarantine").select("source_table", "phonenum", "name", "bad_fields")) == [
+    quarantine = published(spark, out, "profile_quarantine")
+    assert rows_of(quarantine.select("source_table", "phonenum", "name", "bad_fields")) == [
         ("daily_profile", key(1), "n", ("age", "salary")),
         ("daily_vid", key(4), None, ("qq",)),
         ("raw_usernames", bare(5), None, ("website",)),
     ]
 
 
+def test_a_rerun_with_repaired_rows_empties_its_quarantine(spark, make_source, out):
+    for age, refused in (("x", 1), ("7", 0)):
+        cells = jobs.daily_profile_load(spark, make_source(daily_profile=[sighting(1, age=age)]), out)
+        assert published(spark, out, "profile_quarantine").count() == refused
+        assert cells.isEmpty() == bool(refused)
+
+
 def test_the_default_cell_limit_is_twenty_mebibytes(spark, make_source):
     rows = [{"phonenum": bare(no), "address": "x" * (20_971_520 + no)} for no in (0, 1)]
     cells = jobs.backfill_profile_load(spark, make_source(raw_profile=rows))
@@ -147,7 +159,9 @@ def test_strict_mode_fails_instead(spark, make_source, out):
     assert not Path(out).exists()
 
 
-@pytest.mark.parametrize("job, store", [(jobs.index_store_upsert, "index_store"), (jobs.profile_store_upsert, "cell_store")])
+@pytest.mark.parametrize("job, store", [
+    (jobs.index_store_upsert, "index_store"), (jobs.profile_store_upsert, "cell_store")
+])
 def test_merging_a_day_again_changes_nothing(spark, small_data, out, job, store):
     once = bag(job(spark, small_data, out).drop("action"))
     again = job(spark, overlay(small_data, out, store), out)
@@ -165,7 +179,7 @@ def test_gap_fill_keeps_every_stored_row_and_has_nothing_to_add_twice(spark, sma
 @pytest.mark.parametrize("days", [(EARLIER, DAY), (DAY, EARLIER)])
 def test_versions_do_not_depend_on_the_order_of_days(spark, make_source, out, days):
     source = make_source(
-        daily_hardware=[sighting(1, 5, EARLIER, imei="b"), sighting(1, 5, DAY, imei="a"), sighting(1, 2, DAY, imei="late")],
+        daily_hardware=[sighting(1, 5, EARLIER, imei="b"), sighting(1, 5, imei="a"), sighting(1, 2, imei="late")],
         cell_store=[cell(key(1), "s_hardware", "imei", "z", 5), cell(key(1), "s_vid", "qq", "q", 1)],
     )
     jobs.versioned_cell_merge(spark, source, out, days[0])
@@ -177,4 +191,5 @@ def test_rebuilt_stores_can_be_queried(spark, small_data, out):
     jobs.index_full_rebuild(spark, small_data, out)
     jobs.profile_full_rebuild(spark, small_data, out)
     assert rows_of(published(spark, out, "cell_store").select("family").distinct()) == [("s_profile",), ("s_vid",)]
-    assert jobs.lookup_with_profile(spark, overlay(small_data, out, "index_store", "cell_store")).dropna(subset="name").count()
+    hits = jobs.lookup_with_profile(spark, overlay(small_data, out, "index_store", "cell_store"))
+    assert hits.dropna(subset="name").count()

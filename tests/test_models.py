@@ -46,7 +46,8 @@ def tampered(medium_data, tmp_path) -> Source:
 def test_the_matcher_ranks_held_out_pairs_and_can_be_loaded(spark, large_data, out):
     scores = jobs.same_owner_model(spark, large_data, out).collect()
     pairs = {pair["pair_id"]: pair for pair in read(large_data, "owner_labels")}
-    assert sorted(row[:3] for row in scores) == [(no, pairs[no]["fold"], pairs[no]["same_owner"]) for no in sorted(pairs)]
+    reviewed = [(no, pair["fold"], pair["same_owner"]) for no, pair in sorted(pairs.items())]
+    assert sorted(row[:3] for row in scores) == reviewed
     yes, no = (np.array([row.score for row in scores if (row.fold, row.same_owner) == (0, label)]) for label in (1, 0))
     auc = (np.sign(yes[:, None] - no).mean() + 1) / 2
     saved = ModelFolder(Outputs(spark, out), owners.MATCHER)
@@ -54,14 +55,15 @@ def test_the_matcher_ranks_held_out_pairs_and_can_be_loaded(spark, large_data, o
 
     best = max(scores, key=lambda row: row.score)
     inputs = Inputs(spark, large_data)
-    new = small_table(spark, [(pairs[best.pair_id]["key_b"], pairs[best.pair_id]["key_a"])], "key_a string, key_b string")
+    pair = pairs[best.pair_id]
+    new = small_table(spark, [(pair["key_b"], pair["key_a"])], "key_a string, key_b string")
     described = pair_features(new, gather_facts(inputs.index(), inputs.cells()))
     assert owners.score_pairs(saved.load(LogisticRegressionModel), described).first().score == best.score
 
 
 def test_scores_ignore_held_out_verdicts_and_the_order_of_keys(spark, medium_data, tampered):
-    plain, other = (rows_of(jobs.same_owner_model(spark, source).select("pair_id", "score")) for source in (medium_data, tampered))
-    assert plain == other
+    plain, other = (jobs.same_owner_model(spark, each).select("pair_id", "score") for each in (medium_data, tampered))
+    assert rows_of(plain) == rows_of(other)
 
 
 def test_owner_groups_are_precise_on_held_out_pairs(spark, large_data, out):
@@ -86,7 +88,7 @@ def test_gateways_and_passed_on_handsets_join_nobody(spark, make_source):
     gateway = [document(key(999), "qq", f"own{no}") for no in range(150)]
     handsets = [document(key(2 * no + line), "imei", f"sold{no}") for no in range(150) for line in (1, 2)]
     pairs = [
-        {"pair_id": no, "key_a": key(no), "key_b": key(no + (1 if no % 2 == 0 else 4)), "fold": 1, "same_owner": 1 - no % 2}
+        {"pair_id": no, "key_a": key(no), "key_b": key(no + (4 if no % 2 else 1)), "fold": 1, "same_owner": 1 - no % 2}
         for no in range(200)
     ]
     groups = jobs.learned_owner_groups(spark, make_source(index_store=twins + gateway + handsets, owner_labels=pairs))
@@ -99,12 +101,14 @@ def test_owner_jobs_keep_their_form_on_odd_tables(spark, odd_data):
         scores = jobs.same_owner_model(spark, odd_data).collect()
         groups = jobs.learned_owner_groups(spark, odd_data, min_score=0.0, max_size=4).collect()
     assert len(scores) == len(read(odd_data, "owner_labels")) and all(0 <= row.score <= 1 for row in scores)
-    keys = {row["phonenum"] for row in read(odd_data, "index_store")} | {row["row_key"] for row in read(odd_data, "cell_store")}
+    keys = {row["phonenum"] for row in read(odd_data, "index_store")}
+    keys |= {row["row_key"] for row in read(odd_data, "cell_store")}
     assert sorted(row.phonenum for row in groups) == sorted(keys)
     members = defaultdict(list)
     for row in groups:
         members[row.owner_id].append(row.phonenum)
-    assert all((row.owner_id, row.group_size) == (min(members[row.owner_id]), len(members[row.owner_id])) for row in groups)
+    for row in groups:
+        assert (row.owner_id, row.group_size) == (min(members[row.owner_id]), len(members[row.owner_id]))
     assert 1 < max(row.group_size for row in groups) <= 4
 
 
@@ -114,13 +118,16 @@ def test_the_value_model_is_accurate_and_checks_new_values(spark, medium_data, o
     saved = ModelFolder(Outputs(spark, out), values.VALUE_MODEL)
     assert saved.report()["accuracy"] == pytest.approx(np.mean(held_out)) and np.mean(held_out) >= 0.95
     new = small_table(spark, [("someone@example.org",), ("wx_someone123",)], "attrivalue string")
-    assert [row.predicted for row in values.predict_labels(saved.load(PipelineModel), new).collect()] == ["email", "weixinNick"]
+    predictions = values.predict_labels(saved.load(PipelineModel), new).collect()
+    assert [row.predicted for row in predictions] == ["email", "weixinNick"]
 
 
 def test_value_checks_keep_their_form_on_odd_tables(spark, odd_data):
     checked = jobs.misfiled_value_model(spark, odd_data).collect()
-    assert sorted(row[:2] for row in checked) == sorted({(row["attriname"], row["attrivalue"]) for row in read(odd_data, "index_store")})
-    assert len({(row.attrivalue, row.predicted, row.confidence) for row in checked}) == len({row.attrivalue for row in checked})
+    indexed = {(row["attriname"], row["attrivalue"]) for row in read(odd_data, "index_store")}
+    assert sorted(row[:2] for row in checked) == sorted(indexed)
+    predictions = {(row.attrivalue, row.predicted, row.confidence) for row in checked}
+    assert len(predictions) == len({row.attrivalue for row in checked})
     for row in checked:
         assert row.held_out == (hashlib.md5(row.attrivalue.encode()).hexdigest()[-1] in "012")
         assert row.suspect == (row.predicted != row.attriname) and 0 <= row.confidence <= 1
@@ -142,7 +149,7 @@ def test_segments_explain_much_of_the_variety(spark, request, data, out):
         known[row["phonenum"]].add(row["attriname"])
     keys = rows_of(jobs.coverage_segments(spark, folder, out))
     assert [row[:2] for row in keys] == sorted(
-        (phonenum, "".join(str(int(label in labels)) for label in LABELS.values())) for phonenum, labels in known.items()
+        (phonenum, "".join(str(int(label in held)) for label in LABELS.values())) for phonenum, held in known.items()
     )
     assert len({row[1:] for row in keys}) == len({row[1] for row in keys})
     points, segments = np.array([list(map(int, row[1])) for row in keys]), np.array([row[2] for row in keys])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.operators import graph, ordering, search
 from keyloom.operators.shaping import shaped
 from keyloom.operators.similarity import similar_sets
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import first_per_group, lookup_join, many_to_many_join
 from keyloom.sources.scratch import small_table
 from tests.support import as_on_a_cluster, bag, rows_of, settings
 
@@ -37,6 +37,31 @@ def test_lookup_join_spreads_a_hot_key(spark, payload):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000 / 3
 
 
+def test_many_to_many_join_equals_a_plain_join(spark):
+    left = spark.range(0, 900, 1, 4).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 3 WHEN 2 THEN id END AS k", "id")
+    right = spark.range(0, 600, 1, 3).selectExpr("CASE id % 3 WHEN 0 THEN 2 WHEN 2 THEN 3 ELSE id END AS k", "id % 5 v")
+    assert bag(many_to_many_join(left, right, ["k"])) == bag(left.join(right, "k"))
+
+
+def test_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark):
+    left, right = (spark.range(0, 60_000, 1, 8).selectExpr(f"if(id % 2 = 0, {hot}, id) AS k", "id") for hot in (1, 3))
+    sizes = [row[1] for row in many_to_many_join(left, right, ["k"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 6
+
+
+def test_first_per_group_gathers_in_order_and_no_further(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("if(id < 2, NULL, 'hot') AS g", "id")
+    assert rows_of(first_per_group(rows, ["g"], [F.desc("id")], 3, ids="id")) == [
+        (None, (1, 0)), ("hot", (2999, 2998, 2997))
+    ]
+
+
+def test_positions_run_on_across_partitions(spark):
+    numbers = random.Random(1).sample(range(9999), 700)
+    placed = ordering.with_position(small_table(spark, [(n,) for n in numbers], "n int"), [F.desc("n")])
+    assert rows_of(placed.select("position", "n")) == list(enumerate(sorted(numbers, reverse=True)))
+
+
 def test_offsets_run_on_across_partitions(spark):
     rng = random.Random(2)
     rows = [(rng.choice("aaaabcdefgh"), no, rng.randint(1, 5)) for no in rng.sample(range(9999), 700)]
@@ -63,7 +88,8 @@ def test_as_of_looks_across_empty_time_slices(spark):
         )
         for key, time in set(moments)
     )
-    events, moments = small_table(spark, events, "k string, t long, v int"), small_table(spark, moments, "k string, t long")
+    events = small_table(spark, events, "k string, t long, v int")
+    moments = small_table(spark, moments, "k string, t long")
     assert bag(ordering.as_of(events, moments, ["k"], "t")) == expected
 
 
@@ -129,7 +155,8 @@ def test_oversize_components_break_at_their_weakest_edges(spark):
 
 
 def _words(rng: random.Random, count: int) -> set[str]:
-    return {"".join(rng.choices("ab😀é", [5, 5, 1, 1], k=rng.choice([1, 2, 3, 4, 7, 8, 9, 17, 40]))) for _ in range(count)}
+    lengths = [1, 2, 3, 4, 7, 8, 9, 17, 40]
+    return {"".join(rng.choices("ab😀é", [5, 5, 1, 1], k=rng.choice(lengths))) for _ in range(count)}
 
 
 def _edit_distance(a: str, b: str) -> int:

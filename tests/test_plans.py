@@ -15,7 +15,8 @@ def plan_of(spark, job, source: str) -> str:
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return list({block.split("\n", 2)[2] for block in plan.split("\n\n") if f"/{table}.parquet]" in block and "Scan" in block})
+    blocks = [block for block in plan.split("\n\n") if f"/{table}.parquet]" in block and "Scan" in block]
+    return list({block.split("\n", 2)[2] for block in blocks})
 
 
 def test_the_index_load_reads_each_feed_once_for_one_day_and_few_columns(spark, small_data):

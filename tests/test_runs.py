@@ -5,7 +5,7 @@ import pytest
 from keyloom import jobs
 from keyloom.cli import main
 from keyloom.config import ConfigError, IndexOptions, ProfileOptions, parse_config
-from keyloom.plans.loads.runs import catch_up
+from keyloom.plans.loads.catch_up import catch_up
 from keyloom.sources.table import Table
 from tests.support import assert_matches_sql, bag, published, stop_before_publishing
 from tests.tables import DAY
@@ -56,6 +56,7 @@ def test_wrong_arguments_or_an_empty_configuration_write_nothing(spark, config,
         assert stop.value.code == 2
     (tmp_path / "empty.conf").touch()
     assert main(["daily", DAY, str(tmp_path / "empty.conf")]) == 2
+    assert main(["daily", DAY, str(tmp_path / "missing.conf")]) == 2
     assert main(["daily", DAY, config("")]) == 0
     assert written(out) == set()
 
@@ -85,6 +86,23 @@ def test_any_job_runs_by_name_with_parameters(spark, small_data, out, tmp_path):
     assert_matches_sql(published(spark, out, "masked_profiles"), jobs.masked_profile_export, small_data)
 
 
+def test_a_job_never_falls_back_on_the_sample_day(spark, small_data, out):
+    command = ["job", "index_retention", "--source", small_data, "--out", out]
+    assert main(command) == main([*command, "--set", "day=20180230"]) == 2
+    assert written(out) == set()
+
+
+def test_jobs_describe_themselves(capsys):
+    assert main(["list"]) == main(["list", "hot_keys"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert set(jobs.__all__) < set(lines) and "--set count=... (default 20)" in lines
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs.__all__ if f"`{name}`" not in readme] == []
+
+
 def test_a_daily_run_that_stopped_ends_like_a_clean_one(spark, small_data, out):
     with stop_before_publishing("cell_store"):
         jobs.daily_run(spark, small_data, out)
@@ -104,7 +122,8 @@ def test_a_backfill_that_stopped_ends_like_a_clean_one(spark, small_data, out):
 
 
 def test_catching_up_skips_finished_days_and_redoes_an_unfinished_one(spark, small_data, out):
-    assert catch_up(spark, small_data, out, max_days=2) == ["20180521", "20180522"]
+    assert main(["catch-up", "--source", small_data, "--out", out, "--max-days", "2"]) == 0
+    assert Table(spark, f"{out}/device_profiles").loads() == {"daily-20180521", "daily-20180522"}
     with stop_before_publishing("device_profiles", after=1):
         catch_up(spark, small_data, out)
     assert published(spark, out, "device_profiles").agg({"day": "max"}).first()[0] == "20180523"

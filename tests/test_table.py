@@ -32,7 +32,7 @@ def test_later_loads_win_and_a_rerun_keeps_its_place(spark, out, rows):
 
 
 def test_folding_keeps_the_rows_and_the_record_of_loads(spark, out, rows, monkeypatch):
-    monkeypatch.setattr(table, "MAX_PARTS", 3)
+    monkeypatch.setattr(table, "MAX_UPSERTS", 3)
     target = Table(spark, out, key=["k"])
     expected = {}
     for no, keys in enumerate(["abcde", "a", "b", "af", "fgh", "ci", "a"]):
@@ -43,6 +43,23 @@ def test_folding_keeps_the_rows_and_the_record_of_loads(spark, out, rows, monkey
     assert target.loads() == {f"load{no}" for no in range(7)}
 
 
+def test_a_rerun_of_a_folded_load_does_not_overtake_later_ones(spark, out, rows, monkeypatch):
+    monkeypatch.setattr(table, "MAX_UPSERTS", 2)
+    target = Table(spark, out, key=["k"])
+    for no, key in enumerate("aab"):
+        target.put(rows((key, -no)), f"load{no}")
+    assert "load0" in target.version().folded
+    target.put(rows(("a", 0)), "load0")
+    assert rows_of(target.read()) == [("a", -1), ("b", -2)]
+
+
+def test_an_upsert_leaves_all_versions_of_other_keys(spark, out, rows):
+    target = Table(spark, out, key=["k"])
+    target.replace(rows(("a", 1), ("a", 2), ("b", 1), ("b", 2)))
+    target.put(rows(("a", 0), ("c", 0)))
+    assert rows_of(target.read()) == [("a", 0), ("b", 1), ("b", 2), ("c", 0)]
+
+
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, out, rows):
     target = Table(spark, out)
     target.replace(rows(("a", 1)))

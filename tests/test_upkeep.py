@@ -4,11 +4,14 @@ import pytest
 
 from keyloom import jobs
 from keyloom.plans.upkeep import erasure
+from keyloom.sources.outputs import Outputs
 from tests.support import bag, overlay, published, rows_of, stop_before_publishing
-from tests.tables import bare, cell, document, key
+from tests.tables import DAY, DAY_START, bare, cell, document, key
 
 
-@pytest.mark.parametrize("job, store", [(jobs.index_retention, "index_store"), (jobs.cell_store_compaction, "cell_store")])
+@pytest.mark.parametrize("job, store", [
+    (jobs.index_retention, "index_store"), (jobs.cell_store_compaction, "cell_store")
+])
 def test_expiring_again_changes_nothing_and_the_input_is_untouched(spark, odd_data, out, job, store):
     before = Path(odd_data, f"{store}.parquet").read_bytes()
     once = bag(job(spark, odd_data, out))
@@ -24,17 +27,37 @@ def test_no_values_share_an_id_after_the_migration(spark, small_data, out):
 
 
 def test_repair_moves_affected_subscribers_and_leaves_the_rest(spark, make_source, out):
-    untouched = [cell(key(2), "s_vid", "qq", "a", 1), cell(key(2), "s_vid", "qq", "b", 2), cell("7", "s_vid", "qq", "c")]
+    untouched = [cell(key(2), "s_vid", "qq", "a"), cell(key(2), "s_vid", "qq", "b", 2), cell("7", "s_vid", "qq", "c")]
     source = make_source(cell_store=[
         cell(key(1), "s_vid", "qq", "old", 1), cell(bare(1), "s_vid", "qq", "new", 2),
         cell(f"9999_{bare(1)}", "s_vid", "phonenum", "wrong", 3), *untouched,
     ])
     jobs.row_key_repair(spark, source, out)
     repaired = [(key(1), "s_vid", "phonenum", key(1), 3), (key(1), "s_vid", "qq", "new", 2)]
-    assert rows_of(published(spark, out, "cell_store").drop("source_key")) == repaired + [tuple(c.values()) for c in untouched]
+    rewritten = published(spark, out, "cell_store").drop("source_key")
+    assert rows_of(rewritten) == repaired + [tuple(version.values()) for version in untouched]
     assert jobs.row_key_repair(spark, out).isEmpty()
 
 
+def test_gap_repair_in_place_writes_only_what_is_missing(spark, small_data, out):
+    added = bag(jobs.index_gap_repair(spark, small_data, out))
+    folders = Outputs(spark, out).index().folders()
+    assert jobs.index_gap_repair(spark, overlay(small_data, out, "index_store"), out).isEmpty()
+    assert Outputs(spark, out).index().folders()[:-1] == folders
+    stored = bag(spark.read.parquet(f"{small_data}/index_store.parquet"))
+    assert bag(published(spark, out, "index_store")) == stored + added
+
+
+def test_a_rollback_keeps_earlier_versions_and_records_what_it_undoes(spark, make_source, out):
+    versions = [("qq", "first", 1), ("qq", "good", DAY_START - 1), ("qq", "bad", DAY_START), ("wx", "bad", DAY_START)]
+    source = make_source(cell_store=[cell(key(1), "s_vid", *version) for version in versions])
+    jobs.profile_rollback(spark, source, out, DAY, days_back=0)
+    assert jobs.profile_rollback(spark, out, out, DAY, days_back=0).isEmpty()
+    assert [row[2:] for row in rows_of(published(spark, out, "cell_store"))] == versions[:2]
+    undone = rows_of(published(spark, out, "rolled_back_cells"))
+    assert [row[2:] for row in undone] == [("qq", "bad", "good"), ("wx", "bad", None)]
+
+
 @pytest.fixture
 def erasable(make_source):
     return make_source(
@@ -66,7 +89,10 @@ def test_a_restart_finishes_a_half_done_erasure_and_keeps_its_receipt(spark, era
 
 
 def test_an_erasure_that_left_rows_behind_is_not_published(spark, erasable, out, monkeypatch):
-    monkeypatch.setattr(erasure, "lookup_join", lambda rows, *_: rows)
+    def removing_nothing(rows, numbers, on, how):
+        return rows if how == "left_anti" else rows.join(numbers, on, how)
+
+    monkeypatch.setattr(erasure, "lookup_join", removing_nothing)
     with pytest.raises(erasure.IncompleteErasure):
         jobs.key_erasure(spark, erasable, out)
     assert not list(Path(out).glob("*/_versions"))
