@@ -15,6 +15,7 @@ TEXT_TYPES = ("string", "bytes")
 NUMBER_TYPES = ("int", "long", "float", "double")
 PRIMITIVE_TYPES = ("null", "boolean", *NUMBER_TYPES, *TEXT_TYPES)
 
+_TRUE = r"(?i)\Atrue\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
@@ -43,7 +44,7 @@ def parse(text: Column, type_name: str, finite: bool = True) -> Column:
     if type_name == "null":
         return F.lit(None).cast("string")
     if type_name == "boolean":
-        return F.when(~is_blank(text), F.lower(text) == "true")
+        return F.when(~is_blank(text), text.rlike(_TRUE))
     if type_name in ("int", "long"):
         return F.when(text.rlike(_INTEGER), text.try_cast(type_name))
     number = text.try_cast(type_name)

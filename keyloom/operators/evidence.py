@@ -87,9 +87,9 @@ def pair_features(pairs: DataFrame, facts: Facts) -> DataFrame:
     described = pairs
     for side in "ab":
         keys = facts.keys.toDF(f"key_{side}", f"size_{side}", f"kinds_{side}")
-        described = lookup_join(described, keys, [f"key_{side}"], "left")
+        described = lookup_join(described, keys, [f"key_{side}"], "left", costly=True)
     # Walk the facts of the key that has fewer, so that a gateway costs no more than its partner.
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
+    a_is_smaller = or_zero("size_a") <= or_zero("size_b")
     described = materialize(described.select(
         *pairs.columns,
         F.when(a_is_smaller, F.col("key_a")).otherwise(F.col("key_b")).alias("key"),
@@ -98,7 +98,7 @@ def pair_features(pairs: DataFrame, facts: Facts) -> DataFrame:
     ))
     probes = many_to_many_join(described, facts.shared, ["key"])
     held = facts.shared.select(F.col("key").alias("other"), "fact")
-    matches = lookup_join(probes, held, ["other", "fact"], "left_semi").groupBy(*_PAIR).agg(
+    matches = lookup_join(probes, held, ["other", "fact"], "left_semi", costly=True).groupBy(*_PAIR).agg(
         F.bit_or(F.when(F.col("is_rare"), F.col("kind"))).alias("rare"), F.bit_or("kind").alias("any")
     )
     rare, shared = or_zero("rare").cast("bigint"), or_zero("any").cast("bigint")

@@ -1,21 +1,17 @@
-"""Components and distances in an undirected graph given as edges (src, dst) between text nodes.
+"""Connected components of an undirected graph given as edges (src, dst) between text nodes.
 
 Passing labels along edges takes one Spark job per hop, which a long chain makes hopeless. Here each
 task instead solves the bounded piece of the graph that it holds, and Spark joins the pieces up.
 The task functions are nested so that they reach executors by value, without this package.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Callable
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.numbers import quotient
 from keyloom.operators.frames import union_all
 from keyloom.operators.skew import lookup_join, spread_by
 from keyloom.sources.scratch import materialize, materialize_counted
@@ -24,9 +20,26 @@ from keyloom.sources.scratch import materialize, materialize_counted
 PIECE_SIZE = 1 << 20
 
 
-def connected_components(edges: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """(node, component) for every node on an edge; the component is named after any of its nodes."""
-    return _follow_parents(_contract(edges, piece_size), F.coalesce).withColumnRenamed("label", "component")
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge as two arcs (src, dst)."""
+    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), backward)))
+
+
+def connected_components(edges: DataFrame, piece_size: int = PIECE_SIZE, with_route: bool = False) -> DataFrame:
+    """(node, component) for every node on an edge; the component is named after any of its nodes.
+
+    `with_route` adds `route`, which sorts a component's nodes so that neighbours mostly stand together.
+    """
+    *lower, top = _contract(edges, piece_size)
+    columns = ["node", "component", "route"] if with_route else ["node", "component"]
+    members = top.withColumns({"component": F.col("parent"), "route": F.array("place")}).select(*columns)
+    for level in reversed(lower):
+        joined = lookup_join(level, members.withColumnRenamed("node", "parent"), ["parent"], "left")
+        if with_route:
+            joined = joined.withColumn("route", F.concat(F.coalesce("route", F.array()), F.array("place")))
+        members = materialize(joined.withColumn("component", F.coalesce("component", "parent")).select(*columns))
+    return members
 
 
 def components_with_sizes(edges: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
@@ -49,7 +62,7 @@ def bounded_components(edges: DataFrame, max_size: int) -> DataFrame:
         finished.append(members.where(~is_oversize))
         if not oversize:
             return union_all(finished)
-        inside = lookup_join(edges, members.where(is_oversize).withColumnRenamed("node", "src"), ["src"])
+        inside = materialize(lookup_join(edges, members.where(is_oversize).withColumnRenamed("node", "src"), ["src"]))
         means = inside.groupBy("smallest").agg(F.avg("strength").alias("mean"))
         stronger = lookup_join(inside, means, ["smallest"]).where(F.col("strength") > F.col("mean"))
         edges = materialize(stronger.select("src", "dst", "strength"))
@@ -61,35 +74,8 @@ def with_singletons(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return nodes.join(members, "node", "left").withColumns(alone)
 
 
-def nearest_seeds(edges: DataFrame, seeds: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """(node, hops, seed) for all that distinct `seeds` reach: the fewest hops, then the smallest seed.
-
-    Arcs are cut into blocks that keep connected regions together. Each pass searches the blocks in
-    which a node came closer to a seed, so passes are counted in block crossings rather than hops.
-    """
-    arcs = _blocks_of_arcs(materialize(edges), piece_size)
-    exits = arcs.select(F.col("src").alias("node"), "block").distinct()
-    settled = F.lit(-1).cast("bigint")
-    known = materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))
-    improved = known.withColumn("found_in", settled)
-    while True:
-        starts, pending = materialize_counted(improved.join(exits, "node").where(F.col("block") != F.col("found_in")))
-        if not pending:
-            return known
-        active = arcs.join(starts.select("block").distinct(), "block", "left_semi")
-        offers = _search_blocks(active, starts).unionByName(known.withColumn("found_in", settled))
-        best = offers.groupBy("node").agg(F.min(F.struct("hops", "seed", "found_in")).alias("best"))
-        best = materialize(best.select("node", "best.*"))
-        known, improved = best.drop("found_in"), best.where(F.col("found_in") != settled)
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), backward)))
-
-
 def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
-    """Shrink the graph until no edge is left, returning each pass's (node, parent).
+    """Shrink the graph until no edge is left, returning each pass's (node, parent, place).
 
     A node gets one root from each piece that it appears in. One becomes its parent, and edges from
     there to the others form the next, smaller graph. Roots are chosen in a new random order on every
@@ -97,9 +83,12 @@ def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
     """
     levels = []
     for pass_no in count():
-        roots = _roots_by_piece(edges, pass_no, piece_size).groupBy("node").agg(F.collect_set("root").alias("roots"))
-        level, unfinished = materialize_counted(roots.withColumn("parent", F.array_min("roots")), F.size("roots") > 1)
-        levels.append(level.select("node", "parent"))
+        nodes = _roots_by_piece(edges, pass_no, piece_size).groupBy("node").agg(
+            F.collect_set("root").alias("roots"), F.min(F.struct("root", "place")).alias("first")
+        )
+        level = nodes.select("node", F.col("first.root").alias("parent"), "first.place", "roots")
+        level, unfinished = materialize_counted(level, F.size("roots") > 1)
+        levels.append(level.drop("roots"))
         if not unfinished:
             break
         joined = level.select(F.col("parent").alias("src"), F.explode("roots").alias("dst"))
@@ -108,23 +97,27 @@ def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
 
 
 def _roots_by_piece(edges: DataFrame, pass_no: int, piece_size: int) -> DataFrame:
+    """(node, root, place) for each piece that a node is in; `place` is its turn in a depth-first walk."""
+
     def solve(batches):
         arcs = pa.Table.from_batches(batches)
         nodes = pa.concat_arrays(arcs["src"].chunks + arcs["dst"].chunks).dictionary_encode()
-        ends = nodes.indices.to_numpy()
-        priority = np.empty(len(nodes.dictionary), np.int64)
+        names, ends = nodes.dictionary, nodes.indices.to_numpy()
+        priority = np.empty(len(names), np.int64)
         priority[ends] = np.concatenate([arcs["src_priority"].to_numpy(), arcs["dst_priority"].to_numpy()])
-        by_priority = np.argsort(priority, kind="stable")
-        left, right = np.split(np.argsort(by_priority)[ends], 2)
-        root = np.arange(len(priority))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        names = nodes.dictionary.take(by_priority)
-        return pa.record_batch({"node": names, "root": names.take(root)})
+        # The neighbours of node n stand from starts[n] up to starts[n + 1].
+        neighbours = np.roll(ends, arcs.num_rows)[np.argsort(ends, kind="stable")].tolist()
+        starts = [0, *np.bincount(ends).cumsum().tolist()]
+        root_of = {}
+        for root in np.argsort(priority, kind="stable").tolist():
+            waiting = [root]
+            while waiting:
+                node = waiting.pop()
+                if node not in root_of:
+                    root_of[node] = root
+                    waiting += neighbours[starts[node] : starts[node + 1]]
+        walk, roots = names.take(list(root_of)), names.take(list(root_of.values()))
+        return pa.record_batch({"node": walk, "root": roots, "place": np.arange(len(walk), dtype=np.int32)})
 
     def solve_in_pieces(batches):
         held, size = [], 0
@@ -138,48 +131,6 @@ def _roots_by_piece(edges: DataFrame, pass_no: int, piece_size: int) -> DataFram
             yield solve(held)
 
     # Sorting keeps a node's arcs in one piece, and gives a retried task the same pieces.
-    arcs = spread_by(_both_ways(edges), "src").sortWithinPartitions("src", "dst")
+    arcs = spread_by(both_ways(edges), "src").sortWithinPartitions("src", "dst")
     ranked = arcs.withColumns({f"{end}_priority": F.xxhash64(F.lit(pass_no), end) for end in ("src", "dst")})
-    return ranked.mapInArrow(solve_in_pieces, "node string, root string")
-
-
-def _follow_parents(levels: list[DataFrame], combine: Callable[[str, str], Column]) -> DataFrame:
-    """(node, label), where a node's label is made from its parent's label, if any, and its parent."""
-    labels = levels[-1].withColumnRenamed("parent", "label")
-    for level in reversed(levels[:-1]):
-        joined = lookup_join(level, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        labels = materialize(joined.select("node", combine("label", "parent").alias("label")))
-    return labels
-
-
-def _blocks_of_arcs(edges: DataFrame, piece_size: int) -> DataFrame:
-    """(src, dst, block), sorted by the line of ancestors of `src` and cut every `piece_size` arcs."""
-    regions = _follow_parents(_contract(edges, piece_size), lambda above, parent: F.concat_ws("/", above, parent))
-    arcs = lookup_join(_both_ways(edges), regions.withColumnRenamed("node", "src"), ["src"])
-    order = ["label", "src", "dst"]
-    in_order = arcs.repartitionByRange(*order).sortWithinPartitions(*order)
-    block = quotient(F.monotonically_increasing_id(), piece_size)
-    return materialize(in_order.select("src", "dst", block.alias("block")))
-
-
-def _search_blocks(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    def search(key, block_arcs, block_starts):
-        neighbours = defaultdict(list)
-        for src, dst in zip(block_arcs["src"].to_pylist(), block_arcs["dst"].to_pylist()):
-            neighbours[src].append(dst)
-        queue = sorted(zip(*(block_starts[name].to_pylist() for name in ("hops", "seed", "node"))))
-        reached = {}
-        while queue:
-            hops, seed, node = heapq.heappop(queue)
-            if node not in reached:
-                reached[node] = {"node": node, "hops": hops, "seed": seed, "found_in": key[0].as_py()}
-                for neighbour in neighbours.get(node, ()):
-                    if neighbour not in reached:
-                        heapq.heappush(queue, (hops + 1, seed, neighbour))
-        fields = {"node": pa.string(), "hops": pa.int32(), "seed": pa.string(), "found_in": pa.int64()}
-        return pa.Table.from_pylist(list(reached.values()), pa.schema(fields))
-
-    # Renamed because both sides descend from the same table, and Spark must tell their keys apart.
-    starts = starts.withColumnRenamed("block", "start_block")
-    paired = arcs.groupBy("block").cogroup(starts.groupBy("start_block"))
-    return paired.applyInArrow(search, "node string, hops int, seed string, found_in bigint")
+    return ranked.mapInArrow(solve_in_pieces, "node string, root string, place int")

@@ -97,7 +97,8 @@ def with_running(
     One window runs inside each time slice of a key, and a second over the key's slice summaries. Slices
     without a wanted row take part only through their summary.
     """
-    sliced = timeline.withColumns({"_slice": F.shiftright(time, _SLICE_BITS), "_wanted": F.lit(wanted)})
+    # A nullable slice would earn one side of the join a filter, and the two could not share their scan.
+    sliced = timeline.withColumns({"_slice": F.shiftright(or_zero(time), _SLICE_BITS), "_wanted": F.lit(wanted)})
     piece = [*keys, "_slice"]
     summaries = sliced.groupBy(*piece).agg(
         F.bool_or("_wanted").alias("_needed"), *[run.aggregate(run.value).alias(name) for name, run in columns.items()]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import quotient
 from keyloom.operators.skew import lookup_join, many_to_many_join
+from keyloom.sources.scratch import materialize
 
 # A text is cut into this many segments for the one-edit search, or into characters if it is shorter.
 _SEGMENTS = 8
@@ -26,7 +27,7 @@ def prefix_matches(values: DataFrame, prefixes: DataFrame) -> DataFrame:
     are worth trying, so the work is linear in its length.
     """
     length = F.length("prefix")
-    lengths_by_head = (
+    lengths_by_head = materialize(
         prefixes.groupBy("attriname", F.xxhash64(_head("prefix", _floor_log2(length))).alias("_head"))
         .agg(F.collect_set(length).alias("_lengths"))
     )
@@ -43,7 +44,7 @@ def prefix_matches(values: DataFrame, prefixes: DataFrame) -> DataFrame:
         .where((tried <= value_length) & (_floor_log2(tried) == F.col("_exponent")))
         .select(*values.columns, F.left("attrivalue", tried).alias("prefix"))
     )
-    return lookup_join(candidates, prefixes, ["attriname", "prefix"], "left_semi")
+    return lookup_join(candidates, prefixes, ["attriname", "prefix"], "left_semi", costly=True)
 
 
 def _with_masks(rows: DataFrame, text: str) -> DataFrame:

@@ -27,8 +27,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
     # Walk the smaller set of each pair, so that a huge set costs no more than its partner.
     holdings = shared.select("key", "member")
-    probes = many_to_many_join(candidates, holdings.withColumnRenamed("key", "small"), ["small"])
-    hits = lookup_join(probes, holdings.withColumnRenamed("key", "large"), ["large", "member"], "left_semi")
+    probes = many_to_many_join(candidates, holdings.toDF("small", "member"), ["small"])
+    hits = lookup_join(probes, holdings.toDF("large", "member"), ["large", "member"], "left_semi", costly=True)
     overlap = F.col("shared_count")
     return (
         hits.groupBy("small", "large", "sizes").agg(F.count("*").alias("shared_count"))
@@ -44,7 +44,8 @@ def _shared_members(members: DataFrame, min_size: int) -> DataFrame:
     """(key, member, size, reach) for members in several sets; `reach` counts those from this one on."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     holders = members.groupBy("member").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared = lookup_join(lookup_join(members, holders, ["member"]), sizes, ["key"])
+    shared = lookup_join(members, materialize(holders), ["member"])
+    shared = lookup_join(shared, materialize(sizes), ["key"], costly=True)
     ordered = with_offset(shared, ["holders", "member"], within=["key"])
     return materialize(ordered.select("key", "member", "size", (F.col("total") - F.col("offset")).alias("reach")))
 

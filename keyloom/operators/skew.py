@@ -1,29 +1,46 @@
 """Joins and rankings that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.frames import union_all
 from keyloom.operators.sketches import frequent_items
+from keyloom.sources.scratch import materialize
 
 # Keys lighter than this share are never treated as hot, which caps their number at 4,000.
 _LEAST_HOT_SHARE = 0.0005
 
+# A hot key is cut into pieces this much smaller than a partition, as hashing puts several in the same one.
+_SALTS_PER_PARTITION = 32
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+class _HotKey(NamedTuple):
+    hash: int
+    side: int
+    salts: int
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join rows, among which a key may be very frequent, to a table with few rows per key.
 
     A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise one
-    sketching pass over the keys of `rows` finds the hot ones; their rows are salted over all shuffle
-    partitions and only their lookup rows are repeated. Adaptive execution cannot stand in for this: it
-    does not split a join whose lookup side comes straight from an aggregation, as most here do.
+    sketching pass over the keys of `rows` finds the hot ones; their rows are salted in proportion to
+    their number, and only their lookup rows are repeated. Adaptive execution cannot stand in for this:
+    it does not split a join whose lookup side comes straight from an aggregation, as most here do.
 
-    `how` is "inner", "left", "left_semi" or "left_anti".
+    `how` is "inner", "left", "left_semi" or "left_anti". Rows that are `costly` to compute are stored
+    before they are sketched, so that the join need not compute them again.
     """
     if _can_broadcast(lookup):
         return rows.join(lookup, list(on), how)
+    if costly:
+        rows = materialize(rows)
     return _salted_join(rows, lookup, on, how, skewed=[rows])
 
 
@@ -68,30 +85,37 @@ def _can_broadcast(table: DataFrame) -> bool:
 def _salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skewed: Sequence[DataFrame]
 ) -> DataFrame:
-    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One bit of the hash is left free for the side on which a key is counted.
     key_hash = F.shiftright(F.xxhash64(*[F.col(name).cast(left.schema[name].dataType) for name in on]), 1)
-    heavier_side = _hot_keys(skewed, key_hash, share=max(_LEAST_HOT_SHARE, 0.5 / ways))
-    if not heavier_side:
+    hot = _hot_keys(skewed, key_hash)
+    if not hot:
         return left.join(right, list(on), how)
+    ways = F.try_element_at(F.expr(f"map({', '.join(f'{key.hash}L, {key.salts}' for key in hot)})"), key_hash)
 
     def with_salt(rows: DataFrame, side: int) -> DataFrame:
-        spread = [key for key, heavier in heavier_side.items() if heavier == side]
-        repeated = [key for key, heavier in heavier_side.items() if heavier != side]
+        spread = [key.hash for key in hot if key.side == side]
+        repeated = [key.hash for key in hot if key.side != side]
         salts = F.array(F.lit(0))
         if repeated:
-            salts = F.when(key_hash.isin(repeated), F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(salts)
+            salts = F.when(key_hash.isin(repeated), F.sequence(F.lit(0), ways - 1)).otherwise(salts)
         if spread:
             # The partition id spreads exact copies too. Unlike rand(), it is the same when a task is retried.
-            salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
+            salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways)
             salts = F.when(key_hash.isin(spread), F.array(salt)).otherwise(salts)
         return rows.withColumn("_salt", F.explode(salts))
 
     return with_salt(left, 0).join(with_salt(right, 1), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(sides: Sequence[DataFrame], key_hash: Column, share: float) -> Mapping[int, int]:
-    """For the hash of each key that has `share` of all rows on one side, the side on which it has more."""
+def _hot_keys(sides: Sequence[DataFrame], key_hash: Column) -> list[_HotKey]:
+    """The keys that would fill half a shuffle partition or more on one side, heaviest first."""
+    partitions = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     items = union_all(rows.select((key_hash * 2 + side).alias("item")) for side, rows in enumerate(sides))
+    share = max(_LEAST_HOT_SHARE, 0.5 / partitions)
     frequent = frequent_items(items.withColumn("whole", F.lit(0)), "item", ["whole"], share).collect()
-    return dict(divmod(row.item, 2) for row in sorted(frequent, key=lambda row: row.estimate))
+    hot = {}
+    for row in sorted(frequent, key=lambda row: -row.estimate):
+        hashed, side = divmod(row.item, 2)
+        salts = math.ceil(_SALTS_PER_PARTITION * partitions * row.estimate / row.total)
+        hot.setdefault(hashed, _HotKey(hashed, side, salts))
+    return list(hot.values())

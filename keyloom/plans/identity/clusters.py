@@ -7,7 +7,8 @@ from keyloom.functions.keys import subscriber_number
 from keyloom.functions.text import blank_to_null, trim
 from keyloom.model import DAILY_HARDWARE, DAILY_PROFILE, DEFAULT_DAY, ENTRY
 from keyloom.operators.cells import latest, select_cells
-from keyloom.operators.graph import nearest_seeds, with_singletons
+from keyloom.operators.distances import nearest_seeds
+from keyloom.operators.graph import with_singletons
 from keyloom.operators.links import (
     clusters,
     linked_components,

@@ -24,5 +24,6 @@ def similar_keys(spark: SparkSession, source: Source | str, threshold: float = 0
     Unlike for links, names and placeholders count. Blank values, and keys with too few values, do not.
     """
     documents = Inputs(spark, source).index().where(~is_blank(F.col("attrivalue")))
-    members = documents.select(F.col("phonenum").alias("key"), F.struct(*VALUE).alias("member")).distinct()
+    # A 64-bit hash stands for the value. Two would have to collide within one pair's few values to matter.
+    members = documents.select(F.col("phonenum").alias("key"), F.xxhash64(*VALUE).alias("member")).distinct()
     return similar_sets(members, threshold, min_values)

@@ -23,8 +23,8 @@ def prefix_lookup(spark: SparkSession, source: Source | str, listed: int = VALUE
     asked = ["attriname", "prefix"]
     terms = inputs.terms("prefix").withColumnRenamed("attrivalue", "prefix")
     prefixes = terms.where(F.col("prefix") != "").select(*asked).distinct()
-    values = inputs.index().groupBy(*VALUE).agg(F.count("*").alias("document_count"))
-    matches = materialize(prefix_matches(values, prefixes))
+    documents = prefix_matches(inputs.index().select(*VALUE), prefixes)
+    matches = materialize(documents.groupBy(*asked, "attrivalue").agg(F.count("*").alias("document_count")))
 
     counts = matches.groupBy(*asked).agg(
         F.count("*").alias("value_count"), F.sum("document_count").alias("document_count")

@@ -42,7 +42,7 @@ def lookup_with_profile(spark: SparkSession, source: Source | str, hits: int = H
     terms = inputs.terms("exact")
     found = lookup_join(terms, top_per_group(_holders(inputs, terms), VALUE, _newest_first(), hits), VALUE)
     profiles = current_fields(inputs.cells(), HIT_FIELDS).withColumnRenamed("row_key", "phonenum")
-    described = lookup_join(found, profiles, ["phonenum"], "left")
+    described = lookup_join(found, profiles, ["phonenum"], "left", costly=True)
     return described.select("term_id", F.col("rank").alias("hit_no"), "phonenum", *HIT_FIELDS)
 
 
@@ -73,7 +73,7 @@ def reverse_lookup_all_terms(spark: SparkSession, source: Source | str) -> DataF
     # The first request of each question stands in for all.
     questions = requests.groupBy("question", "condition_count", *VALUE).agg(F.min("request_id").alias("request_id"))
     candidates = materialize(many_to_many_join(holders, questions, VALUE).drop(*VALUE, "date"))
-    met = lookup_join(many_to_many_join(candidates, conditions, ["request_id"]), holders, ENTRY)
+    met = lookup_join(many_to_many_join(candidates, conditions, ["request_id"]), holders, ENTRY, costly=True)
     per_key = met.groupBy("question", "condition_count", "phonenum").agg(
         F.count("*").alias("met_count"), F.max("date").alias("last_date")
     )

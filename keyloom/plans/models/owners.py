@@ -70,7 +70,7 @@ def learned_owner_groups(
     proposed = candidate_pairs(facts).withColumn("is_candidate", F.lit(True))
     wanted = proposed.unionByName(training.select(*_PAIR), allowMissingColumns=True)
     wanted = wanted.groupBy(*_PAIR).agg(F.bool_or("is_candidate").alias("is_candidate"))
-    evidence = materialize(pair_features(materialize(wanted), facts))
+    evidence = materialize(pair_features(wanted, facts))
     model = train_matcher(lookup_join(training, evidence, _PAIR))
 
     # The hash breaks ties, so that a group of equally sure links comes apart gradually.

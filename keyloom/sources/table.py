@@ -103,13 +103,19 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if not version.upserts:
             return self._concatenated(version.plain)
-        winners = self._winners(version.upserts, version).drop(LOAD_ORDER)
+        upserted = self._upserted(version.upserts)
+        winners = (upserted if len(version.upserts) == 1 else _winners(upserted, version)).drop(LOAD_ORDER)
         if not version.plain:
             return winners
-        upserted = self._concatenated(version.upserts)
         untouched = self._concatenated(version.plain).join(upserted, list(version.key), "left_anti")
         return union_all([winners, untouched], pad=True)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys in a table of upserts. Only those are merged, not the whole table."""
+        version = self.version()
+        wanted = self._upserted(version.upserts).join(keys, list(version.key), "left_semi")
+        return _winners(wanted, version).drop(LOAD_ORDER)
+
     def read_part(self, *parts: Part) -> DataFrame:
         """The rows of one part, published or not, or of several parts with the same layout."""
         layout = parts[0]
@@ -192,20 +198,15 @@ class Table:
         oldest, *middle, newest = version.upserts
         spare_oldest = oldest.report["rows"] > sum(part.report["rows"] for part in middle)
         kept, merged = ([oldest], middle) if spare_oldest else ([], [oldest, *middle])
-        together = replace(self.stage(self._winners(merged, version)), load_order=merged[-1].load_order)
+        together = replace(self.stage(_winners(self._upserted(merged), version)), load_order=merged[-1].load_order)
         folded = {**version.folded, **{part.name: part.load_order for part in merged if part.name}}
         return replace(version, parts=[*version.plain, *kept, together, newest], folded=folded)
 
     def _concatenated(self, parts: Sequence[Part]) -> DataFrame:
         return union_all([self.read_part(*alike) for _, alike in groupby(parts, _scan_group)], pad=True)
 
-    def _winners(self, upserts: Sequence[Part], version: Version) -> DataFrame:
-        """The row that counts for each key, with the order of the load that it came from."""
-        rows = union_all([self._with_load_order(part) for part in upserts], pad=True)
-        if len(upserts) == 1:
-            return rows
-        others = [name for name in rows.columns if name not in (*version.key, *version.precedence)]
-        return greatest_per_group(rows, version.key, [*version.precedence, *others]).select(*rows.columns)
+    def _upserted(self, upserts: Sequence[Part]) -> DataFrame:
+        return union_all(map(self._with_load_order, upserts), pad=True)
 
     def _with_load_order(self, part: Part) -> DataFrame:
         # Folded rows carry their own order, so that a rerun of an old load cannot overtake later ones.
@@ -213,6 +214,12 @@ class Table:
         return rows if LOAD_ORDER in rows.columns else rows.withColumn(LOAD_ORDER, F.lit(part.load_order))
 
 
+def _winners(upserted: DataFrame, version: Version) -> DataFrame:
+    """The row that counts for each key."""
+    others = [name for name in upserted.columns if name not in (*version.key, *version.precedence)]
+    return greatest_per_group(upserted, version.key, [*version.precedence, *others]).select(*upserted.columns)
+
+
 def _scan_group(part: Part) -> tuple:
     """Parts that agree on this can be read in one scan; a partitioned part needs its own."""
     return part.file_format, part.schema, part.folder if part.partition_by else None

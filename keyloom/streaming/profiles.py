@@ -47,11 +47,16 @@ def stream_sim_changes(
     table = outputs.table("latest_sims", key=["row_key"])
 
     def merge(batch: DataFrame, _: str) -> None:
-        if table.exists():
-            stored = table.read().join(batch.select("row_key").distinct(), "row_key", "left_semi")
-            both = F.expr("stack(2, current_imsi, current_seen, previous_imsi, previous_seen) AS (imsi, seen)")
-            batch = batch.unionByName(stored.select("row_key", both).dropna())
-        table.put(_latest_two(batch))
+        sims = _latest_two(batch)
+        if not table.exists():
+            table.put(sims)
+            return
+        # Once cached, the batch has a known size, so that a few keys are looked up without shuffling the table.
+        if sims.cache().count():
+            both = sims.unionByName(table.read_keys(sims.select("row_key")))
+            each = "stack(2, current_imsi, current_seen, previous_imsi, previous_seen) AS (imsi, seen)"
+            table.put(_latest_two(having(both.selectExpr("row_key", each), "imsi")))
+        sims.unpersist()
 
     run(reports.where(~is_blank(F.col("imsi"))), outputs, "latest-sims", pace, merge)
     return contents(table, _SIMS_SCHEMA).dropna(subset="previous_imsi")

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from keyloom import jobs
 from keyloom.model import LABELS
+from keyloom.operators import evidence
 from keyloom.operators.evidence import gather_facts, pair_features
 from keyloom.plans.models import owners, values
 from keyloom.sources.inputs import Inputs, Source
@@ -61,6 +63,16 @@ def test_the_matcher_ranks_held_out_pairs_and_can_be_loaded(spark, large_data, o
     assert owners.score_pairs(saved.load(LogisticRegressionModel), described).first().score == best.score
 
 
+def test_a_gateway_paired_with_unknown_keys_is_not_walked(spark, make_source):
+    shared = [document(key(line), "qq", f"value{no}") for no in range(50) for line in (1, 2)]
+    inputs = Inputs(spark, make_source(index_store=shared))
+    pairs = small_table(spark, [(key(0), key(1)), (key(1), key(9))], "key_a string, key_b string")
+    with patch.object(evidence, "many_to_many_join", wraps=evidence.many_to_many_join) as walk:
+        described = pair_features(pairs, gather_facts(inputs.index(), inputs.cells()))
+    assert rows_of(walk.call_args.args[0].select("key")) == [(key(0),), (key(9),)]
+    assert rows_of(described.select("evidence")) == [(0,), (0,)]
+
+
 def test_scores_ignore_held_out_verdicts_and_the_order_of_keys(spark, medium_data, tampered):
     plain, other = (jobs.same_owner_model(spark, each).select("pair_id", "score") for each in (medium_data, tampered))
     assert rows_of(plain) == rows_of(other)

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators import graph, ordering, search
+from keyloom.operators import distances, graph, ordering, search
 from keyloom.operators.shaping import shaped
 from keyloom.operators.similarity import similar_sets
 from keyloom.operators.skew import first_per_group, lookup_join, many_to_many_join
@@ -137,7 +138,7 @@ def test_distances_along_a_long_chain(spark):
     edges, seeds = _edges(), ["c0100", "c0700", "s5", "s3", "r1", "r2", "alone"]
     # The partitions may merge here, so that it is the piece size that cuts the graph into blocks.
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
-        found = graph.nearest_seeds(
+        found = distances.nearest_seeds(
             small_table(spark, edges, "src string, dst string"),
             small_table(spark, [(seed,) for seed in seeds], "node string"),
             piece_size=700,
@@ -145,6 +146,16 @@ def test_distances_along_a_long_chain(spark):
     assert rows_of(found) == sorted((node, *best) for node, best in _distances(edges, seeds).items())
 
 
+def test_a_chain_in_random_order_takes_passes_by_its_blocks_and_not_its_hops(spark):
+    nodes = [f"n{no}" for no in random.Random(8).sample(range(4000), 4000)]
+    edges, seeds = small_table(spark, pairwise(nodes), "src string, dst string"), [(nodes[0],)]
+    merging = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    with merging, patch.object(distances, "_search_blocks", wraps=distances._search_blocks) as passes:
+        found = distances.nearest_seeds(edges, small_table(spark, seeds, "node string"), piece_size=3000)
+    assert rows_of(found) == sorted((node, hops, nodes[0]) for hops, node in enumerate(nodes))
+    assert passes.call_count <= 6
+
+
 def test_oversize_components_break_at_their_weakest_edges(spark):
     edges = [("a", "b", 9), ("b", "c", 9), ("c", "d", 1), ("d", "e", 9), ("x", "y", 1)]
     edges += [("hub", f"s{no}", 5) for no in range(5)]

@@ -8,19 +8,28 @@ from keyloom import jobs
 from tests.support import as_on_a_cluster, plans_run
 
 
-def plan_of(spark, job, source: str) -> str:
+def plans_of(spark, job, source: str) -> list[str]:
     with plans_run(spark) as plans:
         job(spark, source).write.format("noop").mode("append").save()
-    return "\n".join(plan.split("== Initial Plan ==")[0] + plan[plan.find("\n(1) "):] for plan in plans)
+    return plans
+
+
+def plan_of(spark, job, source: str) -> str:
+    return "\n".join(plans_of(spark, job, source))
 
 
-def scans(plan: str, table: str) -> list[str]:
-    blocks = [block for block in plan.split("\n\n") if f"/{table}.parquet]" in block and "Scan" in block]
-    return list({block.split("\n", 2)[2] for block in blocks})
+def scans(plans: list[str], table: str) -> list[str]:
+    """The description of each scan of a table that was run, rather than reused or planned away."""
+    found = []
+    for plan in plans:
+        final_tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+        for number in re.findall(r"Scan parquet +\((\d+)\)", final_tree):
+            found += re.findall(rf"(?s)\n\({number}\) Scan parquet.*?\n\n", plan)
+    return [scan for scan in found if f"/{table}.parquet]" in scan]
 
 
 def test_the_index_load_reads_each_feed_once_for_one_day_and_few_columns(spark, small_data):
-    (scan,) = scans(plan_of(spark, jobs.daily_index_load, small_data), "daily_hardware")
+    (scan,) = scans(plans_of(spark, jobs.daily_index_load, small_data), "daily_hardware")
     assert "EqualTo(day,20180528)" in scan
     assert "ReadSchema: struct<phonenum:string,imei:string,imsi:string,time:bigint,day:string>" in scan
 
@@ -37,3 +46,15 @@ def test_the_index_export_shuffles_no_document(spark, small_data):
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_data, job):
     with as_on_a_cluster(spark):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(spark, job, odd_data))
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.backfill_account_load, "raw_usernames"),
+    (jobs.daily_profile_load, "daily_vid"),
+    (jobs.account_device_as_of, "daily_hardware"),
+    (jobs.device_history, "daily_hardware"),
+    (jobs.hot_keys, "daily_vid"),
+])
+def test_large_inputs_are_scanned_once(spark, small_data, job, table):
+    with as_on_a_cluster(spark):
+        assert len(scans(plans_of(spark, job, small_data), table)) == 1
