@@ -1,4 +1,6 @@
-"""Document ids and pseudonyms."""
+"""Document ids, pseudonyms and row fingerprints."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +26,10 @@ def document_id(key: Column | str, label: Column | str, basis: Column | str) ->
 def pseudonym(key: Column | str, secret: Column) -> Column:
     """A stable stand-in for a key that cannot be traced back without the secret."""
     return F.sha2(F.concat(secret, key), 256)
+
+
+def fingerprint(columns: Iterable[str]) -> list[Column]:
+    """Two hashes, of 128 bits together, that can stand for wide rows which only need to be told apart."""
+    # Spark's hashes skip nulls, which alone would make ("a", null) and (null, "a") alike.
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
+    return [F.expr(f"xxhash64({seed}, {values}) AS _fingerprint{seed}") for seed in range(2)]

@@ -14,6 +14,9 @@ from keyloom.sources.scratch import materialize, materialize_counted
 
 POSTING_CHUNK = 256
 
+# A list of more keys than this is sorted across tasks, however large a chunk may be.
+_LONGEST_GATHERED = 256
+
 # Each writing task leaves one short batch. There may be this many, or one in twenty if that is more.
 _SHORT_BATCHES = 256
 _BATCHES_PER_SHORT_ONE = 20
@@ -74,14 +77,14 @@ def index_posting_lists(
     which is gathered directly; only the keys of the others need a distributed sort.
     """
     documents = Inputs(spark, source).index().select(*ENTRY)
-    size = F.size("phonenums")
-    heads = first_per_group(documents.distinct(), VALUE, ["phonenum"], chunk_size + 1, phonenums="phonenum")
-    heads, long_lists = materialize_counted(heads, size > chunk_size)
-    chunks = heads.where(size <= chunk_size).select(
+    size, gathered = F.size("phonenums"), min(chunk_size, _LONGEST_GATHERED)
+    heads = first_per_group(documents.distinct(), VALUE, ["phonenum"], gathered + 1, phonenums="phonenum")
+    heads, long_lists = materialize_counted(heads, size > gathered)
+    chunks = heads.where(size <= gathered).select(
         *VALUE, F.lit(0).alias("chunk_no"), "phonenums", size.cast("bigint").alias("key_count")
     )
     if long_lists:
-        common_values = materialize(heads.where(size > chunk_size).select(*VALUE))
+        common_values = materialize(heads.where(size > gathered).select(*VALUE))
         holders = lookup_join(documents, common_values, VALUE, "left_semi").distinct()
         chunks = chunks.unionByName(_sorted_chunks(holders, chunk_size))
     table = Outputs(spark, out).table("posting_lists")

@@ -20,7 +20,6 @@ from keyloom.model import (
 )
 from keyloom.operators.cells import as_text, in_family, latest, latest_cells, select_cells, trimmed
 from keyloom.operators.frames import greatest_per_group, to_long, union_all
-from keyloom.operators.skew import lookup_join
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 
@@ -98,9 +97,10 @@ def versioned_cell_merge(
     table.publish(table.stage(store.where(F.col("family") != family)), devices)
 
     versions = table.read_part(devices)
-    newest = versions.groupBy("row_key", "qualifier").agg(F.max("ts").alias("newest"))
-    return lookup_join(versions, newest, ["row_key", "qualifier"]).select(
-        "row_key", "qualifier", "ts", "value", "origin", (F.col("ts") == F.col("newest")).alias("is_current")
+    newest = versions.groupBy("row_key", "qualifier").agg(F.max("ts").alias("ts"), F.lit(True).alias("is_newest"))
+    # With the time in the join key, both sides have one row per key however busy a cell is.
+    return versions.join(newest, ["row_key", "qualifier", "ts"], "left").select(
+        "row_key", "qualifier", "ts", "value", "origin", F.col("is_newest").isNotNull().alias("is_current")
     )
 
 

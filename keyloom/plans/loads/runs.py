@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import IndexOptions, ProfileOptions
+from keyloom.functions.ids import fingerprint
 from keyloom.functions.times import start_of
 from keyloom.model import ACCOUNT_HISTORY, DAILY_FEEDS, DEFAULT_DAY, HISTORY, INDEXED_FEEDS, RAW_PROFILE, Feed
 from keyloom.operators.frames import per_feed, union_all
@@ -88,7 +89,7 @@ def _profile_counts(
     """The distinct records as they were sent, over the key and the columns that the load takes."""
 
     def keys(feed: Feed) -> DataFrame:
-        records = inputs.accepted(feed, day).select(*dict.fromkeys(["phonenum", *columns_of(feed)])).distinct()
+        records = inputs.accepted(feed, day).select("phonenum", *fingerprint(columns_of(feed))).distinct()
         return inputs.with_key(records, feed).select("row_key", F.lit(1).alias("rows"))
 
     return _totals("profile", per_feed(feeds, keys), {feed.table: 0 for feed in feeds})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.ids import fingerprint
 from keyloom.functions.keys import feed_key_fault, is_feed_key
 from keyloom.functions.numbers import or_zero, sum_if
 from keyloom.functions.text import is_blank, trim
@@ -38,7 +39,7 @@ def daily_load_metrics(spark: SparkSession, source: Source | str) -> DataFrame:
 
     def distinct_rows(feed: Feed) -> DataFrame:
         rows = inputs.feed(feed).drop(*TRANSPORT_COLUMNS)
-        return rows.groupBy(*rows.columns).count().select("day", "phonenum", "count")
+        return rows.groupBy("day", "phonenum", *fingerprint(rows.columns)).count().select("day", "phonenum", "count")
 
     row_key, copies = F.col("row_key"), F.col("count")
     usable_key = F.when(is_feed_key("phonenum"), trim("phonenum"))

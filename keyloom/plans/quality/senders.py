@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.ids import fingerprint
 from keyloom.functions.keys import feed_key_fault, is_feed_key, recovered_key
 from keyloom.functions.numbers import or_zero, quotient
 from keyloom.functions.text import trim
@@ -41,7 +42,7 @@ def resend_delays(spark: SparkSession, source: Source | str) -> DataFrame:
 
     def repeated(feed: Feed) -> DataFrame:
         timed = inputs.sightings(feed).where(F.col("time") != 0).withColumn("arrival", day_start(F.col("day")))
-        sightings = having(timed, "arrival").groupBy("row_key", "time", *feed.fields).agg(
+        sightings = having(timed, "arrival").groupBy("row_key", "time", *fingerprint(feed.fields)).agg(
             quotient(F.max("arrival") - F.min("arrival"), DAY).alias("span_days"), F.count("*").alias("copies")
         )
         return sightings.where("copies > 1").select("span_days", "copies")

@@ -47,7 +47,8 @@ def placeholder_values(
         F.count_distinct("phonenum").alias("key_count"), F.count("*").alias("document_count")
     )
     per_label = documents.groupBy("attriname").agg(F.count_distinct("phonenum").alias("label_keys"))
-    placeholders = per_value.where(F.col("key_count") > max_holders).join(per_label, "attriname")
+    common = per_value.where(F.col("key_count") > max_holders)
+    placeholders = lookup_join(common, materialize(per_label), ["attriname"], costly=True)
     stop_list = placeholders.withColumn("key_share", F.col("key_count") / F.col("label_keys")).drop("label_keys")
     return Outputs(spark, out).table("placeholder_values").replace(stop_list)
 

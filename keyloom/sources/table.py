@@ -28,6 +28,11 @@ LOAD_ORDER = "_load_order"
 # Upserts are folded together rather than let readers merge more than this many.
 MAX_UPSERTS = 32
 
+# These columns hardly repeat within a file, so Parquet would build dictionaries only to discard them.
+_PARQUET_OPTIONS = {"compression": "zstd"} | {
+    f"parquet.enable.dictionary#{column}": False for column in ("phonenum", "attrivalue", "id", "date")
+}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -47,13 +52,22 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one moment. `folded` has the order of each load merged into another part."""
+    """What a table consists of at one moment.
+
+    `folded` has the order of each upsert merged with others, and `rewritten` names the loads that the
+    table held when it was replaced as a whole.
+    """
 
     number: int = 0
     parts: Sequence[Part] = ()
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
     folded: Mapping[str, int] = field(default_factory=dict)
+    rewritten: Sequence[str] = ()
+
+    @property
+    def loads(self) -> set[str]:
+        return {part.name for part in self.parts if part.name} | {*self.folded, *self.rewritten}
 
     @property
     def plain(self) -> list[Part]:
@@ -93,8 +107,7 @@ class Table:
 
     def loads(self) -> set[str]:
         """The names of all loads that the table holds: the lasting record of finished work."""
-        version = self.version()
-        return {part.name for part in version.parts if part.name} | set(version.folded)
+        return self.version().loads
 
     def read(self) -> DataFrame:
         """The rows of the latest version, which later writes leave readable."""
@@ -142,7 +155,7 @@ class Table:
         observation = Observation()
         writer = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics).write.format(file_format)
         if file_format == "parquet":
-            writer = writer.option("compression", "zstd")
+            writer = writer.options(**_PARQUET_OPTIONS)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         if partition_by:
@@ -153,12 +166,20 @@ class Table:
         return part
 
     def publish(self, *parts: Part) -> None:
-        """Make the table consist of exactly these staged parts."""
-        self._commit(Version(self.version().number, parts))
+        """Make the table consist of exactly these staged parts. Unless named, they stand for the loads so far."""
+        version = self.version()
+        rewritten = [] if any(part.name for part in parts) else sorted(version.loads)
+        self._commit(Version(version.number, parts, rewritten=rewritten))
 
     def add(self, part: Part) -> None:
-        """Publish a staged load. One of the same name is swapped for it, and keeps its place in the order."""
+        """Publish a staged load. One of the same name is swapped for it, and keeps its place in the order.
+
+        A load that a rewrite has taken in is left out: it would double its rows, and undo any erasure.
+        """
         version = self.version()
+        if part.name in version.rewritten:
+            log.warning("%s was rewritten since it took %s, so the rerun is not published", self.path, part.name)
+            return
         if self._key:
             orders = {**version.folded, **{old.name: old.load_order for old in version.upserts if old.name}}
             part = replace(part, load_order=orders.get(part.name, version.number))

@@ -10,7 +10,8 @@ from tests import tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("keyloom tests", {
-        "spark.master": "local[*]",
+        # A failed task is tried once more, as it would be on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # On tables this small, the optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

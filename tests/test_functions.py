@@ -79,6 +79,12 @@ def test_document_ids_drop_leading_zeros_and_escape_nothing(check):
     check(lambda value: ids.document_id(F.lit("1"), F.lit("qq"), value), {v: digest(v).lstrip("0") for v in values})
 
 
+def test_fingerprints_tell_nulls_from_empty_text_and_keep_columns_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", ""), ("a", "b"), (None, None), ("", "")]
+    table = small_table(spark, rows + rows, "x string, y string")
+    assert table.select(*ids.fingerprint(table.columns)).distinct().count() == len(rows)
+
+
 @pytest.mark.parametrize("type_name, cases", {
     "boolean": {"true": True, "TRUE": True, "yes": False, "1": False, "": None, "null": None},
     "int": {"+12": 12, "0012": 12, "-2147483648": -(2**31), "2147483648": None, "1.5": None, "1e2": None, "١": None},

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
 from keyloom import jobs
+from keyloom.expected import with_common_views
 from keyloom.model import LABELS
 from keyloom.operators import evidence
 from keyloom.operators.evidence import gather_facts, pair_features
@@ -20,7 +21,7 @@ from keyloom.sources.models import ModelFolder
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.scratch import small_table
 from tests import tables
-from tests.support import as_on_a_cluster, published, rows_of
+from tests.support import as_on_a_cluster, published, rows_of, run_sql
 from tests.tables import DAY, DAY_START, document, key
 
 
@@ -185,3 +186,12 @@ def test_planted_oddities_rank_first(spark, make_source):
     assert [(row[1], row[3][0]) for row in ranked[:3]] == [
         (key(1), "many_handsets"), (key(2), "untimed_rows"), (key(3), "daily_hardware_rows")
     ]
+
+
+def test_every_usable_key_gets_one_rank_on_odd_tables(spark, odd_data):
+    with as_on_a_cluster(spark):
+        ranks, keys, scores, _ = zip(*rows_of(jobs.unusual_keys(spark, odd_data)))
+    usable = run_sql(odd_data, with_common_views("SELECT DISTINCT row_key FROM sightings"))["row_key"].to_pylist()
+    assert sorted(keys) == sorted(usable)
+    assert list(ranks) == list(range(1, len(keys) + 1)) and list(scores) == sorted(scores, reverse=True)
+    assert keys[0] == key(1)

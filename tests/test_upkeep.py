@@ -80,6 +80,14 @@ def test_erasure_removes_every_spelling_and_nothing_else(spark, erasable, out):
     assert_erased(spark, out)
 
 
+def test_rerunning_a_day_after_an_erasure_brings_nobody_back_and_doubles_nothing(spark, erasable, make_source, out):
+    feeds = make_source(daily_vid=[{"phonenum": key(no), "qq": "a", "day": DAY} for no in (1, 2)])
+    jobs.daily_index_load(spark, feeds, out)
+    jobs.key_erasure(spark, overlay(erasable, out, "index_store"), out)
+    jobs.daily_index_load(spark, feeds, out)
+    assert rows_of(published(spark, out, "index_store").select("phonenum")) == [(key(2),)]
+
+
 def test_a_restart_finishes_a_half_done_erasure_and_keeps_its_receipt(spark, erasable, out):
     with stop_before_publishing("cell_store"):
         jobs.key_erasure(spark, erasable, out)
