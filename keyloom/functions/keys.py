@@ -18,6 +18,10 @@ MOBILE_PREFIX = "861"
 # Decimal digits of any script below U+10000, as the inside of a character class.
 _DIGITS = r"0-9[\p{Nd}&&[\x{80}-\x{FFFF}]]"
 
+# How nearly all keys are written. Trying these first spares most rows the slower general rules.
+_USUAL_FEED_KEY = r"\A\d{4}_\d{13}\z"
+_USUAL_HISTORY_KEY = r"\A(?:\d{4}-)?861\d{10}\z"
+
 
 def _is_numeric(text: Column, separator: str) -> Column:
     """At least one digit, and nothing else but separators."""
@@ -34,28 +38,30 @@ def _salted(number: Column) -> Column:
 
 def is_feed_key(phonenum: Column | str) -> Column:
     """Whether a daily feed's phonenum is usable. Its key is then simply the trimmed text."""
-    return _is_numeric(trim(phonenum), "_")
+    return F.rlike(phonenum, F.lit(_USUAL_FEED_KEY)) | _is_numeric(trim(phonenum), "_")
 
 
 def feed_key_fault(phonenum: Column) -> Column:
     """Why a daily feed's phonenum is unusable; null if it is usable."""
     return (
         F.when(phonenum.isNull(), "null_key")
+        .when(is_feed_key(phonenum), None)
         .when(trim(phonenum).rlike(r"\A_*+\z"), "empty_key")
-        .when(~is_feed_key(phonenum), "not_numeric")
+        .otherwise("not_numeric")
     )
 
 
 def is_history_key(phonenum: Column | str) -> Column:
     """Whether a history table's phonenum can be converted by `history_key`."""
     text = trim(phonenum)
-    return ((F.length(text) == KEY_LENGTH) | _is_bare_number(text)) & _is_numeric(text, "-")
+    has_shape = (F.length(text) == KEY_LENGTH) | _is_bare_number(text)
+    return F.rlike(phonenum, F.lit(_USUAL_HISTORY_KEY)) | (has_shape & _is_numeric(text, "-"))
 
 
 def history_key(phonenum: Column | str) -> Column:
     """The store key of a phonenum that passes `is_history_key`."""
     text = trim(phonenum)
-    return F.when(F.length(text) == KEY_LENGTH, F.translate(text, "-", "_")).otherwise(_salted(text))
+    return F.when(F.length(text) == KEY_LENGTH, F.replace(text, F.lit("-"), F.lit("_"))).otherwise(_salted(text))
 
 
 def history_key_outcome(phonenum: Column) -> Column:
@@ -86,6 +92,7 @@ def canonical_key(row_key: Column | str) -> Column:
     return F.when(_is_bare_number(number) & number.rlike(r"\A[0-9]+\z"), _salted(number))
 
 
-def recovered_key(phonenum: Column | str) -> Column:
-    """The store key of any text whose last run of digits is a well-formed number; otherwise null."""
-    return canonical_key(F.regexp_extract(phonenum, r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1))
+def corrected_key(phonenum: Column | str) -> Column:
+    """The store key for a misspelling whose last run of digits is a well-formed number; otherwise null."""
+    is_canonical = trim(phonenum).rlike(r"\A(\d{4})_861\d{6}\1\z")
+    return F.when(~is_canonical, canonical_key(F.regexp_extract(phonenum, r"(?<!\d)(\d++)\D*+\z", 1)))

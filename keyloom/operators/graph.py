@@ -5,8 +5,6 @@ task instead solves the bounded piece of the graph that it holds, and Spark join
 The task functions are nested so that they reach executors by value, without this package.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,31 +80,33 @@ def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
     pass, so that even a sorted chain loses a constant share of its nodes.
     """
     levels = []
-    for pass_no in count():
-        nodes = _roots_by_piece(edges, pass_no, piece_size).groupBy("node").agg(
+    arcs = spread_by(both_ways(edges), "src")
+    while True:
+        nodes = _roots_by_piece(arcs, len(levels), piece_size).groupBy("node").agg(
             F.collect_set("root").alias("roots"), F.min(F.struct("root", "place")).alias("first")
         )
         level = nodes.select("node", F.col("first.root").alias("parent"), "first.place", "roots")
-        level, unfinished = materialize_counted(level, F.size("roots") > 1)
+        level, edges_left = materialize_counted(level, F.size("roots") - 1)
         levels.append(level.drop("roots"))
-        if not unfinished:
-            break
+        if not edges_left:
+            return levels
         joined = level.select(F.col("parent").alias("src"), F.explode("roots").alias("dst"))
-        edges = joined.where(F.col("src") != F.col("dst")).distinct()
-    return levels
+        arcs = both_ways(joined.where(F.col("src") != F.col("dst")).distinct())
+        # A remainder that is known to fit one piece is finished by the next pass.
+        arcs = arcs.repartition(1) if 2 * edges_left <= piece_size else spread_by(arcs, "src")
 
 
-def _roots_by_piece(edges: DataFrame, pass_no: int, piece_size: int) -> DataFrame:
+def _roots_by_piece(arcs: DataFrame, pass_no: int, piece_size: int) -> DataFrame:
     """(node, root, place) for each piece that a node is in; `place` is its turn in a depth-first walk."""
 
     def solve(batches):
-        arcs = pa.Table.from_batches(batches)
-        nodes = pa.concat_arrays(arcs["src"].chunks + arcs["dst"].chunks).dictionary_encode()
+        piece = pa.Table.from_batches(batches)
+        nodes = pa.concat_arrays(piece["src"].chunks + piece["dst"].chunks).dictionary_encode()
         names, ends = nodes.dictionary, nodes.indices.to_numpy()
         priority = np.empty(len(names), np.int64)
-        priority[ends] = np.concatenate([arcs["src_priority"].to_numpy(), arcs["dst_priority"].to_numpy()])
+        priority[ends] = np.concatenate([piece["src_priority"].to_numpy(), piece["dst_priority"].to_numpy()])
         # The neighbours of node n stand from starts[n] up to starts[n + 1].
-        neighbours = np.roll(ends, arcs.num_rows)[np.argsort(ends, kind="stable")].tolist()
+        neighbours = np.roll(ends, piece.num_rows)[np.argsort(ends, kind="stable")].tolist()
         starts = [0, *np.bincount(ends).cumsum().tolist()]
         root_of = {}
         for root in np.argsort(priority, kind="stable").tolist():
@@ -131,6 +131,6 @@ def _roots_by_piece(edges: DataFrame, pass_no: int, piece_size: int) -> DataFram
             yield solve(held)
 
     # Sorting keeps a node's arcs in one piece, and gives a retried task the same pieces.
-    arcs = spread_by(both_ways(edges), "src").sortWithinPartitions("src", "dst")
-    ranked = arcs.withColumns({f"{end}_priority": F.xxhash64(F.lit(pass_no), end) for end in ("src", "dst")})
+    in_order = arcs.sortWithinPartitions("src", "dst")
+    ranked = in_order.withColumns({f"{end}_priority": F.xxhash64(F.lit(pass_no), end) for end in ("src", "dst")})
     return ranked.mapInArrow(solve_in_pieces, "node string, root string, place int")

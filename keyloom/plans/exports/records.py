@@ -68,7 +68,7 @@ def wide_profiles(spark: SparkSession, source: Source | str, out: str | None = N
     layout = {feed.family: [field.name for field in inputs.registry.latest(feed.family).fields] for feed in DAILY_FEEDS}
     # Cells that no schema names share one qualifier: they show that the family is there, and bound the map.
     named = F.when(F.col("qualifier").isin([name for names in layout.values() for name in names]), F.col("qualifier"))
-    cells = current_cells(inputs.cells().where(F.col("family").isin(*layout)).withColumn("qualifier", named))
+    cells = current_cells(inputs.cells().withColumn("qualifier", named))
     entry = F.struct(F.coalesce("qualifier", F.lit("")), "value")
     maps = [F.map_from_entries(F.collect_list(F.when(F.col("family") == name, entry))).alias(name) for name in layout]
     families = [

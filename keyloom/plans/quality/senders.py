@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.ids import fingerprint
-from keyloom.functions.keys import feed_key_fault, is_feed_key, recovered_key
+from keyloom.functions.keys import corrected_key, feed_key_fault, is_feed_key
 from keyloom.functions.numbers import or_zero, quotient
-from keyloom.functions.text import trim
 from keyloom.functions.times import DAY, day_start
 from keyloom.model import DAILY_FEEDS, DAILY_HARDWARE, Feed
 from keyloom.operators.frames import having, per_feed, union_all
@@ -23,7 +22,7 @@ def daily_key_corrections(spark: SparkSession, source: Source | str) -> DataFram
     """
     inputs = Inputs(spark, source)
     sent = union_all(inputs.feed(feed).select("phonenum") for feed in DAILY_FEEDS)
-    misspelled = sent.withColumn("row_key", recovered_key("phonenum")).where(F.col("row_key") != trim("phonenum"))
+    misspelled = having(sent.withColumn("row_key", corrected_key("phonenum")), "row_key")
     spellings = materialize(misspelled.groupBy("phonenum", "row_key").agg(F.count("*").alias("row_count")))
     stored = inputs.cells().select("row_key", F.lit(True).alias("is_stored")).distinct()
     return lookup_join(spellings, stored, ["row_key"], "left").select(

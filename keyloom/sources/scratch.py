@@ -42,11 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
-    """`materialize`, also counting the rows that meet a condition as they are written."""
+def materialize_counted(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int]:
+    """`materialize`, also adding up an amount per row as they are written; a condition counts 1 where it holds."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, F.sum(F.lit(amount).cast("bigint")).alias("total")))
+    return stored, observation.get["total"] or 0
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -24,6 +24,9 @@ _SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is taken in steps of this much of each feed, so that a stop does not lose all progress.
+_BYTES_PER_BATCH = 256 << 30
+
 _SLOTS = "array<struct<slot: int, state: string, carrier: struct<mcc: string, mnc: string, roaming: boolean>>>"
 
 
@@ -47,7 +50,8 @@ class StreamInputs(Inputs):
 
     def __init__(self, spark: SparkSession, source: Source | str, pace: Pace):
         super().__init__(spark, source)
-        self._options = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+        by_files = {"maxFilesPerTrigger": pace.files_per_batch}
+        self._options = by_files if pace.files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
 
     def _feed_table(self, feed: Feed) -> DataFrame:
         location = self.location(feed.table)

@@ -116,7 +116,8 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
 
     last = max((execution.executionId() for execution in executions()), default=-1)
     plans = []
-    yield plans
+    with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
     plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
 
 
