@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.frames import union_all
 from keyloom.operators.skew import lookup_join, spread_by
 from keyloom.sources.scratch import materialize, materialize_counted
 
@@ -47,25 +46,6 @@ def components_with_sizes(edges: DataFrame, piece_size: int = PIECE_SIZE) -> Dat
     return lookup_join(members, groups, ["component"]).drop("component")
 
 
-def bounded_components(edges: DataFrame, max_size: int) -> DataFrame:
-    """`components_with_sizes`, with those over `max_size` broken up along their weakest edges.
-
-    Each pass drops the edges of an oversize component whose whole-number `strength` is not above its
-    mean. Nodes that lose all their edges are no longer listed.
-    """
-    is_oversize = F.col("size") > max_size
-    finished = []
-    while True:
-        members, oversize = materialize_counted(components_with_sizes(edges), is_oversize)
-        finished.append(members.where(~is_oversize))
-        if not oversize:
-            return union_all(finished)
-        inside = materialize(lookup_join(edges, members.where(is_oversize).withColumnRenamed("node", "src"), ["src"]))
-        means = inside.groupBy("smallest").agg(F.avg("strength").alias("mean"))
-        stronger = lookup_join(inside, means, ["smallest"]).where(F.col("strength") > F.col("mean"))
-        edges = materialize(stronger.select("src", "dst", "strength"))
-
-
 def with_singletons(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Add `smallest` and `size` to rows with a distinct `node`; one that `members` lacks is a group of its own."""
     alone = {"smallest": F.coalesce("smallest", "node"), "size": F.coalesce("size", F.lit(1))}
@@ -97,7 +77,32 @@ def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
 
 
 def _roots_by_piece(arcs: DataFrame, pass_no: int, piece_size: int) -> DataFrame:
-    """(node, root, place) for each piece that a node is in; `place` is its turn in a depth-first walk."""
+    """(node, root, place) for each piece that a node is in; `place` is its turn in a walk from the root."""
+
+    def spanning_forest(starts, neighbours, roots):
+        """Each node's root and the node from which it was reached, in the order of a depth-first search."""
+        root_of, reached_from = {}, {}
+        for root in roots:
+            waiting = [(root, None)]
+            while waiting:
+                node, origin = waiting.pop()
+                if node not in root_of:
+                    root_of[node], reached_from[node] = root, origin
+                    waiting += [(other, node) for other in neighbours[starts[node] : starts[node + 1]]]
+        return root_of, reached_from
+
+    def places(reached_from):
+        """Number each tree with its small branches first, so that they stay beside the node they hang from."""
+        sizes = [1] * len(reached_from)
+        for node, origin in reversed(reached_from.items()):
+            if origin is not None:
+                sizes[origin] += sizes[node]
+        place, free_until = [0] * len(sizes), list(sizes)
+        for node in sorted(reached_from, key=sizes.__getitem__, reverse=True):
+            if (origin := reached_from[node]) is not None:
+                free_until[node] = free_until[origin]
+                place[node] = free_until[origin] = free_until[origin] - sizes[node]
+        return pa.array(place, pa.int32())
 
     def solve(batches):
         piece = pa.Table.from_batches(batches)
@@ -108,16 +113,9 @@ def _roots_by_piece(arcs: DataFrame, pass_no: int, piece_size: int) -> DataFrame
         # The neighbours of node n stand from starts[n] up to starts[n + 1].
         neighbours = np.roll(ends, piece.num_rows)[np.argsort(ends, kind="stable")].tolist()
         starts = [0, *np.bincount(ends).cumsum().tolist()]
-        root_of = {}
-        for root in np.argsort(priority, kind="stable").tolist():
-            waiting = [root]
-            while waiting:
-                node = waiting.pop()
-                if node not in root_of:
-                    root_of[node] = root
-                    waiting += neighbours[starts[node] : starts[node + 1]]
-        walk, roots = names.take(list(root_of)), names.take(list(root_of.values()))
-        return pa.record_batch({"node": walk, "root": roots, "place": np.arange(len(walk), dtype=np.int32)})
+        root_of, reached_from = spanning_forest(starts, neighbours, np.argsort(priority, kind="stable").tolist())
+        roots = names.take([root_of[node] for node in range(len(names))])
+        return pa.record_batch({"node": names, "root": roots, "place": places(reached_from)})
 
     def solve_in_pieces(batches):
         held, size = [], 0

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.evidence import candidate_pairs, evidence_array, gather_facts, pair_features
-from keyloom.operators.graph import bounded_components, with_singletons
+from keyloom.operators.graph import with_singletons
 from keyloom.operators.skew import lookup_join
+from keyloom.operators.splitting import bounded_components
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.models import ModelFolder
 from keyloom.sources.outputs import Outputs

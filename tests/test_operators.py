@@ -12,6 +12,7 @@ from keyloom.operators import distances, graph, ordering, search
 from keyloom.operators.shaping import shaped
 from keyloom.operators.similarity import similar_sets
 from keyloom.operators.skew import first_per_group, lookup_join, many_to_many_join
+from keyloom.operators.splitting import bounded_components
 from keyloom.sources.scratch import small_table
 from tests.support import as_on_a_cluster, bag, rows_of, settings
 
@@ -146,6 +147,13 @@ def test_distances_along_a_long_chain(spark):
     assert rows_of(found) == sorted((node, *best) for node, best in _distances(edges, seeds).items())
 
 
+def test_the_route_follows_a_chain_that_was_contracted_in_many_pieces(spark):
+    nodes = [f"n{no}" for no in random.Random(9).sample(range(20_000), 20_000)]
+    members = graph.connected_components(small_table(spark, pairwise(nodes), "src string, dst string"), with_route=True)
+    quarter = {node: place // 5000 for place, (_, node) in enumerate(rows_of(members.select("route", "node")))}
+    assert sum(quarter[a] != quarter[b] for a, b in pairwise(nodes)) <= 15
+
+
 def test_a_chain_in_random_order_takes_passes_by_its_blocks_and_not_its_hops(spark):
     nodes = [f"n{no}" for no in random.Random(8).sample(range(4000), 4000)]
     edges, seeds = small_table(spark, pairwise(nodes), "src string, dst string"), [(nodes[0],)]
@@ -156,10 +164,11 @@ def test_a_chain_in_random_order_takes_passes_by_its_blocks_and_not_its_hops(spa
     assert passes.call_count <= 6
 
 
-def test_oversize_components_break_at_their_weakest_edges(spark):
+@pytest.mark.parametrize("piece_size", [100, 2], ids=["within a task", "across tasks"])
+def test_oversize_components_break_at_their_weakest_edges(spark, piece_size):
     edges = [("a", "b", 9), ("b", "c", 9), ("c", "d", 1), ("d", "e", 9), ("x", "y", 1)]
     edges += [("hub", f"s{no}", 5) for no in range(5)]
-    found = graph.bounded_components(small_table(spark, edges, "src string, dst string, strength long"), 3)
+    found = bounded_components(small_table(spark, edges, "src string, dst string, strength long"), 3, piece_size)
     assert rows_of(found) == [
         ("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 2), ("e", "d", 2), ("x", "x", 2), ("y", "x", 2)
     ]
