@@ -38,7 +38,7 @@ _PARQUET_OPTIONS = {"compression": "zstd"} | {
 class Part:
     """One write. `report` holds its row count under "rows", and any metrics the job asked for.
 
-    Only an upsert has a `load_order`.
+    `begun_at` is the table's version when the write began. Only an upsert has a `load_order`.
     """
 
     name: str
@@ -47,6 +47,7 @@ class Part:
     schema: str
     partition_by: Sequence[str]
     report: Mapping[str, object]
+    begun_at: int
     load_order: int | None = None
 
 
@@ -151,7 +152,7 @@ class Table:
         metrics: Sequence[Column] = (),
     ) -> Part:
         """Write rows without showing them to readers. A failed write raises and changes nothing."""
-        folder = uuid4().hex
+        folder, begun_at = uuid4().hex, self.version().number
         observation = Observation()
         writer = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics).write.format(file_format)
         if file_format == "parquet":
@@ -161,15 +162,17 @@ class Table:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path}/data/{folder}")
-        part = Part(name, folder, file_format, rows.schema.json(), list(partition_by), observation.get)
+        part = Part(name, folder, file_format, rows.schema.json(), list(partition_by), observation.get, begun_at)
         log.info("wrote %s %s: %s", self.path, name, part.report)
         return part
 
     def publish(self, *parts: Part) -> None:
-        """Make the table consist of exactly these staged parts. Unless named, they stand for the loads so far."""
-        version = self.version()
-        rewritten = [] if any(part.name for part in parts) else sorted(version.loads)
-        self._commit(Version(version.number, parts, rewritten=rewritten))
+        """Make the table consist of exactly these staged parts. Unless named, they stand for the loads so far.
+
+        Raises `FileExistsError` if the table has changed since they were begun, rather than lose that change.
+        """
+        rewritten = [] if any(part.name for part in parts) else sorted(self.loads())
+        self._commit(Version(min(part.begun_at for part in parts), parts, rewritten=rewritten))
 
     def add(self, part: Part) -> None:
         """Publish a staged load. One of the same name is swapped for it, and keeps its place in the order.

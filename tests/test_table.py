@@ -97,6 +97,14 @@ def test_a_second_writer_of_one_version_is_refused(spark, out):
     assert files.read_text(spark, f"{out}/1.json") == "first"
 
 
+def test_a_rewrite_does_not_discard_a_load_that_arrived_meanwhile(spark, out, rows):
+    rewrite = Table(spark, out).stage(rows(("a", 1)))
+    Table(spark, out).put(rows(("b", 2)), "meanwhile")
+    with pytest.raises(FileExistsError):
+        Table(spark, out).publish(rewrite)
+    assert rows_of(Table(spark, out).read()) == [("b", 2)]
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, rows):
     stored, count = scratch.materialize_counted(rows(("a", 1), ("b", 2)), F.col("v") > 1)
     assert count == 1
