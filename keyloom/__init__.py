@@ -4,4 +4,11 @@
 transformations, `sources` reading and publishing, and `plans` and `streaming` the jobs made of them.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions travel with the code that they call, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

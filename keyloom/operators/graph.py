@@ -1,8 +1,7 @@
-"""Connected components of an undirected graph given as edges (src, dst) between text nodes.
+"""Connected components of an undirected graph given as edges (src, dst) between text or number nodes.
 
 Passing labels along edges takes one Spark job per hop, which a long chain makes hopeless. Here each
 task instead solves the bounded piece of the graph that it holds, and Spark joins the pieces up.
-The task functions are nested so that they reach executors by value, without this package.
 """
 
 import numpy as np
@@ -28,7 +27,7 @@ def connected_components(edges: DataFrame, piece_size: int = PIECE_SIZE, with_ro
 
     `with_route` adds `route`, which sorts a component's nodes so that neighbours mostly stand together.
     """
-    *lower, top = _contract(edges, piece_size)
+    *lower, top = _contract(edges, piece_size, with_route)
     columns = ["node", "component", "route"] if with_route else ["node", "component"]
     members = top.withColumns({"component": F.col("parent"), "route": F.array("place")}).select(*columns)
     for level in reversed(lower):
@@ -52,7 +51,18 @@ def with_singletons(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return nodes.join(members, "node", "left").withColumns(alone)
 
 
-def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
+def lowest_connected(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Union-find within a task: for `count` nodes numbered from 0, the lowest node that each is connected to."""
+    root = np.arange(count)
+    while (apart := root[src] != root[dst]).any():
+        src, dst = root[src[apart]], root[dst[apart]]
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
+def _contract(edges: DataFrame, piece_size: int, with_places: bool) -> list[DataFrame]:
     """Shrink the graph until no edge is left, returning each pass's (node, parent, place).
 
     A node gets one root from each piece that it appears in. One becomes its parent, and edges from
@@ -62,7 +72,7 @@ def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
     levels = []
     arcs = spread_by(both_ways(edges), "src")
     while True:
-        nodes = _roots_by_piece(arcs, len(levels), piece_size).groupBy("node").agg(
+        nodes = _roots_by_piece(arcs, len(levels), piece_size, with_places).groupBy("node").agg(
             F.collect_set("root").alias("roots"), F.min(F.struct("root", "place")).alias("first")
         )
         level = nodes.select("node", F.col("first.root").alias("parent"), "first.place", "roots")
@@ -76,46 +86,21 @@ def _contract(edges: DataFrame, piece_size: int) -> list[DataFrame]:
         arcs = arcs.repartition(1) if 2 * edges_left <= piece_size else spread_by(arcs, "src")
 
 
-def _roots_by_piece(arcs: DataFrame, pass_no: int, piece_size: int) -> DataFrame:
-    """(node, root, place) for each piece that a node is in; `place` is its turn in a walk from the root."""
-
-    def spanning_forest(starts, neighbours, roots):
-        """Each node's root and the node from which it was reached, in the order of a depth-first search."""
-        root_of, reached_from = {}, {}
-        for root in roots:
-            waiting = [(root, None)]
-            while waiting:
-                node, origin = waiting.pop()
-                if node not in root_of:
-                    root_of[node], reached_from[node] = root, origin
-                    waiting += [(other, node) for other in neighbours[starts[node] : starts[node + 1]]]
-        return root_of, reached_from
-
-    def places(reached_from):
-        """Number each tree with its small branches first, so that they stay beside the node they hang from."""
-        sizes = [1] * len(reached_from)
-        for node, origin in reversed(reached_from.items()):
-            if origin is not None:
-                sizes[origin] += sizes[node]
-        place, free_until = [0] * len(sizes), list(sizes)
-        for node in sorted(reached_from, key=sizes.__getitem__, reverse=True):
-            if (origin := reached_from[node]) is not None:
-                free_until[node] = free_until[origin]
-                place[node] = free_until[origin] = free_until[origin] - sizes[node]
-        return pa.array(place, pa.int32())
+def _roots_by_piece(arcs: DataFrame, pass_no: int, piece_size: int, with_places: bool) -> DataFrame:
+    """(node, root, place) for each piece that a node is in; `place` is its turn in a walk from the root, if asked."""
 
     def solve(batches):
         piece = pa.Table.from_batches(batches)
         nodes = pa.concat_arrays(piece["src"].chunks + piece["dst"].chunks).dictionary_encode()
-        names, ends = nodes.dictionary, nodes.indices.to_numpy()
-        priority = np.empty(len(names), np.int64)
+        ends, count = nodes.indices.to_numpy(), len(nodes.dictionary)
+        priority = np.empty(count, np.int64)
         priority[ends] = np.concatenate([piece["src_priority"].to_numpy(), piece["dst_priority"].to_numpy()])
-        # The neighbours of node n stand from starts[n] up to starts[n + 1].
-        neighbours = np.roll(ends, piece.num_rows)[np.argsort(ends, kind="stable")].tolist()
-        starts = [0, *np.bincount(ends).cumsum().tolist()]
-        root_of, reached_from = spanning_forest(starts, neighbours, np.argsort(priority, kind="stable").tolist())
-        roots = names.take([root_of[node] for node in range(len(names))])
-        return pa.record_batch({"node": names, "root": roots, "place": places(reached_from)})
+        by_priority = np.argsort(priority, kind="stable")
+        names = nodes.dictionary.take(by_priority)
+        src, dst = np.split(np.argsort(by_priority)[ends], 2)
+        roots = lowest_connected(count, src, dst)
+        places = _walk_places(src, dst, np.unique(roots)) if with_places else np.zeros(count, np.int32)
+        return pa.record_batch({"node": names, "root": names.take(roots), "place": places})
 
     def solve_in_pieces(batches):
         held, size = [], 0
@@ -131,4 +116,30 @@ def _roots_by_piece(arcs: DataFrame, pass_no: int, piece_size: int) -> DataFrame
     # Sorting keeps a node's arcs in one piece, and gives a retried task the same pieces.
     in_order = arcs.sortWithinPartitions("src", "dst")
     ranked = in_order.withColumns({f"{end}_priority": F.xxhash64(F.lit(pass_no), end) for end in ("src", "dst")})
-    return ranked.mapInArrow(solve_in_pieces, "node string, root string, place int")
+    node_type = dict(arcs.dtypes)["src"]
+    return ranked.mapInArrow(solve_in_pieces, f"node {node_type}, root {node_type}, place int")
+
+
+def _walk_places(src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Number a depth-first tree from each root with its small branches first, so they stay beside their parent."""
+    ends = np.concatenate([src, dst])
+    # The neighbours of node n stand from starts[n] up to starts[n + 1].
+    neighbours = np.concatenate([dst, src])[np.argsort(ends, kind="stable")].tolist()
+    starts = [0, *np.bincount(ends).cumsum().tolist()]
+    reached_from, waiting = {}, [(root, None) for root in roots.tolist()]
+    while waiting:
+        node, origin = waiting.pop()
+        if node not in reached_from:
+            reached_from[node] = origin
+            waiting += [(other, node) for other in neighbours[starts[node] : starts[node + 1]]]
+
+    sizes = [1] * len(reached_from)
+    for node, origin in reversed(reached_from.items()):
+        if origin is not None:
+            sizes[origin] += sizes[node]
+    place, free_until = [0] * len(sizes), list(sizes)
+    for node in sorted(reached_from, key=sizes.__getitem__, reverse=True):
+        if (origin := reached_from[node]) is not None:
+            free_until[node] = free_until[origin]
+            place[node] = free_until[origin] = free_until[origin] - sizes[node]
+    return np.array(place, np.int32)

@@ -37,7 +37,7 @@ def lookup_join(
     `how` is "inner", "left", "left_semi" or "left_anti". Rows that are `costly` to compute are stored
     before they are sketched, so that the join need not compute them again.
     """
-    if _can_broadcast(lookup):
+    if can_broadcast(lookup):
         return rows.join(lookup, list(on), how)
     if costly:
         rows = materialize(rows)
@@ -46,7 +46,7 @@ def lookup_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner `lookup_join` in which either side may have hot keys; each is salted where it is heavier."""
-    if _can_broadcast(left) or _can_broadcast(right):
+    if can_broadcast(left) or can_broadcast(right):
         return left.join(right, list(on))
     return _salted_join(left, right, on, "inner", skewed=[left, right])
 
@@ -77,7 +77,8 @@ def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns))
 
 
-def _can_broadcast(table: DataFrame) -> bool:
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows a table to be under the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
