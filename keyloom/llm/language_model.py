@@ -194,13 +194,13 @@ def _context_statistics(contexts: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def _least_frequent_level(vocabulary: DataFrame, max_words: int) -> int:
-    """The lowest count level that at most `max_words` words reach."""
+    """The lowest count level that at most `max_words` words reach. A word seen once is cheaper to join."""
     taken = 0
     for level, words in sorted(vocabulary.groupBy(level_of("count")).count().collect(), reverse=True):
         taken += words
         if taken > max_words:
             return level + 1
-    return 1
+    return 2
 
 
 def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast, texts: pa.Array, levels_of) -> tuple:
