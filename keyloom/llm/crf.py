@@ -43,19 +43,19 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, bounds: np.
     rank = np.argsort(np.argsort(-lengths))[chain]
     steps = bounds_of(np.bincount(place))
 
-    def sweep(step_of):
+    def sweep(step_of, onward):
         slot, messages = steps[step_of] + rank, np.empty_like(evidence)
         messages[slot] = evidence
         previous, row_sums = None, np.ones_like(moves)
         for start, end in pairwise(steps.tolist()):
             current = messages[start:end]
             if previous is not None:
-                current *= previous[: end - start].dot(moves)
+                current *= previous[: end - start].dot(onward)
             current /= current.dot(row_sums)
             previous = current
         return messages[slot]
 
-    return Posterior(sweep(place), sweep(to_end), moves, to_end > 0)
+    return Posterior(sweep(place, moves), sweep(to_end, moves.T), moves, to_end > 0)
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
