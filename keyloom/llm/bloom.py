@@ -1,11 +1,11 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts in a few bits per key.
 
 A count c is quantised to its level, 1 + floor(log2 c), and the key is inserted once for each level up to
-that. Reading probes level 1, 2, ... until one is absent. Errors only ever raise a level, and each further
-level of error is about a hundred times rarer.
+that. Reading probes level 1, 2, ... until one is absent. Errors only ever raise a level, and seldom by
+more than one.
 
-The filter is a table of shards, so that it can be built and probed at any size. All levels of a key lie
-in one shard, and the bits of one probe in one 64-bit word.
+The filter is a table of shards, so that it can be built and probed at any size. The bits of one probe lie
+in one 64-bit word, and the levels of one key in consecutive words, so that a key costs about one cache miss.
 """
 
 import math
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import chain, from_lists, grouped, run_bounds, scaled, to_lists
+from keyloom.llm.arrays import from_lists, grouped, mix, run_bounds, scaled, to_lists
 from keyloom.llm.frames import stage
 
 REQUEST = "asker long, shard long, keys array<long>"
@@ -40,14 +40,17 @@ def count_of(levels: np.ndarray) -> np.ndarray:
 def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Probe a filter, given as one row of words per shard, for the level of each key."""
     shards, words = bits.shape
+    hashes = mix(keys)
+    word = _shard_of(keys, shards) * words + scaled(hashes, words - _MAX_LEVEL)
     levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
-    shard_start = _shard_of(keys, shards) * words
+    mask, next_mask = _mask(hashes), None
     for level in range(1, _MAX_LEVEL + 1):
-        word, mask = _probe(keys[alive], level, words)
-        alive = alive[bits.ravel()[shard_start[alive] + word] & mask == mask]
-        if not len(alive):
+        present = np.flatnonzero(bits.ravel()[level:].take(word) & mask == mask)
+        if not len(present):
             break
+        alive, word = alive.take(present), word.take(present)
         levels[alive] = level
+        mask, next_mask = _mask(mix(hashes[alive])) if level == 1 else next_mask.take(present), mask.take(present)
     return levels
 
 
@@ -73,13 +76,10 @@ class LogFrequencyFilter:
         entries = counts.select("key", level_of("count").alias("level"))
         total_words = math.ceil((entries.agg(F.sum("level")).first()[0] or 1) * bits_per_entry / 64)
         shards = math.ceil(total_words / _MAX_SHARD_WORDS)
-        words = math.ceil(total_words / shards)
+        words = math.ceil(total_words / shards) + _MAX_LEVEL
 
         def fill(rows):
-            keys, levels = rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-            bits = np.zeros(words, np.uint64)
-            for level in range(1, levels.max() + 1):
-                np.bitwise_or.at(bits, *_probe(keys[levels >= level], level, words))
+            bits = _shard_bits(rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy(), words)
             return pa.table({"shard": rows["shard"][:1], "bits": to_lists(bits, np.array([0, words]))})
 
         by_shard = entries.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
@@ -100,7 +100,7 @@ class LogFrequencyFilter:
         """(asker, keys, levels) for `REQUEST` rows, which stream past the one shard that a task holds at a time."""
 
         def probe(batches):
-            held, empty = {}, np.zeros(1, np.uint64)
+            held, empty = {}, np.zeros(_MAX_LEVEL + 1, np.uint64)
             for batch in batches:
                 shard = batch["shard"].to_numpy()
                 for start, end in pairwise(run_bounds(shard).tolist()):
@@ -123,10 +123,19 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys.view(np.int64) % shards
 
 
-def _probe(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word within a shard, and the bits in it, that stand for each key at a level."""
-    hashes = chain(keys, level)
-    mask = np.zeros(len(keys), np.uint64)
+def _shard_bits(keys: np.ndarray, levels: np.ndarray, words: int) -> np.ndarray:
+    """One shard with its keys inserted. A key's levels take turns between two masks."""
+    hashes, bits = mix(keys), np.zeros(words, np.uint64)
+    word, masks = scaled(hashes, words - _MAX_LEVEL), (_mask(mix(hashes)), _mask(hashes))
+    for level in range(1, levels.max() + 1):
+        reaching = np.flatnonzero(levels >= level)
+        np.bitwise_or.at(bits, word[reaching] + level, masks[level % 2][reaching])
+    return bits
+
+
+def _mask(hashes: np.ndarray) -> np.ndarray:
+    """A word with a few bits set, chosen by the low half of each hash."""
+    mask = np.zeros(len(hashes), np.uint64)
     for bit in range(_BITS_PER_PROBE):
         mask |= np.uint64(1) << ((hashes >> 6 * bit) & 63)
-    return scaled(hashes, words), mask
+    return mask

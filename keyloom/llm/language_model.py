@@ -22,7 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import or_zero
-from keyloom.llm.arrays import bounds_of, chain, from_lists, grouped, look_up, ranges, sums, to_lists
+from keyloom.llm.arrays import (
+    bounds_of,
+    chain,
+    from_lists,
+    grouped,
+    look_up,
+    ranges,
+    sums,
+    to_lists,
+    unique_with_examples,
+)
 from keyloom.llm.bloom import REQUEST, LogFrequencyFilter, count_of, level_of, read_levels, requests_for
 from keyloom.llm.frames import (
     WIDE_CHUNK_BYTES,
@@ -207,19 +217,32 @@ def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast,
     """The `_PARTIAL` columns: the model's score, the baseline's share from frequent words, and the other words."""
     tokens = _Tokens(texts)
     is_scored = tokens.places > 0
-    keys, which = np.unique(tokens.hashes, return_inverse=True)
+    examples, which = unique_with_examples(tokens.hashes)
+    keys = tokens.hashes[examples]
     exact = look_up(*frequent.value, keys.view(np.int64))[which] * is_scored
     is_rare = is_scored & (exact == 0)
 
-    level = levels_of(keys)[which]
+    def probed(wanted_keys, can_be_stored):
+        levels = np.zeros(len(wanted_keys), np.int8)
+        levels[can_be_stored] = levels_of(wanted_keys[can_be_stored])
+        return levels
+
+    levels = levels_of(keys)
+    level = levels[which]
     # The mass that discounting frees is spread evenly over the known words and one unknown.
     probability = np.minimum(1, (count_of(level) + types / (types + 1)) / token_count) if token_count else 1.0
     for length in range(2, order + 1):
-        surplus, followers = (levels_of(chain(keys, kind))[np.roll(which, 1)] for kind in (_SURPLUS, _FOLLOWERS))
-        keys, which = np.unique(tokens.ngrams(length), return_inverse=True)
-        # An n-gram is no more frequent than its ending or its context, which removes most false hits.
-        level = np.minimum(levels_of(keys)[which], np.minimum(level, surplus))
-        has_context = (tokens.places >= length - 1) & (surplus > 0) & (followers > 0)
+        # What implies an absent entry is not probed for, which saves work and removes most false hits.
+        surplus = probed(chain(keys, _SURPLUS), levels > 0)
+        followers = probed(chain(keys, _FOLLOWERS), surplus > 0)[np.roll(which, 1)]
+        surplus, has_context = surplus[np.roll(which, 1)], (tokens.places >= length - 1) & (followers > 0)
+
+        # Nor can an n-gram be more frequent than its ending or its context.
+        ngrams, ceiling = tokens.ngrams(length), np.minimum(level, surplus) * has_context
+        examples, which = unique_with_examples(ngrams)
+        keys = ngrams[examples]
+        levels = np.minimum(probed(keys, ceiling[examples] > 0), ceiling[examples])
+        level = levels[which]
         back_off = count_of(followers)
         smoothed = (count_of(level) + back_off * probability) / np.maximum(count_of(surplus) + back_off, 1)
         probability = np.where(has_context, smoothed, probability)
