@@ -88,7 +88,6 @@ def stage_counted(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame,
     """Write rows to the shared checkpoint folder, read them back, and add up an amount per row.
 
     The stored table outlives any executor, so the shuffle files that led to it are released at once.
-    A join of staged tables also has a plain shuffle on both sides, which lets Spark split its hot keys.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
@@ -103,6 +102,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_counted(rows)[0]
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, among which a whole-number key may be hot, to an aggregate by that key.
+
+    Spark splits a hot partition of a join only if both sides come straight from a shuffle. Joining on
+    the complement of the key gives the aggregate a shuffle of its own.
+    """
+    name = unused_name()
+    return rows.join(summary.withColumnRenamed(key, name), F.bitwise_not(key) == F.bitwise_not(name), how).drop(name)
+
+
 def reduce_by_hash(
     docs: DataFrame,
     emit: Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]],

@@ -12,6 +12,7 @@ band meet in a bucket, which may be huge, so its pairs are never listed:
 The components are thus those that confirming every pair of every bucket would give.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import or_zero
 from keyloom.llm.arrays import from_lists, sums, to_lists
-from keyloom.llm.frames import stage, stage_counted, unused_name, with_computed
+from keyloom.llm.frames import join_summary, stage, stage_counted, unused_name, with_computed
 from keyloom.llm.minhash import band_keys, fingerprints, rows_per_band, shingle_sets, super_minhash
 from keyloom.llm.words import from_bytes
 from keyloom.operators.graph import connected_components
 
+# The tables between the steps are small beside the corpus, and would be tiny files if each partition wrote its own.
+_DOCUMENTS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,20 +89,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, its identity `row`, and that of its group's `winner` unless it is alone."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    sketches = stage(_sketches(texts, similarity))
+    sketches, count = stage_counted(_sketches(texts, similarity))
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _DOCUMENTS_PER_FILE))
     nodes = sketches.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint").agg(
         F.min("row").alias("row"),
         F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"),
         F.first("bands").alias("bands"),
     )
-    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = stage(nodes.coalesce(files).withColumn("node", F.monotonically_increasing_id()))
 
-    linked = nodes.join(_components(texts, nodes, similarity), "node", "left")
-    linked = linked.where("copies > 1 OR component IS NOT NULL")
+    linked = nodes.join(_components(texts, nodes, similarity, files), "node", "left")
+    linked = linked.where("copies > 1 OR component IS NOT NULL").coalesce(files)
     linked = stage(linked.select("fingerprint", "row", F.coalesce("component", "node").alias("component")))
-    winners = stage(linked.groupBy("component").agg(F.min("row").alias("winner")))
-    by_set = stage(linked.join(winners, "component").select("fingerprint", "winner"))
+    winners = linked.groupBy("component").agg(F.min("row").alias("winner"))
+    by_set = join_summary(linked, winners, "component").select("fingerprint", "winner")
     return sketches.join(by_set, "fingerprint", "left").select("row.doc_id", "n_shingles", "row", "winner")
 
 
@@ -122,34 +127,35 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, files: int) -> DataFrame:
     """(node, component) for the nodes that have a link."""
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     smallest = F.min_by("node", F.shiftleft("size", 32) + F.hash("node"))
-    buckets = stage(members.groupBy("bucket").agg(F.count("*").alias("n"), smallest.alias("pivot")).where("n > 1"))
-    members = stage(members.join(buckets, "bucket"))
-    sets = stage(_sets(texts, nodes.join(members.select("node").distinct(), "node"), similarity))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), smallest.alias("pivot")).where("n > 1")
+    members = stage(join_summary(members, buckets, "bucket"))
+    candidates = stage(nodes.join(members, "node", "left_semi").select("node", "row.*").coalesce(files))
+    sets = stage(_sets(texts, candidates, similarity).coalesce(files))
 
     others = members.where("node != pivot")
-    pairs = stage(others.select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct())
+    pairs = others.select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct()
     components = connected_components(_confirmed(pairs, sets, similarity))
 
-    placed = others.where("n > 2").join(components, "node", "left")
+    placed = others.where("n > 2").join(components, "node", "left").coalesce(files)
     placed = stage(placed.select("bucket", "node", "size", F.coalesce("component", "node").alias("component")))
-    unsettled, any_left = _unsettled(placed)
-    if any_left:
-        unsettled, any_left = _unsettled(stage(_within_reach(unsettled, sets, similarity).select(*placed.columns)))
+    unsettled, any_left = _unsettled(placed, files)
     if any_left:
-        bridges, any_left = stage_counted(_bridges(unsettled, sets, similarity))
-    return connected_components(bridges.union(components)) if any_left else components
+        hopeful = _within_reach(unsettled, sets, similarity).select(*placed.columns)
+        unsettled, any_left = _unsettled(stage(hopeful.coalesce(files)), files)
+    return connected_components(_bridges(unsettled, sets, similarity).union(components)) if any_left else components
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, shingles) for some nodes. Sets are computed again rather than stored for the whole corpus."""
-    wanted = texts.join(stage(nodes.select("node", "row.*")), ["doc_id", "text_hash"])
-    shingled = with_computed(
-        wanted, lambda chunk: [to_lists(*shingle_sets(chunk, similarity.shingle_words))], "shingles array<long>"
-    )
+
+    def shingle(chunk):
+        return [to_lists(*shingle_sets(chunk, similarity.shingle_words))]
+
+    shingled = with_computed(texts.join(nodes, ["doc_id", "text_hash"]), shingle, "shingles array<long>")
     return shingled.select("node", "shingles").dropDuplicates(["node"])
 
 
@@ -159,7 +165,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return compared.where(similarity.holds(*sizes)).select("src", "dst")
 
 
-def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
+def _unsettled(members: DataFrame, files: int) -> tuple[DataFrame, int]:
     """The members of buckets that span several components, with their bucket's summary; and how many buckets do.
 
     Of buckets with the same members, one is enough.
@@ -174,17 +180,17 @@ def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
         F.min("least_size").alias("least_size"),
         F.bit_xor("nodes").alias("nodes"),
     )
-    mixed, count = stage_counted(buckets.where("weight > main_weight").dropDuplicates(["nodes", "weight"]))
+    mixed = buckets.where("weight > main_weight").dropDuplicates(["nodes", "weight"])
+    mixed, count = stage_counted(mixed.coalesce(files))
     return members.join(mixed, "bucket"), count
 
 
 def _within_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that would reach the threshold if one partner had all that they share with other components."""
-    members = stage(members)
     nodes = members.select("node", "component").distinct().join(sets, "node")
     held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
-    confined = held.join(stage(spread.where("crosses").select("shingle")), "shingle", "left_anti")
+    confined = join_summary(held, spread.where("crosses"), "shingle", "left_anti")
     counted = members.join(confined.groupBy("node").count(), "node", "left")
     return counted.where(similarity.holds(F.col("size") - or_zero("count"), F.col("size"), F.col("least_size")))
 
@@ -220,4 +226,4 @@ def _bridges(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     askers = members.where("component != main").select(*member, own(down), every(across), F.lit(True))
     tiles = askers.union(members.select(*member, every(down), own(across), F.lit(False)))
     tiles = tiles.toDF(*member, "down", "across", "asks").join(sets, "node")
-    return tiles.groupBy("bucket", "down", "across").applyInArrow(link, "src long, dst long").distinct()
+    return tiles.groupBy("bucket", "down", "across").applyInArrow(link, "src long, dst long")
