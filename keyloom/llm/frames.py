@@ -22,6 +22,7 @@ CHUNK_ROWS = 1 << 12
 # Work that shrinks with the repeats in a chunk takes larger ones.
 WIDE_CHUNK_BYTES = 1 << 22
 
+_MAX_BROADCAST_ROWS = 1 << 20
 _RECORDS_PER_BUCKET = 1 << 20
 _BUCKETS_PER_PARTITION = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -102,6 +103,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_counted(rows)[0]
 
 
+def broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
+    """Have a table of a few numbers per row broadcast if its counted rows allow; otherwise the join shuffles.
+
+    This spares the other side, which holds texts or sets, its shuffle. A session that forbids broadcasts gets none.
+    """
+    is_forbidden = narrow.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return narrow if is_forbidden or most_rows > _MAX_BROADCAST_ROWS else F.broadcast(narrow)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows, among which a whole-number key may be hot, to an aggregate by that key.
 

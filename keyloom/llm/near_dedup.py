@@ -15,6 +15,7 @@ The components are thus those that confirming every pair of every bucket would g
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import or_zero
 from keyloom.llm.arrays import from_lists, sums, to_lists
-from keyloom.llm.frames import join_summary, stage, stage_counted, unused_name, with_computed
+from keyloom.llm.frames import broadcast_if_few, join_summary, stage, stage_counted, unused_name, with_computed
 from keyloom.llm.minhash import band_keys, fingerprints, rows_per_band, shingle_sets, super_minhash
 from keyloom.llm.words import from_bytes
 from keyloom.operators.graph import connected_components
@@ -75,15 +76,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     members = _groups(docs, similarity).where(F.col("winner").isNotNull())
     rows = members.groupBy("row", (F.col("row") == F.col("winner")).alias("wins")).count()
-    extra, repeated_winners = stage_counted(rows.where("NOT wins OR count > 1"), F.col("wins"))
+    extra, count = stage_counted(rows.where("NOT wins OR count > 1"))
 
-    id_name, hash_name = unused_name(), unused_name()
-    is_listed = (F.col("doc_id") == F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name))
-    single = docs.join(extra.select("row.*").toDF(id_name, hash_name), is_listed, "left_anti")
-    if not repeated_winners:
+    def joined(listed: DataFrame, how: str) -> DataFrame:
+        id_name, hash_name = unused_name(), unused_name()
+        is_listed = (F.col("doc_id") == F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name))
+        return docs.join(broadcast_if_few(listed.select("row.*").toDF(id_name, hash_name), count), is_listed, how)
+
+    single, repeated = joined(extra, "left_anti"), extra.where("wins")
+    if repeated.isEmpty():
         return single
-    repeated = docs.join(extra.where("wins").select("row.*").toDF(id_name, hash_name), is_listed, "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return single.union(joined(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,21 +135,26 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, file
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     smallest = F.min_by("node", F.shiftleft("size", 32) + F.hash("node"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), smallest.alias("pivot")).where("n > 1")
-    members = stage(join_summary(members, buckets, "bucket"))
-    candidates = stage(nodes.join(members, "node", "left_semi").select("node", "row.*").coalesce(files))
-    sets = stage(_sets(texts, candidates, similarity).coalesce(files))
+    members, count = stage_counted(join_summary(members, buckets, "bucket"))
+    # Neither the nodes in buckets nor their pairs with a pivot can outnumber the memberships.
+    few = partial(broadcast_if_few, most_rows=count)
+    sets = _sets(texts, nodes.join(few(members.select("node")), "node", "left_semi"), similarity)
 
     others = members.where("node != pivot")
     pairs = others.select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct()
-    components = connected_components(_confirmed(pairs, sets, similarity))
+    components = connected_components(_confirmed(few(pairs), sets, similarity))
 
     placed = others.where("n > 2").join(components, "node", "left").coalesce(files)
     placed = stage(placed.select("bucket", "node", "size", F.coalesce("component", "node").alias("component")))
     unsettled, any_left = _unsettled(placed, files)
     if any_left:
-        hopeful = _within_reach(unsettled, sets, similarity).select(*placed.columns)
+        involved = sets.join(few(unsettled.select("node", "component").distinct()), "node")
+        hopeful = _within_reach(unsettled, involved, similarity).select(*placed.columns)
         unsettled, any_left = _unsettled(stage(hopeful.coalesce(files)), files)
-    return connected_components(_bridges(unsettled, sets, similarity).union(components)) if any_left else components
+    if not any_left:
+        return components
+    involved = sets.join(few(unsettled.select("node")), "node", "left_semi")
+    return connected_components(_bridges(unsettled, involved, similarity).union(components))
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,8 +163,10 @@ def _sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     def shingle(chunk):
         return [to_lists(*shingle_sets(chunk, similarity.shingle_words))]
 
-    shingled = with_computed(texts.join(nodes, ["doc_id", "text_hash"]), shingle, "shingles array<long>")
-    return shingled.select("node", "shingles").dropDuplicates(["node"])
+    wanted, count = stage_counted(nodes.select("node", "row.*"))
+    found = texts.join(broadcast_if_few(wanted, count), ["doc_id", "text_hash"])
+    sets, rows = stage_counted(with_computed(found, shingle, "shingles array<long>").select("node", "shingles"))
+    return sets if rows == count else stage(sets.dropDuplicates(["node"]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,13 +192,12 @@ def _unsettled(members: DataFrame, files: int) -> tuple[DataFrame, int]:
     )
     mixed = buckets.where("weight > main_weight").dropDuplicates(["nodes", "weight"])
     mixed, count = stage_counted(mixed.coalesce(files))
-    return members.join(mixed, "bucket"), count
+    return members.join(broadcast_if_few(mixed, count), "bucket"), count
 
 
 def _within_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that would reach the threshold if one partner had all that they share with other components."""
-    nodes = members.select("node", "component").distinct().join(sets, "node")
-    held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
+    held = sets.select("node", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
     confined = join_summary(held, spread.where("crosses"), "shingle", "left_anti")
     counted = members.join(confined.groupBy("node").count(), "node", "left")
