@@ -172,7 +172,7 @@ def find_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
     cuts = "".join(f"WHEN '{kind}' THEN {threshold!r}D " for kind, threshold in detector.thresholds.items())
     threshold = f"CASE found.kind {cuts}END" if cuts else "NULL"
     selected = F.expr(f"filter({candidates}, found -> {detector.trees.log_odds('found.features')} >= {threshold})")
-    added = F.transform(selected, lambda found: _span(found["kind"], found, certain=False))
+    added = F.transform(selected, lambda found: found.dropFields("features"))
 
     def listed(span):
         rank = F.array_position(F.lit(list(KINDS)), span["kind"])
@@ -210,55 +210,59 @@ def _span(kind: Column, match: Column, certain: bool) -> Column:
     )
 
 
-def _search(text: Column, kinds: dict[str, _Format | _Generator], keep: Callable[[str, Column], Column]) -> Column:
-    """What `keep` makes of each kind's matches, in one array. Cheap signs spare most texts most patterns."""
+def _search(text: Column, kinds: dict[str, _Format | _Generator], keep: Callable[[Column, Column], Column]) -> Column:
+    """What `keep` makes of each kind and its matches, in one array. Cheap signs spare most texts most patterns."""
 
-    def search(has_digit):
-        signs = {
-            "digit": has_digit,
-            "digit_or_key": has_digit | text.contains("AKIA"),
-            "at_sign": text.contains("@"),
-            "spelled_out": text.contains("[at]") | text.contains("(at)") | text.contains(" dot "),
-        }
-        return F.concat(*(
-            F.when(signs[rule.sign], keep(kind, find_matches(text, F.lit(rule.pattern)))).otherwise(F.array())
-            for kind, rule in kinds.items()
-        ))
+    def search(signs):
+        present = F.filter(F.lit(list(kinds)), lambda kind: signs[_by_kind(kinds, "sign", kind)])
+        found = F.transform(present, lambda kind: keep(kind, find_matches(text, _by_kind(kinds, "pattern", kind))))
+        return F.flatten(found)
 
-    return let(text.rlike("[0-9]"), search)
+    def with_signs(has_digit):
+        return let(F.create_map(
+            F.lit("digit"), has_digit,
+            F.lit("digit_or_key"), has_digit | text.contains("AKIA"),
+            F.lit("at_sign"), text.contains("@"),
+            F.lit("spelled_out"), text.contains("[at]") | text.contains("(at)") | text.contains(" dot "),
+        ), search)
+
+    return let(text.rlike("[0-9]"), with_signs)
+
+
+def _by_kind(kinds: dict[str, _Format | _Generator], field: str, kind: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(kinds)), F.lit([getattr(rule, field) for rule in kinds.values()]))[kind]
 
 
 def _certain_spans(text: Column) -> Column:
     def valid(kind, matches):
-        passing = F.filter(matches, lambda match: _FORMATS[kind].is_valid(match["value"]))
-        return F.transform(passing, lambda match: _span(F.lit(kind), match, certain=True))
+        def passes(match):
+            return F.coalesce(*(F.when(kind == name, rule.is_valid(match["value"])) for name, rule in _FORMATS.items()))
+
+        return F.transform(F.filter(matches, passes), lambda match: _span(kind, match, certain=True))
 
     return _search(text, _FORMATS, valid)
 
 
 def _candidates(text: Column) -> Column:
-    """Structs (kind, start, end, features) from all generators."""
+    """The spans that all generators propose, each with its `features`."""
 
     def described(kind, matches):
-        return F.transform(matches, lambda match: F.struct(
-            F.lit(kind).alias("kind"),
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            _features(kind, match).alias("features"),
-        ))
+        return F.transform(
+            matches, lambda match: _span(kind, match, certain=False).withField("features", _features(kind, match))
+        )
 
     return _search(text, _GENERATORS, described)
 
 
-def _features(kind: str, match: Column) -> Column:
+def _features(kind: Column, match: Column) -> Column:
     value, before = match["value"], F.lower(match["before"])
     features = {
-        "kind": F.lit(list(_GENERATORS).index(kind)),
+        "kind": F.array_position(F.lit(list(_GENERATORS)), kind),
         "length": F.length(value),
         **{name: F.length(F.regexp_replace(value, f"[^{characters}]+", "")) for name, characters in _COUNTED.items()},
         "first_group": F.length(F.regexp_extract(value, r"\A\p{Alnum}*", 0)),
         "telling_form": value.rlike(_TELLING_FORM),
-        "cue": before.rlike(_GENERATORS[kind].cue),
+        "cue": F.rlike(before, _by_kind(_GENERATORS, "cue", kind)),
         "neutral_cue": before.rlike(_NEUTRAL_CUE),
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),
         "runs_on": match["after"].rlike(r"\A[./:@-]\w"),
