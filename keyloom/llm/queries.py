@@ -24,6 +24,11 @@ from keyloom.llm.tokens import tokenize_into_pieces
 from keyloom.llm.url_filter import Rule, fit_url_model, judge_urls, label_by_host_words
 from keyloom.sources.inputs import Inputs, Source
 
+__all__ = [
+    "language_model_scores", "document_languages", "quality_verdicts", "quality_scores", "repeated_passages",
+    "near_duplicates", "url_verdicts", "packed_pieces", "benchmark_leaks", "personal_data",
+]
+
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),

@@ -60,7 +60,8 @@ def test_empty_tables(spark):
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     def plain(table):
-        return [(row[0], " ".join(row.text.lower().split())) for row in spark.read.parquet(f"{medium_data}/{table}").collect()]
+        rows = spark.read.parquet(f"{medium_data}/{table}").collect()
+        return [(row[0], " ".join(row.text.lower().split())) for row in rows]
 
     items = [text for _, text in plain("benchmark.parquet")]
     quoting = {doc_id for doc_id, text in plain("documents.parquet") if any(item in text for item in items)}

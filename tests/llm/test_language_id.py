@@ -43,7 +43,8 @@ def test_forward_backward_agrees_with_listing_all_labellings():
 
 def test_a_switch_starts_a_segment_but_a_shared_word_does_not(spark, tagger):
     rng = random.Random(4)
-    text = " ".join(" so ".join(prose(rng, count, SYLLABLES[lang])) for lang, count in (("xx", 4), ("zz", 9), ("yy", 3)))
+    passages = {"xx": 4, "zz": 9, "yy": 3}
+    text = " ".join(" so ".join(prose(rng, count, SYLLABLES[lang])) for lang, count in passages.items())
     (row,) = tag_languages(corpus(spark, [text.upper().replace("SS", "ß")]), tagger).collect()
     assert row.segments == [(0, 7, "xx"), (7, 17, "zz"), (24, 5, "yy")]
     assert (row.lang_pred, row.score) == ("zz", pytest.approx(17 / 29, abs=0.05))

@@ -67,7 +67,8 @@ def test_evolution_beats_best_fit_decreasing_on_triples_that_fit_exactly(spark):
 def test_an_island_sends_its_best_packing_to_the_next():
     lists = pa.list_(pa.int32())
     start = {"lengths": pa.array([[40] * 9 + [35] * 9], lists), "bins": pa.array([None], lists)}
-    *staying, leaving = packing._run_epoch(100, Search(), 0, pa.table({"shard": [0], "island": [2], **start})).to_pylist()
+    island = pa.table({"shard": [0], "island": [2], **start})
+    *staying, leaving = packing._run_epoch(100, Search(), 0, island).to_pylist()
     assert {row["island"] for row in staying} == {2} and (leaving["island"], leaving["bins"]) == (0, staying[0]["bins"])
 
 
@@ -83,7 +84,8 @@ def test_an_empty_table_gives_no_pieces(spark):
 
 
 def test_the_query_packs_all_tokens_almost_perfectly(spark, small_data):
-    packed, plain, expected = queries.packed_pieces(spark, small_data).cache(), Tokenizer.from_file(str(tokenizer_file())), []
+    packed = queries.packed_pieces(spark, small_data).cache()
+    plain, expected = Tokenizer.from_file(str(tokenizer_file())), []
     for row in spark.read.parquet(f"{small_data}/documents.parquet").collect():
         ids = np.array(plain.encode(row.text, add_special_tokens=False).ids + [1], "<u4")
         for piece, part in enumerate(np.split(ids, range(4096, len(ids), 4096))):

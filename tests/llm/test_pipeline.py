@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from keyloom.llm.frames import stage
+from keyloom.sources.scratch import small_table
 from tests.llm.support import ODD_TEXTS, with_clashes, words_of
 
 
@@ -15,7 +16,8 @@ def test_each_stage_acts_on_planted_documents_and_leaves_clean_ones_alone(spark,
     given = pq.read_table(f"{medium_data}/documents.parquet")
     good = {row["doc_id"] for row in pq.read_table(f"{medium_data}/labels.parquet").to_pylist() if row["quality"]}
     lines = [line for row in given.to_pylist() if row["doc_id"] in good for line in row["text"].split("\n")]
-    vocabulary, rng = [word for line in lines for word in words_of(line) if word.rstrip(".,").isalpha()], random.Random(13)
+    vocabulary = [word for line in lines for word in words_of(line) if word.rstrip(".,").isalpha()]
+    rng = random.Random(13)
 
     def clean():
         return "\n".join(" ".join(rng.choices(vocabulary, k=50)) for _ in range(6))
@@ -46,7 +48,7 @@ def test_each_stage_acts_on_planted_documents_and_leaves_clean_ones_alone(spark,
 
 
 def test_the_later_stages_keep_rows_without_a_text(spark, small_data):
-    docs = spark.createDataFrame([(1, None, None), (1, None, None), (None, "", 0)], "doc_id long, text string, n_chars long")
+    docs = small_table(spark, [(1, None, 0), (1, None, 0), (None, "", 0)], "doc_id long, text string, n_chars long")
     for _, apply_stage in corpus_pipeline.STAGES[1:]:
         docs = stage(apply_stage(spark, docs, small_data))
     assert [row.length for row in docs.collect()] == [1, 1, 1]

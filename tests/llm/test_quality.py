@@ -42,7 +42,8 @@ def counts_of(text: str | None) -> tuple:
 def test_counts_are_exact_and_held_out_junk_is_dropped(spark, docs, labels):
     model = fit_ngram_classifier(with_clashes(docs, "label draw"), labels.where("doc_id % 3 != 0"))
     at_the_limit = " ".join(["a b c d e", *map(str, range(40)), "a b c d e"])
-    odd = corpus(spark, [], *[(None, text) for text in [*ODD_TEXTS, at_the_limit, at_the_limit[:-12] + "a b c d e <#>"]])
+    over_the_limit = at_the_limit.replace("38 39", "<#>")
+    odd = corpus(spark, [], *[(None, text) for text in [*ODD_TEXTS, at_the_limit, over_the_limit]])
     judged = apply_quality_rules(with_clashes(docs.select("doc_id", "text").union(odd), "kept n_words"), model)
     rows = judged.join(labels, "doc_id", "left").collect()
     for row in rows:

@@ -34,7 +34,8 @@ def test_exactly_the_words_in_repeated_windows_are_removed(spark, window):
     assert len(rows) == len(texts) + 4
     for row in rows:
         words = words_of(row.text)
-        gone = {start + step for start, each in enumerate(windows_of(words)) if uses[each] > 1 for step in range(window)}
+        starts = [start for start, each in enumerate(windows_of(words)) if uses[each] > 1]
+        gone = {start + step for start in starts for step in range(window)}
         assert (row.n_words, row.n_removed, row.places) == (len(words), len(gone), "extra")
         assert row.kept_text == " ".join(word for place, word in enumerate(words) if place not in gone)
         assert [place for span in row.removed_spans for place in range(*span)] == sorted(gone)

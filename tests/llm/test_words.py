@@ -10,10 +10,11 @@ from keyloom.llm.words import code_points, split_words
 from tests.llm.support import words_of
 
 quickly = settings(deadline=None, database=None)
+short_texts = st.text("ab é😀\t\n\v\x00\u00a0", max_size=40)
 
 
 @quickly
-@given(st.lists(st.text("ab é😀\t\n\v\x00\u00a0", max_size=40), max_size=6), st.sampled_from([pa.string(), pa.large_string()]))
+@given(st.lists(short_texts, max_size=6), st.sampled_from([pa.string(), pa.large_string()]))
 def test_words_and_their_hashes_agree_with_a_regular_expression(texts, kind):
     column = pa.array(["sliced off", *texts], kind)[1:]
     words, expected = split_words(column), [word for text in texts for word in words_of(text)]
