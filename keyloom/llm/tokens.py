@@ -1,22 +1,26 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from keyloom.llm.arrays import bounds_of, from_lists, look_up, owners_of, ranges, sums, unique_with_examples
+from keyloom.llm.arrays import bounds_of, from_lists, look_up, owners_of, ranges, sums, to_lists, unique_with_examples
 from keyloom.llm.frames import WIDE_CHUNK_BYTES, chunks, in_chunks, whole_text
-from keyloom.llm.words import from_bytes, split_words
+from keyloom.llm.words import Words, from_bytes, is_one_of, split_words, to_bytes
 
 # A task forgets the words that it has encoded once it holds this many of their ids.
 _MAX_REMEMBERED_IDS = 1 << 23
 
-# Shows whether a tokenizer reads white space, or looks across it.
-_PROBE = " It's  a\ttest,\n\nof 12 345 \v words\f- é\r\n's 語 . "
+# Shows whether a tokenizer reads white space or case, or looks across the end of a word.
+_PROBE = " It's  a\tTest,\n\nOF 12 345 \v words\f- é\r\n's 語 . " + "of".join(string.punctuation)
+
+_WORDS_PER_LINE = 256
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, max_tokens: int) -> DataFrame:
@@ -56,7 +60,11 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: in
 
 
 class Encoder:
-    """A tokenizer for one task. If it drops white space, each distinct word is encoded only once."""
+    """A tokenizer for one task, which encodes each distinct word only once if the tokenizer allows.
+
+    It does if the tokenizer drops white space, ignores case, and ends a word before punctuation.
+    Any other tokenizer gets whole texts.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -64,42 +72,72 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-        self._works_by_word = np.array_equal(whole, by_word)
+        self._added = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
+        probe = pa.array([_PROBE])
+        self._works_by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
-        if not self._works_by_word:
-            return self._encode_each(texts)
+        return self._encode_by_word(texts) if self._works_by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def ids_of(part):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            return [encoding.ids for encoding in encodings]
+
+        kind = pa.list_(pa.uint32())
+        return from_lists(pa.chunked_array([pa.array(ids_of(part), kind) for part in chunks(texts, 1 << 14)], kind))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget()
-        words = split_words(texts)
+        words = self._words(texts)
         hashes = words.hashes()
         examples, which = unique_with_examples(hashes)
+        new = examples[look_up(self._hashes, self._entries, hashes[examples]) == 0]
+        is_plain = pc.utf8_is_alpha(words.strings(new)).to_numpy(zero_copy_only=False)
+        self._remember(hashes[new[is_plain]], *self._encode_in_lines(words.strings(new[is_plain])))
+        self._remember(hashes[new[~is_plain]], *self._encode_whole(words.strings(new[~is_plain])))
+
         entries = look_up(self._hashes, self._entries, hashes[examples])
+        starts, ends = self._bounds[entries - 1][which], self._bounds[entries][which]
+        return self._ids[ranges(starts, ends - starts)], bounds_of(sums(ends - starts, words.bounds))
 
-        is_new = entries == 0
-        entries[is_new] = len(self._bounds) + np.arange(is_new.sum())
-        new_hashes, (ids, bounds) = hashes[examples[is_new]], self._encode_each(words.strings(examples[is_new]))
-        places = np.searchsorted(self._hashes, new_hashes)
-        self._hashes = np.insert(self._hashes, places, new_hashes)
-        self._entries = np.insert(self._entries, places, entries[is_new])
+    def _words(self, texts: pa.Array) -> Words:
+        """Words without their trailing punctuation and in lower case, which leaves far fewer distinct ones."""
+        data, bounds = to_bytes(texts)
+        lowered = data.tobytes().lower()
+        if any(token in lowered for token in self._added):
+            # A special token must stay as it is spelled.
+            return split_words(texts)
+        # A capital before an accent stays, since the two might not combine as the small letter would.
+        is_kept = np.roll(data, -1) >= 0x80
+        plain = from_bytes(np.where(is_kept, data, np.frombuffer(lowered, np.uint8)), bounds)
+        follows_letter = np.roll(is_one_of(data, string.ascii_letters.encode()), 1)
+        return split_words(plain, cuts=np.flatnonzero(follows_letter & is_one_of(data, string.punctuation.encode())))
+
+    def _encode_in_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters many to a call, if the tokens show where each ends."""
+        if self._ends_word.any():
+            lines = to_lists(words, np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)))
+            ids, _ = self._encode_whole(pc.binary_join(lines, " "))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.append(0, ends)
+        return self._encode_whole(words)
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._entries = np.insert(self._entries, places, len(self._bounds) + np.arange(len(hashes)))
         self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
 
-        starts, ends = self._bounds[entries - 1][which], self._bounds[entries][which]
-        return self._ids[ranges(starts, ends - starts)], bounds_of(sums(ends - starts, words.bounds))
-
     def _forget(self) -> None:
         """Sorted word hashes lead to entries from 1 up; the ids of entry n end at `_bounds[n]`."""
         self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        def ids_of(part):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
-
-        kind = pa.list_(pa.uint32())
-        return from_lists(pa.chunked_array([pa.array(ids_of(part), kind) for part in chunks(texts)], kind))

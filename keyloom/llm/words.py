@@ -84,13 +84,13 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(sums(starts_character(data), bounds))
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
-    """The longest runs of characters without one of the ASCII `separators`."""
+def split_words(texts: pa.Array, separators: bytes = WHITESPACE, cuts: np.ndarray | None = None) -> Words:
+    """The longest runs of characters without one of the ASCII `separators`, cut before any bytes in `cuts`."""
     data, bounds = to_bytes(texts)
     in_word = ~is_one_of(data, separators)
     # joined[i] tells whether bytes i - 1 and i belong to one word.
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[bounds] = False
+    joined[bounds if cuts is None else np.concatenate([bounds, cuts])] = False
     starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
     return Words(data, starts, ends, np.searchsorted(starts, bounds))

@@ -36,7 +36,9 @@ def sequences_of(rows: list, capacity: int) -> list[list]:
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_IDS", 60)
     encoder, plain = tokens.Encoder(tokenizer_file(name).read_text()), Tokenizer.from_file(str(tokenizer_file(name)))
-    for texts in (TRICKY[1:3], TRICKY[3:8], TRICKY[1:], TRICKY[:0:-1]):
+    rng, symbols = random.Random(0), [*"aJIsStT'.,=<-_1é İΣ語\n\u030c\u0307\u0338\u00a0\x1c", "ll", "re"]
+    scrambled = ["".join(rng.choices(symbols, k=30)) for _ in range(3000)]
+    for texts in (TRICKY[1:3], TRICKY[3:8], TRICKY[1:], TRICKY[-2:0:-1], scrambled, ["<|EndOfText|>"]):
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
