@@ -8,72 +8,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import quotient
+from keyloom.operators.frames import union_all
 from keyloom.operators.graph import PIECE_SIZE, both_ways, connected_components
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.scratch import materialize, materialize_counted
 
-# Stands for the block in which a distance was found once all blocks have heard of it. It wins ties.
-_SETTLED = -1
-
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """(node, hops, seed) for all that distinct `seeds` reach: the fewest hops, then the smallest seed.
 
-    Arcs are cut into bounded blocks that keep connected regions together. Each pass searches the blocks
-    in which a node came closer to a seed, so passes are counted in block crossings rather than hops.
+    Arcs are cut into bounded blocks that keep connected regions together. A block's *ports* are its seeds and
+    the nodes that it shares with other blocks. Each pass searches only the blocks in which a shared node came
+    closer to a seed, and writes only the shared nodes that it brings closer in turn. So passes are counted in
+    block crossings rather than hops, and the other nodes are written once, by a last search from all ports.
     """
-    known = materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))
-    arcs = _blocks_of_arcs(materialize(edges), known, piece_size)
-    exits = arcs.select(F.col("src").alias("node"), "block").distinct()
-    settled = F.lit(_SETTLED).cast("bigint")
-    improved = known.withColumn("found_in", settled)
-    while True:
-        starts, pending = materialize_counted(improved.join(exits, "node").where(F.col("block") != F.col("found_in")))
-        if not pending:
-            return known
-        active = arcs.join(starts.select("block").distinct(), "block", "left_semi")
-        offers = _search_blocks(active, starts).unionByName(known.withColumn("found_in", settled))
-        best = offers.groupBy("node").agg(F.min(F.struct("hops", "seed", "found_in")).alias("best"))
-        best = materialize(best.select("node", "best.*"))
-        known, improved = best.drop("found_in"), best.where(F.col("found_in") != settled)
+    seeds = materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))
+    arcs = _blocks_of_arcs(materialize(edges), seeds, piece_size)
+    ports, pending = materialize_counted(_ports(arcs, seeds), F.col("is_shared"))
+
+    found, improved = [seeds], seeds.withColumn("found_in", F.lit(None))
+    while pending:
+        reached = ports.join(improved, "node").where(~F.col("block").eqNullSafe(F.col("found_in")))
+        active, pending = materialize_counted(reached.select("block").distinct())
+        if pending:
+            starts = ports.join(active, "block").join(_nearest(union_all(found)), "node", "left")
+            searched = _search_blocks(arcs.join(active, "block"), starts, only_news=True)
+            improved, pending = materialize_counted(searched)
+            found.append(improved.drop("found_in"))
+
+    everything = _search_blocks(arcs, ports.join(_nearest(union_all(found)), "node"), only_news=False)
+    return _nearest(everything.drop("found_in").unionByName(seeds))
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct("hops", "seed")).alias("best")).select("node", "best.*")
 
 
 def _blocks_of_arcs(edges: DataFrame, seeds: DataFrame, piece_size: int) -> DataFrame:
     """(src, dst, block) for the components that have a seed, in route order and cut every `piece_size` arcs."""
     members = connected_components(edges, piece_size, with_route=True)
-    components = members.join(seeds, "node", "left").groupBy("component").agg(
-        F.count("*").alias("size"), F.count("seed").alias("seeds")
+    degrees = both_ways(edges).groupBy(F.col("src").alias("node")).count()
+    components = members.join(degrees, "node").join(seeds, "node", "left").groupBy("component").agg(
+        F.sum("count").alias("arcs"), F.count("seed").alias("seeds")
     )
     reachable = lookup_join(members, materialize(components.where("seeds > 0")), ["component"])
     arcs = lookup_join(both_ways(edges), materialize(reachable.withColumnRenamed("node", "src")), ["src"])
 
-    # Only a component too large for one task may be spread over several.
+    # Only a component with too many arcs for one task may be spread over several.
     along = F.struct("route", "src", "dst")
-    ranged = arcs.repartitionByRange("component", F.when(F.col("size") > piece_size, along))
+    ranged = arcs.repartitionByRange("component", F.when(F.col("arcs") > piece_size, along))
     block = quotient(F.monotonically_increasing_id(), piece_size)
     return materialize(ranged.sortWithinPartitions("component", along).select("src", "dst", block.alias("block")))
 
 
-def _search_blocks(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    """Dijkstra's search in each block, from its starts at the distances that they already have."""
+def _ports(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(node, block, is_shared) for each block that a seed or a node of several blocks is in."""
+    places = arcs.select(F.explode(F.array("src", "dst")).alias("node"), "block")
+    nodes = places.groupBy("node").agg(F.collect_set("block").alias("blocks")).join(seeds, "node", "left")
+    is_shared = (F.size("blocks") > 1).alias("is_shared")
+    return nodes.where(is_shared | F.isnotnull("seed")).select("node", F.explode("blocks").alias("block"), is_shared)
+
+
+def _search_blocks(arcs: DataFrame, ports: DataFrame, only_news: bool) -> DataFrame:
+    """Dijkstra's search in each block, from its ports at the distances that they already have, if any.
+
+    Returns every node reached, or with `only_news` the ports that came closer.
+    """
 
-    def search(key, block_arcs, block_starts):
+    def search(key, block_arcs, block_ports):
         block, neighbours = key[0].as_py(), defaultdict(list)
         for src, dst in zip(block_arcs["src"].to_pylist(), block_arcs["dst"].to_pylist()):
             neighbours[src].append(dst)
-        queue = sorted(zip(*(block_starts[name].to_pylist() for name in ("hops", "seed", "node"))))
-        reached = {}
+        known = list(zip(*(block_ports[name].to_pylist() for name in ("hops", "seed", "node"))))
+        queue, reached = sorted(port for port in known if port[0] is not None), {}
         while queue:
             hops, seed, node = heapq.heappop(queue)
             if node not in reached:
-                reached[node] = {"node": node, "hops": hops, "seed": seed, "found_in": block}
+                reached[node] = (hops, seed)
                 for neighbour in neighbours.get(node, ()):
                     if neighbour not in reached:
                         heapq.heappush(queue, (hops + 1, seed, neighbour))
+        if only_news:
+            before = {node: (hops, seed) for hops, seed, node in known}
+            reached = {node: now for node, now in reached.items() if before.get(node, now) != now}
+        rows = [{"node": node, "hops": hops, "seed": seed, "found_in": block} for node, (hops, seed) in reached.items()]
         fields = {"node": pa.string(), "hops": pa.int32(), "seed": pa.string(), "found_in": pa.int64()}
-        return pa.Table.from_pylist(list(reached.values()), pa.schema(fields))
+        return pa.Table.from_pylist(rows, pa.schema(fields))
 
     # Renamed because both sides descend from the same table, and Spark must tell their keys apart.
-    starts = starts.withColumnRenamed("block", "start_block")
-    paired = arcs.groupBy("block").cogroup(starts.groupBy("start_block"))
+    ports = ports.withColumnRenamed("block", "port_block")
+    paired = arcs.groupBy("block").cogroup(ports.groupBy("port_block"))
     return paired.applyInArrow(search, "node string, hops int, seed string, found_in bigint")

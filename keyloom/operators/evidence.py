@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import is_blank
-from keyloom.model import LABELS, MAX_HOLDERS
+from keyloom.model import LABELS
 from keyloom.operators.links import member_pairs
+from keyloom.operators.ordering import with_position
 from keyloom.operators.skew import lookup_join, many_to_many_join
 from keyloom.sources.scratch import materialize, small_table
 
@@ -30,18 +31,30 @@ KINDS = {
 # The kinds that stay with a person. Handsets are passed on, and homes and employers are shared.
 PERSONAL_KINDS = ("idcard", "name", "bankcard", "vehicle", "account", "sim")
 
-# For each kind: a rare value is shared, only a common one is, or both keys have values and none is shared.
-FEATURES = tuple(f"{kind}_{finding}" for finding in ("rare", "common", "differs") for kind in KINDS)
+# What each kind can say: a rare value is shared; one is, but the keys share almost none of the larger one's values;
+# only a common one is shared; or both keys have values and none is shared.
+_FINDINGS = ("rare", "diluted", "common", "differs")
+_DILUTED_SHARE = 0.01
+
+# What the pair as a whole can say: its sizes are far apart, little of the larger key is shared, or all that is
+# shared has very many holders. A gateway, which reports other lines' values, shows the first three.
+_TRAITS = {
+    "uneven": "larger >= 8 * smaller AND smaller > 0",
+    "very_uneven": "larger >= 64 * smaller AND smaller > 0",
+    "small_overlap": "16 * overlap < larger",
+    "only_placeholders": "fewest_holders > 1000",
+}
+FEATURES = (*(f"{kind}_{finding}" for finding in _FINDINGS for kind in KINDS), *_TRAITS)
 
-# A key with more values than this reports for other lines, as gateways do.
-_MAX_OWN_FACTS = 100
+# The most lines that one owner is taken to have. A value is rare if it has no more holders.
+MAX_LINES = 20
 
 _PAIR = ["key_a", "key_b"]
 
 
 @dataclass(frozen=True)
 class Facts:
-    """`shared`: (key, fact, kind, is_rare) for facts of several keys. `keys`: (key, size, kinds) for all.
+    """`shared`: (key, fact, kind, holders, is_rare) for facts of several keys. `keys`: (key, size, kinds) for all.
 
     A fact is a field with a value, and `kind` and `kinds` are bit sets over `KINDS`.
     """
@@ -50,7 +63,7 @@ class Facts:
     keys: DataFrame
 
 
-def gather_facts(index: DataFrame, cells: DataFrame) -> Facts:
+def gather_facts(index: DataFrame, cells: DataFrame, max_lines: int = MAX_LINES) -> Facts:
     """The values that either store has ever held for each key, ignoring case and all white space."""
     places = [(field, 1 << no) for no, fields in enumerate(KINDS.values()) for field in fields]
     named = [(LABELS.get(field), field, kind) for field, kind in places]
@@ -63,20 +76,26 @@ def gather_facts(index: DataFrame, cells: DataFrame) -> Facts:
     facts = materialize(
         cleaned.select(F.col("row_key").alias("key"), F.xxhash64("qualifier", "value").alias("fact"), "kind").distinct()
     )
-    holders = facts.groupBy("fact").count().where(F.col("count") > 1)
-    rarity = holders.select("fact", (F.col("count") <= MAX_HOLDERS).alias("is_rare"))
+    holders = facts.groupBy("fact").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    rarity = holders.withColumn("is_rare", F.col("holders") <= max_lines)
     keys = facts.groupBy("key").agg(F.count("*").alias("size"), F.bit_or("kind").alias("kinds"))
     return Facts(materialize(lookup_join(facts, rarity, ["fact"])), materialize(keys))
 
 
 def candidate_pairs(facts: Facts) -> DataFrame:
-    """The distinct (key_a, key_b) that share a rare personal value, neither of them being a gateway."""
+    """The distinct (key_a, key_b) that are worth scoring because they share a personal value.
+
+    A rare value proposes all pairs of its holders. Any other proposes each holder with the next in key order,
+    so that its pairs grow only with their number.
+    """
     personal = sum(1 << no for no, kind in enumerate(KINDS) if kind in PERSONAL_KINDS)
-    telling = facts.shared.where(F.col("is_rare") & (F.col("kind").bitwiseAND(personal) != 0))
-    gateways = facts.keys.where(F.col("size") > _MAX_OWN_FACTS).select("key")
-    holders = lookup_join(telling, gateways, ["key"], "left_anti").groupBy("fact")
-    groups = holders.agg(F.sort_array(F.collect_list("key")).alias("members"))
-    return member_pairs(groups, *_PAIR).select(*_PAIR).distinct()
+    telling = facts.shared.where(F.col("kind").bitwiseAND(personal) != 0)
+    groups = telling.where("is_rare").groupBy("fact").agg(F.sort_array(F.collect_list("key")).alias("members"))
+
+    in_line = with_position(telling.where("NOT is_rare").select("fact", "key"), ["fact", "key"])
+    following = in_line.select("fact", F.col("key").alias("key_b"), (F.col("position") - 1).alias("position"))
+    neighbours = in_line.withColumnRenamed("key", "key_a").join(following, ["fact", "position"])
+    return member_pairs(groups, *_PAIR).select(*_PAIR).union(neighbours.select(*_PAIR)).distinct()
 
 
 def pair_features(pairs: DataFrame, facts: Facts) -> DataFrame:
@@ -95,15 +114,22 @@ def pair_features(pairs: DataFrame, facts: Facts) -> DataFrame:
         F.when(a_is_smaller, F.col("key_a")).otherwise(F.col("key_b")).alias("key"),
         F.when(a_is_smaller, F.col("key_b")).otherwise(F.col("key_a")).alias("other"),
         or_zero(F.col("kinds_a").bitwiseAND(F.col("kinds_b"))).alias("comparable"),
+        F.least(or_zero("size_a"), or_zero("size_b")).alias("smaller"),
+        F.greatest("size_a", "size_b").alias("larger"),
     ))
-    probes = many_to_many_join(described, facts.shared, ["key"])
+    probes = many_to_many_join(described.select(*_PAIR, "key", "other"), facts.shared, ["key"])
     held = facts.shared.select(F.col("key").alias("other"), "fact")
     matches = lookup_join(probes, held, ["other", "fact"], "left_semi", costly=True).groupBy(*_PAIR).agg(
-        F.bit_or(F.when(F.col("is_rare"), F.col("kind"))).alias("rare"), F.bit_or("kind").alias("any")
+        F.bit_or(F.when(F.col("is_rare"), F.col("kind"))).alias("rare"),
+        F.bit_or("kind").alias("any"),
+        F.count("*").alias("overlap"),
+        F.min("holders").alias("fewest_holders"),
     )
     rare, shared = or_zero("rare").cast("bigint"), or_zero("any").cast("bigint")
-    findings = [rare, shared - rare, F.col("comparable") - shared]
+    diluted = F.when(F.col("overlap") < _DILUTED_SHARE * F.col("larger"), rare).otherwise(0)
+    findings = [rare - diluted, diluted, shared - rare, F.col("comparable") - shared]
     bits = sum(F.shiftleft(finding, no * len(KINDS)) for no, finding in enumerate(findings))
+    bits += sum(F.when(F.expr(test), 1 << FEATURES.index(trait)).otherwise(0) for trait, test in _TRAITS.items())
     return described.join(matches, _PAIR, "left").select(*pairs.columns, bits.alias("evidence"))
 
 

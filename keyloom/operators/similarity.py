@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.links import member_pairs
 from keyloom.operators.ordering import with_offset
 from keyloom.operators.skew import lookup_join, many_to_many_join
 from keyloom.sources.scratch import materialize
@@ -10,6 +11,11 @@ from keyloom.sources.scratch import materialize
 # Bounds are loosened by this much, so that floating-point error never excludes a borderline pair.
 _SLACK = 1e-9
 
+# The holders of a member that more sets have than this meet only where they share a second one too.
+_MOST_HOLDERS_ALONE = 16
+# A larger set would have too many pairs of members, and meets others by single ones. Neither limit changes a result.
+_MOST_PAIRED_MEMBERS = 64
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """(key_a, key_b, shared_count, similarity) for all sets with a Jaccard similarity of `threshold` or more.
@@ -18,7 +24,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
     Members are ordered from rare to common. Two sets are compared only if they share a member early
     enough in that order for the rest to reach the threshold. Placeholders come last, so they count
-    towards similarity without pairing up everyone who holds them.
+    towards similarity without pairing up everyone who holds them. Where a single shared member cannot
+    be enough, the holders of a fairly common one are compared only if they also share a second.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
@@ -41,13 +48,33 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
 
 def _shared_members(members: DataFrame, min_size: int) -> DataFrame:
-    """(key, member, size, reach) for members in several sets; `reach` counts those from this one on."""
+    """(key, member, holders, size, reach) for members in several sets; `reach` counts those from this one on."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     holders = members.groupBy("member").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     shared = lookup_join(members, materialize(holders), ["member"])
     shared = lookup_join(shared, materialize(sizes), ["key"], costly=True)
     ordered = with_offset(shared, ["holders", "member"], within=["key"])
-    return materialize(ordered.select("key", "member", "size", (F.col("total") - F.col("offset")).alias("reach")))
+    reach = (F.col("total") - F.col("offset")).alias("reach")
+    return materialize(ordered.select("key", "member", "holders", "size", reach))
+
+
+def _signatures(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, member, size, reach) for the larger and the smaller set of a pair that has two or more members in common.
+
+    The pair's first common member brings it together if that is rare, or if either set is large. Otherwise its
+    first two do, as one `member`; it reaches one further than the second of them.
+    """
+    is_common, is_small = F.col("holders") > _MOST_HOLDERS_ALONE, F.col("size") <= _MOST_PAIRED_MEMBERS
+    rarest_first = F.sort_array(F.collect_list(F.struct("reach", "member")), asc=False).alias("members")
+    pairs = member_pairs(shared.where(is_common & is_small).groupBy("key", "size").agg(rarest_first), "first", "second")
+    pairs = pairs.select("key", F.xxhash64("first.member", "second.member"), "size", F.col("second.reach") + 1)
+
+    # A small set offers a common member under another name, which only large sets answer to.
+    member, for_large_sets = F.col("member"), F.xxhash64("member")
+    offered = F.when(is_common & is_small, for_large_sets).otherwise(member)
+    answered = F.explode(F.when(is_common & ~is_small, F.array(member, for_large_sets)).otherwise(F.array(member)))
+    singles = (shared.select("key", name.alias("member"), "size", "reach") for name in (offered, answered))
+    return tuple(side.union(pairs) for side in singles)
 
 
 def _candidates(shared: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -57,8 +84,10 @@ def _candidates(shared: DataFrame, threshold: float, min_size: int) -> DataFrame
         return sizes * (threshold / (1 + threshold)) - _SLACK
 
     size, reach = F.col("size"), F.col("reach")
-    as_small = shared.where(reach >= needed(2 * size))
-    as_large = shared.where(reach >= needed(size + F.greatest(size * threshold, F.lit(min_size))))
+    needs_two = 2 * min_size * threshold / (1 + threshold) - _SLACK > 1
+    as_large, as_small = _signatures(shared) if needs_two else (shared.drop("holders"),) * 2
+    as_small = as_small.where(reach >= needed(2 * size))
+    as_large = as_large.where(reach >= needed(size + F.greatest(size * threshold, F.lit(min_size))))
     met = many_to_many_join(
         as_large.toDF("large", "member", "large_size", "large_reach"),
         as_small.toDF("small", "member", "small_size", "small_reach"),

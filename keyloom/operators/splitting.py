@@ -7,51 +7,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frames import union_all
-from keyloom.operators.graph import PIECE_SIZE, components_with_sizes
+from keyloom.operators.graph import PIECE_SIZE, connected_components
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.scratch import materialize, materialize_counted
 
+# A node may stand for a group that stronger edges have formed, so each end of an edge has a size.
+_EDGE = ["strength", "src", "src_size", "dst", "dst_size"]
+
 
 def bounded_components(edges: DataFrame, max_size: int, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """`components_with_sizes`, with those over `max_size` broken up along their weakest edges.
+    """(node, smallest, size): each node's last group of at most `max_size`, as edges are added from the strongest down.
+
+    Equally strong edges are added together, and a node that is never in such a group is not listed.
 
-    One task breaks up a component of at most `piece_size` edges. A larger one first loses the edges that
-    are not above its mean strength, as often as it takes. Nodes left without an edge are not listed.
+    One task handles a component of at most `piece_size` edges. A larger one is divided by strength: its stronger
+    edges are added first, and the weaker ones then apply between the groups that those formed. The result is the same.
     """
-    is_oversize, fits_a_task = F.col("size") > max_size, F.col("edge_count") <= piece_size
-    finished = []
+    is_oversize = F.col("size") > max_size
+    edges = materialize(edges.withColumns({"src_size": F.lit(1), "dst_size": F.lit(1)}).select(*_EDGE))
+    groups = None
     while True:
-        members, oversize = materialize_counted(components_with_sizes(edges), is_oversize)
-        finished.append(members.where(~is_oversize))
-        if not oversize:
-            break
-        inside = materialize(lookup_join(edges, members.where(is_oversize).withColumnRenamed("node", "src"), ["src"]))
-        totals = inside.groupBy("smallest").agg(F.count("*").alias("edge_count"), F.avg("strength").alias("mean"))
-        measured = lookup_join(inside, totals, ["smallest"])
-        finished.append(_break_up(measured.where(fits_a_task), max_size))
-        stronger = measured.where(~fits_a_task & (F.col("strength") > F.col("mean")))
-        edges, edges_left = materialize_counted(stronger.select("src", "dst", "strength"))
-        if not edges_left:
-            break
-    return union_all(finished)
+        members, any_left = materialize_counted(_components(edges), is_oversize)
+        merges = [members.where(~is_oversize)]
+        if any_left:
+            oversize = members.where(is_oversize).select(F.col("node").alias("src"), "smallest")
+            inside = materialize(lookup_join(edges, oversize, ["src"]))
+            totals = inside.groupBy("smallest").agg(
+                (F.count("*") <= piece_size).alias("fits"),
+                F.min("strength").alias("weakest"),
+                F.max("strength").alias("strongest"),
+            )
+            # If all edges are equally strong, they make the component too large at once, and form no group.
+            is_divided = ~F.col("fits") & (F.col("weakest") < F.col("strongest"))
+            totals, any_left = materialize_counted(totals, is_divided)
+            measured = lookup_join(inside, totals, ["smallest"])
+            merges.append(_break_up(measured.where("fits"), max_size))
+        if any_left:
+            formed, edges = _divide(measured.where(is_divided), max_size)
+            merges.append(formed)
+        groups = union_all(merges) if groups is None else materialize(_regrouped(groups, union_all(merges)))
+        if not any_left:
+            return groups.where(F.col("size") > 1)
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """(node, smallest, size) for every node on an edge. A node has the greatest size that an edge gives it."""
+    ends = edges.selectExpr("stack(2, src, src_size, dst, dst_size) AS (node, own_size)")
+    members = connected_components(edges).join(ends.groupBy("node").agg(F.max("own_size").alias("own_size")), "node")
+    members = materialize(members)
+    totals = members.groupBy("component").agg(F.min("node").alias("smallest"), F.sum("own_size").alias("size"))
+    return lookup_join(members, totals, ["component"]).select("node", "smallest", "size")
+
+
+def _divide(edges: DataFrame, max_size: int) -> tuple[DataFrame, DataFrame]:
+    """Add the stronger half of each component's range. Returns the groups that fit, and the edges still to be added.
+
+    A part that is already too large goes on with its strong edges alone. A weak edge into such a part ends the
+    growth of its other side, and so becomes a loop that makes that side too large.
+    """
+    is_strong = F.col("strength") > F.col("weakest") + F.shiftright(F.col("strongest") - F.col("weakest"), 1)
+    strong, weak = materialize(edges.where(is_strong).select(*_EDGE)), edges.where(~is_strong).select(*_EDGE)
+    formed = materialize(_components(strong))
+    for end in ("src", "dst"):
+        joined = lookup_join(materialize(weak), formed.withColumnRenamed("node", end), [end], "left")
+        moved = {end: F.coalesce("smallest", end), f"{end}_size": F.greatest("size", f"{end}_size")}
+        weak = joined.withColumns(moved).select(*_EDGE)
+    src_fits, dst_fits = F.col("src_size") <= max_size, F.col("dst_size") <= max_size
+    weak = weak.where(F.when(src_fits & dst_fits, F.col("src") != F.col("dst")).otherwise(src_fits | dst_fits))
+    weak = weak.withColumns({
+        "src": F.when(src_fits, F.col("src")).otherwise(F.col("dst")),
+        "dst": F.when(dst_fits, F.col("dst")).otherwise(F.col("src")),
+    })
+    too_large = formed.where(F.col("size") > max_size).select(F.col("node").alias("src"))
+    remaining = weak.unionByName(lookup_join(strong, too_large, ["src"], "left_semi"))
+    return formed.where(F.col("size") <= max_size), materialize(remaining)
+
+
+def _regrouped(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    """Apply merges among groups, each known by its smallest node, and among nodes that were in none."""
+    moved = groups.join(merges.toDF("smallest", "new_smallest", "new_size"), "smallest", "left")
+    moved = moved.select("node", F.coalesce("new_smallest", "smallest"), F.coalesce("new_size", "size"))
+    return merges.join(groups, "node", "left_anti").union(moved)
 
 
 def _break_up(edges: DataFrame, max_size: int) -> DataFrame:
     """Add each component's edges from the strongest down, leaving a node in the last group that was small enough."""
 
     def split(component):
-        strongest_first = sorted(zip(*(component[name].to_pylist() for name in ("strength", "src", "dst"))))[::-1]
-        group_of, kept = {}, {}
+        strongest_first = sorted(zip(*(component[name].to_pylist() for name in _EDGE)))[::-1]
+        group_of, own_size, kept = {}, {}, {}
         for _, equally_strong in groupby(strongest_first, key=lambda edge: edge[0]):
-            pairs = [edge[1:] for edge in equally_strong]
-            for pair in pairs:
-                smaller, larger = sorted((group_of.setdefault(node, [node]) for node in pair), key=len)
+            touched = []
+            for _, src, src_size, dst, dst_size in equally_strong:
+                for node, size in ((src, src_size), (dst, dst_size)):
+                    own_size[node] = max(size, own_size.get(node, 0))
+                smaller, larger = sorted((group_of.setdefault(node, [node]) for node in (src, dst)), key=len)
                 if smaller is not larger:
                     larger += smaller
                     group_of |= dict.fromkeys(smaller, larger)
-            for group in (group_of[src] for src, _ in pairs):
-                if len(group) <= max_size:
-                    kept |= dict.fromkeys(group, {"smallest": min(group), "size": len(group)})
+                touched.append(src)
+            for group in map(group_of.get, touched):
+                if len(group) <= max_size and (size := sum(map(own_size.get, group))) <= max_size:
+                    kept |= dict.fromkeys(group, {"smallest": min(group), "size": size})
         fields = {"node": pa.string(), "smallest": pa.string(), "size": pa.int64()}
         return pa.Table.from_pylist([{"node": node, **group} for node, group in kept.items()], pa.schema(fields))
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.evidence import candidate_pairs, evidence_array, gather_facts, pair_features
+from keyloom.operators.evidence import MAX_LINES, candidate_pairs, evidence_array, gather_facts, pair_features
 from keyloom.operators.graph import with_singletons
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.splitting import bounded_components
@@ -55,17 +55,17 @@ def same_owner_model(spark: SparkSession, source: Source | str, out: str | None
 
 
 def learned_owner_groups(
-    spark: SparkSession, source: Source | str, out: str | None = None, min_score: float = 0.7, max_size: int = 20
+    spark: SparkSession, source: Source | str, out: str | None = None, min_score: float = 0.7, max_size: int = MAX_LINES
 ) -> DataFrame:
     """Write every key of either store with the smallest key of its owner, and that owner's number of keys.
 
-    Keys that share a rare personal value are scored by the matcher and joined if it is sure enough.
-    Gateways join nobody, and a handset or home only adds to other evidence. A group over `max_size` is
-    no person, and is broken up where the matcher was least sure. The saved report has the precision and
-    recall on the held-out fold.
+    Keys that share a personal value are scored by the matcher and joined if it is sure enough. It weighs
+    how many keys hold a value, and how much of the keys it makes up, which is what gives a gateway away.
+    A handset or home only adds to other evidence. A group over `max_size` is no person, and is broken up
+    where the matcher was least sure. The saved report has the precision and recall on the held-out fold.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-    facts = gather_facts(inputs.index(), inputs.cells())
+    facts = gather_facts(inputs.index(), inputs.cells(), max_size)
     pairs = _review_pairs(inputs)
     training = pairs.where(_is_training())
     proposed = candidate_pairs(facts).withColumn("is_candidate", F.lit(True))

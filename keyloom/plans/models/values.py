@@ -35,6 +35,8 @@ _TRAITS = r"""
     )
 """
 
+_MOST_LABELS = 1000
+
 
 def misfiled_value_model(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
     """Learn labels from the look of the indexed values, and write each distinct value with its likeliest label.
@@ -62,7 +64,9 @@ def misfiled_value_model(spark: SparkSession, source: Source | str, out: str | N
 
 def train_value_model(values: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes, which takes one pass, to rows (attriname, attrivalue); None if there are none."""
-    labels = sorted(row.attriname for row in values.select("attriname").distinct().collect())
+    labels = sorted(row.attriname for row in values.select("attriname").distinct().take(_MOST_LABELS + 1))
+    if len(labels) > _MOST_LABELS:
+        raise ValueError(f"the index has more than {_MOST_LABELS} labels, too many to tell apart by their values")
     if not labels:
         return None
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 14)

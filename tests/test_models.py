@@ -109,6 +109,18 @@ def test_gateways_and_passed_on_handsets_join_nobody(spark, make_source):
     assert rows_of(groups) == [(key(no), key(no - no % 2), 2) for no in range(300)] + alone
 
 
+def test_keys_with_many_values_and_owners_of_many_lines_are_grouped(spark, make_source):
+    twins = [document(key(2 * no + line), "idNum", f"card{no}") for no in range(100) for line in (0, 1)]
+    large = [document(key(500 + line), "idNum", f"old{no}") for no in range(101) for line in (0, 1)]
+    many_lines = [document(key(600 + line), "idNum", "one card") for line in range(15)]
+    pairs = [
+        {"pair_id": no, "key_a": key(no), "key_b": key(no + (4 if no % 2 else 1)), "fold": 1, "same_owner": 1 - no % 2}
+        for no in range(190)
+    ]
+    groups = jobs.learned_owner_groups(spark, make_source(index_store=twins + large + many_lines, owner_labels=pairs))
+    assert rows_of(groups.drop("phonenum").distinct())[-2:] == [(key(500), 2), (key(600), 15)]
+
+
 def test_owner_jobs_keep_their_form_on_odd_tables(spark, odd_data):
     with as_on_a_cluster(spark):
         scores = jobs.same_owner_model(spark, odd_data).collect()

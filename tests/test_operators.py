@@ -8,12 +8,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators import distances, graph, ordering, search
+from keyloom.operators import distances, graph, ordering, search, similarity
 from keyloom.operators.shaping import shaped
 from keyloom.operators.similarity import similar_sets
 from keyloom.operators.skew import first_per_group, lookup_join, many_to_many_join
 from keyloom.operators.splitting import bounded_components
-from keyloom.sources.scratch import small_table
+from keyloom.sources.scratch import materialize_counted, small_table
 from tests.support import as_on_a_cluster, bag, rows_of, settings
 
 
@@ -174,6 +174,37 @@ def test_oversize_components_break_at_their_weakest_edges(spark, piece_size):
     ]
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_bounded_components_do_not_depend_on_the_piece_size(spark, seed):
+    rng = random.Random(seed)
+    edges = [("a", "b", 9), ("b", "c", 1), ("c", "d", 2)]
+    edges += [
+        (f"{part}-{rng.randrange(14)}", f"{part}-{rng.randrange(14)}", rng.randrange(6))
+        for part in range(30) for _ in range(14)
+    ]
+    graph = small_table(spark, edges, "src string, dst string, strength long")
+    quick = {"spark.sql.adaptive.coalescePartitions.enabled": "true", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with settings(spark, quick):
+        whole, divided = (rows_of(bounded_components(graph, 2 + 3 * seed, size)) for size in (100, 2 + 3 * seed))
+    assert whole == divided and len(whole) > 50
+
+
+def test_a_distance_pass_writes_only_nodes_on_the_border_of_blocks(spark):
+    nodes = [f"n{no:04d}" for no in range(1500)]
+    edges, seeds = small_table(spark, pairwise(nodes), "src string, dst string"), [(nodes[0],)]
+    written = []
+
+    def counting(*arguments):
+        stored, count = materialize_counted(*arguments)
+        written.append(count)
+        return stored, count
+
+    merging = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    with merging, patch.object(distances, "materialize_counted", counting):
+        assert distances.nearest_seeds(edges, small_table(spark, seeds, "node string"), piece_size=1200).count() == 1500
+    assert len(written) > 3 and max(written) < 30
+
+
 def _words(rng: random.Random, count: int) -> set[str]:
     lengths = [1, 2, 3, 4, 7, 8, 9, 17, 40]
     return {"".join(rng.choices("ab😀é", [5, 5, 1, 1], k=rng.choice(lengths))) for _ in range(count)}
@@ -227,3 +258,9 @@ def test_similarity_join_is_exact(spark, threshold):
     ]
     members = small_table(spark, [(key, member) for key in sets for member in sets[key]], "key string, member long")
     assert rows_of(similar_sets(members, threshold, 3).drop("similarity")) == expected
+
+
+def test_sets_that_share_one_fairly_common_member_are_not_compared(spark):
+    grid = [(f"k{no}", (no // 50, 100 + no % 50, 1000 + no)) for no in range(2500)]
+    members = small_table(spark, [(key, member) for key, held in grid for member in held], "key string, member long")
+    assert similarity._candidates(similarity._shared_members(members, 3), 0.3, 3).isEmpty()
