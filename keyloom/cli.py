@@ -6,13 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from keyloom import jobs
 from keyloom.config import ConfigError, RunConfig, parse_config
 from keyloom.functions.times import start_of
-from keyloom.plans.loads.catch_up import catch_up
-from keyloom.session import build_session
+from keyloom.plans.loads.catch_up import catch_up, catch_up_stores
+from keyloom.session import build_context, build_session
 from keyloom.sources import files
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.table import Table
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--source", required=True, help="a folder of tables, or catalog:DATABASE")
     places.add_argument("--out", required=True, help="the folder to publish tables in")
+    places.add_argument("--hive", action="store_true", help="use the site's Hive metastore as the catalog")
 
     daily = commands.add_parser("daily", help="load one day of the feeds")
     daily.add_argument("day", type=_day, help="yyyyMMdd")
@@ -59,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("config", help=_CONFIG_HELP)
     backfill.set_defaults(run=_backfill)
 
-    missed = commands.add_parser("catch-up", parents=[places], help="load the missed days of the device feed")
+    missed = commands.add_parser("catch-up", parents=[places], help="load all missed days into both stores")
+    missed.add_argument("--devices-only", action="store_true", help="fill only the table device_profiles")
     missed.add_argument("--max-days", type=int, help="stop after this many days")
     missed.set_defaults(run=_catch_up)
 
@@ -90,25 +93,25 @@ def _day(text: str) -> str:
 
 
 def _daily(arguments: argparse.Namespace) -> None:
-    spark = build_session(f"keyloom daily {arguments.day}")
-    config = _read_config(spark, arguments.config)
-    jobs.daily_run(spark, config.source, config.out, arguments.day, config.index, config.profile).show()
+    spark, config = _configured(f"keyloom daily {arguments.day}", arguments.config)
+    jobs.daily_run(spark, config.source, config.out, arguments.day, config.index, config.profile, config.sender).show()
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
-    spark = build_session("keyloom backfill")
-    config = _read_config(spark, arguments.config)
-    jobs.backfill_run(spark, config.source, config.out, config.index, config.profile).show()
+    spark, config = _configured("keyloom backfill", arguments.config)
+    jobs.backfill_run(spark, config.source, config.out, config.index, config.profile, config.sender).show()
 
 
 def _catch_up(arguments: argparse.Namespace) -> None:
-    days = catch_up(build_session("keyloom catch-up"), arguments.source, arguments.out, arguments.max_days)
+    spark = build_session("keyloom catch-up", hive=arguments.hive)
+    load_missed = catch_up if arguments.devices_only else catch_up_stores
+    days = load_missed(spark, arguments.source, arguments.out, arguments.max_days)
     log.info("loaded %d days: %s", len(days), ", ".join(days))
 
 
 def _job(arguments: argparse.Namespace) -> None:
     """A job that writes does so in `--out`; the result of one that only reports is published there."""
-    spark = build_session(f"keyloom {arguments.name}")
+    spark = build_session(f"keyloom {arguments.name}", hive=arguments.hive)
     job = getattr(jobs, arguments.name)
     accepted = inspect.signature(job).parameters
     parameters = dict(_parameter(spark, job, setting) for setting in arguments.set)
@@ -141,11 +144,12 @@ def _unused(arguments: argparse.Namespace) -> None:
         print(folder)
 
 
-def _read_config(spark: SparkSession, path: str) -> RunConfig:
-    return parse_config(_read_file(spark, path))
+def _configured(app_name: str, path: str) -> tuple[SparkSession, RunConfig]:
+    config = parse_config(_read_file(build_context(app_name), path))
+    return build_session(app_name, hive=config.hive), config
 
 
-def _read_file(spark: SparkSession, path: str) -> str:
+def _read_file(spark: SparkSession | SparkContext, path: str) -> str:
     if not files.exists(spark, path):
         raise ConfigError(f"there is no file {path}")
     return files.read_text(spark, path)

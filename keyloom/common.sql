@@ -108,6 +108,53 @@ schema_fields AS (
     WHERE subject IN ('s_hardware', 's_passwd', 's_profile', 's_vid')
 ),
 
+-- Every field of the feeds, and with a null record_no every stored version, converted by its latest schema.
+numbered_sightings AS MATERIALIZED (
+    SELECT * EXCLUDE (slots) REPLACE (time::VARCHAR AS time), row_number() OVER () AS record_no FROM sightings
+),
+typed_texts AS (
+    SELECT record_no, day, row_key, subject AS family, name AS qualifier, ts, raw, first_type, keeps_blanks,
+           trim(raw, $PADDING) AS text
+    FROM (
+        FROM numbered_sightings UNPIVOT (raw FOR field IN (COLUMNS(* EXCLUDE (source_table, row_key, ts, record_no, day))))
+    )
+    JOIN schema_fields USING (source_table, field)
+    WHERE is_latest
+    UNION ALL
+    SELECT NULL, NULL, row_key, family, qualifier, ts, value, first_type, keeps_blanks, trim(value, $PADDING)
+    FROM cell_store JOIN schema_fields ON is_latest AND subject = family AND name = qualifier
+),
+parsed_texts AS (
+    SELECT *, text IN ('', 'null') AS blank,
+           regexp_full_match(text, '[+-]?[0-9]+') AS is_integer,
+           regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_decimal,
+           CASE WHEN first_type IN ('string', 'bytes') THEN text
+                WHEN blank THEN CASE WHEN keeps_blanks THEN text END
+                WHEN first_type = 'boolean' THEN (lower(text) = 'true')::VARCHAR
+                WHEN first_type = 'int' AND is_integer THEN try_cast(text AS INTEGER)::VARCHAR
+                WHEN first_type = 'long' AND is_integer THEN try_cast(text AS BIGINT)::VARCHAR
+                WHEN first_type = 'float' AND is_decimal THEN try_cast(text AS FLOAT)::VARCHAR
+                WHEN first_type = 'double' AND is_decimal THEN try_cast(text AS DOUBLE)::VARCHAR END AS plain,
+           first_type IN ('int', 'long', 'float', 'double') AND NOT blank
+               AND (plain IS NULL OR plain LIKE '%inf') AS is_bad
+    FROM typed_texts
+),
+converted_texts AS (
+    SELECT *, split_part(ltrim(plain, '-'), 'e', 1) AS mantissa, replace(mantissa, '.', '') AS padded,
+           trim(padded, '0') AS digits,
+           coalesce(try_cast(split_part(plain, 'e', 2) AS BIGINT), 0) + length(split_part(mantissa, '.', 1)) - 1
+               - (length(padded) - length(ltrim(padded, '0'))) AS exponent,
+           CASE WHEN first_type IN ('float', 'double') AND NOT blank AND digits <> '' AND exponent NOT BETWEEN -3 AND 6
+                THEN regexp_extract(plain, '^-?') || digits[1] || '.' || coalesce(nullif(digits[2:], ''), '0')
+                     || 'E' || exponent
+                ELSE plain END AS value
+    FROM parsed_texts
+),
+converted_sightings AS (
+    SELECT row_key, family, qualifier, value, ts, day FROM converted_texts WHERE record_no IS NOT NULL
+    QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY record_no) AND value IS NOT NULL
+),
+
 terms AS (SELECT *, trim(term, $PADDING) AS attrivalue FROM store_requests),
 term_holders AS (
     SELECT term_id, phonenum, max(date) AS last_date,

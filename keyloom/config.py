@@ -1,18 +1,23 @@
 """Settings of the daily and back-fill runs, and the `name = value` file that they are read from."""
 
+import re
 from configparser import ConfigParser
 from configparser import Error as SyntaxProblem
 from dataclasses import dataclass
+from pkgutil import resolve_name
 
-from keyloom.model import BATCH_SIZE, MAX_CELL_BYTES
+from keyloom.model import BATCH_SIZE, INDEX, INDEX_SUBJECT, MAX_CELL_BYTES, PROFILE_TARGET, PROFILES
 from keyloom.operators.documents import ID_BASES
+from keyloom.sources.delivery import FILES
 from keyloom.sources.inputs import Source
 
 _TABLE_PREFIX = "table."
 _NAMES = {
-    "source", "output",
-    "index.enabled", "index.batch_size", "index.id_basis", "index.drop_repeats",
-    "profile.enabled", "profile.max_cell_bytes", "profile.strict",
+    "source", "output", "sender", "catalog.hive",
+    "index.enabled", "index.table", "index.target", "index.batch_size",
+    "index.subject", "index.id_basis", "index.drop_repeats",
+    "profile.enabled", "profile.table", "profile.target", "profile.batch_size",
+    "profile.max_cell_bytes", "profile.strict",
 }
 
 
@@ -24,16 +29,19 @@ class ConfigError(ValueError):
 class IndexOptions:
     """`id_basis` is "label", as in existing indexes, or "value" for an id per value.
 
-    `drop_repeats` also removes the documents that only become equal once they are cleaned.
+    `drop_repeats` also removes the documents that only become equal once they are cleaned. Documents are
+    shaped by the latest schema of `subject`, stored in `table`, and delivered to `target` if a run has a sender.
     """
 
     batch_size: int = BATCH_SIZE
     id_basis: str = "label"
     drop_repeats: bool = False
+    subject: str = INDEX_SUBJECT
+    table: str = INDEX
+    target: str = INDEX_SUBJECT
 
     def __post_init__(self):
-        if self.batch_size < 1:
-            raise ConfigError(f"the batch size must be positive, got {self.batch_size}")
+        _check_destination(self)
         if self.id_basis not in ID_BASES:
             raise ConfigError(f"the id basis must be one of {sorted(ID_BASES)}, got {self.id_basis!r}")
 
@@ -44,16 +52,27 @@ class ProfileOptions:
 
     max_cell_bytes: int = MAX_CELL_BYTES
     strict: bool = False
+    batch_size: int = BATCH_SIZE
+    table: str = PROFILES
+    target: str = PROFILE_TARGET
+
+    def __post_init__(self):
+        _check_destination(self)
 
 
 @dataclass(frozen=True)
 class RunConfig:
-    """A run's tables and products. A product whose options are None is switched off."""
+    """A run's tables and products. A product whose options are None is switched off.
+
+    `hive` attaches the site's metastore, in which `catalog:` sources are then found.
+    """
 
     source: Source
     out: str
     index: IndexOptions | None
     profile: ProfileOptions | None
+    sender: str | None = None
+    hive: bool = False
 
 
 def parse_config(text: str) -> RunConfig:
@@ -77,19 +96,50 @@ def parse_config(text: str) -> RunConfig:
         except ValueError as error:
             raise ConfigError(f"{name} must be a whole number") from error
 
+    def texts(product: str, *names: str) -> dict[str, str]:
+        return {name: settings[f"{product}.{name}"] for name in names if f"{product}.{name}" in settings}
+
     tables = {name.removeprefix(_TABLE_PREFIX): place for name, place in settings.items() if name not in _NAMES}
     index = IndexOptions(
-        number("index.batch_size", BATCH_SIZE), settings.get("index.id_basis", "label"), is_on("index.drop_repeats")
+        number("index.batch_size", BATCH_SIZE),
+        drop_repeats=is_on("index.drop_repeats"),
+        **texts("index", "id_basis", "subject", "table", "target"),
     )
-    profile = ProfileOptions(number("profile.max_cell_bytes", MAX_CELL_BYTES), is_on("profile.strict"))
+    profile = ProfileOptions(
+        number("profile.max_cell_bytes", MAX_CELL_BYTES),
+        is_on("profile.strict"),
+        number("profile.batch_size", BATCH_SIZE),
+        **texts("profile", "table", "target"),
+    )
+    if index.table == profile.table or index.target == profile.target:
+        raise ConfigError("the two products need tables and targets of their own")
     return RunConfig(
         Source(settings["source"], tables),
         settings["output"],
         index if is_on("index.enabled") else None,
         profile if is_on("profile.enabled") else None,
+        _checked_sender(settings.get("sender") or None),
+        is_on("catalog.hive"),
     )
 
 
+def _check_destination(options: IndexOptions | ProfileOptions) -> None:
+    if options.batch_size < 1:
+        raise ConfigError(f"the batch size must be positive, got {options.batch_size}")
+    for name in (options.table, options.target):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+            raise ConfigError(f"{name!r} cannot name a table or a target")
+
+
+def _checked_sender(name: str | None) -> str | None:
+    if name not in (None, FILES):
+        try:
+            resolve_name(name)
+        except (ValueError, ImportError, AttributeError) as error:
+            raise ConfigError(f"the sender {name!r} cannot be found: {error}") from error
+    return name
+
+
 def _settings(text: str) -> dict[str, str]:
     parser = ConfigParser(delimiters=("=",), interpolation=None)
     try:

@@ -9,16 +9,18 @@ from keyloom.plans.history.days import daily_change_feed, key_growth
 from keyloom.plans.history.devices import account_device_as_of, device_history
 from keyloom.plans.identity.clusters import cluster_daily_update, golden_profiles, identity_clusters, link_distance
 from keyloom.plans.identity.pairs import linked_key_pairs, similar_keys
-from keyloom.plans.loads.catch_up import daily_catch_up_restart
+from keyloom.plans.loads.catalog import catalog_source_publish
+from keyloom.plans.loads.catch_up import daily_catch_up_restart, stores_catch_up
 from keyloom.plans.loads.index import backfill_index_load, daily_index_load, index_full_rebuild, index_store_upsert
 from keyloom.plans.loads.merges import (
     backfill_gap_fill,
     profile_full_rebuild,
     profile_store_upsert,
     versioned_cell_merge,
+    versioned_profile_load,
 )
 from keyloom.plans.loads.profiles import backfill_account_load, backfill_profile_load, daily_profile_load
-from keyloom.plans.loads.runs import backfill_run, daily_run
+from keyloom.plans.loads.runs import backfill_run, daily_delivery, daily_run
 from keyloom.plans.lookups.by_key import profile_fetch
 from keyloom.plans.lookups.by_text import fuzzy_name_lookup, prefix_lookup
 from keyloom.plans.lookups.by_value import (
@@ -59,6 +61,7 @@ from keyloom.plans.upkeep.erasure import erasure_residue, key_erasure
 from keyloom.plans.upkeep.expiry import cell_store_compaction, index_retention
 from keyloom.plans.upkeep.recovery import index_gap_repair, profile_rollback
 from keyloom.plans.upkeep.rekeying import index_value_id_migration, row_key_repair
+from keyloom.plans.upkeep.reshaping import index_compaction, profile_schema_migration
 from keyloom.streaming.health import stream_hourly_feed_health
 from keyloom.streaming.index import stream_index_load, stream_new_values, stream_standing_lookups
 from keyloom.streaming.profiles import stream_feed_match, stream_profile_upsert, stream_sim_changes
@@ -79,6 +82,10 @@ __all__ = [
     "backfill_gap_fill",
     "versioned_cell_merge",
     "profile_full_rebuild",
+    "versioned_profile_load",
+    "stores_catch_up",
+    "daily_delivery",
+    "catalog_source_publish",
     # Exports
     "index_export_batches",
     "cell_bulk_load_batches",
@@ -97,6 +104,8 @@ __all__ = [
     "profile_rollback",
     "key_erasure",
     "erasure_residue",
+    "index_compaction",
+    "profile_schema_migration",
     # Lookups
     "reverse_lookup",
     "lookup_with_profile",

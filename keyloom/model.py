@@ -22,6 +22,11 @@ DOCUMENT = (*ENTRY, "id", "date")
 PROFILES = "cell_store"
 CELL = ("row_key", "family", "qualifier")
 CELL_VERSION = (*CELL, "value", "ts")
+PROFILE_TARGET = "profiles"
+
+# The lasting record of erased subscribers, and its key.
+ERASURE_RECEIPTS = "erasure_receipts"
+NUMBER = "subscriber_number"
 
 # The label under which each searchable column stands in the index.
 LABELS = {

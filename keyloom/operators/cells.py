@@ -31,16 +31,21 @@ def latest(value: Column | str, order: Sequence[str] = ("ts",)) -> Column:
 
 
 def latest_cells(
-    rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str] = ("row_key",), order: Sequence[str] = ("ts",)
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    keys: Sequence[str] = ("row_key",),
+    order: Sequence[str] = ("ts",),
+    count_as: str | None = None,
 ) -> DataFrame:
-    """The `latest` value of each field of each key: (*keys, qualifier, *order, value).
+    """The `latest` value of each field of each key: (*keys, qualifier, *order, value), and the key's rows if asked.
 
     Rows are merged while they are still wide, so the shuffle carries a key once and not once a field.
     """
     slots = [f"_{no}" for no in range(len(values))]
     fields = rows.select(*keys, *order, *values.values()).toDF(*keys, *order, *slots)
     winners = [f"max(nvl2({slot}, struct({', '.join(order)}, {slot} AS value), NULL)) AS {slot}" for slot in slots]
-    merged = fields.groupBy(*keys).agg(*map(F.expr, winners))
+    merged = fields.groupBy(*keys).agg(*map(F.expr, winners), F.count("*").alias(count_as or "_rows"))
+    keys = [*keys, count_as] if count_as else keys
     return to_long(merged, keys, dict(zip(values, slots)), "qualifier", "_cell").select(*keys, "qualifier", "_cell.*")
 
 

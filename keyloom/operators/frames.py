@@ -42,3 +42,18 @@ def greatest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     As an aggregate rather than a window, it shrinks a hot key on the map side.
     """
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+
+
+def not_overwritten(
+    rows: DataFrame, puts: DataFrame, key: Sequence[str], precedence: str, time: str | None = None
+) -> DataFrame:
+    """The rows for whose key there is no put of greater `precedence`.
+
+    With a `time`, a put overwrites only the rows that are not older than it. It thus becomes the newest
+    version of its key, and the earlier ones can still be read.
+    """
+    later = puts.select(F.struct(*key, precedence, *([time] if time else [])).alias("_put"))
+    conditions = [f"_put.{name} = {name}" for name in key] + [f"_put.{precedence} > {precedence}"]
+    if time:
+        conditions.append(f"_put.{time} <= {time}")
+    return rows.join(later, F.expr(" AND ".join(conditions)), "left_anti")

@@ -40,6 +40,11 @@ class Screened:
         """The spoiled records as they were sent, with the names of their `bad_fields`."""
         return self.rows.where(self.is_faulty).select(*self.sent, names_where(self.faults).alias("bad_fields"))
 
+    @property
+    def refusal(self) -> Column:
+        """A spoiled record's row of `faulty` as a struct; null for a good record."""
+        return F.when(self.is_faulty, F.struct(*self.sent, names_where(self.faults).alias("bad_fields")))
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds. Never null."""

@@ -1,7 +1,7 @@
 """Joins and rankings that stay balanced when one key holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,8 @@ _LEAST_HOT_SHARE = 0.0005
 # A hot key is cut into pieces this much smaller than a partition, as hashing puts several in the same one.
 _SALTS_PER_PARTITION = 32
 
+_RANK_LANES = 1024
+
 
 class _HotKey(NamedTuple):
     hash: int
@@ -41,24 +43,40 @@ def lookup_join(
         return rows.join(lookup, list(on), how)
     if costly:
         rows = materialize(rows)
-    return _salted_join(rows, lookup, on, how, skewed=[rows])
+    return _salted_joiner(on, [rows])(rows, lookup, how)
+
+
+def lookup_joiner(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """`lookup_join` as a function of (rows, how), for joining some of the same rows again after only one sketch."""
+    if can_broadcast(lookup):
+        return lambda some, how: some.join(lookup, list(on), how)
+    join = _salted_joiner(on, [rows])
+    return lambda some, how: join(some, lookup, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner `lookup_join` in which either side may have hot keys; each is salted where it is heavier."""
     if can_broadcast(left) or can_broadcast(right):
         return left.join(right, list(on))
-    return _salted_join(left, right, on, "inner", skewed=[left, right])
+    return _salted_joiner(on, [left, right])(left, right, "inner")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in a column `rank`.
 
     Spark applies a rank filter of up to 1,000 before the shuffle as well as after it, so each task
-    sends on at most `count` rows of a group, however large the group is.
+    sends on at most `count` rows of a group, however large the group is. For a greater count, a first
+    shuffle limits the rows of a group within each of many lanes.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
+
+    def first_rows(table: DataFrame, *lane: str) -> DataFrame:
+        ranked = table.withColumn("rank", F.row_number().over(Window.partitionBy(*keys, *lane).orderBy(*order)))
+        return ranked.where(F.col("rank") <= count).drop(*lane)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        lane = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_RANK_LANES))
+        rows = first_rows(rows.withColumn("_lane", lane), "_lane")
+    return first_rows(rows)
 
 
 def first_per_group(
@@ -83,14 +101,13 @@ def can_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skewed: Sequence[DataFrame]
-) -> DataFrame:
+def _salted_joiner(on: Sequence[str], skewed: Sequence[DataFrame]) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
+    """A function of (left, right, how) that salts the hot keys of the left side, or of both if both are given."""
     # One bit of the hash is left free for the side on which a key is counted.
-    key_hash = F.shiftright(F.xxhash64(*[F.col(name).cast(left.schema[name].dataType) for name in on]), 1)
+    key_hash = F.shiftright(F.xxhash64(*[F.col(name).cast(skewed[0].schema[name].dataType) for name in on]), 1)
     hot = _hot_keys(skewed, key_hash)
     if not hot:
-        return left.join(right, list(on), how)
+        return lambda left, right, how: left.join(right, list(on), how)
     ways = F.try_element_at(F.expr(f"map({', '.join(f'{key.hash}L, {key.salts}' for key in hot)})"), key_hash)
 
     def with_salt(rows: DataFrame, side: int) -> DataFrame:
@@ -105,7 +122,7 @@ def _salted_join(
             salts = F.when(key_hash.isin(spread), F.array(salt)).otherwise(salts)
         return rows.withColumn("_salt", F.explode(salts))
 
-    return with_salt(left, 0).join(with_salt(right, 1), [*on, "_salt"], how).drop("_salt")
+    return lambda left, right, how: with_salt(left, 0).join(with_salt(right, 1), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(sides: Sequence[DataFrame], key_hash: Column) -> list[_HotKey]:

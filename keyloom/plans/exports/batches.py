@@ -50,7 +50,7 @@ def cell_bulk_load_batches(
     returns each record's batch, its place there and its size.
     """
     record = ["row_key", "family"]
-    cells = current_cells(Inputs(spark, source).cells())
+    cells = materialize(current_cells(Inputs(spark, source).cells()))
     sizes = cells.groupBy(*record).agg(
         F.count("*").alias("cell_count"), F.sum(F.octet_length("value")).alias("value_bytes")
     )

@@ -41,8 +41,12 @@ def typed_profile_records(
         fail_on_any(typed.where(~is_clean).withColumn("source_table", F.lit(DAILY_PROFILE.table)))
 
     outputs = Outputs(spark, out)
-    faulty = outputs.table("typed_profiles_quarantine").replace(typed.where(~is_clean))
-    clean = outputs.table("typed_profiles").replace(typed.where(is_clean).select(*sent))
+    table = outputs.table("typed_profiles")
+    part, refusals = table.stage_unless(typed.select(*sent, F.when(~is_clean, F.struct("*")).alias("record")), "record")
+    faulty = typed.limit(0) if refusals is None else refusals.select("record.*")
+    faulty = outputs.table("typed_profiles_quarantine").replace(faulty)
+    table.publish(part)
+    clean = table.read_part(part)
     return clean.withColumn("bad_fields", F.array().cast("array<string>")).unionByName(faulty.drop("as_sent"))
 
 

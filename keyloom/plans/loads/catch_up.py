@@ -1,18 +1,73 @@
-"""Catching up on days of the device feed that were missed."""
+"""Catching up on days of the feeds that were missed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.model import CELL, DAILY_HARDWARE, TRACKED_DEVICE_FIELDS
+from keyloom.config import IndexOptions, ProfileOptions
+from keyloom.model import CELL, DAILY_FEEDS, DAILY_HARDWARE, INDEXED_FEEDS, TRACKED_DEVICE_FIELDS, Feed
 from keyloom.operators.cells import in_family, latest_cells, trimmed
-from keyloom.sources.inputs import Inputs, Source
+from keyloom.operators.frames import having, union_all
+from keyloom.plans.loads.index import load_index
+from keyloom.plans.loads.profiles import load_daily_profiles
+from keyloom.plans.upkeep.erasure import is_erasure_due, key_erasure
+from keyloom.sources.inputs import Inputs, SentDay, Source
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.scratch import small_table
 from keyloom.sources.table import Table
 
 DEVICE_PROFILES = "device_profiles"
+CATCH_UP_REPORT = "catch_up_report"
+
+# Feeds with more distinct days than this, over two centuries' worth, hold something else in that column.
+_MOST_DAYS = 100_000
+
+
+def catch_up_stores(spark: SparkSession, source: Source | str, out: str, max_days: int | None = None) -> list[str]:
+    """Load the days that the index or the profile table in `out` lacks, oldest first, and return them.
+
+    A store that `out` does not have yet starts from the source's. Erasure requests are carried out first, and
+    their receipts keep those subscribers out of every later load. Each store publishes a day together with the
+    record that it is finished, so a restart goes on where the last run stopped. The table `catch_up_report`
+    tells what each day has written.
+    """
+    outputs = Outputs(spark, out)
+    index, profiles = outputs.index(), outputs.profiles()
+    if not (index.exists() and profiles.exists()) or is_erasure_due(Inputs(spark, outputs.continued(source)), outputs):
+        key_erasure(spark, outputs.continued(source), outputs.folder)
+
+    inputs, indexed, profiled = outputs.inputs(source), index.loads(), profiles.loads()
+    sent = _sent_days(inputs, DAILY_FEEDS)
+    missed = [day for day in sent if f"daily-{day}" not in indexed & profiled][:max_days]
+    for day in missed:
+        if f"daily-{day}" not in indexed:
+            load_index(inputs, outputs, INDEXED_FEEDS, day, IndexOptions())
+        if f"daily-{day}" not in profiled:
+            load_daily_profiles(inputs, outputs, day, ProfileOptions())
+
+    documents, cells = index.version().loads, profiles.version().loads
+    written = [
+        (day, documents[name]["rows"], cells[name]["rows"], cells[name]["refused"])
+        for day in sent if (name := f"daily-{day}") in documents and name in cells
+    ]
+    layout = "day string, document_count bigint, cell_count bigint, refused_count bigint"
+    outputs.table(CATCH_UP_REPORT).replace(small_table(spark, written, layout).coalesce(1))
+    return missed
+
+
+def stores_catch_up(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
+    """Bring both stores up to date with all missed days, and return each key's number of documents and cells.
+
+    Nothing that the stores held is lost, but for erased subscribers, who stay out for good.
+    """
+    outputs = Outputs(spark, out)
+    catch_up_stores(spark, source, outputs.folder)
+    documents = outputs.index().read().select(F.col("phonenum").alias("row_key"), F.lit(True).alias("is_document"))
+    cells = outputs.profiles().read().select(*CELL).distinct().select("row_key", F.lit(False))
+    return documents.union(cells).groupBy("row_key").agg(
+        F.count_if("is_document").alias("document_count"), F.count_if(~F.col("is_document")).alias("cell_count")
+    )
 
 
 def catch_up(spark: SparkSession, source: Source | str, out: str, max_days: int | None = None) -> list[str]:
@@ -43,13 +98,19 @@ def daily_catch_up_restart(spark: SparkSession, source: Source | str, out: str |
 
 
 def _device_profiles(outputs: Outputs) -> Table:
-    return outputs.table(DEVICE_PROFILES, CELL, precedence=["day"])
+    return outputs.table(DEVICE_PROFILES, CELL, precedence="day")
 
 
 def _missing_days(inputs: Inputs, table: Table) -> list[str]:
     finished = table.loads()
-    days = [row.day for row in inputs.feed(DAILY_HARDWARE).select("day").distinct().collect()]
-    return sorted(day for day in days if f"daily-{day}" not in finished)
+    return [day for day in _sent_days(inputs, [DAILY_HARDWARE]) if f"daily-{day}" not in finished]
+
+
+def _sent_days(inputs: Inputs, feeds: Sequence[Feed]) -> list[SentDay]:
+    days = having(union_all(inputs.feed(feed).select("day") for feed in feeds), "day").distinct().take(_MOST_DAYS + 1)
+    if len(days) > _MOST_DAYS:
+        raise ValueError(f"the feeds name more than {_MOST_DAYS} days")
+    return sorted(SentDay(row.day) for row in days)
 
 
 def _load_days(inputs: Inputs, table: Table, days: Sequence[str]) -> None:

@@ -1,39 +1,2 @@
-WITH records AS MATERIALIZED (
-    SELECT * EXCLUDE (slots) REPLACE (time::VARCHAR AS time), row_number() OVER () AS record_no
-    FROM sightings WHERE day = '20180528'
-),
-texts AS (
-    SELECT record_no, row_key, ts, subject, name, first_type, keeps_blanks, trim(raw, $PADDING) AS text
-    FROM (FROM records UNPIVOT (raw FOR field IN (COLUMNS(* EXCLUDE (source_table, row_key, ts, record_no)))))
-    JOIN schema_fields USING (source_table, field)
-    WHERE is_latest
-),
-parsed AS (
-    SELECT *, text IN ('', 'null') AS blank,
-           regexp_full_match(text, '[+-]?[0-9]+') AS is_integer,
-           regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_decimal,
-           CASE WHEN first_type IN ('string', 'bytes') THEN text
-                WHEN blank THEN CASE WHEN keeps_blanks THEN text END
-                WHEN first_type = 'boolean' THEN (lower(text) = 'true')::VARCHAR
-                WHEN first_type = 'int' AND is_integer THEN try_cast(text AS INTEGER)::VARCHAR
-                WHEN first_type = 'long' AND is_integer THEN try_cast(text AS BIGINT)::VARCHAR
-                WHEN first_type = 'float' AND is_decimal THEN try_cast(text AS FLOAT)::VARCHAR
-                WHEN first_type = 'double' AND is_decimal THEN try_cast(text AS DOUBLE)::VARCHAR END AS plain,
-           first_type IN ('int', 'long', 'float', 'double') AND NOT blank
-               AND (plain IS NULL OR plain LIKE '%inf') AS is_bad
-    FROM texts
-),
-printed AS (
-    SELECT *, split_part(ltrim(plain, '-'), 'e', 1) AS mantissa, replace(mantissa, '.', '') AS padded,
-           trim(padded, '0') AS digits,
-           coalesce(try_cast(split_part(plain, 'e', 2) AS BIGINT), 0) + length(split_part(mantissa, '.', 1)) - 1
-               - (length(padded) - length(ltrim(padded, '0'))) AS exponent,
-           CASE WHEN first_type IN ('float', 'double') AND NOT blank AND digits <> '' AND exponent NOT BETWEEN -3 AND 6
-                THEN regexp_extract(plain, '^-?') || digits[1] || '.' || coalesce(nullif(digits[2:], ''), '0')
-                     || 'E' || exponent
-                ELSE plain END AS value
-    FROM parsed
-    WHERE plain IS NOT NULL AND record_no NOT IN (SELECT record_no FROM parsed WHERE is_bad)
-)
-SELECT row_key, subject AS family, name AS qualifier, value, ts FROM printed
-QUALIFY row_number() OVER (PARTITION BY row_key, subject, name ORDER BY ts DESC, value DESC) = 1
+SELECT * EXCLUDE (day) FROM converted_sightings WHERE day = '20180528'
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) = 1

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import IndexOptions
-from keyloom.model import DEFAULT_DAY, ENTRY, HISTORY, INDEX_SUBJECT, INDEXED_FEEDS, Feed
+from keyloom.model import DEFAULT_DAY, DOCUMENT, ENTRY, HISTORY, INDEX, INDEXED_FEEDS, Feed
 from keyloom.operators.documents import attribute_rows, distinct_attribute_rows, entries, with_id
 from keyloom.operators.frames import union_all
 from keyloom.operators.shaping import shaped
 from keyloom.sources.inputs import Inputs, Source
-from keyloom.sources.outputs import Outputs
+from keyloom.sources.outputs import Outputs, Rewrite
+from keyloom.sources.table import LOAD, Table
 
 
 class IndexLoad(NamedTuple):
@@ -34,7 +35,8 @@ def daily_index_load(
     Each searchable value of a row with a usable key becomes one document, shaped by the index's latest
     registered schema. A rerun swaps that day's documents and leaves all other loads alone.
     """
-    return load_index(Inputs(spark, source), Outputs(spark, out), INDEXED_FEEDS, day, options).documents
+    outputs = Outputs(spark, out)
+    return load_index(outputs.inputs(source), outputs, INDEXED_FEEDS, day, options).documents
 
 
 def backfill_index_load(
@@ -44,7 +46,8 @@ def backfill_index_load(
 
     A rerun swaps the earlier back-fill and leaves the daily loads alone.
     """
-    return load_index(Inputs(spark, source), Outputs(spark, out), HISTORY, None, options).documents
+    outputs = Outputs(spark, out)
+    return load_index(outputs.inputs(source), outputs, HISTORY, None, options).documents
 
 
 def index_store_upsert(
@@ -55,30 +58,36 @@ def index_store_upsert(
     An incoming document beats a stored one, and otherwise the newest wins. `action` tells whether
     an id was "inserted", "replaced" or "kept".
     """
-    inputs = Inputs(spark, source)
+    outputs = Outputs(spark, out)
+    inputs = outputs.inputs(source)
+    store = Rewrite(inputs, outputs, INDEX)
     incoming = with_id(sighted_entries(inputs, INDEXED_FEEDS, day)).withColumn("incoming", F.lit(True))
-    stored = inputs.index().withColumn("incoming", F.lit(False))
+    stored = store.rows.select(*DOCUMENT).withColumn("incoming", F.lit(False))
     merged = incoming.unionByName(stored).groupBy("id").agg(
         F.max(F.struct("incoming", "date", "attrivalue", "phonenum", "attriname")).alias("winner"),
         F.min("incoming").alias("is_new"),
     )
     action = F.when(F.col("is_new"), "inserted").when(F.col("winner.incoming"), "replaced").otherwise("kept")
     documents = merged.select(*[f"winner.{name}" for name in ENTRY], "id", "winner.date", action.alias("action"))
-    return Outputs(spark, out).index().replace(documents)
+    return store.replace(documents, notes=["action"])
 
 
 def index_full_rebuild(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
     """Build the index anew from the history and all days, with each subscriber's value once."""
-    everything = sighted_entries(Inputs(spark, source), INDEXED_FEEDS + HISTORY)
+    outputs = Outputs(spark, out)
+    index = outputs.index()
+    index.begin()
+    everything = sighted_entries(outputs.inputs(source), INDEXED_FEEDS + HISTORY)
     newest = everything.groupBy(*ENTRY).agg(F.max("date").alias("date"))
-    return Outputs(spark, out).index().replace(with_id(newest)).drop("id")
+    return index.replace(with_id(newest)).drop("id")
 
 
 def load_index(
     inputs: Inputs, outputs: Outputs, feeds: Sequence[Feed], day: str | None, options: IndexOptions
 ) -> IndexLoad:
     """Write the documents of one day, or of the history, in files of at most one batch each."""
-    target = inputs.registry.latest(INDEX_SUBJECT).spark_type()
+    target = inputs.registry.latest(options.subject).spark_type()
+    index, name = outputs.index(options.table), "backfill" if day is None else f"daily-{day}"
 
     def entries_of(feed: Feed) -> DataFrame:
         if options.drop_repeats:
@@ -88,12 +97,11 @@ def load_index(
     cleaned = union_all(entries_of(feed).withColumn("feed_no", F.lit(no)) for no, feed in enumerate(feeds))
     if options.drop_repeats:
         cleaned = cleaned.groupBy(*ENTRY, "date").agg(F.min("feed_no").alias("feed_no"))
-    counts = Observation()
+    cleaned, counts = _not_yet_in(index, name, cleaned), Observation()
     per_table = [F.count_if(F.col("feed_no") == no).alias(feed.table) for no, feed in enumerate(feeds)]
     documents = shaped(with_id(cleaned, options.id_basis).observe(counts, *per_table), target)
 
-    index = outputs.index()
-    part = index.put(documents, f"daily-{day}" if day else "backfill", rows_per_file=options.batch_size)
+    part = index.put(documents, name, rows_per_file=options.batch_size)
     return IndexLoad(index.read_part(part), counts.get)
 
 
@@ -105,3 +113,15 @@ def sent_attributes(inputs: Inputs, feed: Feed, day: str | None = None) -> DataF
 def sighted_entries(inputs: Inputs, feeds: Sequence[Feed], day: str | None = None) -> DataFrame:
     """(phonenum, attriname, attrivalue, date) for every searchable value of every row, repeats included."""
     return entries(union_all(attribute_rows(inputs.sightings(feed, day), feed, ["row_key", "ts"]) for feed in feeds))
+
+
+def _not_yet_in(index: Table, name: str, offered: DataFrame) -> DataFrame:
+    """All offered entries, unless a rewrite has blended an earlier run of this load with other rows.
+
+    What that run left can then no longer be swapped, so only the entries that the index lacks are added.
+    """
+    version = index.version()
+    if name not in version.loads or (load := version.loads[name]["load"]) > version.blended_until:
+        return offered
+    held = index.read(bookkeeping=True).where(F.col(LOAD) != load).select(*ENTRY, "date").distinct()
+    return offered.join(held, held.columns, "left_anti")

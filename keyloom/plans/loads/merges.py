@@ -1,14 +1,16 @@
 """Other ways of bringing sightings into the profile table than letting the last load win."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.config import ProfileOptions
 from keyloom.model import (
     ACCOUNT_HISTORY,
     CELL,
     CELL_VERSION,
+    DAILY_FEEDS,
     DAILY_HARDWARE,
     DAILY_PROFILE,
     DAILY_VID,
@@ -20,12 +22,17 @@ from keyloom.model import (
 )
 from keyloom.operators.cells import as_text, in_family, latest, latest_cells, select_cells, trimmed
 from keyloom.operators.frames import greatest_per_group, to_long, union_all
+from keyloom.plans.loads.profiles import check_strictly, screened_feeds, set_aside
 from keyloom.sources.inputs import Inputs, Source
-from keyloom.sources.outputs import Outputs
+from keyloom.sources.outputs import Outputs, Rewrite
+from keyloom.sources.table import LOAD
 
 # The time given to sightings without one unless the caller names another: 31 May 2018, 00:00 UTC.
 DEFAULT_LOAD_TIME = 1_527_724_800
 
+# The bookkeeping column that tells whether a version came from a feed, and so beats a stored one of its time.
+_FED = "_fed"
+
 
 def profile_store_upsert(
     spark: SparkSession, source: Source | str, out: str | None = None, day: str = DEFAULT_DAY
@@ -35,11 +42,13 @@ def profile_store_upsert(
     An incoming value beats the stored one whatever their times. `action` tells whether a cell was
     "inserted", "updated", "unchanged" (sent again as it was) or "kept" (not sent).
     """
-    inputs = Inputs(spark, source)
+    inputs, store = _open(spark, source, out)
     fields = [name for name in inputs.feed(DAILY_VID).columns if name != "day"]
     incoming = in_family(latest_cells(inputs.sightings(DAILY_VID, day), trimmed(fields)), DAILY_VID.family)
-    both = incoming.withColumnRenamed("value", "new").unionByName(inputs.cells(), allowMissingColumns=True)
-    merged = both.groupBy(*CELL).agg(latest("new").alias("new"), latest("value").alias("old"))
+    both = incoming.withColumnRenamed("value", "new").unionByName(store.rows, allowMissingColumns=True)
+    both = both.fillna({LOAD: store.table.version().number + 1})
+    order = ["ts", LOAD]
+    merged = both.groupBy(*CELL).agg(latest("new", order).alias("new"), latest("value", order).alias("old"))
     new, old = F.col("new"), F.col("old")
     action = (
         F.when(old.isNull(), "inserted")
@@ -48,8 +57,8 @@ def profile_store_upsert(
         .otherwise("updated")
     )
     winner = F.coalesce(new, old)
-    cells = merged.select(*CELL, winner["value"].alias("value"), winner["ts"].alias("ts"), action.alias("action"))
-    return Outputs(spark, out).profiles().replace(cells).drop("ts")
+    cells = merged.select(*CELL, *(winner[name].alias(name) for name in ("value", "ts", LOAD)), action.alias("action"))
+    return store.replace(cells, notes=["action"]).drop("ts")
 
 
 def backfill_gap_fill(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -57,12 +66,12 @@ def backfill_gap_fill(spark: SparkSession, source: Source | str, out: str | None
 
     The safe alternative to a back-fill: old history never overwrites a stored value.
     """
-    inputs = Inputs(spark, source)
+    inputs, store = _open(spark, source, out)
     family, fields = RAW_PROFILE.family, RAW_PROFILE.fields
     offered = latest_cells(inputs.sightings(RAW_PROFILE), as_text(fields))
-    taken = select_cells(inputs.cells(), family, fields).select("row_key", "qualifier").distinct()
+    taken = select_cells(store.rows, family, fields).select("row_key", "qualifier").distinct()
     gaps = in_family(offered.join(taken, taken.columns, "left_anti"), family)
-    return Outputs(spark, out).extend(inputs, PROFILES, gaps)
+    return store.extend(gaps)
 
 
 def versioned_cell_merge(
@@ -71,37 +80,66 @@ def versioned_cell_merge(
     out: str | None = None,
     day: str | None = None,
     load_time: int = DEFAULT_LOAD_TIME,
+    feed: Feed = DAILY_HARDWARE,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Merge device sightings, of one day or all, as cell versions stamped with their own time.
+    """Merge a feed's sightings, of one day or all, as unconverted cell versions stamped with their own time.
 
     A late row then becomes an old version instead of hiding a newer value. At equal times a feed
     beats the store. The table remembers each version's `origin`, so that days can be merged one by
-    one in any order. Returns all device versions, with `is_current` on the newest of each cell.
+    one in any order. `fields` are by default the tracked ones of the device feed, and all of any other.
+    Returns all versions of the feed's family, with `is_current` on the newest of each cell.
     """
-    inputs = Inputs(spark, source)
-    family = DAILY_HARDWARE.family
-    store = inputs.table(PROFILES)
-    was_fed = F.col("origin").eqNullSafe("feed") if "origin" in store.columns else F.lit(False)
-    stored = store.where(F.col("family") == family).select("row_key", "qualifier", "ts", "value", was_fed.alias("fed"))
+    inputs, store = _open(spark, source, out)
+    fields = fields or (TRACKED_DEVICE_FIELDS if feed == DAILY_HARDWARE else feed.fields)
+    stored, is_merged = _stored_versions(store), F.col("family") == feed.family
+    incoming = _fed_versions(inputs.sightings(feed, day), feed.family, trimmed(fields), load_time)
+    merged = greatest_per_group(stored.where(is_merged).unionByName(incoming), [*CELL, "ts"], [_FED, "value"])
 
-    sightings = inputs.sightings(DAILY_HARDWARE, day)
-    stamped = sightings.withColumn("ts", F.when(F.col("ts") == 0, load_time).otherwise(F.col("ts")))
-    incoming = to_long(stamped, ["row_key", "ts"], trimmed(TRACKED_DEVICE_FIELDS), "qualifier", "value")
-    both = stored.unionByName(incoming.withColumn("fed", F.lit(True)))
-    merged = greatest_per_group(both, ["row_key", "qualifier", "ts"], ["fed", "value"]).withColumns(
-        {"family": F.lit(family), "origin": F.when(F.col("fed"), "feed").otherwise("store")}
-    )
+    family = store.table.stage(merged.select(*stored.columns))
+    store.table.publish(store.table.stage(store.rows.where(~is_merged)), family)
+    origin = F.when(F.col(_FED), "feed").otherwise("store").alias("origin")
+    versions = _with_currency(store.table.read_part(family))
+    return versions.select("row_key", "qualifier", "ts", "value", origin, "is_current")
 
-    table = Outputs(spark, out).profiles()
-    devices = table.stage(merged.select(*CELL_VERSION, "origin"))
-    table.publish(table.stage(store.where(F.col("family") != family)), devices)
 
-    versions = table.read_part(devices)
-    newest = versions.groupBy("row_key", "qualifier").agg(F.max("ts").alias("ts"), F.lit(True).alias("is_newest"))
-    # With the time in the join key, both sides have one row per key however busy a cell is.
-    return versions.join(newest, ["row_key", "qualifier", "ts"], "left").select(
-        "row_key", "qualifier", "ts", "value", "origin", F.col("is_newest").isNotNull().alias("is_current")
+def versioned_profile_load(
+    spark: SparkSession,
+    source: Source | str,
+    out: str | None = None,
+    day: str | None = None,
+    load_time: int = DEFAULT_LOAD_TIME,
+    feeds: Sequence[Feed] = DAILY_FEEDS,
+    options: ProfileOptions = ProfileOptions(),
+) -> DataFrame:
+    """Convert daily feeds, for one day or all, by their latest schemas, and merge every value as a timed version.
+
+    Each family can then be read as of a past moment. The load builds on the profile table in `out`, or on
+    the source's if there is none yet. Ties are as in `versioned_cell_merge`, so neither the order of the days
+    nor a rerun changes the table. Faulty records are treated as in `daily_profile_load`. Returns all versions
+    of the table, with `is_current` on the newest of each cell.
+    """
+    outputs = Outputs(spark, out)
+    inputs, store = _open(spark, outputs.continued(source), outputs.folder)
+    families = screened_feeds(inputs, feeds, day, options)
+    check_strictly(families, options)
+
+    def offered(family: str) -> DataFrame:
+        screened = families[family]
+        records = screened.rows.withColumn("refusal", screened.refusal)
+        cells = _fed_versions(records, family, screened.values, load_time, keep=["refusal"])
+        return cells.where(F.isnull("refusal") | (F.col("qualifier") == screened.key_qualifier))
+
+    both = union_all([*map(offered, families), _stored_versions(store)], pad=True)
+    merged = both.groupBy(*CELL, "ts", "refusal").agg(
+        F.max(F.struct(_FED, "value")).alias("best"), F.count("*").alias("copies")
     )
+    refusal = F.col("refusal").withField("copies", F.col("copies")).alias("refusal")
+    versions = merged.select(*CELL, "best.value", "ts", f"best.{_FED}", refusal)
+    part, refusals = store.table.stage_unless(versions, "refusal")
+    set_aside(outputs, f"versioned-{day or 'all'}-{'-'.join(families)}", refusals)
+    store.table.publish(part)
+    return _with_currency(store.table.read_part(part)).select(*CELL, "ts", "value", "is_current")
 
 
 def profile_full_rebuild(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -110,12 +148,40 @@ def profile_full_rebuild(spark: SparkSession, source: Source | str, out: str | N
     The outcome of all those loads is computed in one aggregation per family. `origin` tells whether
     a value came from a "daily" feed or the "raw" history.
     """
-    inputs = Inputs(spark, source)
+    outputs = Outputs(spark, out)
+    inputs, profiles = outputs.inputs(source), outputs.profiles()
+    profiles.begin()
     cells = union_all([
         _rebuilt_family(inputs, DAILY_PROFILE, [RAW_PROFILE]),
         _rebuilt_family(inputs, DAILY_VID, ACCOUNT_HISTORY),
     ])
-    return Outputs(spark, out).profiles().replace(cells).drop("family", "ts")
+    return profiles.replace(cells, notes=["origin"]).drop("family", "ts")
+
+
+def _open(spark: SparkSession, source: Source | str, out: str | None) -> tuple[Inputs, Rewrite]:
+    outputs = Outputs(spark, out)
+    inputs = outputs.inputs(source)
+    return inputs, Rewrite(inputs, outputs, PROFILES)
+
+
+def _stored_versions(store: Rewrite) -> DataFrame:
+    was_fed = F.col(_FED).eqNullSafe(True) if _FED in store.rows.columns else F.lit(False)
+    return store.rows.select(*CELL_VERSION, was_fed.alias(_FED))
+
+
+def _fed_versions(
+    sightings: DataFrame, family: str, values: Mapping[str, Column], load_time: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    stamped = sightings.withColumn("ts", F.when(F.col("ts") == 0, load_time).otherwise(F.col("ts")))
+    cells = to_long(stamped, ["row_key", "ts", *keep], values, "qualifier", "value")
+    return in_family(cells, family, keep).withColumn(_FED, F.lit(True))
+
+
+def _with_currency(versions: DataFrame) -> DataFrame:
+    """Add `is_current`, which marks the newest version of each cell."""
+    newest = versions.groupBy(*CELL).agg(F.max("ts").alias("ts"), F.lit(True).alias("is_current"))
+    # With the time in the join key, both sides have one row per key however busy a cell is.
+    return versions.join(newest, [*CELL, "ts"], "left").withColumn("is_current", F.isnotnull("is_current"))
 
 
 def _rebuilt_family(inputs: Inputs, daily: Feed, history: Sequence[Feed]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loads of the profile table, which keeps each subscriber's fields as cells in one family per feed."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import ProfileOptions
@@ -16,6 +17,13 @@ from keyloom.sources.outputs import Outputs
 QUARANTINE = "profile_quarantine"
 
 
+class ProfileLoad(NamedTuple):
+    """The cells that a load has published, and the number of records, by key and family, that they form."""
+
+    cells: DataFrame
+    records: int
+
+
 def daily_profile_load(
     spark: SparkSession,
     source: Source | str,
@@ -27,9 +35,11 @@ def daily_profile_load(
 
     Every schema is checked against its table before anything is written. Of several values for one
     cell, that of the latest sighting wins. Fields that the day lacks keep their stored values. Records
-    with a bad number or an oversize value go to the table `profile_quarantine` instead.
+    with a bad number or an oversize value go to the table `profile_quarantine` instead, each once with its
+    number of `copies`.
     """
-    return load_daily_profiles(Inputs(spark, source), Outputs(spark, out), day, options)
+    outputs = Outputs(spark, out)
+    return load_daily_profiles(outputs.inputs(source), outputs, day, options).cells
 
 
 def backfill_profile_load(
@@ -39,31 +49,40 @@ def backfill_profile_load(
 
     Unlike daily values, these are stored untrimmed and unconverted.
     """
-    return load_history_profiles(Inputs(spark, source), Outputs(spark, out), [RAW_PROFILE], options)
+    outputs = Outputs(spark, out)
+    return load_history_profiles(outputs.inputs(source), outputs, [RAW_PROFILE], options).cells
 
 
 def backfill_account_load(
     spark: SparkSession, source: Source | str, out: str | None = None, options: ProfileOptions = ProfileOptions()
 ) -> DataFrame:
     """Upsert the two account tables of the history, neither taking priority, and return their cells."""
-    return load_history_profiles(Inputs(spark, source), Outputs(spark, out), ACCOUNT_HISTORY, options)
+    outputs = Outputs(spark, out)
+    return load_history_profiles(outputs.inputs(source), outputs, ACCOUNT_HISTORY, options).cells
 
 
-def load_daily_profiles(inputs: Inputs, outputs: Outputs, day: str, options: ProfileOptions) -> DataFrame:
+def load_daily_profiles(inputs: Inputs, outputs: Outputs, day: str, options: ProfileOptions) -> ProfileLoad:
     """Upsert one day of every feed as a single load."""
+    return _upsert(outputs, f"daily-{day}", screened_feeds(inputs, DAILY_FEEDS, day, options), options)
+
+
+def screened_feeds(
+    inputs: Inputs, feeds: Sequence[Feed], day: str | None, options: ProfileOptions
+) -> dict[str, Screened]:
+    """Each feed's sightings as its family's latest schema would store them; raises if a schema does not fit."""
     families = {}
-    for feed in DAILY_FEEDS:
+    for feed in feeds:
         schema = inputs.registry.latest(feed.family)
         sent = inputs.feed(feed).columns
         schema.check_loadable(sent)
         sightings = inputs.sightings(feed, day).withColumn("source_table", F.lit(feed.table))
         families[feed.family] = screen_by_schema(sightings, ["source_table", *sent], schema, options.max_cell_bytes)
-    return _upsert(outputs, f"daily-{day}", families, options)
+    return families
 
 
 def load_history_profiles(
     inputs: Inputs, outputs: Outputs, feeds: Sequence[Feed], options: ProfileOptions
-) -> DataFrame:
+) -> ProfileLoad:
     """Upsert history tables that fill the same family."""
     family, fields = feeds[0].family, feeds[0].fields
     sent = ["phonenum", *fields, "updatetime"]
@@ -73,39 +92,43 @@ def load_history_profiles(
     return _upsert(outputs, f"backfill-{family}", {family: screened}, options)
 
 
-def _upsert(outputs: Outputs, load: str, families: Mapping[str, Screened], options: ProfileOptions) -> DataFrame:
-    """Publish the cells of the good records, once the others are in quarantine.
-
-    Faults are noticed while the cells are written, so only a family that has any is read a second time.
-    """
+def check_strictly(families: Mapping[str, Screened], options: ProfileOptions) -> None:
     if options.strict:
         fail_on_any(union_all((screened.faulty() for screened in families.values()), pad=True))
 
-    faults, is_faulty = Observation(), F.col("is_faulty")
-    fault_counts = [F.count_if(is_faulty & (F.col("family") == family)).alias(family) for family in families]
-    offered = union_all(_offered_cells(family, screened) for family, screened in families.items())
-    cells = offered.observe(faults, *fault_counts).where(~is_faulty).drop("is_faulty")
-    metrics = [metric for family, each in families.items() for metric in _family_metrics(family, each.key_qualifier)]
-    profiles = outputs.profiles()
-    part = profiles.stage(cells, load, metrics=metrics)
 
+def set_aside(outputs: Outputs, load: str, refusals: DataFrame | None) -> None:
+    """Make the quarantine hold a load's refused records, and none from an earlier run of it."""
     quarantine = outputs.table(QUARANTINE)
-    refused = [families[family].faulty() for family, count in faults.get.items() if count]
-    if refused:
-        quarantine.put(union_all(refused, pad=True), load)
+    if refusals is not None:
+        quarantine.put(refusals.select("refusal.*"), load)
     elif load in quarantine.loads():
         quarantine.put(quarantine.read().limit(0), load)
+
+
+def _upsert(outputs: Outputs, load: str, families: Mapping[str, Screened], options: ProfileOptions) -> ProfileLoad:
+    """Publish the cells of the good records, once the others are in quarantine. Both come from one scan."""
+    check_strictly(families, options)
+    offered = union_all((_offered_cells(family, screened) for family, screened in families.items()), pad=True)
+    metrics = [metric for family, each in families.items() for metric in _family_metrics(family, each.key_qualifier)]
+    profiles = outputs.profiles(options.table)
+    part, refusals = profiles.stage_unless(offered, "refusal", load, metrics)
+    set_aside(outputs, load, refusals)
     profiles.add(part)
-    return profiles.read_part(part)
+    return ProfileLoad(profiles.read_part(part), sum(part.report[f"{family}_rows"] for family in families))
 
 
 def _offered_cells(family: str, screened: Screened) -> DataFrame:
-    """The winning cells of the good records and, apart from them, of those that are `is_faulty`."""
-    records = screened.rows.withColumn("is_faulty", screened.is_faulty)
-    return in_family(latest_cells(records, screened.values, keys=["row_key", "is_faulty"]), family, keep=["is_faulty"])
+    """The winning cells of the good records, and one row with a `refusal` for each distinct faulty record."""
+    records = screened.rows.withColumn("refusal", screened.refusal)
+    cells = latest_cells(records, screened.values, keys=["row_key", "refusal"], count_as="copies")
+    cells = cells.where(F.isnull("refusal") | (F.col("qualifier") == screened.key_qualifier))
+    counted = cells.withColumn("refusal", F.col("refusal").withField("copies", F.col("copies")))
+    return in_family(counted, family, keep=["refusal"])
 
 
 def _family_metrics(family: str, key_qualifier: str) -> list[Column]:
     """Every written row has exactly one cell that repeats its key, so those cells count the rows."""
-    row_key = F.when((F.col("family") == family) & (F.col("qualifier") == key_qualifier), F.col("row_key"))
+    is_key_cell = (F.col("family") == family) & (F.col("qualifier") == key_qualifier) & F.isnull("refusal")
+    row_key = F.when(is_key_cell, F.col("row_key"))
     return [F.count(row_key).alias(f"{family}_rows"), F.min(row_key).alias(f"{family}_sample_key")]

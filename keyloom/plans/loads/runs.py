@@ -1,7 +1,8 @@
 """Whole runs: both products, for a day or for the history.
 
 Each load is published in one step under a fixed name, so a run that stopped anywhere can simply be
-started again. Any failure ends the run with its error.
+started again. Any failure ends the run with its error. A run reads each table once per product, and
+once more for its counts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,19 +12,26 @@ from pyspark.sql import functions as F
 
 from keyloom.config import IndexOptions, ProfileOptions
 from keyloom.functions.ids import fingerprint
+from keyloom.functions.text import trim
 from keyloom.functions.times import start_of
 from keyloom.model import ACCOUNT_HISTORY, DAILY_FEEDS, DEFAULT_DAY, HISTORY, INDEXED_FEEDS, RAW_PROFILE, Feed
 from keyloom.operators.frames import per_feed, union_all
-from keyloom.plans.loads.index import load_index
-from keyloom.plans.loads.profiles import load_daily_profiles, load_history_profiles
+from keyloom.plans.loads.index import IndexLoad, load_index
+from keyloom.plans.loads.profiles import QUARANTINE, ProfileLoad, load_daily_profiles, load_history_profiles
+from keyloom.sources.delivery import FILES, FileSender, sender_named
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.scratch import small_table
 
 RUN_COUNTS = "run_counts"
+DELIVERY_COUNTS = "delivery_counts"
 
 _COUNTS_SCHEMA = "product string, source_table string, row_count bigint, key_count bigint"
 
+# A sending task ends with one short batch. Beyond the first so many tasks, each therefore gets this many full ones.
+_FREE_SENDERS = 64
+_BATCHES_PER_SENDER = 40
+
 
 def daily_run(
     spark: SparkSession,
@@ -32,25 +40,25 @@ def daily_run(
     day: str = DEFAULT_DAY,
     index: IndexOptions | None = IndexOptions(),
     profile: ProfileOptions | None = ProfileOptions(),
+    sender: str | None = None,
 ) -> DataFrame:
     """Load one day into the index and then the profile table; None switches a product off.
 
-    Records and returns, per product and table, the distinct rows taken and the keys among them.
+    Records and returns, per product and table, the distinct rows taken and the keys among them. With a
+    `sender`, each product is also delivered to its target, and the items and batches sent are recorded.
     """
     start_of(day)
-    inputs, outputs = Inputs(spark, source), Outputs(spark, out)
+    run = _Run(Outputs(spark, out), source, f"daily-{day}", sender)
+    inputs = run.inputs
 
     def record_columns(feed: Feed) -> list[str]:
         return [field.column for field in inputs.registry.latest(feed.family).fields]
 
-    counts = []
     if index:
-        load = load_index(inputs, outputs, INDEXED_FEEDS, day, index)
-        counts.append(_index_counts(inputs, INDEXED_FEEDS, day, load.counts))
+        run.take_documents(load_index(inputs, run.outputs, INDEXED_FEEDS, day, index), index)
     if profile:
-        load_daily_profiles(inputs, outputs, day, profile)
-        counts.append(_profile_counts(inputs, DAILY_FEEDS, day, record_columns))
-    return _record(outputs, f"daily-{day}", counts)
+        run.take_records([load_daily_profiles(inputs, run.outputs, day, profile)], profile)
+    return run.finish(DAILY_FEEDS, day, record_columns if profile else None)
 
 
 def backfill_run(
@@ -59,53 +67,105 @@ def backfill_run(
     out: str | None = None,
     index: IndexOptions | None = IndexOptions(),
     profile: ProfileOptions | None = ProfileOptions(),
+    sender: str | None = None,
 ) -> DataFrame:
-    """Load all history: the index, then personal records, then accounts. Counts are as in `daily_run`."""
-    inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-    counts = []
+    """Load all history: the index, then personal records, then accounts. The rest is as in `daily_run`."""
+    run = _Run(Outputs(spark, out), source, "backfill", sender)
     if index:
-        load = load_index(inputs, outputs, HISTORY, None, index)
-        counts.append(_index_counts(inputs, HISTORY, None, load.counts))
+        run.take_documents(load_index(run.inputs, run.outputs, HISTORY, None, index), index)
     if profile:
-        load_history_profiles(inputs, outputs, [RAW_PROFILE], profile)
-        load_history_profiles(inputs, outputs, ACCOUNT_HISTORY, profile)
-        counts.append(_profile_counts(inputs, HISTORY, None, lambda feed: [*feed.fields, "updatetime"]))
-    return _record(outputs, "backfill", counts)
-
-
-def _index_counts(inputs: Inputs, feeds: Sequence[Feed], day: str | None, written: Mapping[str, int]) -> DataFrame:
-    """The load has counted its documents as it wrote them, so only their keys are shuffled again."""
-
-    def keys(feed: Feed) -> DataFrame:
-        searchable = " OR ".join(f"{column} IS NOT NULL" for column in feed.labels)
-        return inputs.sightings(feed, day).where(searchable).select("row_key", F.lit(0).alias("rows"))
+        families = ([RAW_PROFILE], ACCOUNT_HISTORY)
+        run.take_records([load_history_profiles(run.inputs, run.outputs, each, profile) for each in families], profile)
+    return run.finish(HISTORY, None, (lambda feed: [*feed.fields, "updatetime"]) if profile else None)
 
-    return _totals("index", per_feed(feeds, keys), written)
 
-
-def _profile_counts(
-    inputs: Inputs, feeds: Sequence[Feed], day: str | None, columns_of: Callable[[Feed], Sequence[str]]
+def daily_delivery(
+    spark: SparkSession,
+    source: Source | str,
+    out: str | None = None,
+    day: str = DEFAULT_DAY,
+    index: IndexOptions = IndexOptions(),
+    profile: ProfileOptions = ProfileOptions(),
 ) -> DataFrame:
-    """The distinct records as they were sent, over the key and the columns that the load takes."""
-
-    def keys(feed: Feed) -> DataFrame:
-        records = inputs.accepted(feed, day).select("phonenum", *fingerprint(columns_of(feed))).distinct()
-        return inputs.with_key(records, feed).select("row_key", F.lit(1).alias("rows"))
-
-    return _totals("profile", per_feed(feeds, keys), {feed.table: 0 for feed in feeds})
-
+    """Do a daily run that sends its batches as files, and account for every document and record.
 
-def _totals(product: str, keys: DataFrame, counted: Mapping[str, int]) -> DataFrame:
-    """Add up (source_table, row_key, rows) onto the rows already `counted`, which also lists the empty tables."""
-    tables = small_table(keys.sparkSession, counted.items(), "source_table string, rows bigint")
-    totals = union_all([keys, tables], pad=True).groupBy("source_table").agg(
-        F.sum("rows").alias("row_count"), F.count_distinct("row_key").alias("key_count")
+    Returns each item with the batch in which it was found. A record whose rows all went to the
+    quarantine was not sent, and has no `batch_id`.
+    """
+    outputs, name = Outputs(spark, out), f"daily-{day}"
+    daily_run(spark, source, outputs.folder, day, index, profile, FILES)
+    sender, quarantine = FileSender(outputs, name), outputs.table(QUARANTINE)
+    documents = sender.sent(index.target).select(F.lit(index.target), "phonenum", "attriname", "attrivalue", "batch_id")
+
+    family = F.create_map(*(F.lit(text) for feed in DAILY_FEEDS for text in (feed.table, feed.family)))
+    record = [trim("phonenum").alias("row_key"), family[F.col("source_table")].alias("family")]
+    refused = [quarantine.read_part(part).select(*record) for part in quarantine.version().parts if part.name == name]
+    offered = union_all([sender.sent(profile.target).select("row_key", "family", "batch_id"), *refused], pad=True)
+    records = offered.groupBy("row_key", "family").agg(F.max("batch_id").alias("batch_id"))
+    records = records.select(F.lit(profile.target), "row_key", "family", F.lit(None), "batch_id")
+    return documents.union(records).toDF("target", "row_key", "label", "value", "batch_id")
+
+
+class _Run:
+    """What follows a run's loads: their delivery, and the record of their counts."""
+
+    def __init__(self, outputs: Outputs, source: Source | str, name: str, sender: str | None):
+        self.outputs, self.inputs, self._name = outputs, outputs.inputs(source), name
+        self._sender = sender_named(sender, outputs, name) if sender else None
+        self._documents: Mapping[str, int] = {}
+        self._delivered: list[tuple] = []
+
+    def take_documents(self, load: IndexLoad, options: IndexOptions) -> None:
+        self._documents = load.counts
+        if self._sender:
+            self._send(load.documents, sum(load.counts.values()), options)
+
+    def take_records(self, loads: Sequence[ProfileLoad], options: ProfileOptions) -> None:
+        """A record is one row with all cells of a key and family, so no batch can split it."""
+        if self._sender:
+            cells = F.sort_array(F.collect_list(F.struct("qualifier", "value", "ts"))).alias("cells")
+            records = union_all(load.cells for load in loads).groupBy("row_key", "family").agg(cells)
+            self._send(records, sum(load.records for load in loads), options)
+
+    def finish(
+        self, feeds: Sequence[Feed], day: str | None, record_columns: Callable[[Feed], Sequence[str]] | None
+    ) -> DataFrame:
+        """Record and return the counts. `record_columns` is None if the profile table was switched off."""
+        feeds = [feed for feed in feeds if record_columns or feed.table in self._documents]
+        if not feeds:
+            return small_table(self.outputs.spark, [], _COUNTS_SCHEMA)
+        if self._delivered:
+            self._record(DELIVERY_COUNTS, self._delivered, "target string, item_count bigint, batch_count bigint")
+        totals = {feed.table: (0, 0, 0) for feed in feeds} | _totals(self.inputs, feeds, day, record_columns)
+        counts = [("index", table, written, totals[table][2]) for table, written in self._documents.items()]
+        if record_columns:
+            counts += [("profile", table, records, keys) for table, (records, keys, _) in totals.items()]
+        return self._record(RUN_COUNTS, counts, _COUNTS_SCHEMA)
+
+    def _send(self, items: DataFrame, count: int, options: IndexOptions | ProfileOptions) -> None:
+        senders = max(_FREE_SENDERS, count // (_BATCHES_PER_SENDER * options.batch_size))
+        sent = self._sender(options.target, items.coalesce(senders), options.batch_size)
+        self._delivered.append((options.target, *sent))
+
+    def _record(self, table: str, rows: Sequence[tuple], schema: str) -> DataFrame:
+        recorded = small_table(self.outputs.spark, rows, schema)
+        self.outputs.table(table).put(recorded.withColumn("run", F.lit(self._name)).coalesce(1), self._name)
+        return recorded
+
+
+def _totals(
+    inputs: Inputs, feeds: Sequence[Feed], day: str | None, record_columns: Callable[[Feed], Sequence[str]] | None
+) -> dict[str, tuple[int, int, int]]:
+    """Per table that has rows: its distinct records as sent, its keys, and its keys with a searchable value."""
+
+    def records(feed: Feed) -> DataFrame:
+        is_indexed = F.expr(" OR ".join([*(f"{column} IS NOT NULL" for column in feed.labels), "false"]))
+        content = fingerprint(record_columns(feed)) if record_columns else []
+        distinct = inputs.accepted(feed, day).groupBy("phonenum", *content).agg(F.max(is_indexed).alias("is_indexed"))
+        return inputs.with_key(distinct, feed).select("row_key", "is_indexed")
+
+    keys = per_feed(feeds, records).groupBy("source_table", "row_key").agg(
+        F.count("*").alias("records"), F.max("is_indexed").alias("is_indexed")
     )
-    return totals.select(F.lit(product).alias("product"), "*")
-
-
-def _record(outputs: Outputs, run: str, counts: Sequence[DataFrame]) -> DataFrame:
-    if not counts:
-        return small_table(outputs.spark, [], _COUNTS_SCHEMA)
-    table = outputs.table(RUN_COUNTS)
-    return table.read_part(table.put(union_all(counts).withColumn("run", F.lit(run)), run)).drop("run")
+    tables = keys.groupBy("source_table").agg(F.sum("records"), F.count("*"), F.count_if("is_indexed"))
+    return {table: tuple(figures) for table, *figures in tables.collect()}

@@ -40,9 +40,11 @@ def lookup_with_profile(spark: SparkSession, source: Source | str, hits: int = H
     """For each exact term, its most recently seen holders with some of their current profile fields."""
     inputs = Inputs(spark, source)
     terms = inputs.terms("exact")
-    found = lookup_join(terms, top_per_group(_holders(inputs, terms), VALUE, _newest_first(), hits), VALUE)
-    profiles = current_fields(inputs.cells(), HIT_FIELDS).withColumnRenamed("row_key", "phonenum")
-    described = lookup_join(found, profiles, ["phonenum"], "left", costly=True)
+    found = materialize(top_per_group(_holders(inputs, terms), VALUE, _newest_first(), hits))
+    keys = materialize(found.select(F.col("phonenum").alias("row_key")).distinct())
+    cells = lookup_join(inputs.cells().where(F.col("qualifier").isin(*HIT_FIELDS)), keys, ["row_key"], "left_semi")
+    profiles = current_fields(cells, HIT_FIELDS).withColumnRenamed("row_key", "phonenum")
+    described = lookup_join(terms, lookup_join(found, profiles, ["phonenum"], "left"), VALUE)
     return described.select("term_id", F.col("rank").alias("hit_no"), "phonenum", *HIT_FIELDS)
 
 

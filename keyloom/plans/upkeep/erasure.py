@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.keys import subscriber_number
 from keyloom.functions.numbers import or_zero
-from keyloom.model import DAILY_FEEDS, HISTORY, INDEX, PROFILES
+from keyloom.model import DAILY_FEEDS, ERASURE_RECEIPTS, HISTORY, INDEX, NUMBER, PROFILES
 from keyloom.operators.frames import per_feed, union_all
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_join, lookup_joiner
 from keyloom.sources.inputs import Inputs, Source
-from keyloom.sources.outputs import Outputs
+from keyloom.sources.outputs import Outputs, Rewrite
 from keyloom.sources.scratch import materialize
 
-RECEIPTS = "erasure_receipts"
-NUMBER = "subscriber_number"
-
 # Each store with its key column and the receipt's count for it.
 _STORES = ((INDEX, "phonenum", "documents_removed"), (PROFILES, "row_key", "cells_removed"))
 
@@ -28,39 +25,47 @@ def key_erasure(spark: SparkSession, source: Source | str, out: str | None = Non
 
     A subscriber is known by number, so every spelling of the key goes. The rewritten stores are read
     back and checked before either is published, and the receipt is recorded first: after a stop,
-    running the job again finishes the erasure. Earlier versions of the stores still hold the rows
-    until their `Table.unused_folders` are removed.
+    running the job again finishes the erasure. Later loads into `out` leave out everyone who has a
+    receipt. Earlier versions of the stores still hold the rows until their `Table.unused_folders` are removed.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, out)
     receipt = materialize(erasure_requests(inputs))
     numbers = receipt.select(NUMBER)
 
-    staged, leftovers = [], []
+    staged = []
     for name, key, removed in _STORES:
-        store = inputs.table(name)
-        numbered = store.withColumn(NUMBER, subscriber_number(key))
-        erased = lookup_join(numbered.select(NUMBER), numbers, [NUMBER], "left_semi")
-        counts = erased.groupBy(NUMBER).agg(F.count("*").alias(removed))
+        store = Rewrite(inputs, outputs, name)
+        numbered = store.rows.withColumn(NUMBER, subscriber_number(key))
+        join = lookup_joiner(numbered, numbers, [NUMBER])
+        counts = join(numbered.select(NUMBER), "left_semi").groupBy(NUMBER).agg(F.count("*").alias(removed))
         receipt = receipt.join(counts, NUMBER, "left").withColumn(removed, or_zero(removed))
 
-        table = outputs.table(name)
-        part = table.stage(lookup_join(numbered, numbers, [NUMBER], "left_anti").select(*store.columns))
-        staged.append((table, part))
-        leftovers.append(table.read_part(part).select(subscriber_number(key).alias(NUMBER)))
+        part = store.table.stage(join(numbered, "left_anti").select(*store.rows.columns))
+        if join(store.table.read_part(part).select(subscriber_number(key).alias(NUMBER)), "left_semi").count():
+            raise IncompleteErasure(f"an erased number is still a key of the rewritten {name}")
+        staged.append((store, part))
 
-    if lookup_join(union_all(leftovers), numbers, [NUMBER], "left_semi").count():
-        raise IncompleteErasure("an erased number is still a key of a rewritten store")
-    receipts = outputs.table(RECEIPTS)
+    receipts = outputs.table(ERASURE_RECEIPTS)
     recorded = receipts.put(receipt)
-    for table, part in staged:
-        table.publish(part)
+    for store, part in staged:
+        store.publish(part)
     return receipts.read_part(recorded)
 
 
+def is_erasure_due(inputs: Inputs, outputs: Outputs) -> bool:
+    """Whether a requested number has no receipt yet, or is still a key of a store."""
+    requested, erased = materialize(erasure_requests(inputs).select(NUMBER)), outputs.erased()
+    if erased is None:
+        return not requested.isEmpty()
+    keys = union_all(inputs.table(name).select(subscriber_number(key).alias(NUMBER)) for name, key, _ in _STORES)
+    return requested.join(erased, NUMBER, "left_anti").union(keys.join(requested, NUMBER, "left_semi")).count() > 0
+
+
 def erasure_residue(spark: SparkSession, source: Source | str) -> DataFrame:
-    """Per erased subscriber and source table, the rows from which a load or rebuild would bring them back.
+    """Per erased subscriber and source table, the rows from which a load elsewhere would bring them back.
 
-    Erasure cleans the two stores only. `last_time` is that of the newest such row, 0 if unknown.
+    Erasure cleans only the two stores, and guards only their folder.
+    `last_time` is that of the newest such row, 0 if unknown.
     """
     inputs = Inputs(spark, source)
     columns = [subscriber_number("row_key").alias(NUMBER), "ts"]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.times import DAY, start_of
-from keyloom.model import CELL, DEFAULT_DAY, ENTRY
+from keyloom.model import CELL, CELL_VERSION, DEFAULT_DAY, DOCUMENT, ENTRY, INDEX, PROFILES
 from keyloom.operators.skew import lookup_join, top_per_group
 from keyloom.sources.inputs import Inputs, Source
-from keyloom.sources.outputs import Outputs
+from keyloom.sources.outputs import Outputs, Rewrite
+from keyloom.sources.table import LOAD
 
 
 def index_retention(
@@ -18,11 +19,14 @@ def index_retention(
     A value that stays keeps its older documents too, each once. One that has never had a date stays,
     since its age is unknown.
     """
-    documents = Inputs(spark, source).index()
+    store = Rewrite(Inputs(spark, source), Outputs(spark, out), INDEX)
+    documents = store.rows.select(*DOCUMENT, LOAD)
     ages = documents.groupBy(*ENTRY).agg(F.max("date").alias("last_seen"), F.bool_or(F.col("date") != 0).alias("dated"))
     expired = ages.where(F.col("dated") & (F.col("last_seen") < start_of(day) - keep_days * DAY))
-    remaining = lookup_join(documents, expired.select(*ENTRY), ENTRY, "left_anti").distinct()
-    return Outputs(spark, out).index().replace(remaining)
+    remaining = lookup_join(documents, expired.select(*ENTRY), ENTRY, "left_anti")
+    # A document that several loads sent belongs to none, so that no rerun of one withdraws it.
+    sole_load = F.when(F.min(LOAD) == F.max(LOAD), F.min(LOAD)).otherwise(0)
+    return store.table.replace(remaining.groupBy(*DOCUMENT).agg(sole_load.alias(LOAD)))
 
 
 def cell_store_compaction(
@@ -37,6 +41,8 @@ def cell_store_compaction(
 
     The current version always stays; earlier ones only if they are within `keep_days` of `day`.
     """
-    newest = top_per_group(Inputs(spark, source).cells(), CELL, [F.desc("ts")], max_versions)
+    store = Rewrite(Inputs(spark, source), Outputs(spark, out), PROFILES)
+    newest = top_per_group(store.rows, CELL, [F.desc("ts")], max_versions)
     kept = newest.where((F.col("rank") == 1) | (F.col("ts") >= start_of(day) - keep_days * DAY))
-    return Outputs(spark, out).profiles().replace(kept.withColumnRenamed("rank", "version_no"))
+    written = store.replace(kept.withColumnRenamed("rank", "version_no"), notes=["version_no"])
+    return written.select(*CELL_VERSION, "version_no")

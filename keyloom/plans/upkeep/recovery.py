@@ -10,7 +10,7 @@ from keyloom.operators.cells import latest, searchable_cells
 from keyloom.operators.documents import with_id
 from keyloom.operators.frames import greatest_per_group
 from keyloom.sources.inputs import Inputs, Source
-from keyloom.sources.outputs import Outputs
+from keyloom.sources.outputs import Outputs, Rewrite
 
 
 def index_gap_repair(
@@ -22,11 +22,12 @@ def index_gap_repair(
     are noticed. Blank values are not worth indexing. A second run on the result adds nothing.
     """
     inputs = Inputs(spark, source)
+    index = Rewrite(inputs, Outputs(spark, out), INDEX)
     current = greatest_per_group(searchable_cells(inputs.cells()), ["phonenum", "attriname"], ["ts", "value"])
     wanted = current.select("phonenum", "attriname", trim("value").alias("attrivalue"), F.col("ts").alias("date"))
-    indexed = inputs.index().select(*ENTRY).distinct()
+    indexed = index.rows.select(*ENTRY).distinct()
     missing = wanted.where(~is_blank(F.col("attrivalue"))).join(indexed, list(ENTRY), "left_anti")
-    return Outputs(spark, out).extend(inputs, INDEX, with_id(missing, id_basis))
+    return index.extend(with_id(missing, id_basis))
 
 
 def profile_rollback(
@@ -35,17 +36,17 @@ def profile_rollback(
     """Rewrite the profile table as it stood `days_back` days before `day`, and return the cells that change.
 
     Versions stamped from that moment on are dropped. `restored_value` is null for a cell that is left
-    with no version, because it is newer or because compaction or an overwriting load took the old ones.
+    with no version, because it is newer or because compaction took the old ones.
     """
-    inputs = Inputs(spark, source)
+    outputs = Outputs(spark, out)
+    store = Rewrite(Inputs(spark, source), outputs, PROFILES)
     stays = F.col("ts") < start_of(day) - days_back * DAY
-    cells = inputs.cells().groupBy(*CELL).agg(
+    cells = store.rows.groupBy(*CELL).agg(
         latest("value")["value"].alias("undone_value"),
         latest(F.when(stays, F.col("value")))["value"].alias("restored_value"),
     )
-    outputs = Outputs(spark, out)
     # What is undone goes on record first, since a rerun on the rewritten table could no longer tell.
     record = outputs.table("rolled_back_cells")
     undone = record.put(cells.where(~F.col("undone_value").eqNullSafe(F.col("restored_value"))))
-    outputs.profiles().replace(inputs.table(PROFILES).where(stays))
+    store.replace(store.rows.where(stays))
     return record.read_part(undone)

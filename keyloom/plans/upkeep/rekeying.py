@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import canonical_key
-from keyloom.model import CELL, CELL_VERSION, ENTRY, PROFILES
+from keyloom.model import CELL, CELL_VERSION, ENTRY, INDEX, PROFILES
 from keyloom.operators.documents import with_id
 from keyloom.operators.frames import greatest_per_group
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import lookup_joiner
 from keyloom.sources.inputs import Inputs, Source
-from keyloom.sources.outputs import Outputs
+from keyloom.sources.outputs import Outputs, Rewrite
 from keyloom.sources.scratch import materialize
+from keyloom.sources.table import LOAD
 
 
 def index_value_id_migration(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -19,10 +20,9 @@ def index_value_id_migration(spark: SparkSession, source: Source | str, out: str
     Afterwards, a store that keeps one document per id no longer loses all but one of a subscriber's
     values. Later loads should use the id basis "value".
     """
-    merged = Inputs(spark, source).index().groupBy(*ENTRY).agg(
-        F.max("date").alias("date"), F.count("*").alias("document_count")
-    )
-    return Outputs(spark, out).index().replace(with_id(merged, basis="value"))
+    store = Rewrite(Inputs(spark, source), Outputs(spark, out), INDEX)
+    merged = store.rows.groupBy(*ENTRY).agg(F.max("date").alias("date"), F.count("*").alias("document_count"))
+    return store.replace(with_id(merged, basis="value"), notes=["document_count"])
 
 
 def row_key_repair(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -31,17 +31,17 @@ def row_key_repair(spark: SparkSession, source: Source | str, out: str | None =
     Each cell of an affected subscriber keeps its newest version over all spellings; `source_key` tells
     where that stood. Everybody else's rows are rewritten as they are.
     """
-    store = Inputs(spark, source).table(PROFILES)
-    cells = store.withColumn("canonical", canonical_key("row_key"))
+    store = Rewrite(Inputs(spark, source), Outputs(spark, out), PROFILES)
+    cells = store.rows.withColumn("canonical", canonical_key("row_key"))
     affected = materialize(cells.where(F.col("canonical") != F.col("row_key")).select("canonical").distinct())
-    moving = lookup_join(cells, affected, ["canonical"], "left_semi")
-    staying = lookup_join(cells, affected, ["canonical"], "left_anti").select(*store.columns)
+    join = lookup_joiner(cells, affected, ["canonical"])
+    moving, staying = join(cells, "left_semi"), join(cells, "left_anti").select(*store.rows.columns)
 
     spellings = moving.withColumns({"row_key": F.col("canonical"), "source_key": F.col("row_key")})
-    merged = greatest_per_group(spellings, CELL, ["ts", "value", "source_key"])
+    merged = greatest_per_group(spellings, CELL, ["ts", "value", "source_key", LOAD])
     value = F.when(F.col("qualifier") == "phonenum", F.col("row_key")).otherwise(F.col("value"))
 
-    table = Outputs(spark, out).profiles()
-    repaired = table.stage(merged.withColumn("value", value).select(*CELL_VERSION, "source_key"))
-    table.publish(table.stage(staying), repaired)
-    return table.read_part(repaired)
+    moved = merged.withColumn("value", value).select(*CELL_VERSION, "source_key", LOAD)
+    repaired = store.table.stage(moved, notes=["source_key"])
+    store.publish(store.table.stage(staying), repaired)
+    return store.table.read_part(repaired).drop(LOAD)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,6 +19,17 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "keyloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master, memory and catalog are left to `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(
+    app_name: str = "keyloom", settings: Mapping[str, str] | None = None, hive: bool = False
+) -> SparkSession:
+    """Get or create a session. Master and memory are left to `spark-submit` or `settings`.
+
+    With `hive`, a new session's catalog is the metastore that the site's `hive-site.xml` names.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return (builder.enableHiveSupport() if hive else builder).getOrCreate()
+
+
+def build_context(app_name: str) -> SparkContext:
+    """Start Spark without a session, to read a file that says which catalog the session is to have."""
+    return SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(list(SETTINGS.items())))

@@ -1,17 +1,29 @@
-"""Handing rows to a store that Spark has no writer for."""
+"""Handing a run's products, in batches, to stores that Spark has no writer for."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import islice
+from pkgutil import resolve_name
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.model import BATCH_SIZE
+from keyloom.sources.outputs import Outputs
 
+# The name of the built-in sender.
+FILES = "files"
 
-def deliver(rows: DataFrame, send: Callable[[list[dict]], object], batch_size: int = BATCH_SIZE) -> int:
-    """Call `send` on the executors with batches of at most `batch_size` rows, and return the rows sent.
+
+class Delivered(NamedTuple):
+    items: int
+    batches: int
+
+
+def deliver(rows: DataFrame, send: Callable[[list[dict]], object], batch_size: int = BATCH_SIZE) -> Delivered:
+    """Call `send` on the executors with batches of at most `batch_size` rows, and count what was sent.
 
     A task holds one batch at a time and never sends an empty one. An error in `send` fails the task.
     Spark then sends that task's batches again, so the store must write by id or key.
@@ -25,4 +37,31 @@ def deliver(rows: DataFrame, send: Callable[[list[dict]], object], batch_size: i
             send(batch)
             yield pa.record_batch({"sent": [len(batch)]})
 
-    return rows.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+    items, batches = rows.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent"), F.count("*")).first()
+    return Delivered(items or 0, batches)
+
+
+class FileSender:
+    """Writes each batch as one Parquet file of the table `outbox/<target>`. A rerun swaps its run's batches."""
+
+    def __init__(self, outputs: Outputs, run: str):
+        self._outputs, self._run = outputs, run
+
+    def __call__(self, target: str, rows: DataFrame, batch_size: int) -> Delivered:
+        outbox = self._outputs.table(f"outbox/{target}")
+        part = outbox.put(rows, self._run, rows_per_file=batch_size)
+        return Delivered(part.report["rows"], self.sent(target).select("batch_id").distinct().count())
+
+    def sent(self, target: str) -> DataFrame:
+        """The run's items as read from their files, each with its `batch_id`."""
+        outbox = self._outputs.table(f"outbox/{target}")
+        (part,) = (part for part in outbox.version().parts if part.name == self._run)
+        return outbox.read_part(part).withColumn("batch_id", F.col("_metadata.file_name"))
+
+
+def sender_named(name: str, outputs: Outputs, run: str) -> Callable[[str, DataFrame, int], Delivered]:
+    """`files`, or `module:function` for a function of (target, batch) that raises if its store refuses the batch."""
+    if name == FILES:
+        return FileSender(outputs, run)
+    send = resolve_name(name)
+    return lambda target, rows, batch_size: deliver(rows, partial(send, target), batch_size)

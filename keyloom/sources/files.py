@@ -5,16 +5,17 @@ They go through Hadoop's file system layer, so a path means here what it means t
 
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    context = spark.sparkContext
+def _locate(spark: SparkSession | SparkContext, path: str):
+    context = spark if isinstance(spark, SparkContext) else spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession | SparkContext, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -24,6 +25,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def are_same(spark: SparkSession, path: str, other: str) -> bool:
+    return qualified(spark, path) == qualified(spark, other)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -37,7 +53,7 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession | SparkContext, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.keys import history_key, is_feed_key, is_history_key
+from keyloom.functions.keys import history_key, is_feed_key, is_history_key, subscriber_number
 from keyloom.functions.numbers import or_zero
 from keyloom.functions.text import trim
 from keyloom.functions.times import epoch_seconds, start_of
-from keyloom.model import CELL_VERSION, DOCUMENT, INDEX, PROFILES, Feed
+from keyloom.model import CELL_VERSION, DOCUMENT, INDEX, NUMBER, PROFILES, Feed
 from keyloom.sources import files
 from keyloom.sources.registry import Registry
-from keyloom.sources.table import Table
+from keyloom.sources.table import DATA, Table
 
 CATALOG = "catalog:"
 
@@ -31,6 +31,19 @@ class Source:
     default: str
     tables: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, source: "Source | str") -> "Source":
+        return source if isinstance(source, Source) else cls(str(source))
+
+
+class SentDay(str):
+    """A day as the feeds spell it. Unlike a job's parameter, it need not be a real date."""
+
+
+def without_erased(rows: DataFrame, key: Column | str, erased: DataFrame | None) -> DataFrame:
+    """The rows whose key does not have one of the `erased` numbers."""
+    return rows if erased is None else rows.join(erased, subscriber_number(key) == F.col(NUMBER), "left_anti")
+
 
 class _RowRules(NamedTuple):
     is_usable: Column
@@ -40,12 +53,16 @@ class _RowRules(NamedTuple):
 
 
 class Inputs:
-    """The input tables of one job. Each is resolved once, so a job sees one version of it."""
+    """The input tables of one job. Each is resolved once, so a job sees one version of it.
+
+    No row of a feed is accepted if it has one of the `erased` subscriber numbers.
+    """
 
-    def __init__(self, spark: SparkSession, source: Source | str):
+    def __init__(self, spark: SparkSession, source: Source | str, erased: DataFrame | None = None):
         self.spark = spark
-        self.source = source if isinstance(source, Source) else Source(str(source))
-        self._tables: dict[str, DataFrame] = {}
+        self.source = Source.of(source)
+        self._erased = erased
+        self._tables: dict[tuple[str, bool], DataFrame] = {}
 
     def location(self, name: str) -> str:
         if name in self.source.tables:
@@ -56,17 +73,18 @@ class Inputs:
         folder = f"{default}/{name}"
         return folder if files.is_folder(self.spark, folder) else f"{folder}.parquet"
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, bookkeeping: bool = False) -> DataFrame:
         """A table as it is: from the catalog, a published table, or plain Parquet."""
-        if name not in self._tables:
+        if (name, bookkeeping) not in self._tables:
             location = self.location(name)
             if location.startswith(CATALOG):
-                self._tables[name] = self.spark.table(location.removeprefix(CATALOG))
-            elif files.is_folder(self.spark, f"{location}/_versions"):
-                self._tables[name] = Table(self.spark, location).read()
+                rows = self.spark.table(location.removeprefix(CATALOG))
+            elif files.is_folder(self.spark, f"{location}/{DATA}") or files.exists(self.spark, f"{location}.parquet"):
+                rows = Table(self.spark, location).read(bookkeeping=bookkeeping)
             else:
-                self._tables[name] = self.spark.read.parquet(location)
-        return self._tables[name]
+                rows = self.spark.read.parquet(location)
+            self._tables[name, bookkeeping] = rows
+        return self._tables[name, bookkeeping]
 
     def feed(self, feed: Feed, day: str | None = None) -> DataFrame:
         """All rows of a feed under the daily column names, or those of one day."""
@@ -76,14 +94,16 @@ class Inputs:
         # Spark takes the days of a partitioned folder for integers.
         if dict(rows.dtypes)["day"] != "string":
             rows = rows.withColumn("day", F.col("day").cast("string"))
-        if day is not None:
+        if day is None:
+            return rows
+        if not isinstance(day, SentDay):
             start_of(day)
-            rows = rows.where(F.col("day") == day)
-        return rows
+        return rows.where(F.col("day") == day)
 
     def accepted(self, feed: Feed, day: str | None = None) -> DataFrame:
         """The untouched rows of a feed whose key is usable."""
-        return self.feed(feed, day).where(self._rules(feed).is_usable)
+        rules = self._rules(feed)
+        return without_erased(self.feed(feed, day).where(rules.is_usable), rules.key, self._erased)
 
     def sightings(self, feed: Feed, day: str | None = None) -> DataFrame:
         """The accepted rows with their `row_key`, their `time` in seconds, and `ts`, which is never null."""

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyloom.model import CELL, INDEX, PROFILES
-from keyloom.sources.inputs import Inputs
+from keyloom.model import CELL, ERASURE_RECEIPTS, INDEX, NUMBER, PROFILES
+from keyloom.sources import files
+from keyloom.sources.inputs import CATALOG, Inputs, Source
 from keyloom.sources.scratch import fresh_folder
-from keyloom.sources.table import LOAD_ORDER, Table
+from keyloom.sources.table import LOAD, Part, Table
 
 
 class Outputs:
@@ -24,23 +26,65 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), precedence: Sequence[str] = (LOAD_ORDER,)) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), precedence: str = LOAD) -> Table:
         return Table(self.spark, self.path(name), key, precedence)
 
-    def index(self) -> Table:
+    def index(self, name: str = INDEX) -> Table:
         """The reverse index: the documents of all its loads."""
-        return self.table(INDEX)
-
-    def profiles(self) -> Table:
-        """The profile table. A load overwrites the cells that it has; all others keep their versions."""
-        return self.table(PROFILES, CELL, (LOAD_ORDER, "ts"))
-
-    def extend(self, inputs: Inputs, name: str, rows: DataFrame) -> DataFrame:
-        """Publish an input table with rows added, and return those. In place, only they are written."""
-        table = self.table(name)
-        added = table.stage(rows)
-        if inputs.location(name) == table.path and table.exists():
-            table.add(added)
+        return self.table(name)
+
+    def profiles(self, name: str = PROFILES) -> Table:
+        """The profile table. A load's cell becomes the current version; those with an earlier time stay below it."""
+        return Table(self.spark, self.path(name), CELL, time="ts")
+
+    def inputs(self, source: Source | str) -> Inputs:
+        """The inputs of a load into this folder: the feeds lack the subscribers who were erased from it."""
+        return Inputs(self.spark, source, self.erased())
+
+    def erased(self) -> DataFrame | None:
+        """The numbers of all subscribers erased from this folder's stores; None if there never was an erasure."""
+        receipts = self.table(ERASURE_RECEIPTS)
+        return receipts.read().select(NUMBER) if receipts.exists() else None
+
+    def continued(self, source: Source | str) -> Source:
+        """A source in which the stores that this folder already has take the place of its own."""
+        source = Source.of(source)
+        own = {name: self.path(name) for name in (INDEX, PROFILES) if self.table(name).exists()}
+        return Source(source.default, {**source.tables, **own})
+
+
+class Rewrite:
+    """A store that a job reads from its source and publishes anew.
+
+    A load that lands in the output after this is made causes the publishing to fail. `rows` has the
+    bookkeeping columns: where a job carries `LOAD` along, a later rerun of a load still finds its rows.
+    """
+
+    def __init__(self, inputs: Inputs, outputs: Outputs, name: str):
+        self.table = outputs.table(name)
+        self.table.begin()
+        location = inputs.location(name)
+        self.in_place = not location.startswith(CATALOG) and files.are_same(
+            inputs.spark, location.removesuffix(".parquet"), self.table.path
+        )
+        if self.in_place:
+            self.rows = self.table.read(bookkeeping=True)
+        else:
+            self.rows = inputs.table(name, bookkeeping=True).withColumn(LOAD, F.lit(0).cast("long"))
+
+    def replace(self, rows: DataFrame, **layout) -> DataFrame:
+        """Publish rows, each of which stems from one stored row if it has a `LOAD`, and return them."""
+        return self.table.replace(rows, self.in_place and LOAD in rows.columns, **layout)
+
+    def publish(self, *parts: Part) -> None:
+        """Publish staged parts whose rows have kept their `LOAD`."""
+        self.table.publish(*parts, keeps_loads=self.in_place)
+
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Publish the store with rows added, and return those. In place, only they are written."""
+        added = self.table.stage(rows)
+        if self.in_place:
+            self.table.add(added)
         else:
-            table.publish(table.stage(inputs.table(name)), added)
-        return table.read_part(added)
+            self.table.publish(self.table.stage(self.rows), added)
+        return self.table.read_part(added)

@@ -75,6 +75,9 @@ class Registry:
         rows = schema_versions.select("subject", "version", "schema_text").collect()
         self._schemas = [Schema(*row) for row in sorted(rows)]
 
+    def subjects(self) -> list[str]:
+        return sorted({schema.subject for schema in self._schemas})
+
     def versions(self, subject: str) -> list[Schema]:
         """A subject's schemas, oldest first."""
         return [schema for schema in self._schemas if schema.subject == subject]

@@ -1,32 +1,33 @@
 """Output tables that change in one step.
 
-A table is a folder. Spark writes each new *part* to a fresh subfolder of `data`, and the part
+A table is a folder. Spark writes each new *part* to a fresh subfolder of `_data`, and the part
 becomes visible only when a small numbered list in `_versions` names it. So readers never see half
-a load, a job may read the table it is replacing, and a rerun swaps its own part and no other.
+a load, a job may read the table it is replacing, and a rerun swaps its own rows and no others.
+Plain Parquet that already stands in a table's place is its first part.
 Nothing is ever overwritten or deleted; `unused_folders` tells an operator what can go.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from keyloom.operators.frames import greatest_per_group, union_all
+from keyloom.operators.frames import not_overwritten, union_all
 from keyloom.sources import files
 
 log = logging.getLogger(__name__)
 
-# Stands in a table's precedence for the order in which its upserts were first published.
-LOAD_ORDER = "_load_order"
+DATA = "_data"
 
-# Upserts are folded together rather than let readers merge more than this many.
-MAX_UPSERTS = 32
+# The bookkeeping column with the number of the load that wrote a row; 0 for a row of no load.
+LOAD = "_load"
 
 # These columns hardly repeat within a file, so Parquet would build dictionaries only to discard them.
 _PARQUET_OPTIONS = {"compression": "zstd"} | {
@@ -36,106 +37,107 @@ _PARQUET_OPTIONS = {"compression": "zstd"} | {
 
 @dataclass(frozen=True)
 class Part:
-    """One write. `report` holds its row count under "rows", and any metrics the job asked for.
+    """One write, at the table's path followed by `folder`.
 
-    `begun_at` is the table's version when the write began. Only an upsert has a `load_order`.
+    `report` holds its row count under "rows", and any metrics the job asked for. `begun_at` is the table's
+    version when the write began. Readers of the table see neither the columns named in `notes`, nor the
+    rows of the `withdrawn` loads, which have been run again since they were merged into this part.
     """
 
-    name: str
     folder: str
-    file_format: str
     schema: str
-    partition_by: Sequence[str]
-    report: Mapping[str, object]
-    begun_at: int
-    load_order: int | None = None
+    name: str = ""
+    load: int = 0
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    report: Mapping[str, object] = field(default_factory=dict)
+    begun_at: int = 0
+    notes: Sequence[str] = ()
+    withdrawn: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
 class Version:
     """What a table consists of at one moment.
 
-    `folded` has the order of each upsert merged with others, and `rewritten` names the loads that the
-    table held when it was replaced as a whole.
+    `loads` has each named load's report, with its number under "load". Loads up to `blended_until` were
+    in the table when a rewrite mixed their rows with others. `upsert` has the arguments for `not_overwritten`.
     """
 
     number: int = 0
     parts: Sequence[Part] = ()
-    key: Sequence[str] = ()
-    precedence: Sequence[str] = ()
-    folded: Mapping[str, int] = field(default_factory=dict)
-    rewritten: Sequence[str] = ()
+    loads: Mapping[str, Mapping] = field(default_factory=dict)
+    blended_until: int = 0
+    upsert: Mapping[str, object] | None = None
 
-    @property
-    def loads(self) -> set[str]:
-        return {part.name for part in self.parts if part.name} | {*self.folded, *self.rewritten}
-
-    @property
-    def plain(self) -> list[Part]:
-        return [part for part in self.parts if part.load_order is None]
 
-    @property
-    def upserts(self) -> list[Part]:
-        return [part for part in self.parts if part.load_order is not None]
+def batch_name(stream: str, number: int) -> str:
+    """The load name of a stream's batch. Only the last can be replayed, so a table remembers no other."""
+    return f"{stream}#{number}"
 
 
 class Table:
     """A published table with one writer at a time.
 
-    Without a `key`, loads are appended. With one, they are upserts with one row per key: such a row
-    hides the appended rows of its key, and among upserts the greatest `precedence` counts. An upsert
-    therefore costs as much as its own rows, however large the table is.
+    Loads are appended. With a `key`, of which a load has each once, readers skip the rows that a greater
+    `precedence` has overwritten; with a `time` column as well, earlier versions of a key stay.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), precedence: Sequence[str] = (LOAD_ORDER,)
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), precedence: str = LOAD, time: str | None = None
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._key = list(key)
-        self._precedence = list(precedence)
+        self._upsert = {"key": list(key), "precedence": precedence, "time": time} if key else None
+        self._read_at: int | None = None
 
     def version(self) -> Version:
         """The latest version; number 0 if nothing was published yet."""
-        name = files.last_matching_name(self.spark, f"{self.path}/_versions/*.json")
-        if not name:
-            return Version()
-        fields = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}"))
+        beyond = 1
+        while files.exists(self.spark, self._list(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda each: not files.exists(self.spark, self._list(each)))
+        if not number:
+            found = [(place, self.spark.read.parquet(self.path + place)) for place in self._plain_places()[:1]]
+            return Version(parts=[Part(place, rows.schema.json()) for place, rows in found])
+        fields = json.loads(files.read_text(self.spark, self._list(number)))
         return Version(**{**fields, "parts": [Part(**part) for part in fields["parts"]]})
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return bool(self.version().parts)
 
     def loads(self) -> set[str]:
         """The names of all loads that the table holds: the lasting record of finished work."""
-        return self.version().loads
+        return set(self.version().loads)
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version, which later writes leave readable."""
+    def begin(self) -> Version:
+        """Note the latest version as the one that the next `publish` replaces. Reading does so too."""
         version = self.version()
+        self._read_at = version.number
+        return version
+
+    def read(self, keys: DataFrame | None = None, bookkeeping: bool = False) -> DataFrame:
+        """The rows of the latest version, or those of some `keys`; later writes leave them readable.
+
+        `bookkeeping` includes the columns whose names start with an underscore, such as `LOAD`.
+        """
+        version = self.begin()
         if not version.parts:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        if not version.upserts:
-            return self._concatenated(version.plain)
-        upserted = self._upserted(version.upserts)
-        winners = (upserted if len(version.upserts) == 1 else _winners(upserted, version)).drop(LOAD_ORDER)
-        if not version.plain:
-            return winners
-        untouched = self._concatenated(version.plain).join(upserted, list(version.key), "left_anti")
-        return union_all([winners, untouched], pad=True)
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of some keys in a table of upserts. Only those are merged, not the whole table."""
-        version = self.version()
-        wanted = self._upserted(version.upserts).join(keys, list(version.key), "left_semi")
-        return _winners(wanted, version).drop(LOAD_ORDER)
+        rows = self._rows(version.parts)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        added = [part.load for part in version.parts if part.load]
+        if version.upsert and added and len(version.parts) > 1:
+            rows = not_overwritten(rows, rows.where(F.col(LOAD) >= min(added)), **version.upsert)
+        return rows if bookkeeping else rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def read_part(self, *parts: Part) -> DataFrame:
-        """The rows of one part, published or not, or of several parts with the same layout."""
+        """The rows of one part as written, published or not, or of several parts with the same layout."""
         layout = parts[0]
         schema = StructType.fromJson(json.loads(layout.schema))
         reader = self.spark.read.format(layout.file_format).schema(schema)
-        rows = reader.load([f"{self.path}/data/{part.folder}" for part in parts])
+        rows = reader.load([self.path + part.folder for part in parts])
         if not layout.partition_by:
             return rows
         # Partition columns are never null, but Spark reads an empty one back as null.
@@ -150,10 +152,12 @@ class Table:
         rows_per_file: int = 0,
         file_format: str = "parquet",
         metrics: Sequence[Column] = (),
+        notes: Sequence[str] = (),
     ) -> Part:
         """Write rows without showing them to readers. A failed write raises and changes nothing."""
-        folder, begun_at = uuid4().hex, self.version().number
-        observation = Observation()
+        version, observation = self.version(), Observation()
+        load = version.loads[name]["load"] if name in version.loads else version.number + 1
+        folder = f"/{DATA}/{load}-{uuid4().hex}"
         writer = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics).write.format(file_format)
         if file_format == "parquet":
             writer = writer.options(**_PARQUET_OPTIONS)
@@ -161,41 +165,61 @@ class Table:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path}/data/{folder}")
-        part = Part(name, folder, file_format, rows.schema.json(), list(partition_by), observation.get, begun_at)
-        log.info("wrote %s %s: %s", self.path, name, part.report)
-        return part
-
-    def publish(self, *parts: Part) -> None:
-        """Make the table consist of exactly these staged parts. Unless named, they stand for the loads so far.
-
-        Raises `FileExistsError` if the table has changed since they were begun, rather than lose that change.
-        """
-        rewritten = [] if any(part.name for part in parts) else sorted(self.loads())
-        self._commit(Version(min(part.begun_at for part in parts), parts, rewritten=rewritten))
+        writer.save(self.path + folder)
+        layout = (file_format, list(partition_by))
+        return Part(folder, rows.schema.json(), name, load, *layout, observation.get, version.number, list(notes))
+
+    def stage_unless(
+        self, rows: DataFrame, refusal: str, name: str = "", metrics: Sequence[Column] = ()
+    ) -> tuple[Part, DataFrame | None]:
+        """Stage the rows whose `refusal` is null. The same write keeps the others' refusals, returned if any."""
+        is_refused = F.col(refusal).isNotNull()
+        both = self.stage(
+            rows.withColumn("refused", is_refused), name, ["refused"],
+            metrics=[*metrics, F.count_if(is_refused).alias("refused")],
+        )
+        report = {**both.report, "rows": both.report["rows"] - both.report["refused"]}
+        taken, refused = (
+            replace(both, folder=f"{both.folder}/refused={flag}", schema=kept.schema.json(), partition_by=[])
+            for flag, kept in (("false", rows.drop(refusal)), ("true", rows.select(refusal)))
+        )
+        files.make_folder(self.spark, self.path + taken.folder)
+        return replace(taken, report=report), self.read_part(refused) if report["refused"] else None
 
     def add(self, part: Part) -> None:
-        """Publish a staged load. One of the same name is swapped for it, and keeps its place in the order.
-
-        A load that a rewrite has taken in is left out: it would double its rows, and undo any erasure.
+        """Publish a staged load. It takes the place, and the rank, of the rows that its name had before."""
+        version = self.version()
+        parts, loads = version.parts, version.loads
+        if part.name in loads:
+            parts = [
+                old if old.name else replace(old, withdrawn=sorted({*old.withdrawn, part.load}))
+                for old in parts if old.name != part.name
+            ]
+        upsert = self._upsert or version.upsert
+        self._commit(replace(version, parts=[*parts, part], loads=_with_load(loads, part), upsert=upsert), part)
+
+    def publish(self, *parts: Part, keeps_loads: bool = False) -> None:
+        """Make the table consist of exactly these staged parts.
+
+        `keeps_loads` promises that `LOAD` still tells each load's rows from all others. Raises `FileExistsError`
+        if the table has changed since it was read, or else since the parts were begun, rather than lose that change.
         """
+        read_at, self._read_at = self._read_at, None
         version = self.version()
-        if part.name in version.rewritten:
-            log.warning("%s was rewritten since it took %s, so the rerun is not published", self.path, part.name)
-            return
-        if self._key:
-            orders = {**version.folded, **{old.name: old.load_order for old in version.upserts if old.name}}
-            part = replace(part, load_order=orders.get(part.name, version.number))
-            version = replace(version, key=self._key, precedence=self._precedence)
-        parts = [part if part.name and old.name == part.name else old for old in version.parts]
-        version = replace(version, parts=parts if part in parts else [*parts, part])
-        self._commit(self._fold(version) if len(version.upserts) > MAX_UPSERTS else version)
-
-    def replace(self, rows: DataFrame, **layout) -> DataFrame:
+        for part in parts:
+            version = replace(version, loads=_with_load(version.loads, part))
+        self._commit(replace(
+            version,
+            number=min(part.begun_at for part in parts) if read_at is None else read_at,
+            parts=[replace(part, load=0) for part in parts],
+            blended_until=version.blended_until if keeps_loads else version.number,
+        ), *parts)
+
+    def replace(self, rows: DataFrame, keeps_loads: bool = False, **layout) -> DataFrame:
         """Make the table hold exactly these rows, and return them as read from it."""
         part = self.stage(rows, **layout)
-        self.publish(part)
-        return self.read_part(part)
+        self.publish(part, keeps_loads=keeps_loads)
+        return self.read_part(part).drop(LOAD)
 
     def put(self, rows: DataFrame, name: str = "", **layout) -> Part:
         """Stage a load and add it."""
@@ -203,47 +227,75 @@ class Table:
         self.add(part)
         return part
 
+    def merge(self, newest: int | None = None, arrange: Callable | None = None, **layout) -> Part:
+        """Copy all parts, or the `newest` so many, into one, which `arrange` may sort.
+
+        Rows keep their load, so reruns work as before.
+        """
+        version = self.version()
+        split = len(version.parts) - (newest or len(version.parts))
+        merged = version.parts[split:]
+        rows = self._rows(merged)
+        if version.upsert:
+            if version.loads or not all(part.load for part in merged):
+                raise ValueError("only upserts without a name can be merged, since the overwritten rows are dropped")
+            rows = not_overwritten(rows, rows, **version.upsert)
+        part = replace(self.stage(arrange(rows) if arrange else rows, **layout), load=min(old.load for old in merged))
+        self._commit(replace(version, parts=[*version.parts[:split], part]), part)
+        return part
+
     def folders(self) -> list[str]:
-        """The data folders of the latest version, for tools that read plain files."""
-        return [f"{self.path}/data/{part.folder}" for part in self.version().parts]
+        """The data folders of the latest version."""
+        return [self.path + part.folder for part in self.version().parts]
 
     def unused_folders(self) -> list[str]:
-        """Data folders of earlier versions and failed writes, removable once no job is running."""
-        folders = {f"{self.path}/data/{name}" for name in files.matching_names(self.spark, f"{self.path}/data/*")}
-        return sorted(folders - set(self.folders()))
-
-    def _commit(self, version: Version) -> None:
+        """The data of earlier versions and failed writes, removable once no job is running."""
+        used = {"/".join(part.folder.split("/")[:3]) for part in self.version().parts}
+        places = [f"/{DATA}/{name}" for name in files.matching_names(self.spark, f"{self.path}/{DATA}/*")]
+        unused = {*places, *self._plain_places()} - used
+        if "" in unused:
+            unused |= {f"/{name}" for name in self._plain_names()}
+        return sorted(self.path + place for place in unused if place)
+
+    def _list(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _plain_names(self) -> list[str]:
+        return files.matching_names(self.spark, f"{self.path}/[!_.]*")
+
+    def _plain_places(self) -> list[str]:
+        """Where Parquet that other tools wrote stands: in the table's folder, or beside it as `.parquet`."""
+        found = {"": self._plain_names(), ".parquet": files.exists(self.spark, f"{self.path}.parquet")}
+        return [place for place, is_there in found.items() if is_there]
+
+    def _commit(self, version: Version, *new: Part) -> None:
         version = replace(version, number=version.number + 1)
-        name = f"{version.number:012d}.json"
-        files.create_text(self.spark, f"{self.path}/_versions", name, json.dumps(asdict(version)))
-
-    def _fold(self, version: Version) -> Version:
-        """Merge all upserts but the newest. The oldest is left alone while it outweighs the rest."""
-        oldest, *middle, newest = version.upserts
-        spare_oldest = oldest.report["rows"] > sum(part.report["rows"] for part in middle)
-        kept, merged = ([oldest], middle) if spare_oldest else ([], [oldest, *middle])
-        together = replace(self.stage(_winners(self._upserted(merged), version)), load_order=merged[-1].load_order)
-        folded = {**version.folded, **{part.name: part.load_order for part in merged if part.name}}
-        return replace(version, parts=[*version.plain, *kept, together, newest], folded=folded)
-
-    def _concatenated(self, parts: Sequence[Part]) -> DataFrame:
-        return union_all([self.read_part(*alike) for _, alike in groupby(parts, _scan_group)], pad=True)
-
-    def _upserted(self, upserts: Sequence[Part]) -> DataFrame:
-        return union_all(map(self._with_load_order, upserts), pad=True)
-
-    def _with_load_order(self, part: Part) -> DataFrame:
-        # Folded rows carry their own order, so that a rerun of an old load cannot overtake later ones.
-        rows = self.read_part(part)
-        return rows if LOAD_ORDER in rows.columns else rows.withColumn(LOAD_ORDER, F.lit(part.load_order))
-
-
-def _winners(upserted: DataFrame, version: Version) -> DataFrame:
-    """The row that counts for each key."""
-    others = [name for name in upserted.columns if name not in (*version.key, *version.precedence)]
-    return greatest_per_group(upserted, version.key, [*version.precedence, *others]).select(*upserted.columns)
-
-
-def _scan_group(part: Part) -> tuple:
-    """Parts that agree on this can be read in one scan; a partitioned part needs its own."""
-    return part.file_format, part.schema, part.folder if part.partition_by else None
+        files.create_text(self.spark, *self._list(version.number).rsplit("/", 1), json.dumps(asdict(version)))
+        for part in new:
+            log.info("published %s %s: %s", self.path, part.name, part.report)
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts with their `LOAD`. Loads of one layout share a scan, however many they are."""
+        scans = defaultdict(list)
+        for part in parts:
+            shares_scan = part.load and not part.partition_by
+            scans[part.file_format, part.schema, *part.withdrawn, "" if shares_scan else part.folder].append(part)
+
+        def scan(alike: list[Part]) -> DataFrame:
+            rows, first = self.read_part(*alike), alike[0]
+            if LOAD not in rows.columns:
+                folder = F.substring_index("_metadata.file_path", f"/{DATA}/", -1)
+                load = F.substring_index(folder, "-", 1) if first.load else F.lit(0)
+                rows = rows.withColumn(LOAD, load.cast("long"))
+            elif first.withdrawn:
+                rows = rows.where(~F.col(LOAD).isin(list(first.withdrawn)))
+            return rows.drop(*first.notes)
+
+        return union_all(map(scan, scans.values()), pad=True)
+
+
+def _with_load(loads: Mapping[str, Mapping], part: Part) -> Mapping[str, Mapping]:
+    if not part.name:
+        return loads
+    others = {name: load for name, load in loads.items() if name.partition("#")[0] != part.name.partition("#")[0]}
+    return others | {part.name: {**part.report, "load": part.load}}

@@ -56,5 +56,5 @@ def stream_hourly_feed_health(
         )
         table.publish(table.stage(hours, name))
 
-    run(changes, outputs, "feed-health", pace, add_changes)
+    run(changes, outputs, "feed-health", pace, table, add_changes)
     return contents(table, _SCHEMA)

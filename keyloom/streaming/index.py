@@ -8,8 +8,9 @@ from keyloom.operators.documents import attribute_rows, entries, with_id
 from keyloom.operators.frames import union_all
 from keyloom.operators.skew import lookup_join
 from keyloom.plans.loads.index import sighted_entries
-from keyloom.sources.inputs import Source
+from keyloom.sources.inputs import Source, without_erased
 from keyloom.sources.outputs import Outputs
+from keyloom.sources.scratch import materialize
 from keyloom.streaming.runner import Pace, StreamInputs, contents, run, with_novelty
 
 
@@ -25,7 +26,15 @@ def stream_index_load(
     fresh = with_novelty(sent, sent.columns).where("is_new")
     documents = with_id(entries(inputs.with_key_and_time(fresh, DAILY_VID), keep=["day"]))
     index = outputs.index()
-    run(documents, outputs, "stream-index", pace, lambda batch, name: index.put(batch, name, rows_per_file=BATCH_SIZE))
+
+    def append(batch: DataFrame, name: str) -> None:
+        if name in index.loads():
+            # Already published, but the state store only commits a batch that is read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            index.put(without_erased(batch, "phonenum", outputs.erased()), name, rows_per_file=BATCH_SIZE)
+
+    run(documents, outputs, "stream-index", pace, index, append)
     # Documents that batch loads put in the same index have no day.
     return contents(index, documents.schema).dropna(subset="day")
 
@@ -35,20 +44,24 @@ def stream_new_values(
 ) -> DataFrame:
     """Append each account value that the index lacks for its subscriber, once, when it first arrives.
 
-    The index enters the stream's state once, with the first batch, instead of being joined to every batch.
+    The stream's state holds only values of the feed. Those that a batch is the first to bring are looked up
+    in the index, which is scanned but not shuffled as long as they are few enough to broadcast.
     """
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
-    snapshot = outputs.table("_streams/new-values-start")
-    if not snapshot.exists():
-        snapshot.replace(inputs.index().where(F.col("attriname").isin(*DAILY_VID.labels.values())).select(*ENTRY))
-    indexed = spark.readStream.schema(", ".join(f"{name} string" for name in ENTRY)).parquet(*snapshot.folders())
-
-    # Only a sighting has a date.
-    both = sighted_entries(inputs, [DAILY_VID]).unionByName(indexed, allowMissingColumns=True)
-    states = with_novelty(both, ENTRY, F.min("date").alias("date"), F.bool_or(F.col("date").isNull()).alias("indexed"))
-    fresh = states.where(F.col("is_new") & ~F.col("indexed")).select(*ENTRY, "date")
-    table = outputs.table("new_values")
-    run(fresh, outputs, "new-values", pace, table.put)
+    indexed = inputs.index().where(F.col("attriname").isin(*DAILY_VID.labels.values())).select(*ENTRY)
+    states = with_novelty(sighted_entries(inputs, [DAILY_VID]), ENTRY, F.min("date").alias("date"))
+    fresh, table = states.where("is_new").select(*ENTRY, "date"), outputs.table("new_values")
+
+    def append(batch: DataFrame, name: str) -> None:
+        # Once cached, the batch has a known size.
+        batch.cache().count()
+        try:
+            known = indexed.join(batch, list(ENTRY), "left_semi").distinct()
+            table.put(batch.join(known, list(ENTRY), "left_anti"), name)
+        finally:
+            batch.unpersist()
+
+    run(fresh, outputs, "new-values", pace, table, append)
     return contents(table, fresh.schema)
 
 
@@ -61,7 +74,7 @@ def stream_standing_lookups(
     """
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
     terms = inputs.terms("exact").select("term_id", *VALUE)
-    table = outputs.table("standing_hits")
+    asked, table = materialize(terms.select(*VALUE).distinct()), outputs.table("standing_hits")
     totals = [
         F.sum("hit_count").alias("hit_count"),
         F.min("first_time").alias("first_time"),
@@ -71,7 +84,8 @@ def stream_standing_lookups(
     def add_hits(batch: DataFrame, name: str) -> None:
         if name in table.loads():
             return
-        hits = lookup_join(terms, batch.groupBy(*VALUE).agg(*totals), VALUE).drop(*VALUE)
+        wanted = batch.join(asked, list(VALUE), "left_semi")
+        hits = lookup_join(terms, wanted.groupBy(*VALUE).agg(*totals), VALUE).drop(*VALUE)
         if table.exists():
             hits = hits.unionByName(table.read()).groupBy("term_id").agg(*totals)
         table.publish(table.stage(hits, name))
@@ -79,5 +93,5 @@ def stream_standing_lookups(
     sightings = sighted_entries(inputs, INDEXED_FEEDS).selectExpr(
         *VALUE, "1L AS hit_count", "date AS first_time", "date AS last_time"
     )
-    run(sightings, outputs, "standing-lookups", pace, add_hits)
+    run(sightings, outputs, "standing-lookups", pace, table, add_hits)
     return contents(table, "term_id bigint, hit_count bigint, first_time bigint, last_time bigint")

@@ -29,7 +29,7 @@ def stream_profile_upsert(
         *[latest(name)["value"].alias(name) for name in ACCOUNT_FIELDS], F.max("ts").alias("last_time")
     )
     table = outputs.table("account_profiles", key=["row_key"])
-    run(accounts, outputs, "account-profiles", pace, lambda batch, _: table.put(batch))
+    run(accounts, outputs, "account-profiles", pace, table, lambda batch, _: table.put(batch))
     return contents(table, accounts.schema)
 
 
@@ -53,12 +53,12 @@ def stream_sim_changes(
             return
         # Once cached, the batch has a known size, so that a few keys are looked up without shuffling the table.
         if sims.cache().count():
-            both = sims.unionByName(table.read_keys(sims.select("row_key")))
+            both = sims.unionByName(table.read(keys=sims.select("row_key")))
             each = "stack(2, current_imsi, current_seen, previous_imsi, previous_seen) AS (imsi, seen)"
             table.put(_latest_two(having(both.selectExpr("row_key", each), "imsi")))
         sims.unpersist()
 
-    run(reports.where(~is_blank(F.col("imsi"))), outputs, "latest-sims", pace, merge)
+    run(reports.where(~is_blank(F.col("imsi"))), outputs, "latest-sims", pace, table, merge)
     return contents(table, _SIMS_SCHEMA).dropna(subset="previous_imsi")
 
 
@@ -80,7 +80,8 @@ def stream_feed_match(
         latest(trim("imei"), order=["time"])["value"].alias("imei"),
     )
     table = outputs.table("feed_matches", key=["row_key", "hour_start"])
-    run(hours.where(F.col("account_rows") > 0), outputs, "feed-matches", pace, lambda batch, _: table.put(batch))
+    active = hours.where(F.col("account_rows") > 0)
+    run(active, outputs, "feed-matches", pace, table, lambda batch, _: table.put(batch))
     return contents(table, hours.schema)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from keyloom.sources import files
 from keyloom.sources.inputs import CATALOG, Inputs, Source
 from keyloom.sources.outputs import Outputs
 from keyloom.sources.scratch import is_local, small_table
-from keyloom.sources.table import Table
+from keyloom.sources.table import Table, batch_name
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -27,6 +28,9 @@ _SETTINGS = {
 # A backlog is taken in steps of this much of each feed, so that a stop does not lose all progress.
 _BYTES_PER_BATCH = 256 << 30
 
+# Once a stream's table has more parts than this, the small ones at its end are copied into one.
+_MOST_PARTS = 24
+
 _SLOTS = "array<struct<slot: int, state: string, carrier: struct<mcc: string, mnc: string, roaming: boolean>>>"
 
 
@@ -76,12 +80,19 @@ def with_novelty(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return stamped.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("is_new"), *aggregates)
 
 
-def run(stream: DataFrame, outputs: Outputs, name: str, pace: Pace, write: Callable[[DataFrame, str], object]) -> None:
-    """Hand `write` the changed rows of each batch, and a name for the batch that a replay repeats."""
+def run(
+    stream: DataFrame, outputs: Outputs, name: str, pace: Pace, table: Table, write: Callable[[DataFrame, str], object]
+) -> None:
+    """Hand `write` the changed rows of each batch for `table`, and a name for the batch that a replay repeats."""
     spark = stream.sparkSession
+
+    def take(batch: DataFrame, number: int) -> None:
+        write(batch, batch_name(name, number))
+        merge_small_parts(table)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_no: write(batch, f"{name}-{batch_no}"))
+        .foreachBatch(take)
         .option("checkpointLocation", outputs.path(f"_streams/{name}"))
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
     )
@@ -97,6 +108,19 @@ def run(stream: DataFrame, outputs: Outputs, name: str, pace: Pace, write: Calla
         query.stop()
 
 
+def merge_small_parts(table: Table) -> None:
+    """Keep a table's list of parts short, without changing what it holds.
+
+    An older part is copied along only if those after it have as many rows, so a row is copied ever more rarely.
+    """
+    parts = table.version().parts
+    if len(parts) > _MOST_PARTS:
+        sizes = [part.report["rows"] for part in takewhile(lambda part: part.load, reversed(parts))]
+        newest = max((no + 1 for no, size in enumerate(sizes) if size <= sum(sizes[:no])), default=0)
+        if newest > 1:
+            table.merge(newest)
+
+
 def contents(table: Table, schema: StructType | str) -> DataFrame:
     """The given columns of what a stream has written, which is nothing if no file has arrived yet."""
     nothing = small_table(table.spark, [], schema)

@@ -10,7 +10,7 @@ def test_every_row_is_sent_once_in_full_batches_and_none_is_empty(spark, tmp_pat
     def send(batch: list[dict]) -> None:
         (tmp_path / uuid4().hex).write_text(json.dumps([row["id"] for row in batch]))
 
-    assert deliver(spark.range(0, 100, 1, 4).where("id < 32"), send, batch_size=10) == 32
+    assert deliver(spark.range(0, 100, 1, 4).where("id < 32"), send, batch_size=10) == (32, 4)
     batches = sorted(json.loads(path.read_text()) for path in tmp_path.iterdir())
     assert [len(batch) for batch in batches] == [10, 10, 5, 7]
     assert sum(batches, []) == list(range(32))
@@ -20,6 +20,6 @@ def test_a_refused_batch_fails_the_delivery(spark):
     def refuse(batch: list[dict]) -> None:
         raise ConnectionError("the store is down")
 
-    assert deliver(spark.range(0), refuse) == 0
+    assert deliver(spark.range(0), refuse) == (0, 0)
     with pytest.raises(Exception, match="the store is down"):
         deliver(spark.range(5), refuse)

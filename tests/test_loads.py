@@ -45,7 +45,8 @@ def test_index_reruns_add_nothing_and_leave_other_loads_alone(spark, small_data,
     loads[0]()
     loads[1]()
     assert bag(published(spark, out, "index_store")) == first + second + third
-    reports = [part.report["rows"] for part in Outputs(spark, out).index().version().parts]
+    written = Outputs(spark, out).index().version().loads
+    reports = [written[name]["rows"] for name in (f"daily-{EARLIER}", "backfill", f"daily-{DAY}")]
     assert reports == [first.total(), second.total(), third.total()]
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from keyloom import jobs
+from keyloom.model import DAILY_FEEDS, HISTORY
 from tests.support import as_on_a_cluster, plans_run
 
 
@@ -50,7 +51,6 @@ def test_top_rows_are_limited_before_the_shuffle(spark, odd_data, job):
 
 @pytest.mark.parametrize("job, table", [
     (jobs.backfill_account_load, "raw_usernames"),
-    (jobs.daily_profile_load, "daily_vid"),
     (jobs.account_device_as_of, "daily_hardware"),
     (jobs.device_history, "daily_hardware"),
     (jobs.hot_keys, "daily_vid"),
@@ -58,3 +58,26 @@ def test_top_rows_are_limited_before_the_shuffle(spark, odd_data, job):
 def test_large_inputs_are_scanned_once(spark, small_data, job, table):
     with as_on_a_cluster(spark):
         assert len(scans(plans_of(spark, job, small_data), table)) == 1
+
+
+@pytest.mark.parametrize("job, tables, most", [
+    (jobs.daily_profile_load, [feed.table for feed in DAILY_FEEDS], 1),
+    (jobs.daily_run, [feed.table for feed in DAILY_FEEDS], 3),
+    (jobs.backfill_run, [feed.table for feed in HISTORY], 3),
+    (jobs.key_erasure, ["index_store", "cell_store"], 3),
+    (jobs.row_key_repair, ["cell_store"], 4),
+])
+def test_scans_of_tables_with_bad_numbers_and_hot_keys(spark, odd_data, job, tables, most):
+    with as_on_a_cluster(spark):
+        plans = plans_of(spark, job, odd_data)
+    assert all(1 <= len(scans(plans, table)) <= most for table in tables)
+
+
+def test_only_the_cells_of_hits_reach_the_profile_aggregate(spark, small_data):
+    tree = plans_of(spark, jobs.lookup_with_profile, small_data)[-1].split("== Initial Plan ==")[0]
+    assert re.search(r"(?s)SortAggregate.*SortAggregate.*Join LeftSemi", tree)
+
+
+def test_only_values_that_are_asked_for_reach_the_standing_aggregate(spark, small_data):
+    trees = [plan.split("\n\n")[0] for plan in plans_of(spark, jobs.stream_standing_lookups, small_data)]
+    assert any(re.search(r"(?s)HashAggregate.*HashAggregate.*Join LeftSemi", tree) for tree in trees)

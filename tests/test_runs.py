@@ -122,7 +122,7 @@ def test_a_backfill_that_stopped_ends_like_a_clean_one(spark, small_data, out):
 
 
 def test_catching_up_skips_finished_days_and_redoes_an_unfinished_one(spark, small_data, out):
-    assert main(["catch-up", "--source", small_data, "--out", out, "--max-days", "2"]) == 0
+    assert main(["catch-up", "--devices-only", "--source", small_data, "--out", out, "--max-days", "2"]) == 0
     assert Table(spark, f"{out}/device_profiles").loads() == {"daily-20180521", "daily-20180522"}
     with stop_before_publishing("device_profiles", after=1):
         catch_up(spark, small_data, out)

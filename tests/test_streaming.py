@@ -75,7 +75,7 @@ def test_a_batch_writes_only_the_keys_that_it_changes(spark, tmp_path, out):
     assert rows_of(published(spark, out, "account_profiles").select("row_key", "qq", "wx", "last_time")) == [
         (key(1), "new", "first", 9), (key(2), "other", None, 1)
     ]
-    assert spark.read.parquet(f"{out}/account_profiles/data/*").count() == 3
+    assert spark.read.parquet(f"{out}/account_profiles/_data/*").count() == 3
 
 
 def test_streamed_documents_join_those_of_batch_loads(spark, small_data, out):

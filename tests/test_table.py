@@ -3,9 +3,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.sources import files, scratch, table
+from keyloom.sources import files, scratch
 from keyloom.sources.scratch import small_table
-from keyloom.sources.table import Table
+from keyloom.sources.table import Table, batch_name
+from keyloom.streaming import runner
 from tests.support import rows_of
 
 
@@ -31,26 +32,55 @@ def test_later_loads_win_and_a_rerun_keeps_its_place(spark, out, rows):
     assert rows_of(Table(spark, out).read()) == [("a", 2), ("b", 9)]
 
 
-def test_folding_keeps_the_rows_and_the_record_of_loads(spark, out, rows, monkeypatch):
-    monkeypatch.setattr(table, "MAX_UPSERTS", 3)
+@pytest.mark.parametrize("later_loads", [1, 40])
+def test_a_corrected_rerun_gives_the_same_table_after_any_number_of_loads(spark, out, rows, later_loads):
     target = Table(spark, out, key=["k"])
-    expected = {}
-    for no, keys in enumerate(["abcde", "a", "b", "af", "fgh", "ci", "a"]):
-        expected |= dict.fromkeys(keys, -no)
-        target.put(rows(*[(key, -no) for key in keys]), f"load{no}")
-        assert len(target.version().parts) <= 3
-        assert rows_of(target.read()) == sorted(expected.items())
-    assert target.loads() == {f"load{no}" for no in range(7)}
+    target.put(rows(("uncovered", 1)), "earlier")
+    target.put(rows(("corrected", 0), ("bogus", 0), ("uncovered", 0), ("overwritten", 0)), "day")
+    for no in range(later_loads):
+        target.put(rows(("overwritten", 3)), f"later{no}")
+    target.put(rows(("corrected", 2), ("overwritten", 2)), "day")
+    assert rows_of(target.read()) == [("corrected", 2), ("overwritten", 3), ("uncovered", 1)]
 
 
-def test_a_rerun_of_a_folded_load_does_not_overtake_later_ones(spark, out, rows, monkeypatch):
-    monkeypatch.setattr(table, "MAX_UPSERTS", 2)
-    target = Table(spark, out, key=["k"])
-    for no, key in enumerate("aab"):
-        target.put(rows((key, -no)), f"load{no}")
-    assert "load0" in target.version().folded
-    target.put(rows(("a", 0)), "load0")
-    assert rows_of(target.read()) == [("a", -1), ("b", -2)]
+def test_a_rerun_swaps_its_rows_after_they_were_merged_with_others(spark, out, rows):
+    target = Table(spark, out)
+    target.put(rows(("a", 1), ("same", 1)), "first")
+    target.put(rows(("same", 1)), "second")
+    for value in (2, 3):
+        target.merge()
+        target.put(rows(("a", value)), "first")
+        assert rows_of(target.read()) == [("a", value), ("same", 1)]
+
+
+@pytest.mark.parametrize("key", [(), ("k",)], ids=["appends", "upserts"])
+def test_many_batches_leave_a_short_list_of_parts(spark, out, rows, monkeypatch, key):
+    monkeypatch.setattr(runner, "_MOST_PARTS", 4)
+    target, batches = Table(spark, out, key), [(f"k{no % 7}", no) for no in range(20)]
+    for no, row in enumerate(batches):
+        for _ in range(2 if no % 4 == 0 else 1):
+            target.put(rows(row), "" if key else batch_name("stream", no))
+            runner.merge_small_parts(target)
+    assert len(target.version().parts) <= 4 and len(target.loads()) <= 1
+    assert rows_of(target.read()) == sorted(dict(batches).items() if key else batches)
+
+
+def test_a_timed_upsert_keeps_the_versions_below_it(spark, out, rows):
+    target = Table(spark, out, key=["k"], time="v")
+    target.replace(rows(("a", 1), ("a", 5), ("a", 9)))
+    target.put(rows(("a", 5)))
+    assert rows_of(target.read()) == [("a", 1), ("a", 5)]
+
+
+@pytest.mark.parametrize("place, partition_by", [("", []), ("", ["k"]), (".parquet", [])])
+def test_plain_parquet_in_a_tables_place_is_its_first_part(spark, out, rows, place, partition_by):
+    rows(("a", 1)).write.partitionBy(*partition_by).parquet(out + place)
+    target = Table(spark, out)
+    target.put(rows(("b", 2)), "load")
+    assert rows_of(target.read().select("k", "v")) == [("a", 1), ("b", 2)]
+    assert target.unused_folders() == []
+    target.replace(target.read())
+    assert [folder for folder in target.unused_folders() if "/_data/" not in folder and folder != out]
 
 
 def test_an_upsert_leaves_all_versions_of_other_keys(spark, out, rows):
@@ -105,6 +135,16 @@ def test_a_rewrite_does_not_discard_a_load_that_arrived_meanwhile(spark, out, ro
     assert rows_of(Table(spark, out).read()) == [("b", 2)]
 
 
+def test_a_rewrite_fails_if_a_load_arrived_after_its_read(spark, out, rows):
+    target = Table(spark, out)
+    target.put(rows(("a", 1)))
+    before = target.read()
+    target.put(rows(("b", 2)), "meanwhile")
+    with pytest.raises(FileExistsError):
+        target.replace(before)
+    assert rows_of(target.read()) == [("a", 1), ("b", 2)]
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, rows):
     stored, count = scratch.materialize_counted(rows(("a", 1), ("b", 2)), F.col("v") > 1)
     assert count == 1

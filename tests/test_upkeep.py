@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from tests.tables import DAY, DAY_START, bare, cell, document, key
 def test_expiring_again_changes_nothing_and_the_input_is_untouched(spark, odd_data, out, job, store):
     before = Path(odd_data, f"{store}.parquet").read_bytes()
     once = bag(job(spark, odd_data, out))
-    assert bag(published(spark, out, store)) == once
+    assert bag(published(spark, out, store)) == Counter(row[:5] for row in once.elements())
     assert bag(job(spark, overlay(odd_data, out, store), out)) == once
     assert Path(odd_data, f"{store}.parquet").read_bytes() == before
 
@@ -34,7 +35,7 @@ def test_repair_moves_affected_subscribers_and_leaves_the_rest(spark, make_sourc
     ])
     jobs.row_key_repair(spark, source, out)
     repaired = [(key(1), "s_vid", "phonenum", key(1), 3), (key(1), "s_vid", "qq", "new", 2)]
-    rewritten = published(spark, out, "cell_store").drop("source_key")
+    rewritten = published(spark, out, "cell_store")
     assert rows_of(rewritten) == repaired + [tuple(version.values()) for version in untouched]
     assert jobs.row_key_repair(spark, out).isEmpty()
 
@@ -97,10 +98,10 @@ def test_a_restart_finishes_a_half_done_erasure_and_keeps_its_receipt(spark, era
 
 
 def test_an_erasure_that_left_rows_behind_is_not_published(spark, erasable, out, monkeypatch):
-    def removing_nothing(rows, numbers, on, how):
-        return rows if how == "left_anti" else rows.join(numbers, on, how)
+    def removing_nothing(_, numbers, on):
+        return lambda rows, how: rows if how == "left_anti" else rows.join(numbers, on, how)
 
-    monkeypatch.setattr(erasure, "lookup_join", removing_nothing)
+    monkeypatch.setattr(erasure, "lookup_joiner", removing_nothing)
     with pytest.raises(erasure.IncompleteErasure):
         jobs.key_erasure(spark, erasable, out)
     assert not list(Path(out).glob("*/_versions"))
