@@ -3,12 +3,10 @@ WITH published AS (
     UNION ALL BY NAME SELECT * EXCLUDE (row_key, time, ts, updatetime, outcome) FROM history_rows
 ),
 measured AS (
-    SELECT source_table, day, phonenum,
-           list_filter(list_value(*COLUMNS(* EXCLUDE (source_table, day))), lambda text: text IS NOT NULL) AS texts
-    FROM published
+    SELECT source_table, day, phonenum, list_value(*COLUMNS(* EXCLUDE (source_table, day))) AS texts FROM published
 )
 SELECT source_table, day, count(*) AS row_count, count(DISTINCT phonenum) AS spelling_count,
-       sum(len(texts))::BIGINT AS value_count,
+       sum(list_count(texts))::BIGINT AS value_count,
        coalesce(sum(list_sum(list_transform(texts, lambda text: strlen(text)))), 0)::BIGINT AS value_bytes
 FROM measured
 GROUP BY ALL
