@@ -30,9 +30,8 @@ from keyloom.llm.arrays import (
 )
 from keyloom.llm.crf import forward_backward
 from keyloom.llm.frames import WIDE_CHUNK_BYTES, chunks, with_computed
-from keyloom.llm.training import sample_texts
+from keyloom.llm.training import draw_by, sample_texts
 from keyloom.llm.words import Words, code_points, split_words
-from keyloom.operators.skew import top_per_group
 
 UNDETERMINED = "und"
 
@@ -57,19 +56,21 @@ class LanguageTagger(NamedTuple):
 def fit_language_tagger(
     docs: DataFrame,
     documents_per_language: int = 500,
-    max_documents: int = 50_000,
+    max_languages: int = 100,
     max_bytes: int = 6 << 20,
     steps: int = 400,
 ) -> LanguageTagger:
     """Learn from a sample of rows (doc_id, text, lang), drawn by the hash of the id.
 
-    The sample has at most `documents_per_language` whole texts of each language, and at most
-    `max_documents` and `max_bytes` in all. Rows without an id or a language are left out, and a repeated
+    The sample has about `documents_per_language` whole texts of each of the `max_languages` most frequent
+    languages, and at most `max_bytes` in all. Rows without an id or a language are left out, and a repeated
     row counts once. From no words at all comes a tagger that knows no language.
     """
-    labelled = docs.select("doc_id", "lang").dropna().distinct()
-    ranked = top_per_group(labelled, ["lang"], [F.xxhash64("doc_id"), "doc_id"], documents_per_language)
-    chosen = ranked.orderBy("rank", "lang").limit(max_documents)
+    labelled = docs.select("doc_id", "lang").dropna()
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size"))
+    sized = labelled.join(F.broadcast(sizes.orderBy(F.desc("size"), "lang").limit(max_languages)), "lang")
+    drawn = sized.where(draw_by("doc_id") * F.col("size") < documents_per_language).distinct()
+    chosen = drawn.orderBy(draw_by("doc_id"), "lang").limit(2 * documents_per_language * max_languages)
     texts, labels = sample_texts(docs, chosen.withColumn("label", F.col("lang").cast("string")), ["lang"], max_bytes)
 
     words = split_words(texts)

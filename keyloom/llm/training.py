@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.frames import stage, whole_text
@@ -16,9 +16,14 @@ def usable_labels(labels: DataFrame, key: str = "doc_id") -> DataFrame:
     return labels.where(F.col(key).isNotNull() & label.isin(0, 1)).select(key, label.alias("label"))
 
 
+def draw_by(*columns: str) -> Column:
+    """A number from 0 up to 1 that looks random, but depends only on the columns' values."""
+    return F.xxhash64(*columns).bitwiseAND((1 << 53) - 1) / (1 << 53)
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct rows, drawn by their hash and so the same for any partitioning."""
-    draw = F.xxhash64(*rows.columns).bitwiseAND((1 << 53) - 1) / (1 << 53)
+    draw = draw_by(*rows.columns)
     distinct = rows.agg(F.approx_count_distinct(draw)).first()[0]
     # Tasks first thin their rows, so that about twice the sample is shuffled, however many there are.
     return rows.where(draw * distinct <= 2 * max_rows + 100).distinct().orderBy(draw).limit(max_rows)
