@@ -24,6 +24,7 @@ REQUEST = "asker long, shard long, keys array<long>"
 
 _BITS_PER_PROBE = 5
 _MAX_SHARD_WORDS = 1 << 16
+_SHARDS_PER_FETCH = 64
 _MAX_LEVEL = 63
 
 
@@ -92,8 +93,10 @@ class LogFrequencyFilter:
     def to_array(self) -> np.ndarray:
         """The whole filter for `read_levels`; check `size_in_bytes` first."""
         bits = np.zeros((self.shards, self.shard_words), np.int64)
-        for batch in self.table.toArrow().to_batches():
-            bits[batch["shard"].to_numpy()] = from_lists(batch["bits"])[0].reshape(-1, self.shard_words)
+        for first in range(0, self.shards, _SHARDS_PER_FETCH):
+            fetched = self.table.where(F.col("shard").between(first, first + _SHARDS_PER_FETCH - 1))
+            for batch in fetched.toArrow().to_batches():
+                bits[batch["shard"].to_numpy()] = from_lists(batch["bits"])[0].reshape(-1, self.shard_words)
         return bits.view(np.uint64)
 
     def answer(self, requests: DataFrame) -> DataFrame:

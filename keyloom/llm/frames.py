@@ -1,7 +1,6 @@
-"""How the operators meet Spark: Arrow batches of bounded size, staged tables, and a shuffle of small records."""
+"""How the operators meet Spark: Arrow batches of bounded size, staged tables, and joins."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from uuid import uuid4
 
 import numpy as np
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyloom.llm.arrays import from_lists, run_bounds, scaled, to_lists
 from keyloom.llm.words import to_bytes
 from keyloom.sources.scratch import materialize_counted
 
@@ -23,8 +21,6 @@ CHUNK_ROWS = 1 << 12
 WIDE_CHUNK_BYTES = 1 << 22
 
 _MAX_BROADCAST_ROWS = 1 << 20
-_RECORDS_PER_BUCKET = 1 << 20
-_BUCKETS_PER_PARTITION = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -120,41 +116,3 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     """
     name = unused_name()
     return rows.join(summary.withColumnRenamed(key, name), F.bitwise_not(key) == F.bitwise_not(name), how).drop(name)
-
-
-def reduce_by_hash(
-    docs: DataFrame,
-    emit: Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]],
-    fields: Mapping[str, str],
-    reduce: Callable[..., pa.Table],
-    schema: str,
-    expected_records: float,
-) -> DataFrame:
-    """Bring records with equal hashes together, where there is about one record per word of the corpus.
-
-    For a chunk of `docs`, `emit` gives sorted, distinct hashes and one array per field. `reduce` gets the
-    fields of one bucket: a range of hashes with about a million records, of which no hash has more than
-    one per chunk. A chunk's records for a bucket travel as one row of arrays, not as a row each.
-    """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(_BUCKETS_PER_PARTITION * partitions, math.ceil(expected_records / _RECORDS_PER_BUCKET))
-    names = list(fields)
-
-    def pack(batches):
-        for chunk in in_chunks(batches, WIDE_CHUNK_BYTES):
-            hashes, columns = emit(chunk)
-            bucket = scaled(hashes, buckets)
-            runs = run_bounds(bucket)
-            arrays = [to_lists(column, runs) for column in columns]
-            yield pa.record_batch([bucket[runs[:-1]], *arrays], ["bucket", *names])
-
-    def unpack(rows):
-        return reduce(*(from_lists(rows[name])[0] for name in names))
-
-    layout = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in fields.items())])
-    return docs.mapInArrow(pack, layout).groupBy("bucket").applyInArrow(unpack, schema)
-
-
-def estimated_words(docs: DataFrame) -> float:
-    """About how many words a table's texts have, going by their bytes."""
-    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6

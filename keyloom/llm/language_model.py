@@ -34,16 +34,8 @@ from keyloom.llm.arrays import (
     unique_with_examples,
 )
 from keyloom.llm.bloom import REQUEST, LogFrequencyFilter, count_of, level_of, read_levels, requests_for
-from keyloom.llm.frames import (
-    WIDE_CHUNK_BYTES,
-    estimated_words,
-    in_chunks,
-    reduce_by_hash,
-    stage,
-    stage_counted,
-    whole_text,
-    with_computed,
-)
+from keyloom.llm.exchange import estimated_words, reduce_by_hash
+from keyloom.llm.frames import WIDE_CHUNK_BYTES, in_chunks, stage, stage_counted, whole_text, with_computed
 from keyloom.llm.words import split_words
 from keyloom.operators.frames import union_all
 
@@ -155,12 +147,16 @@ def _token_counts(texts: DataFrame) -> DataFrame:
         keys, counts = np.unique(tokens.hashes[tokens.places > 0], return_counts=True)
         return keys, (keys, counts)
 
-    def add_up(keys, counts):
+    def merge(keys, counts):
         order, runs = grouped(keys)
-        return pa.table({"key": keys[order[runs[:-1]]], "count": sums(counts[order], runs)})
+        keys = keys[order[runs[:-1]]]
+        return keys, (keys, sums(counts[order], runs))
+
+    def report(*records):
+        return pa.record_batch(list(merge(*records)[1]), ["key", "count"])
 
     fields = {"keys": "long", "counts": "long"}
-    return reduce_by_hash(texts, emit, fields, add_up, "key long, count long", estimated_words(texts))
+    return reduce_by_hash(texts, fields, emit, merge, report, "key long, count long", estimated_words(texts))
 
 
 def _repeated_ngrams(texts: DataFrame, length: int, token_count: int) -> DataFrame:
@@ -169,21 +165,22 @@ def _repeated_ngrams(texts: DataFrame, length: int, token_count: int) -> DataFra
     def emit(chunk):
         tokens = _Tokens(chunk["text"])
         ends = np.flatnonzero(tokens.places >= length - 1)
-        contexts, lasts = tokens.ngrams(length - 1)[ends - 1], tokens.hashes[ends].astype(np.uint32)
-        keys = chain(contexts, lasts)
+        occurrences = tokens.ngrams(length - 1)[ends - 1], tokens.hashes[ends].astype(np.uint32), np.ones(len(ends))
+        keys, (contexts, lasts, counts) = merge(*occurrences)
+        return keys, (contexts, lasts, counts.astype(np.int32))
+
+    def merge(contexts, lasts, counts):
+        keys = chain(contexts.view(np.uint64), lasts.view(np.uint32))
         order, runs = grouped(keys)
         first = order[runs[:-1]]
-        return keys[first], (contexts[first], lasts[first], np.diff(runs).astype(np.int32))
+        return keys[first], (contexts[first], lasts[first], sums(counts[order].astype(np.int64), runs))
 
-    def add_up(contexts, lasts, counts):
-        keys = chain(contexts.view(np.uint64), lasts.view(np.uint32)).view(np.int64)
-        order, runs = grouped(keys)
-        totals = sums(counts[order].astype(np.int64), runs)
-        first = order[runs[:-1][totals > 1]]
-        return pa.table({"key": keys[first], "context": contexts[first], "count": totals[totals > 1]})
+    def report(*records):
+        keys, (contexts, _, counts) = merge(*records)
+        return pa.record_batch({"key": keys.view(np.int64), "context": contexts, "count": counts}).filter(counts > 1)
 
     fields = {"contexts": "long", "lasts": "int", "counts": "int"}
-    return reduce_by_hash(texts, emit, fields, add_up, "key long, context long, count long", token_count)
+    return reduce_by_hash(texts, fields, emit, merge, report, "key long, context long, count long", token_count)
 
 
 def _discounted(repeated: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ from keyloom.llm.arrays import (
     to_lists,
     window_hashes,
 )
-from keyloom.llm.frames import estimated_words, reduce_by_hash, stage_counted, unused_name, whole_text, with_computed
+from keyloom.llm.exchange import estimated_words, reduce_by_hash
+from keyloom.llm.frames import stage_counted, unused_name, whole_text, with_computed
 from keyloom.llm.words import Words, split_words
 
 # Perfect difference sets by period: the sparsest covers that there are.
@@ -133,12 +134,17 @@ def _places(texts: DataFrame, find: Callable, expected: float, repeated: bool) -
             hashes, sent = scattered, np.argsort(scattered)
         return hashes[sent], (hashes[sent], rows[sent], places[sent], is_known[sent])
 
-    def judge(hashes, rows, places, is_known):
+    def merge(hashes, rows, places, is_known):
+        order, runs = grouped(hashes)
+        first = order[runs[:-1]]
+        return hashes[first], (hashes[first], rows[first], places[first], is_known[first] | (np.diff(runs) > 1))
+
+    def report(hashes, rows, places, is_known):
         wanted = (is_known | (frequencies(hashes) > 1)) == repeated
-        return pa.table({"row": rows[wanted], "place": places[wanted]})
+        return pa.record_batch({"row": rows[wanted], "place": places[wanted]})
 
     fields = {"hashes": "long", "rows": "long", "places": "int", "is_known": "boolean"}
-    found = reduce_by_hash(texts, emit, fields, judge, "row long, place int", expected)
+    found = reduce_by_hash(texts, fields, emit, merge, report, "row long, place int", expected, reports_early=repeated)
     # A set, because repeated rows share their identity and would each add the same places.
     return stage_counted(found.groupBy("row").agg(F.collect_set("place").alias("places")), F.size("places"))
 

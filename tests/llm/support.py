@@ -3,16 +3,19 @@
 import random
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import keyloom.llm
+from keyloom.llm import exchange
 from keyloom.sources.scratch import small_table
+from tests.support import settings
 
 # Deliberately awkward texts: absent, blank, oddly spaced, in other scripts, and one very long word.
 ODD_TEXTS = [
@@ -20,6 +23,7 @@ ODD_TEXTS = [
     "123 456 !!!", "nul\x00byte nul\x00", "same\nsame\n\n\n \n \nsame\r\nsame ", "x" * 70_000, "again " * 3000,
 ]
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -41,8 +45,15 @@ def with_clashes(rows: DataFrame, names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in [*names.split(), "odd.name"]})
 
 
+@contextmanager
+def overflowing_buckets(spark: SparkSession) -> Iterator[None]:
+    """Make batches and buckets so small that tasks have to merge records while they arrive."""
+    with patch.object(exchange, "_MOST_RECORDS_HELD", 5), settings(spark, {_BATCH_ROWS: 8}):
+        yield
+
+
 def stated(query: Callable, documents: DataFrame) -> pa.Table:
     """What a query's SQL statement returns for some documents."""
     with duckdb.connect() as connection:
         connection.register("documents", documents.toArrow())
-        return pa.table(connection.sql(Path(keyloom.llm.__file__).with_name(f"{query.__name__}.sql").read_text()))
+        return pa.table(connection.sql(Path(exchange.__file__).with_name(f"{query.__name__}.sql").read_text()))

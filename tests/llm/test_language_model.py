@@ -11,7 +11,7 @@ from keyloom.llm.arrays import mix
 from keyloom.llm.bloom import LogFrequencyFilter, count_of, read_levels
 from keyloom.llm.language_model import fit_language_model, score_documents
 from keyloom.sources.scratch import small_table
-from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, corpus, overflowing_buckets, prose, with_clashes, words_of
 from tests.support import bag
 
 END = " end "
@@ -30,7 +30,8 @@ def training() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return fit_language_model(with_clashes(corpus(spark, training), "key count"), bits_per_entry=4000)
+    with overflowing_buckets(spark):
+        return fit_language_model(with_clashes(corpus(spark, training), "key count"), bits_per_entry=4000)
 
 
 def test_a_filter_never_understates_a_count_and_seldom_overstates_one(spark):

@@ -5,7 +5,7 @@ import pytest
 
 from keyloom.llm import queries
 from keyloom.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, corpus, prose, stated, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, corpus, overflowing_buckets, prose, stated, with_clashes, words_of
 from tests.support import as_on_a_cluster, bag
 
 
@@ -24,7 +24,7 @@ def test_exactly_the_words_in_repeated_windows_are_removed(spark, window):
     texts += [" ".join(rng.choices("ab", k=60)) for _ in range(20)] + [" x ".join([" ".join(prose(rng, 40))] * 2)]
     twice = (500, " ".join(prose(rng, 50)))
     docs = corpus(spark, texts, twice, twice, (500, " ".join(prose(rng, 50))), (None, texts[-2]))
-    with as_on_a_cluster(spark):
+    with as_on_a_cluster(spark), overflowing_buckets(spark):
         rows = remove_repeated_passages(with_clashes(docs, "row places n_words"), window).collect()
 
     def windows_of(words):
