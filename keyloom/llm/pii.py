@@ -76,9 +76,15 @@ _GENERATORS = {
         r"(?<![\w.%+-])[\w.%+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
         "mail|contact|write",
     ),
+    "card": _Generator(
+        "digit",
+        r"[0-9](?<![\w.-].)(?:[0-9]{12,18}|[0-9]{3}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?!\w)",
+        "card|visa|amex|karte|tarjeta",
+    ),
     "phone": _Generator(
         "digit",
-        r"[(0-9](?<![\w+].)[0-9]{1,5}\)?(?:[ ./-]?[0-9]{2,4}){1,4}(?<=[0-9 ()./-]{7})(?![0-9])",
+        r"(?=[+(0-9])(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{1,6}\)?(?:[ ./-]?[0-9]{2,4}){1,4}"
+        r"(?<=[0-9 ()./-]{7})(?![./-]?[0-9])",
         r"phone|\btel\b|tel[eé]fon|\bcall\b|mobile|\bfax\b",
     ),
     "id": _Generator(
@@ -114,7 +120,7 @@ KINDS = tuple(_FORMATS | _GENERATORS)
 _COUNTED = {
     "digits": "0-9", "capitals": "A-Z", "small": "a-z", "spaces": " ", "hyphens": "-", "dots": ".", "colons": ":",
 }
-_TELLING_FORM = rf"\A(?:{_KEY_PREFIX}|\(|0)|[\[(]at[\])]| dot | (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b"
+_TELLING_FORM = rf"\A(?:{_KEY_PREFIX}|[+(0])|[\[(]at[\])]| dot | (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b"
 _NEUTRAL_CUE = r"order|invoice|version|commit|checksum|\bsha|isbn|published|updated|total|page|\bref\b"
 
 
@@ -166,13 +172,15 @@ def find_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
 
     Positions count code points and exclude the end. `certain` spans come from the fixed formats: the leftmost
     matches of each that pass its test. They always stay, and may overlap. A selected candidate is left out
-    only if it lies within another span. A null or empty text has no spans. Each row is searched alone.
+    only if it lies within another span; of equal ones, that which a word before it announces stays. A null or
+    empty text has no spans. Each row is searched alone.
     """
     text, candidates = unused_name(), unused_name()
     cuts = "".join(f"WHEN '{kind}' THEN {threshold!r}D " for kind, threshold in detector.thresholds.items())
     threshold = f"CASE found.kind {cuts}END" if cuts else "NULL"
     selected = F.expr(f"filter({candidates}, found -> {detector.trees.log_odds('found.features')} >= {threshold})")
-    added = F.transform(selected, lambda found: found.dropFields("features"))
+    cued_first = F.array_sort(selected, lambda one, other: (other.features.cue - one.features.cue).cast("int"))
+    added = F.transform(cued_first, lambda found: found.dropFields("features"))
 
     def listed(span):
         rank = F.array_position(F.lit(list(KINDS)), span["kind"])
@@ -261,6 +269,7 @@ def _features(kind: Column, match: Column) -> Column:
         "length": F.length(value),
         **{name: F.length(F.regexp_replace(value, f"[^{characters}]+", "")) for name, characters in _COUNTED.items()},
         "first_group": F.length(F.regexp_extract(value, r"\A\p{Alnum}*", 0)),
+        "card_checksum": _is_card(value),
         "telling_form": value.rlike(_TELLING_FORM),
         "cue": F.rlike(before, _by_kind(_GENERATORS, "cue", kind)),
         "neutral_cue": before.rlike(_NEUTRAL_CUE),

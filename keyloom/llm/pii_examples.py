@@ -1,7 +1,7 @@
 """The labelled texts on which the default personal-data detector is trained.
 
-Real annotated personal data is rarely at hand, so each text is generated from a wording and a shape. All
-values are random. In a shape, `#` stands for a digit, `^` for a capital, `~` for a small letter, `%` for a
+Real annotated personal data is rarely at hand, so each text is generated from a wording and a shape. No
+value is real. In a shape, `#` stands for a digit, `^` for a capital, `~` for a small letter, `%` for a
 hexadecimal digit and `?` for any letter or digit. The decoys look like personal data, but are not.
 """
 
@@ -28,8 +28,17 @@ _PERSONAL = {
         (),
         ("email: ", "mail me: ", "contact "),
     ),
+    # The payment networks' published test numbers, since a random one would fail its checksum.
+    "card": (
+        ("4111111111111111", "5555555555554444", "378282246310005", "4012 8888 8888 1881", "5105-1051-0510-5100"),
+        ("####.####.####.####", "#### #### #### ####"),
+        ("card ", "Visa: ", "credit card no. "),
+    ),
     "phone": (
-        ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #### ####"),
+        (
+            "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #### ####",
+            "+# (###) ###-####", "+## ## #### ####", "+###########",
+        ),
         ("##########", "### ### ####", "###-####", "0### #######", "0####/######", "### ## ## ##"),
         ("phone: ", "Tel. ", "call me on ", "mobile ", "fax ", "Telefon ", "teléfono ", "téléphone : "),
     ),
