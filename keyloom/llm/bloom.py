@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import from_lists, grouped, mix, run_bounds, scaled, to_lists
+from keyloom.llm.arrays import bounds_of, from_lists, grouped, mix, run_bounds, scaled, sums, to_lists
 from keyloom.llm.frames import stage
 
 REQUEST = "asker long, shard long, keys array<long>"
@@ -55,12 +55,12 @@ def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
-def requests_for(asker: int, keys: np.ndarray, shards: int) -> pa.Table:
+def requests_for(asker: int, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """The `REQUEST` rows that ask for the levels of some keys, one row per shard."""
     shard = _shard_of(keys, shards)
     order, runs = grouped(shard)
     asked = shard[order[runs[:-1]]]
-    return pa.table({"asker": np.full(len(asked), asker), "shard": asked, "keys": to_lists(keys[order], runs)})
+    return pa.record_batch({"asker": np.full(len(asked), asker), "shard": asked, "keys": to_lists(keys[order], runs)})
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ class LogFrequencyFilter:
         return bits.view(np.uint64)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """(asker, keys, levels) for `REQUEST` rows, which stream past the one shard that a task holds at a time."""
+        """(asker, keys, levels) with the keys of `REQUEST` rows that are present. A task holds one shard at a time."""
 
         def probe(batches):
             held, empty = {}, np.zeros(_MAX_LEVEL + 1, np.uint64)
@@ -112,14 +112,16 @@ class LogFrequencyFilter:
                         start += 1
                     asked, bits = batch[start:end], held.get(shard[end - 1], empty).reshape(1, -1)
                     keys, bounds = from_lists(asked["keys"])
-                    levels = to_lists(read_levels(bits, keys.view(np.uint64)), bounds)
-                    yield pa.record_batch({"asker": asked["asker"], "keys": to_lists(keys, bounds), "levels": levels})
+                    levels = read_levels(bits, keys.view(np.uint64))
+                    bounds = bounds_of(sums(levels > 0, bounds))
+                    found = [to_lists(values[levels > 0], bounds) for values in (keys, levels)]
+                    yield pa.record_batch([asked["asker"], *found], ["asker", "keys", "levels"])
 
         # A shard's own row has no asker, and so sorts before its requests.
         stored = self.table.withColumnRenamed("bits", "keys")
         merged = requests.unionByName(stored, allowMissingColumns=True).repartition("shard")
         in_order = merged.sortWithinPartitions("shard", F.asc_nulls_first("asker"))
-        return in_order.mapInArrow(probe, "asker long, keys array<long>, levels array<byte>")
+        return in_order.mapInArrow(probe, "asker long, keys array<long>, levels array<byte>").where("size(keys) > 0")
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -13,6 +13,7 @@ a training text gains little from having been seen. All three statistics are rea
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from keyloom.llm.arrays import (
     grouped,
     look_up,
     ranges,
+    run_bounds,
     sums,
     to_lists,
     unique_with_examples,
@@ -261,11 +263,14 @@ def _score_by_routing(texts: DataFrame, model: LanguageModel, score) -> DataFram
         for chunk in in_chunks(batches, WIDE_CHUNK_BYTES):
             yield chunk.set_column(2, "chunk", pa.repeat(chunk["chunk"][0], len(chunk)))
 
-    def ask(chunk):
-        tokens = _Tokens(chunk["text"].combine_chunks())
-        ngrams = [np.unique(tokens.ngrams(length)) for length in range(1, order + 1)]
-        contexts = [chain(keys, kind) for keys in ngrams[:-1] for kind in (_SURPLUS, _FOLLOWERS)]
-        return requests_for(chunk["chunk"][0].as_py(), np.concatenate(ngrams + contexts), shards)
+    def ask(batches):
+        for batch in batches:
+            for start, end in pairwise(run_bounds(batch["chunk"].to_numpy()).tolist()):
+                tokens = _Tokens(batch["text"][start:end])
+                ngrams = [tokens.ngrams(length) for length in range(1, order + 1)]
+                ngrams = [keys[unique_with_examples(keys)[0]] for keys in ngrams]
+                contexts = [chain(keys, kind) for keys in ngrams[:-1] for kind in (_SURPLUS, _FOLLOWERS)]
+                yield requests_for(batch["chunk"][start].as_py(), np.concatenate(ngrams + contexts), shards)
 
     def finish(chunk, answers):
         keys, levels = from_lists(answers["keys"])[0].view(np.uint64), from_lists(answers["levels"])[0]
@@ -274,7 +279,7 @@ def _score_by_routing(texts: DataFrame, model: LanguageModel, score) -> DataFram
         return pa.table([chunk["doc_id"], *columns], ["doc_id", *_PARTIAL])
 
     numbered = texts.withColumn("chunk", F.monotonically_increasing_id())
-    by_chunk = stage(numbered.mapInArrow(number, numbered.schema)).groupBy("chunk")
-    answers = stage(model.filter.answer(by_chunk.applyInArrow(ask, REQUEST)))
+    chunked = stage(numbered.mapInArrow(number, numbered.schema))
+    answers = stage(model.filter.answer(chunked.mapInArrow(ask, REQUEST)))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_PARTIAL_SCHEMA}"
-    return by_chunk.cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+    return chunked.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)

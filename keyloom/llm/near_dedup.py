@@ -54,7 +54,7 @@ class Similarity:
     def holds(self, common, size, other_size):
         """The threshold test in whole numbers, for columns or arrays."""
         least = Fraction(self.threshold).limit_denominator(10**6)
-        return common * least.denominator >= (size + other_size - common) * least.numerator
+        return common * (least.denominator + least.numerator) >= (size + other_size) * least.numerator
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
