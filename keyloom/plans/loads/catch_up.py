@@ -76,7 +76,8 @@ def catch_up(spark: SparkSession, source: Source | str, out: str, max_days: int
     A day and the record that it is finished are published in the same step. So a restart skips the
     finished days and redoes an unfinished one, and no reader sees half a day.
     """
-    inputs, table = Inputs(spark, source), _device_profiles(Outputs(spark, out))
+    outputs = Outputs(spark, out)
+    inputs, table = outputs.inputs(source), _device_profiles(outputs)
     days = _missing_days(inputs, table)[:max_days]
     _load_days(inputs, table, days)
     return days
@@ -87,8 +88,8 @@ def daily_catch_up_restart(spark: SparkSession, source: Source | str, out: str |
 
     A later day overwrites an earlier one whatever their times, and where the stop falls does not matter.
     """
-    inputs, outputs = Inputs(spark, source), Outputs(spark, out)
-    table = _device_profiles(outputs)
+    outputs = Outputs(spark, out)
+    inputs, table = outputs.inputs(source), _device_profiles(outputs)
     days = _missing_days(inputs, table)
     _load_days(inputs, table, days[: len(days) // 2])
     catch_up(spark, source, outputs.folder)

@@ -24,7 +24,7 @@ def stream_index_load(
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
     sent = union_all(attribute_rows(inputs.accepted(feed), feed, ["phonenum", "time", "day"]) for feed in INDEXED_FEEDS)
     fresh = with_novelty(sent, sent.columns).where("is_new")
-    documents = with_id(entries(inputs.with_key_and_time(fresh, DAILY_VID), keep=["day"]))
+    documents = with_id(entries(inputs.with_key_and_time(fresh, DAILY_VID), keep=["day"])).withColumnRenamed("day", "_day")
     index = outputs.index()
 
     def append(batch: DataFrame, name: str) -> None:
@@ -35,8 +35,8 @@ def stream_index_load(
             index.put(without_erased(batch, "phonenum", outputs.erased()), name, rows_per_file=BATCH_SIZE)
 
     run(documents, outputs, "stream-index", pace, index, append)
-    # Documents that batch loads put in the same index have no day.
-    return contents(index, documents.schema).dropna(subset="day")
+    # The day is bookkeeping, which the documents of batch loads in the same index lack.
+    return contents(index, documents.schema).dropna(subset="_day").withColumnRenamed("_day", "day")
 
 
 def stream_new_values(

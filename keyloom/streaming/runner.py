@@ -126,7 +126,7 @@ def contents(table: Table, schema: StructType | str) -> DataFrame:
     nothing = small_table(table.spark, [], schema)
     if not table.exists():
         return nothing
-    return table.read().unionByName(nothing, allowMissingColumns=True).select(*nothing.columns)
+    return table.read(bookkeeping=True).unionByName(nothing, allowMissingColumns=True).select(*nothing.columns)
 
 
 @contextmanager

@@ -82,5 +82,11 @@ def test_streamed_documents_join_those_of_batch_loads(spark, small_data, out):
     before = spark.conf.getAll
     loaded = bag(jobs.backfill_index_load(spark, small_data, out))
     streamed = bag(jobs.stream_index_load(spark, small_data, out).drop("day"))
-    assert bag(published(spark, out, "index_store").drop("day")) == loaded + streamed
+    assert bag(published(spark, out, "index_store")) == loaded + streamed
     assert spark.conf.getAll == before
+
+
+def test_the_index_stays_out_of_the_state_of_the_new_values(spark, small_data, out):
+    jobs.stream_new_values(spark, small_data, out)
+    (only_source,) = Path(out, "_streams/new-values/sources").iterdir()
+    assert "daily_vid" in (only_source / "0").read_text()
