@@ -120,7 +120,8 @@ KINDS = tuple(_FORMATS | _GENERATORS)
 _COUNTED = {
     "digits": "0-9", "capitals": "A-Z", "small": "a-z", "spaces": " ", "hyphens": "-", "dots": ".", "colons": ":",
 }
-_TELLING_FORM = rf"\A(?:{_KEY_PREFIX}|[+(0])|[\[(]at[\])]| dot | (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b"
+_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard"
+_TELLING_FORM = rf"\A(?:{_KEY_PREFIX}|[+(0])|[\[(]at[\])]| dot | (?:{_STREET})\b"
 _NEUTRAL_CUE = r"order|invoice|version|commit|checksum|\bsha|isbn|published|updated|total|page|\bref\b"
 
 

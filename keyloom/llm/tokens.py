@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from keyloom.llm.arrays import bounds_of, from_lists, look_up, owners_of, ranges, sums, to_lists, unique_with_examples
-from keyloom.llm.frames import WIDE_CHUNK_BYTES, chunks, in_chunks, whole_text
+from keyloom.llm.frames import CHUNK_BYTES, chunks, in_chunks, whole_text
 from keyloom.llm.words import Words, from_bytes, is_one_of, split_words, to_bytes
 
 # A task forgets the words that it has encoded once it holds this many of their ids.
@@ -40,7 +40,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: in
 
     def cut(batches):
         encoder = Encoder(definition.value)
-        for chunk in in_chunks(batches, WIDE_CHUNK_BYTES):
+        for chunk in in_chunks(batches, CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             pieces = bounds_of(-(-sizes // max_tokens))
