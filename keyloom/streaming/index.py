@@ -24,7 +24,8 @@ def stream_index_load(
     inputs, outputs = StreamInputs(spark, source, pace), Outputs(spark, out)
     sent = union_all(attribute_rows(inputs.accepted(feed), feed, ["phonenum", "time", "day"]) for feed in INDEXED_FEEDS)
     fresh = with_novelty(sent, sent.columns).where("is_new")
-    documents = with_id(entries(inputs.with_key_and_time(fresh, DAILY_VID), keep=["day"])).withColumnRenamed("day", "_day")
+    documents = with_id(entries(inputs.with_key_and_time(fresh, DAILY_VID), keep=["day"]))
+    documents = documents.withColumnRenamed("day", "_day")
     index = outputs.index()
 
     def append(batch: DataFrame, name: str) -> None:
