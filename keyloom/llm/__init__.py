@@ -7,6 +7,7 @@ They share these rules:
 - A null text counts as an empty one, and every text is read whole.
 - An operator that adds columns keeps all others, and replaces those whose names it uses.
 - Words, windows and shingles are compared by 64-bit hashes, so results are exact barring a collision.
+- Unless the session sets `spark.sql.execution.arrow.maxBytesPerBatch`, it is lowered to about 4 MB.
 
 Nothing else in keyloom imports this package.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import from_lists, run_bounds, scaled, to_lists
-from keyloom.llm.frames import WIDE_CHUNK_BYTES, in_chunks
+from keyloom.llm.frames import WIDE_CHUNK_BYTES, in_chunks, in_small_batches
 
 # Sorted, distinct hashes, and for each field an array with a value per hash.
 Records = tuple[np.ndarray, Sequence[np.ndarray]]
@@ -64,7 +64,7 @@ def reduce_by_hash(
         yield report(*(np.concatenate(parts) for parts in zip(*held)))
 
     layout = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in fields.items())])
-    return docs.mapInArrow(pack, layout).groupBy("bucket").applyInArrow(unpack, schema)
+    return in_small_batches(docs).mapInArrow(pack, layout).groupBy("bucket").applyInArrow(unpack, schema)
 
 
 def estimated_words(docs: DataFrame) -> float:

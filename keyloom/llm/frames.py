@@ -21,6 +21,7 @@ CHUNK_ROWS = 1 << 12
 WIDE_CHUNK_BYTES = 1 << 22
 
 _MAX_BROADCAST_ROWS = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +34,17 @@ def unused_name() -> str:
     return f"_{uuid4().hex[:12]}"
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python in batches that fit a wide chunk, unless the session names a size of its own.
+
+    Spark's default is 64 MB, and a task holds each batch several times over outside the JVM's heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, WIDE_CHUNK_BYTES - CHUNK_BYTES // 4)
+    return texts
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     _, bounds = to_bytes(texts)
     start = 0
@@ -78,7 +90,7 @@ def with_computed(
             results.append(pa.StructArray.from_arrays(typed, fields=fields))
         return pa.concat_arrays(results)
 
-    return with_fields(docs, F.arrow_udf(compute_batch, schema)(whole_text(), *others))
+    return with_fields(in_small_batches(docs), F.arrow_udf(compute_batch, schema)(whole_text(), *others))
 
 
 def stage_counted(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int]:

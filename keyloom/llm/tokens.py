@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from keyloom.llm.arrays import bounds_of, from_lists, look_up, owners_of, ranges, sums, to_lists, unique_with_examples
-from keyloom.llm.frames import CHUNK_BYTES, chunks, in_chunks, whole_text
+from keyloom.llm.frames import CHUNK_BYTES, chunks, in_chunks, in_small_batches, whole_text
 from keyloom.llm.words import Words, from_bytes, is_one_of, split_words, to_bytes
 
 # A task forgets the words that it has encoded once it holds this many of their ids.
@@ -56,7 +56,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: in
             })
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", whole_text()).mapInArrow(cut, schema)
+    return in_small_batches(docs).select("doc_id", whole_text()).mapInArrow(cut, schema)
 
 
 class Encoder:
