@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to the token ids of packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that also holds `labels` and
 `benchmark`, and works on all that the stage before it kept. All but the last return the columns of `docs`,
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.frames import stage
 from keyloom.llm.near_dedup import drop_near_duplicates
+from keyloom.llm.packing import pack_pieces
 from keyloom.llm.pii import default_detector, redact_pii
 from keyloom.llm.quality_classifier import score_quality
-from keyloom.llm.queries import packing_plan, quality_model
+from keyloom.llm.queries import SEQUENCE_TOKENS, quality_model, token_pieces
 from keyloom.sources.inputs import Inputs
 
 
@@ -48,8 +49,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null or empty text is one end token."""
-    return packing_plan(docs)
+    """Place every piece of every row in a training sequence. A null or empty text is one end token.
+
+    The pieces carry their `ids`, since the redacted texts do not outlast the run. `assemble_sequences` joins them.
+    """
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -95,7 +95,7 @@ def url_verdicts(spark: SparkSession, source: Source | str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: Source | str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
-    return packing_plan(Inputs(spark, source).table("documents"))
+    return pack_pieces(token_pieces(Inputs(spark, source).table("documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -133,11 +133,11 @@ def quality_model(spark: SparkSession, docs: DataFrame, source: Source | str) ->
     return fit_quality_classifier(docs, _quality_labels(Inputs(spark, source)).where(~_in_fold(2, of=4)))
 
 
-def packing_plan(docs: DataFrame, tokenizer_file: str | Path | None = None) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset); the default tokenizer is in TOKENIZER_DIR."""
+def token_pieces(docs: DataFrame, tokenizer_file: str | Path | None = None) -> DataFrame:
+    """(doc_id, piece, start, length, ids, ids_crc32), ready to pack; the default tokenizer is in TOKENIZER_DIR."""
     tokenizer_file = tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME
     pieces = tokenize_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -82,7 +82,7 @@ def test_repeated_rows_are_each_placed_over_several_shards(spark):
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert queries.packing_plan(corpus(spark, [])).isEmpty()
+    assert pack_pieces(queries.token_pieces(corpus(spark, [])), queries.SEQUENCE_TOKENS).isEmpty()
 
 
 def test_the_query_packs_all_tokens_almost_perfectly(spark, small_data):

@@ -1,13 +1,18 @@
 """The planted documents, with their addresses, are made up for the test."""
 
+import os
 import random
 import shutil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keyloom.llm.frames import stage
+from keyloom.llm.packing import assemble_sequences
+from keyloom.llm.queries import END_OF_DOCUMENT, TOKENIZER_NAME
 from keyloom.sources.scratch import small_table
 from tests.llm.support import ODD_TEXTS, with_clashes, words_of
 
@@ -44,7 +49,14 @@ def test_each_stage_acts_on_planted_documents_and_leaves_clean_ones_alone(spark,
     texts = {row.source: (row.text, row.n_chars, row.score) for row in docs.where("doc_id < -50").collect()}
     redacted = planted["private"].replace("jo@mail.example.com", "[EMAIL]")
     assert texts["private"] == (redacted, len(redacted), "extra") and texts["original"] == (original, None, "extra")
-    assert corpus_pipeline.pack_sequences(spark, docs, medium_data).where("piece = 0").count() == docs.count()
+    packed = stage(corpus_pipeline.pack_sequences(spark, docs, medium_data))
+    assert packed.where("piece = 0").count() == docs.count()
+
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    pieces = packed.join(docs.where("source = 'private'"), "doc_id", "left_semi").orderBy("piece").collect()
+    trained_on = np.concatenate([sequences[row.sequence_id][row.offset : row.offset + row.length] for row in pieces])
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    assert trained_on.tolist() == [*tokenizer.encode(redacted, add_special_tokens=False).ids, END_OF_DOCUMENT]
 
 
 def test_the_later_stages_keep_rows_without_a_text(spark, small_data):
