@@ -111,13 +111,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_counted(rows)[0]
 
 
-def broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
-    """Have a table of a few numbers per row broadcast if its counted rows allow; otherwise the join shuffles.
-
-    This spares the other side, which holds texts or sets, its shuffle. A session that forbids broadcasts gets none.
-    """
+def fits_broadcast(narrow: DataFrame, most_rows: int) -> bool:
+    """Whether the counted rows of a table of a few numbers per row allow a broadcast, and the session does too."""
     is_forbidden = narrow.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return narrow if is_forbidden or most_rows > _MAX_BROADCAST_ROWS else F.broadcast(narrow)
+    return not is_forbidden and most_rows <= _MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
+    """Have a table broadcast if it fits, which spares the other side, of texts or sets, its shuffle."""
+    return F.broadcast(narrow) if fits_broadcast(narrow, most_rows) else narrow
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

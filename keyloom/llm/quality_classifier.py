@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import chain, frequencies, from_lists, sums, to_lists, window_hashes
-from keyloom.llm.frames import stage_counted, with_computed
+from keyloom.llm.frames import fits_broadcast, stage_counted, with_computed
 from keyloom.llm.training import Isotonic, fit_isotonic, usable_labels
 from keyloom.llm.words import is_one_of, split_words, starts_character, to_bytes
-from keyloom.operators.skew import can_broadcast
 
 STATISTICS = (
     "log_words", "log_word_length", "log_longest_word", "letter_share", "upper_share", "digit_share", "symbol_share",
@@ -142,16 +141,19 @@ def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, statistics, label). Texts are reduced to their statistics before any shuffle."""
+    """(doc_id, statistics, label), with no text shuffled: few labels come to the texts, and many to the statistics."""
 
     def measure(texts):
         return [to_lists(document_statistics(texts).ravel(), len(STATISTICS) * np.arange(len(texts) + 1))]
 
-    targets, _ = stage_counted(usable_labels(labels).groupBy("doc_id").agg(F.avg("label").alias("label")))
+    def measured(rows):
+        return with_computed(rows, measure, "statistics array<double>").drop("text")
+
+    targets, count = stage_counted(usable_labels(labels).groupBy("doc_id").agg(F.avg("label").alias("label")))
     texts = docs.select("doc_id", "text")
-    if can_broadcast(targets):
-        texts = texts.join(targets, "doc_id", "left_semi")
-    return with_computed(texts, measure, "statistics array<double>").drop("text").join(targets, "doc_id")
+    if fits_broadcast(targets, count):
+        return measured(texts.join(F.broadcast(targets), "doc_id"))
+    return measured(texts).join(targets, "doc_id")
 
 
 def _statistics_of(column: pa.Array) -> np.ndarray:

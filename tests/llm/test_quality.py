@@ -14,7 +14,7 @@ from keyloom.llm.quality_rules import apply_quality_rules, fit_ngram_classifier
 from keyloom.llm.training import bounded_sample, sample_texts
 from keyloom.sources.scratch import small_table
 from tests.llm.support import ODD_TEXTS, corpus, with_clashes, words_of
-from tests.support import bag
+from tests.support import as_on_a_cluster, bag
 
 LABELS = "doc_id long, label int"
 
@@ -75,6 +75,14 @@ def test_scores_separate_held_out_labels_without_having_seen_them(spark, medium_
     assert np.allclose(sorted(queries.quality_scores(spark, str(tmp_path)).collect()), sorted(scores.collect()))
 
 
+def test_the_fit_is_the_same_whether_labels_are_broadcast_or_shuffled(spark, docs, labels):
+    broadcast = fit_quality_classifier(docs, labels)
+    with as_on_a_cluster(spark):
+        shuffled = fit_quality_classifier(docs, labels)
+    assert np.allclose(broadcast.ridge.weights, shuffled.ridge.weights)
+    assert np.allclose(broadcast.calibration, shuffled.calibration)
+
+
 def test_summed_normal_equations_give_the_ridge_solution(spark):
     texts = ["plain words here.", "More plain words, and more.", "### $$$ %%%"]
     given = [(0, 1), (0, 1), (1, 1), (1, 0), (2, 0), (2, None), (None, 1), (7, 1)]
