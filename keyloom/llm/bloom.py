@@ -17,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import bounds_of, from_lists, grouped, mix, run_bounds, scaled, sums, to_lists
+from keyloom.llm.arrays import bounds_of, mix, run_bounds, scaled
 from keyloom.llm.frames import stage
+from keyloom.llm.words import from_bytes, to_bytes
 
-REQUEST = "asker long, shard long, keys array<long>"
+# Keys, bits and levels travel as plain bytes, which Spark copies whole instead of number by number.
+REQUEST = "asker long, shard long, keys binary"
 
 _BITS_PER_PROBE = 5
 _MAX_SHARD_WORDS = 1 << 16
 _SHARDS_PER_FETCH = 64
 _MAX_LEVEL = 63
+_KEYS_IN_CACHE = 1 << 15
 
 
 def level_of(count: Column | str) -> Column:
@@ -40,6 +43,9 @@ def count_of(levels: np.ndarray) -> np.ndarray:
 
 def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Probe a filter, given as one row of words per shard, for the level of each key."""
+    if len(keys) > _KEYS_IN_CACHE:
+        pieces = np.array_split(keys, math.ceil(len(keys) / _KEYS_IN_CACHE))
+        return np.concatenate([read_levels(bits, piece) for piece in pieces])
     shards, words = bits.shape
     hashes = mix(keys)
     word = _shard_of(keys, shards) * words + scaled(hashes, words - _MAX_LEVEL)
@@ -57,10 +63,18 @@ def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def requests_for(asker: int, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """The `REQUEST` rows that ask for the levels of some keys, one row per shard."""
-    shard = _shard_of(keys, shards)
-    order, runs = grouped(shard)
-    asked = shard[order[runs[:-1]]]
-    return pa.record_batch({"asker": np.full(len(asked), asker), "shard": asked, "keys": to_lists(keys[order], runs)})
+    order, sizes = _by_shard(keys, shards)
+    asked = np.flatnonzero(sizes)
+    packed = _to_binary(keys[order], bounds_of(sizes[asked]))
+    return pa.record_batch({"asker": np.full(len(asked), asker), "shard": asked, "keys": packed})
+
+
+def answered_levels(answers: pa.Table, shards: int, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, from the answers to the `requests_for` the same keys in the same order."""
+    levels = np.empty(len(keys), np.int8)
+    in_order = answers.sort_by("shard")["levels"].combine_chunks()
+    levels[_by_shard(keys, shards)[0]] = _from_binary(in_order, np.int8)[0]
+    return levels
 
 
 @dataclass(frozen=True)
@@ -81,10 +95,10 @@ class LogFrequencyFilter:
 
         def fill(rows):
             bits = _shard_bits(rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy(), words)
-            return pa.table({"shard": rows["shard"][:1], "bits": to_lists(bits, np.array([0, words]))})
+            return pa.table({"shard": rows["shard"][:1], "bits": _to_binary(bits, np.array([0, words]))})
 
         by_shard = entries.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
-        return cls(stage(by_shard.applyInArrow(fill, "shard long, bits array<long>")), shards, words)
+        return cls(stage(by_shard.applyInArrow(fill, "shard long, bits binary")), shards, words)
 
     @property
     def size_in_bytes(self) -> int:
@@ -92,15 +106,16 @@ class LogFrequencyFilter:
 
     def to_array(self) -> np.ndarray:
         """The whole filter for `read_levels`; check `size_in_bytes` first."""
-        bits = np.zeros((self.shards, self.shard_words), np.int64)
+        bits = np.zeros((self.shards, self.shard_words), np.uint64)
         for first in range(0, self.shards, _SHARDS_PER_FETCH):
             fetched = self.table.where(F.col("shard").between(first, first + _SHARDS_PER_FETCH - 1))
             for batch in fetched.toArrow().to_batches():
-                bits[batch["shard"].to_numpy()] = from_lists(batch["bits"])[0].reshape(-1, self.shard_words)
-        return bits.view(np.uint64)
+                words, _ = _from_binary(batch["bits"], np.uint64)
+                bits[batch["shard"].to_numpy()] = words.reshape(-1, self.shard_words)
+        return bits
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """(asker, keys, levels) with the keys of `REQUEST` rows that are present. A task holds one shard at a time."""
+        """(asker, shard, levels) for each `REQUEST` row, with a byte per key. A task holds one shard at a time."""
 
         def probe(batches):
             held, empty = {}, np.zeros(_MAX_LEVEL + 1, np.uint64)
@@ -108,26 +123,42 @@ class LogFrequencyFilter:
                 shard = batch["shard"].to_numpy()
                 for start, end in pairwise(run_bounds(shard).tolist()):
                     if not batch["asker"][start].is_valid:
-                        held = {shard[start]: batch["keys"][start].values.to_numpy().view(np.uint64)}
-                        start += 1
+                        held = {shard[start]: _from_binary(batch["keys"][start : start + 1], np.uint64)[0]}
+                        start += batch["asker"][start:end].null_count
                     asked, bits = batch[start:end], held.get(shard[end - 1], empty).reshape(1, -1)
-                    keys, bounds = from_lists(asked["keys"])
-                    levels = read_levels(bits, keys.view(np.uint64))
-                    bounds = bounds_of(sums(levels > 0, bounds))
-                    found = [to_lists(values[levels > 0], bounds) for values in (keys, levels)]
-                    yield pa.record_batch([asked["asker"], *found], ["asker", "keys", "levels"])
-
+                    keys, bounds = _from_binary(asked["keys"], np.uint64)
+                    levels = _to_binary(read_levels(bits, keys), bounds)
+                    yield pa.record_batch({"asker": asked["asker"], "shard": asked["shard"], "levels": levels})
+
+        # Where shards are fewer than partitions, each is copied and the copies share out its askers.
+        copies = math.ceil(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")) / self.shards)
+        stored = self.table.selectExpr("shard", "bits AS keys", f"explode(sequence(0, {copies - 1})) AS copy")
+        dealt = requests.withColumn("copy", F.pmod(F.xxhash64("asker"), F.lit(copies)))
+        merged = dealt.unionByName(stored, allowMissingColumns=True).repartition("shard", "copy")
         # A shard's own row has no asker, and so sorts before its requests.
-        stored = self.table.withColumnRenamed("bits", "keys")
-        merged = requests.unionByName(stored, allowMissingColumns=True).repartition("shard")
         in_order = merged.sortWithinPartitions("shard", F.asc_nulls_first("asker"))
-        return in_order.mapInArrow(probe, "asker long, keys array<long>, levels array<byte>").where("size(keys) > 0")
+        return in_order.mapInArrow(probe, "asker long, shard long, levels binary")
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys.view(np.int64) % shards
 
 
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts keys by shard, and the number of keys in each shard."""
+    shard = _shard_of(keys, shards)
+    return np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.bincount(shard)
+
+
+def _to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    return from_bytes(values.view(np.uint8), bounds * values.itemsize, pa.binary())
+
+
+def _from_binary(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = to_bytes(column.cast(pa.binary()))
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def _shard_bits(keys: np.ndarray, levels: np.ndarray, words: int) -> np.ndarray:
     """One shard with its keys inserted. A key's levels take turns between two masks."""
     hashes, bits = mix(keys), np.zeros(words, np.uint64)

@@ -1,17 +1,20 @@
 """How the operators meet Spark: Arrow batches of bounded size, staged tables, and joins."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.llm.words import to_bytes
-from keyloom.sources.scratch import materialize_counted
+from keyloom.sources import files
+from keyloom.sources.scratch import fresh_folder, materialize_counted
 
 # A task works on this much text and this many rows at a time; a longer text is taken alone, and whole.
 CHUNK_BYTES = 1 << 20
@@ -24,6 +27,9 @@ _MAX_BROADCAST_ROWS = 1 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A row may hold a whole chunk of texts, and a reader holds a whole group of rows.
+_WORKSPACE_OPTIONS = {"compression": "zstd", "parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as tasks expect it: never null, and with U+FFFD for bytes that are not UTF-8."""
@@ -98,19 +104,48 @@ def stage_counted(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame,
 
     The stored table outlives any executor, so the shuffle files that led to it are released at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize_counted(rows, amount)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     return stage_counted(rows)[0]
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Yield a function like `stage`, which also takes partition columns, for tables that go when the block ends."""
+    folder = fresh_folder(spark, "workspace")
+
+    def stage_briefly(rows: DataFrame, *partition_by: str) -> DataFrame:
+        path = f"{folder}/{uuid4().hex}"
+        with _releasing_shuffles(spark):
+            rows.write.options(**_WORKSPACE_OPTIONS).parquet(path, partitionBy=list(partition_by))
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stage_briefly
+    finally:
+        files.remove_now(spark, folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session lets a broadcast table have; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 def fits_broadcast(narrow: DataFrame, most_rows: int) -> bool:
     """Whether the counted rows of a table of a few numbers per row allow a broadcast, and the session does too."""
     is_forbidden = narrow.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

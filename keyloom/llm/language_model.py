@@ -11,6 +11,7 @@ a training text gains little from having been seen. All three statistics are rea
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -26,7 +27,6 @@ from keyloom.functions.numbers import or_zero
 from keyloom.llm.arrays import (
     bounds_of,
     chain,
-    from_lists,
     grouped,
     look_up,
     ranges,
@@ -35,9 +35,28 @@ from keyloom.llm.arrays import (
     to_lists,
     unique_with_examples,
 )
-from keyloom.llm.bloom import REQUEST, LogFrequencyFilter, count_of, level_of, read_levels, requests_for
+from keyloom.llm.bloom import (
+    REQUEST,
+    LogFrequencyFilter,
+    answered_levels,
+    count_of,
+    level_of,
+    read_levels,
+    requests_for,
+)
 from keyloom.llm.exchange import estimated_words, reduce_by_hash
-from keyloom.llm.frames import WIDE_CHUNK_BYTES, in_chunks, stage, stage_counted, whole_text, with_computed
+from keyloom.llm.frames import (
+    WIDE_CHUNK_BYTES,
+    broadcast_limit,
+    chunks,
+    in_chunks,
+    in_small_batches,
+    stage,
+    stage_counted,
+    whole_text,
+    with_computed,
+    workspace,
+)
 from keyloom.llm.words import split_words
 from keyloom.operators.frames import union_all
 
@@ -51,6 +70,14 @@ _SURPLUS, _FOLLOWERS = 1 << 32, 2 << 32
 _PARTIAL = {"n_tokens": "long", "score": "double", "known": "long", "gain": "double", "rare": "array<long>"}
 _PARTIAL_SCHEMA = ", ".join(map(" ".join, _PARTIAL.items()))
 
+# N-grams take several times the room of their text. Beyond this many words they are shuffled in passes, each of
+# which frees its files before the next begins. Passes are bounded in number, since each reads the filter again.
+_WORDS_PER_PASS = 1 << 23
+_MOST_PASSES = 12
+
+# Words are hashed faster in pieces of text whose arrays fit the processor's cache.
+_PIECE_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -66,8 +93,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, order: int = 3, bits_per_entry: float = 12) -> LanguageModel:
     """Count the n-grams of every `text`, and store their statistics in a filter that grows with them.
 
-    A null or empty text is one end token, and a repeated row counts each time. Each order takes one
-    shuffle, in which a chunk of text sends a frequent n-gram only once.
+    A null or empty text is one end token, and a repeated row counts each time. Each order is shuffled once,
+    and a chunk of text sends a frequent n-gram only once. Only the vocabulary and the filter stay on disk.
     """
     if order < 1:
         raise ValueError("the order of a language model is at least 1")
@@ -75,24 +102,29 @@ def fit_language_model(docs: DataFrame, order: int = 3, bits_per_entry: float =
     vocabulary, tokens = stage_counted(_token_counts(texts), F.col("count"))
     repeated = vocabulary.where("count > 1")
     statistics = [_discounted(repeated)]
-    for length in range(2, order + 1):
-        contexts, repeated = repeated, stage(_repeated_ngrams(texts, length, tokens))
-        statistics += [_discounted(repeated), stage(_context_statistics(contexts, repeated))]
-    stored = LogFrequencyFilter.build(union_all(statistics), bits_per_entry)
+    with workspace(docs.sparkSession) as stage_briefly:
+        for length in range(2, order + 1):
+            # The longer the n-grams, the fewer of them merge within a chunk.
+            passes = _passes(tokens, most=length - 1)
+            shares = [stage_briefly(_repeated_ngrams(texts, length, tokens, no, passes)) for no in range(passes)]
+            contexts, repeated = repeated, union_all(shares)
+            statistics += [_discounted(repeated), stage_briefly(_context_statistics(contexts, repeated))]
+        stored = LogFrequencyFilter.build(union_all(statistics), bits_per_entry)
     return LanguageModel(order, stored, vocabulary, tokens, vocabulary.count())
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 128 << 20, max_broadcast_words: int = 1 << 21
+    docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int | None = None, max_broadcast_words: int = 1 << 21
 ) -> DataFrame:
     """One row (doc_id, n_tokens, n_known, base_score, score, perplexity) per row of `docs`.
 
     `score` is the model's log10 probability of the text. `base_score` is that of an exact unigram model
     with additive smoothing, and `n_known` the number of tokens seen in training.
 
-    The filter is broadcast if it has at most `max_broadcast_bytes`; otherwise the probes travel to its
-    shards. Exact counts are broadcast for at most `max_broadcast_words` frequent words, and joined for
-    the rest. Neither limit changes a result.
+    The filter is broadcast if it has at most `max_broadcast_bytes`, by default the session's limit for
+    broadcast joins; otherwise the probes travel to its shards, and no process ever holds it whole. Exact
+    counts are broadcast for at most `max_broadcast_words` frequent words, and joined for the rest. Neither
+    limit changes a result.
 
     A null or empty text is one end token. Null and repeated ids are carried as they are, and other
     columns are ignored. A model fitted on no rows gives every text probability 1.
@@ -103,12 +135,16 @@ def score_documents(
     frequent = context.broadcast((frequent["key"].to_numpy(), frequent["count"].to_numpy()))
     score = partial(_score_chunk, model.order, model.tokens, model.types, frequent)
 
+    if max_broadcast_bytes is None:
+        max_broadcast_bytes = broadcast_limit(docs.sparkSession)
     if model.filter.size_in_bytes <= max_broadcast_bytes:
         bits = context.broadcast(model.filter.to_array())
         scored = with_computed(texts, lambda chunk: score(chunk, partial(read_levels, bits.value)), _PARTIAL_SCHEMA)
+        scored = _stage_scores(scored)
+        bits.destroy()
     else:
         scored = _score_by_routing(texts, model, score)
-    scored = stage(scored.select("doc_id", *_PARTIAL, F.monotonically_increasing_id().alias("row")))
+    frequent.destroy()
 
     rare_words = model.vocabulary.where(level_of("count") < least_level)
     rare = scored.select("row", F.explode("rare").alias("key")).join(rare_words, "key").groupBy("row").agg(
@@ -129,11 +165,14 @@ class _Tokens:
     """A chunk of texts, each between two boundary tokens. The first of those is only a context."""
 
     def __init__(self, texts: pa.Array):
-        words = split_words(pc.ascii_lower(texts))
-        self.bounds = bounds_of(words.counts() + 2)
-        self.places = ranges(np.zeros(len(texts), np.int64), words.counts() + 2)
+        pieces = [split_words(pc.ascii_lower(texts[piece])) for piece in chunks(texts, _PIECE_BYTES)]
+        counts = np.concatenate([words.counts() for words in pieces])
+        self.bounds = bounds_of(counts + 2)
+        self.places = ranges(np.zeros(len(texts), np.int64), counts + 2)
         self.hashes = np.full(self.bounds[-1], _BOUNDARY, np.uint64)
-        self.hashes[ranges(self.bounds[:-1] + 1, words.counts())] = words.hashes()
+        is_word = self.places > 0
+        is_word[self.bounds[1:] - 1] = False
+        self.hashes[is_word] = np.concatenate([words.hashes() for words in pieces])
 
     def ngrams(self, length: int) -> np.ndarray:
         """The key of the n-gram that ends at each token; 0 where the text has too few before it."""
@@ -143,6 +182,10 @@ class _Tokens:
         return keys * (self.places >= length - 1)
 
 
+def _passes(words: float, most: int) -> int:
+    return max(1, min(most, math.ceil(words / _WORDS_PER_PASS)))
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def emit(chunk):
         tokens = _Tokens(chunk["text"])
@@ -161,14 +204,14 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return reduce_by_hash(texts, fields, emit, merge, report, "key long, count long", estimated_words(texts))
 
 
-def _repeated_ngrams(texts: DataFrame, length: int, token_count: int) -> DataFrame:
-    """(key, context, count) for the n-grams of one length that occur more than once."""
+def _repeated_ngrams(texts: DataFrame, length: int, token_count: int, share: int, shares: int) -> DataFrame:
+    """(key, context, count) for one share, by key, of the n-grams of one length that occur more than once."""
 
     def emit(chunk):
         tokens = _Tokens(chunk["text"])
-        ends = np.flatnonzero(tokens.places >= length - 1)
-        occurrences = tokens.ngrams(length - 1)[ends - 1], tokens.hashes[ends].astype(np.uint32), np.ones(len(ends))
-        keys, (contexts, lasts, counts) = merge(*occurrences)
+        contexts, lasts = np.roll(tokens.ngrams(length - 1), 1), tokens.hashes.astype(np.uint32)
+        ends = np.flatnonzero((tokens.places >= length - 1) & (chain(contexts, lasts) % shares == share))
+        keys, (contexts, lasts, counts) = merge(contexts[ends], lasts[ends], np.ones(len(ends)))
         return keys, (contexts, lasts, counts.astype(np.int32))
 
     def merge(contexts, lasts, counts):
@@ -181,8 +224,8 @@ def _repeated_ngrams(texts: DataFrame, length: int, token_count: int) -> DataFra
         keys, (contexts, _, counts) = merge(*records)
         return pa.record_batch({"key": keys.view(np.int64), "context": contexts, "count": counts}).filter(counts > 1)
 
-    fields = {"contexts": "long", "lasts": "int", "counts": "int"}
-    return reduce_by_hash(texts, fields, emit, merge, report, "key long, context long, count long", token_count)
+    fields, records = {"contexts": "long", "lasts": "int", "counts": "int"}, token_count / shares
+    return reduce_by_hash(texts, fields, emit, merge, report, "key long, context long, count long", records)
 
 
 def _discounted(repeated: DataFrame) -> DataFrame:
@@ -212,35 +255,41 @@ def _least_frequent_level(vocabulary: DataFrame, max_words: int) -> int:
     return 2
 
 
+def _probes(distinct: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The keys to read, from the distinct n-grams of each length: each length follows its contexts' statistics."""
+    probes = [distinct[0]]
+    for contexts, ngrams in pairwise(distinct):
+        probes += [chain(contexts, _SURPLUS), chain(contexts, _FOLLOWERS), ngrams]
+    return probes
+
+
 def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast, texts: pa.Array, levels_of) -> tuple:
     """The `_PARTIAL` columns: the model's score, the baseline's share from frequent words, and the other words."""
     tokens = _Tokens(texts)
     is_scored = tokens.places > 0
-    examples, which = unique_with_examples(tokens.hashes)
-    keys = tokens.hashes[examples]
-    exact = look_up(*frequent.value, keys.view(np.int64))[which] * is_scored
-    is_rare = is_scored & (exact == 0)
+    ngrams = [tokens.ngrams(length) for length in range(1, order + 1)]
+    numbered = [unique_with_examples(keys) for keys in ngrams]
+    probes = _probes([keys[examples] for keys, (examples, _) in zip(ngrams, numbered)])
+    found = iter(np.split(levels_of(np.concatenate(probes)), np.cumsum([len(keys) for keys in probes])))
 
-    def probed(wanted_keys, can_be_stored):
-        levels = np.zeros(len(wanted_keys), np.int8)
-        levels[can_be_stored] = levels_of(wanted_keys[can_be_stored])
-        return levels
+    _, which = numbered[0]
+    exact = look_up(*frequent.value, probes[0].view(np.int64))[which] * is_scored
+    is_rare = is_scored & (exact == 0)
 
-    levels = levels_of(keys)
+    levels = next(found)
     level = levels[which]
     # The mass that discounting frees is spread evenly over the known words and one unknown.
     probability = np.minimum(1, (count_of(level) + types / (types + 1)) / token_count) if token_count else 1.0
     for length in range(2, order + 1):
-        # What implies an absent entry is not probed for, which saves work and removes most false hits.
-        surplus = probed(chain(keys, _SURPLUS), levels > 0)
-        followers = probed(chain(keys, _FOLLOWERS), surplus > 0)[np.roll(which, 1)]
+        # What implies an absent entry overrules the filter, which removes most false hits.
+        surplus = next(found) * (levels > 0)
+        followers = (next(found) * (surplus > 0))[np.roll(which, 1)]
         surplus, has_context = surplus[np.roll(which, 1)], (tokens.places >= length - 1) & (followers > 0)
 
         # Nor can an n-gram be more frequent than its ending or its context.
-        ngrams, ceiling = tokens.ngrams(length), np.minimum(level, surplus) * has_context
-        examples, which = unique_with_examples(ngrams)
-        keys = ngrams[examples]
-        levels = np.minimum(probed(keys, ceiling[examples] > 0), ceiling[examples])
+        ceiling = np.minimum(level, surplus) * has_context
+        examples, which = numbered[length - 1]
+        levels = np.minimum(next(found), ceiling[examples])
         level = levels[which]
         back_off = count_of(followers)
         smoothed = (count_of(level) + back_off * probability) / np.maximum(count_of(surplus) + back_off, 1)
@@ -255,31 +304,43 @@ def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast,
     )
 
 
+def _stage_scores(scored: DataFrame, pass_no: int = 0) -> DataFrame:
+    """Store the `_PARTIAL` columns with a `row` number that no other row of any pass has."""
+    row = F.monotonically_increasing_id() * _MOST_PASSES + pass_no
+    return stage(scored.select("doc_id", *_PARTIAL, row.alias("row")))
+
+
 def _score_by_routing(texts: DataFrame, model: LanguageModel, score) -> DataFrame:
-    """Score against a filter too large to broadcast: each chunk of texts asks each shard once."""
-    order, shards = model.order, model.filter.shards
+    """Score against a filter too large to broadcast: each chunk of texts asks each shard once.
+
+    A chunk is stored as one row, so that asking and scoring derive the same keys and answers need not repeat them.
+    """
+    order, shards, id_type = model.order, model.filter.shards, dict(texts.dtypes)["doc_id"]
+    passes = _passes(estimated_words(texts), _MOST_PASSES)
 
-    def number(batches):
+    def pack(batches):
         for chunk in in_chunks(batches, WIDE_CHUNK_BYTES):
-            yield chunk.set_column(2, "chunk", pa.repeat(chunk["chunk"][0], len(chunk)))
+            yield pa.record_batch([to_lists(column, [0, len(chunk)]) for column in chunk.columns], ["ids", "texts"])
 
     def ask(batches):
         for batch in batches:
-            for start, end in pairwise(run_bounds(batch["chunk"].to_numpy()).tolist()):
-                tokens = _Tokens(batch["text"][start:end])
-                ngrams = [tokens.ngrams(length) for length in range(1, order + 1)]
-                ngrams = [keys[unique_with_examples(keys)[0]] for keys in ngrams]
-                contexts = [chain(keys, kind) for keys in ngrams[:-1] for kind in (_SURPLUS, _FOLLOWERS)]
-                yield requests_for(batch["chunk"][start].as_py(), np.concatenate(ngrams + contexts), shards)
+            for asker, chunk in zip(batch["chunk"].to_pylist(), batch["texts"]):
+                tokens = _Tokens(chunk.values)
+                ngrams = (np.sort(tokens.ngrams(length)) for length in range(1, order + 1))
+                probes = _probes([keys[run_bounds(keys)[:-1]] for keys in ngrams])
+                yield requests_for(asker, np.concatenate(probes), shards)
 
     def finish(chunk, answers):
-        keys, levels = from_lists(answers["keys"])[0].view(np.uint64), from_lists(answers["levels"])[0]
-        by_key = np.argsort(keys)
-        columns = score(chunk["text"].combine_chunks(), partial(look_up, keys[by_key], levels[by_key]))
-        return pa.table([chunk["doc_id"], *columns], ["doc_id", *_PARTIAL])
-
-    numbered = texts.withColumn("chunk", F.monotonically_increasing_id())
-    chunked = stage(numbered.mapInArrow(number, numbered.schema))
-    answers = stage(model.filter.answer(chunked.mapInArrow(ask, REQUEST)))
-    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {_PARTIAL_SCHEMA}"
-    return chunked.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+        columns = score(chunk["texts"][0].values, partial(answered_levels, answers, shards))
+        return pa.table([chunk["ids"][0].values, *columns], ["doc_id", *_PARTIAL])
+
+    def scores_of(share: DataFrame) -> DataFrame:
+        answers = model.filter.answer(share.select("chunk", "texts").mapInArrow(ask, REQUEST))
+        paired = share.groupBy("chunk").cogroup(answers.groupBy("asker"))
+        return paired.applyInArrow(finish, f"doc_id {id_type}, {_PARTIAL_SCHEMA}")
+
+    packed = in_small_batches(texts).mapInArrow(pack, f"ids array<{id_type}>, texts array<string>")
+    numbered = packed.withColumn("chunk", F.monotonically_increasing_id())
+    with workspace(texts.sparkSession) as stage_briefly:
+        dealt = stage_briefly(numbered.withColumn("pass", F.pmod(F.hash("chunk"), F.lit(passes))), "pass")
+        return union_all([_stage_scores(scores_of(dealt.where(F.col("pass") == no)), no) for no in range(passes)])

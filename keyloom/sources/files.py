@@ -76,6 +76,12 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name} was created by another writer")
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application created."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application created removed when the application ends."""
     file_system, location = _locate(spark, own_folder)

@@ -2,17 +2,20 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from keyloom.llm import queries
+from keyloom.llm import language_model, queries
 from keyloom.llm.arrays import mix
-from keyloom.llm.bloom import LogFrequencyFilter, count_of, read_levels
+from keyloom.llm.bloom import LogFrequencyFilter, answered_levels, count_of, read_levels, requests_for
 from keyloom.llm.language_model import fit_language_model, score_documents
 from keyloom.sources.scratch import small_table
 from tests.llm.support import ODD_TEXTS, corpus, overflowing_buckets, prose, with_clashes, words_of
-from tests.support import bag
+from tests.support import bag, settings
 
 END = " end "
 
@@ -83,6 +86,49 @@ def test_joins_give_the_same_scores_as_broadcasts(spark, training, model):
     assert bag(routed) == bag(score_documents(docs, model))
 
 
+def test_an_answer_takes_one_byte_per_key(spark, model):
+    known = model.vocabulary.toArrow()["key"].to_numpy().view(np.uint64)
+    keys, shards = np.concatenate([known, mix(known)]), model.filter.shards
+    answers = model.filter.answer(spark.createDataFrame(pa.table(requests_for(7, keys, shards)))).toArrow()
+    assert answers.column_names == ["asker", "shard", "levels"]
+    assert sum(map(len, answers["levels"].to_pylist())) == len(keys)
+    assert answered_levels(answers, shards, keys).tolist() == read_levels(model.filter.to_array(), keys).tolist()
+
+
+@pytest.mark.parametrize("limit", ["64k", -1])
+def test_a_filter_over_the_sessions_broadcast_limit_is_not_collected(spark, training, model, limit):
+    docs = corpus(spark, training)
+    with patch.object(LogFrequencyFilter, "to_array", side_effect=model.filter.to_array) as collect:
+        broadcast = bag(score_documents(docs, model))
+        assert collect.call_count == 1
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert bag(score_documents(docs, model)) == broadcast
+            assert score_documents(corpus(spark, []), model).isEmpty()
+        assert collect.call_count == 1
+
+
+def test_a_large_corpus_is_shuffled_a_share_at_a_time_with_the_same_scores(spark, training, model, monkeypatch):
+    docs = corpus(spark, training, (0, training[0]), (None, "no id")).repartition(9)
+    at_once = bag(score_documents(docs, model))
+    monkeypatch.setattr(language_model, "_WORDS_PER_PASS", 5000)
+    refitted = fit_language_model(corpus(spark, training), bits_per_entry=4000)
+    assert np.array_equal(refitted.filter.to_array(), model.filter.to_array())
+    with patch.object(LogFrequencyFilter, "answer", side_effect=refitted.filter.answer) as answer:
+        assert bag(score_documents(docs, refitted, max_broadcast_bytes=0, max_broadcast_words=5)) == at_once
+    assert answer.call_count > 2
+
+
+def test_neither_ngram_counts_nor_texts_stay_on_disk(spark, training):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    docs = corpus(spark, training)
+    fitted = fit_language_model(docs)
+    scores = score_documents(docs, fitted, max_broadcast_bytes=0)
+    needed = [file for table in (fitted.vocabulary, fitted.filter.table, scores) for file in table.inputFiles()]
+    assert set(shared.iterdir()) - before == {shared / Path(file).parent.name for file in needed}
+    assert scores.count() == len(training)
+
+
 def test_a_model_of_nothing_gives_probability_one(spark):
     empty = fit_language_model(corpus(spark, []))
     assert score_documents(corpus(spark, ["a b"]), empty).collect() == [(0, 3, 0, 0.0, 0.0, 1.0)]
