@@ -9,7 +9,6 @@ from keyloom.config import ProfileOptions
 from keyloom.model import (
     ACCOUNT_HISTORY,
     CELL,
-    CELL_VERSION,
     DAILY_FEEDS,
     DAILY_HARDWARE,
     DAILY_PROFILE,
@@ -21,18 +20,18 @@ from keyloom.model import (
     Feed,
 )
 from keyloom.operators.cells import as_text, in_family, latest, latest_cells, select_cells, trimmed
-from keyloom.operators.frames import greatest_per_group, to_long, union_all
+from keyloom.operators.frames import union_all
+from keyloom.operators.records import Screened
+from keyloom.operators.versions import FED, Offer, merge_versions
 from keyloom.plans.loads.profiles import check_strictly, screened_feeds, set_aside
 from keyloom.sources.inputs import Inputs, Source
 from keyloom.sources.outputs import Outputs, Rewrite
+from keyloom.sources.scratch import materialize_counted
 from keyloom.sources.table import LOAD
 
 # The time given to sightings without one unless the caller names another: 31 May 2018, 00:00 UTC.
 DEFAULT_LOAD_TIME = 1_527_724_800
 
-# The bookkeeping column that tells whether a version came from a feed, and so beats a stored one of its time.
-_FED = "_fed"
-
 
 def profile_store_upsert(
     spark: SparkSession, source: Source | str, out: str | None = None, day: str = DEFAULT_DAY
@@ -92,15 +91,14 @@ def versioned_cell_merge(
     """
     inputs, store = _open(spark, source, out)
     fields = fields or (TRACKED_DEVICE_FIELDS if feed == DAILY_HARDWARE else feed.fields)
-    stored, is_merged = _stored_versions(store), F.col("family") == feed.family
-    incoming = _fed_versions(inputs.sightings(feed, day), feed.family, trimmed(fields), load_time)
-    merged = greatest_per_group(stored.where(is_merged).unionByName(incoming), [*CELL, "ts"], [_FED, "value"])
+    is_merged = F.col("family") == feed.family
+    offer = _timed_offer(inputs.sightings(feed, day), trimmed(fields), load_time)
+    merged = merge_versions(store.rows.where(is_merged), {feed.family: offer})
 
-    family = store.table.stage(merged.select(*stored.columns))
+    family = store.table.stage(merged, notes=["is_current"])
     store.table.publish(store.table.stage(store.rows.where(~is_merged)), family)
-    origin = F.when(F.col(_FED), "feed").otherwise("store").alias("origin")
-    versions = _with_currency(store.table.read_part(family))
-    return versions.select("row_key", "qualifier", "ts", "value", origin, "is_current")
+    origin = F.when(F.col(FED), "feed").otherwise("store").alias("origin")
+    return store.table.read_part(family).select("row_key", "qualifier", "ts", "value", origin, "is_current")
 
 
 def versioned_profile_load(
@@ -124,22 +122,14 @@ def versioned_profile_load(
     families = screened_feeds(inputs, feeds, day, options)
     check_strictly(families, options)
 
-    def offered(family: str) -> DataFrame:
-        screened = families[family]
-        records = screened.rows.withColumn("refusal", screened.refusal)
-        cells = _fed_versions(records, family, screened.values, load_time, keep=["refusal"])
-        return cells.where(F.isnull("refusal") | (F.col("qualifier") == screened.key_qualifier))
-
-    both = union_all([*map(offered, families), _stored_versions(store)], pad=True)
-    merged = both.groupBy(*CELL, "ts", "refusal").agg(
-        F.max(F.struct(_FED, "value")).alias("best"), F.count("*").alias("copies")
-    )
-    refusal = F.col("refusal").withField("copies", F.col("copies")).alias("refusal")
-    versions = merged.select(*CELL, "best.value", "ts", f"best.{_FED}", refusal)
-    part, refusals = store.table.stage_unless(versions, "refusal")
-    set_aside(outputs, f"versioned-{day or 'all'}-{'-'.join(families)}", refusals)
+    offers = {
+        family: _timed_offer(screened.rows.where(~screened.is_faulty), screened.values, load_time)
+        for family, screened in families.items()
+    }
+    part = store.table.stage(merge_versions(store.rows, offers), notes=["is_current"])
+    set_aside(outputs, f"versioned-{day or 'all'}-{'-'.join(families)}", _refusals(families))
     store.table.publish(part)
-    return _with_currency(store.table.read_part(part)).select(*CELL, "ts", "value", "is_current")
+    return store.table.read_part(part).select(*CELL, "ts", "value", "is_current")
 
 
 def profile_full_rebuild(spark: SparkSession, source: Source | str, out: str | None = None) -> DataFrame:
@@ -164,24 +154,20 @@ def _open(spark: SparkSession, source: Source | str, out: str | None) -> tuple[I
     return inputs, Rewrite(inputs, outputs, PROFILES)
 
 
-def _stored_versions(store: Rewrite) -> DataFrame:
-    was_fed = F.col(_FED).eqNullSafe(True) if _FED in store.rows.columns else F.lit(False)
-    return store.rows.select(*CELL_VERSION, was_fed.alias(_FED))
+def _timed_offer(sightings: DataFrame, values: Mapping[str, Column], load_time: int) -> Offer:
+    return Offer(sightings.withColumn("ts", F.when(F.col("ts") == 0, load_time).otherwise(F.col("ts"))), values)
 
 
-def _fed_versions(
-    sightings: DataFrame, family: str, values: Mapping[str, Column], load_time: int, keep: Sequence[str] = ()
-) -> DataFrame:
-    stamped = sightings.withColumn("ts", F.when(F.col("ts") == 0, load_time).otherwise(F.col("ts")))
-    cells = to_long(stamped, ["row_key", "ts", *keep], values, "qualifier", "value")
-    return in_family(cells, family, keep).withColumn(_FED, F.lit(True))
-
+def _refusals(families: Mapping[str, Screened]) -> DataFrame | None:
+    """The `refusal` of each distinct faulty record, with its `copies`; None if there is none.
 
-def _with_currency(versions: DataFrame) -> DataFrame:
-    """Add `is_current`, which marks the newest version of each cell."""
-    newest = versions.groupBy(*CELL).agg(F.max("ts").alias("ts"), F.lit(True).alias("is_current"))
-    # With the time in the join key, both sides have one row per key however busy a cell is.
-    return versions.join(newest, [*CELL, "ts"], "left").withColumn("is_current", F.isnotnull("is_current"))
+    They take a scan of their own, since Spark would sort all versions to part the two within one write.
+    """
+    faulty = [each.rows.where(each.is_faulty).select(each.refusal.alias("refusal")) for each in families.values()]
+    counted = union_all(faulty, pad=True).groupBy("refusal").count()
+    refusal = F.col("refusal").withField("copies", F.col("count")).alias("refusal")
+    refusals, found = materialize_counted(counted.select(refusal))
+    return refusals if found else None
 
 
 def _rebuilt_family(inputs: Inputs, daily: Feed, history: Sequence[Feed]) -> DataFrame:
