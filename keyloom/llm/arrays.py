@@ -3,6 +3,8 @@
 List i of a flat array stands from `bounds[i]` up to `bounds[i + 1]`.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,6 +33,11 @@ def scaled(hashes: np.ndarray, count: int) -> np.ndarray:
     return (((hashes >> 32) * count) >> 32).view(np.int64)
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """`values % divisor`, by way of the division, which NumPy does much faster."""
+    return values - values // divisor * divisor
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, a hash of the `width` hashes that start there; zeros follow the last."""
     windows, covered = np.concatenate([hashes, np.zeros(width - 1, np.uint64)]), 1
@@ -78,9 +85,28 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, run_bounds(keys[order])
 
 
-def unique_with_examples(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def grouped_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`grouped` for evenly spread, unsigned 64-bit numbers.
+
+    Sorting numbers is several times faster than finding their order, so each carries its position in its low bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    in_order = hashes.take(order)
+    # The few hashes that differ only in their low bits may still be out of order.
+    if (in_order[1:] < in_order[:-1]).any():
+        mended = np.argsort(in_order, kind="stable")
+        order, in_order = order.take(mended), in_order.take(mended)
+    return order, run_bounds(in_order)
+
+
+def unique_with_examples(keys: np.ndarray, group: Callable = grouped) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct key, in the keys' order; and for every position, the number of its key."""
-    order, runs = grouped(keys)
+    order, runs = group(keys)
     numbers = np.empty(len(keys), np.int64)
     numbers[order] = owners_of(runs)
     return order[runs[:-1]], numbers

@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import bounds_of, mix, run_bounds, scaled
+from keyloom.llm.arrays import mix, remainders, run_bounds, scaled
+from keyloom.llm.exchange import from_binary, to_binary
 from keyloom.llm.frames import stage
-from keyloom.llm.words import from_bytes, to_bytes
 
 # Keys, bits and levels travel as plain bytes, which Spark copies whole instead of number by number.
 REQUEST = "asker long, shard long, keys binary"
+# Many counts in one row; `entries` is the sum of their levels.
+COUNTS = "keys binary, counts binary, entries long"
 
 _BITS_PER_PROBE = 5
 _MAX_SHARD_WORDS = 1 << 16
@@ -38,7 +40,28 @@ def level_of(count: Column | str) -> Column:
 def count_of(levels: np.ndarray) -> np.ndarray:
     """The count that stands for each level: the geometric middle of its range, and 0 for level 0."""
     ceilings = 2.0 ** np.arange(_MAX_LEVEL + 1)
-    return np.sqrt(ceilings / 2 * (ceilings - 1))[levels]
+    return np.sqrt(ceilings / 2 * (ceilings - 1)).take(levels)
+
+
+def counts_row(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The `COUNTS` row of some keys and their 64-bit counts."""
+    entries = pa.array([_levels(counts).sum()], pa.int64())
+    return pa.record_batch({"keys": to_binary(keys), "counts": to_binary(counts), "entries": entries})
+
+
+def pack_counts(counts: DataFrame) -> DataFrame:
+    """Rows (key, count) as `COUNTS` rows."""
+
+    def pack(batches):
+        for batch in batches:
+            yield counts_row(batch["key"].to_numpy(), batch["count"].to_numpy())
+
+    return counts.select("key", F.col("count").cast("long")).mapInArrow(pack, COUNTS)
+
+
+def total_entries(packed: DataFrame) -> int:
+    """The entries that `COUNTS` rows take in a filter, which is at least one per key."""
+    return packed.agg(F.sum("entries")).first()[0] or 0
 
 
 def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -48,7 +71,9 @@ def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.concatenate([read_levels(bits, piece) for piece in pieces])
     shards, words = bits.shape
     hashes = mix(keys)
-    word = _shard_of(keys, shards) * words + scaled(hashes, words - _MAX_LEVEL)
+    word = scaled(hashes, words - _MAX_LEVEL)
+    if shards > 1:
+        word += _shard_of(keys, shards) * words
     levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
     mask, next_mask = _mask(hashes), None
     for level in range(1, _MAX_LEVEL + 1):
@@ -63,17 +88,14 @@ def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def requests_for(asker: int, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """The `REQUEST` rows that ask for the levels of some keys, one row per shard."""
-    order, sizes = _by_shard(keys, shards)
-    asked = np.flatnonzero(sizes)
-    packed = _to_binary(keys[order], bounds_of(sizes[asked]))
+    asked, packed = _dealt(shards, keys)
     return pa.record_batch({"asker": np.full(len(asked), asker), "shard": asked, "keys": packed})
 
 
 def answered_levels(answers: pa.Table, shards: int, keys: np.ndarray) -> np.ndarray:
     """The level of each key, from the answers to the `requests_for` the same keys in the same order."""
     levels = np.empty(len(keys), np.int8)
-    in_order = answers.sort_by("shard")["levels"].combine_chunks()
-    levels[_by_shard(keys, shards)[0]] = _from_binary(in_order, np.int8)[0]
+    levels[_by_shard(keys, shards)[0]] = from_binary(answers.sort_by("shard")["levels"], np.int8)[0]
     return levels
 
 
@@ -88,16 +110,25 @@ class LogFrequencyFilter:
     @classmethod
     def build(cls, counts: DataFrame, bits_per_entry: float) -> "LogFrequencyFilter":
         """Store rows (key, count) with distinct, hashed keys. At 12 bits per entry, 1% of probes pass falsely."""
-        entries = counts.select("key", level_of("count").alias("level"))
-        total_words = math.ceil((entries.agg(F.sum("level")).first()[0] or 1) * bits_per_entry / 64)
+        return cls.build_packed(pack_counts(counts), bits_per_entry)
+
+    @classmethod
+    def build_packed(cls, packed: DataFrame, bits_per_entry: float) -> "LogFrequencyFilter":
+        """`build` from `COUNTS` rows. Each batch of them sends one row to each shard."""
+        total_words = math.ceil((total_entries(packed) or 1) * bits_per_entry / 64)
         shards = math.ceil(total_words / _MAX_SHARD_WORDS)
         words = math.ceil(total_words / shards) + _MAX_LEVEL
 
+        def deal(batches):
+            for batch in batches:
+                keys, counts = from_binary(batch["keys"], np.uint64)[0], from_binary(batch["counts"], np.int64)[0]
+                yield pa.record_batch(_dealt(shards, keys, _levels(counts)), ["shard", "keys", "levels"])
+
         def fill(rows):
-            bits = _shard_bits(rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy(), words)
-            return pa.table({"shard": rows["shard"][:1], "bits": _to_binary(bits, np.array([0, words]))})
+            bits = _shard_bits(from_binary(rows["keys"], np.uint64)[0], from_binary(rows["levels"], np.int8)[0], words)
+            return pa.table({"shard": rows["shard"][:1], "bits": to_binary(bits)})
 
-        by_shard = entries.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
+        by_shard = packed.mapInArrow(deal, "shard long, keys binary, levels binary").groupBy("shard")
         return cls(stage(by_shard.applyInArrow(fill, "shard long, bits binary")), shards, words)
 
     @property
@@ -110,7 +141,7 @@ class LogFrequencyFilter:
         for first in range(0, self.shards, _SHARDS_PER_FETCH):
             fetched = self.table.where(F.col("shard").between(first, first + _SHARDS_PER_FETCH - 1))
             for batch in fetched.toArrow().to_batches():
-                words, _ = _from_binary(batch["bits"], np.uint64)
+                words, _ = from_binary(batch["bits"], np.uint64)
                 bits[batch["shard"].to_numpy()] = words.reshape(-1, self.shard_words)
         return bits
 
@@ -123,11 +154,11 @@ class LogFrequencyFilter:
                 shard = batch["shard"].to_numpy()
                 for start, end in pairwise(run_bounds(shard).tolist()):
                     if not batch["asker"][start].is_valid:
-                        held = {shard[start]: _from_binary(batch["keys"][start : start + 1], np.uint64)[0]}
+                        held = {shard[start]: from_binary(batch["keys"][start : start + 1], np.uint64)[0]}
                         start += batch["asker"][start:end].null_count
                     asked, bits = batch[start:end], held.get(shard[end - 1], empty).reshape(1, -1)
-                    keys, bounds = _from_binary(asked["keys"], np.uint64)
-                    levels = _to_binary(read_levels(bits, keys), bounds)
+                    keys, bounds = from_binary(asked["keys"], np.uint64)
+                    levels = to_binary(read_levels(bits, keys), bounds)
                     yield pa.record_batch({"asker": asked["asker"], "shard": asked["shard"], "levels": levels})
 
         # Where shards are fewer than partitions, each is copied and the copies share out its askers.
@@ -140,23 +171,28 @@ class LogFrequencyFilter:
         return in_order.mapInArrow(probe, "asker long, shard long, levels binary")
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return keys.view(np.int64) % shards
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return (np.searchsorted(1 << np.arange(1, _MAX_LEVEL), counts, "right") + 1).astype(np.int8)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that sorts keys by shard, and the number of keys in each shard."""
-    shard = _shard_of(keys, shards)
-    return np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"), np.bincount(shard)
-
-
-def _to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    return from_bytes(values.view(np.uint8), bounds * values.itemsize, pa.binary())
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return remainders(keys.view(np.int64), shards)
 
 
-def _from_binary(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = to_bytes(column.cast(pa.binary()))
-    return data.view(kind), bounds // np.dtype(kind).itemsize
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts keys by shard, and the shard of each key."""
+    shard = np.empty(len(keys), np.min_scalar_type(shards))
+    for start in range(0, len(keys), _KEYS_IN_CACHE):
+        shard[start : start + _KEYS_IN_CACHE] = _shard_of(keys[start : start + _KEYS_IN_CACHE], shards)
+    return np.argsort(shard, kind="stable"), shard
+
+
+def _dealt(shards: int, keys: np.ndarray, *fields: np.ndarray) -> list:
+    """Columns with a row for each shard that has some of the keys: its number, those keys, and their `fields`."""
+    order, shard = _by_shard(keys, shards)
+    shard = shard.take(order)
+    runs = run_bounds(shard)
+    return [shard[runs[:-1]].astype(np.int64), *(to_binary(field.take(order), runs) for field in (keys, *fields))]
 
 
 def _shard_bits(keys: np.ndarray, levels: np.ndarray, words: int) -> np.ndarray:

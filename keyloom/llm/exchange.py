@@ -1,7 +1,8 @@
 """A shuffle for small records, of which a corpus has about one per word.
 
 As Spark rows, such records would cost far more than the work done on them. Here the records that a chunk of
-text has for one bucket of hashes travel as a single row of arrays.
+text has for one bucket of hashes travel as a single row, each field as plain bytes, which Spark copies whole
+instead of number by number.
 """
 
 import math
@@ -12,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import from_lists, run_bounds, scaled, to_lists
+from keyloom.llm.arrays import run_bounds, scaled
 from keyloom.llm.frames import WIDE_CHUNK_BYTES, in_chunks, in_small_batches
+from keyloom.llm.words import from_bytes, to_bytes
 
 # Sorted, distinct hashes, and for each field an array with a value per hash.
 Records = tuple[np.ndarray, Sequence[np.ndarray]]
@@ -21,6 +23,20 @@ Records = tuple[np.ndarray, Sequence[np.ndarray]]
 _RECORDS_PER_BUCKET = 1 << 20
 _MOST_RECORDS_HELD = 2 * _RECORDS_PER_BUCKET
 _BUCKETS_PER_PARTITION = 4
+_KINDS = {"long": np.int64, "int": np.int32, "boolean": np.bool_}
+
+
+def to_binary(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
+    """An Arrow column with the bytes of each list of numbers; without `bounds`, all are one list."""
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
+    return from_bytes(np.ascontiguousarray(values).view(np.uint8), bounds * values.itemsize, pa.binary())
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and bounds of a column made by `to_binary`."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    data, bounds = to_bytes(column.cast(pa.binary()))
+    return data.view(kind), bounds // np.dtype(kind).itemsize
 
 
 def reduce_by_hash(
@@ -38,23 +54,26 @@ def reduce_by_hash(
     `report` gets the `fields` of one bucket, about a million records, and returns rows of `schema`. A hot hash
     sends one record per chunk. So that even those need not fit in memory, a task whose bucket overflows
     calls `merge` on what it holds; with `reports_early`, it calls `report` on that first.
+
+    A table without `text` is taken to hold packed records already, and each of its batches is a chunk.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(_BUCKETS_PER_PARTITION * partitions, math.ceil(expected_records / _RECORDS_PER_BUCKET))
-    names = list(fields)
+    kinds, has_text = {name: _KINDS[kind] for name, kind in fields.items()}, "text" in docs.columns
 
     def pack(batches):
-        for chunk in in_chunks(batches, WIDE_CHUNK_BYTES):
+        for chunk in in_chunks(batches, WIDE_CHUNK_BYTES) if has_text else batches:
             hashes, columns = emit(chunk)
             bucket = scaled(hashes, buckets)
             runs = run_bounds(bucket)
-            arrays = [to_lists(column, runs) for column in columns]
-            yield pa.record_batch([bucket[runs[:-1]], *arrays], ["bucket", *names])
+            typed = (column.astype(kind, copy=False) for column, kind in zip(columns, kinds.values(), strict=True))
+            arrays = [to_binary(column, runs) for column in typed]
+            yield pa.record_batch([bucket[runs[:-1]], *arrays], ["bucket", *kinds])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, arrived = [], 0
         for batch in batches:
-            held.append([from_lists(batch[name])[0] for name in names])
+            held.append([from_binary(batch[name], kind)[0] for name, kind in kinds.items()])
             arrived += len(held[-1][0])
             if arrived > _MOST_RECORDS_HELD:
                 columns = [np.concatenate(parts) for parts in zip(*held)]
@@ -63,7 +82,7 @@ def reduce_by_hash(
                 held, arrived = [merge(*columns)[1]], 0
         yield report(*(np.concatenate(parts) for parts in zip(*held)))
 
-    layout = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in fields.items())])
+    layout = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
     return in_small_batches(docs).mapInArrow(pack, layout).groupBy("bucket").applyInArrow(unpack, schema)
 
 

@@ -11,7 +11,7 @@ a training text gains little from having been seen. All three statistics are rea
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -27,24 +27,29 @@ from keyloom.functions.numbers import or_zero
 from keyloom.llm.arrays import (
     bounds_of,
     chain,
-    grouped,
+    grouped_hashes,
     look_up,
     ranges,
+    remainders,
     run_bounds,
     sums,
     to_lists,
     unique_with_examples,
 )
 from keyloom.llm.bloom import (
+    COUNTS,
     REQUEST,
     LogFrequencyFilter,
     answered_levels,
     count_of,
+    counts_row,
     level_of,
+    pack_counts,
     read_levels,
     requests_for,
+    total_entries,
 )
-from keyloom.llm.exchange import estimated_words, reduce_by_hash
+from keyloom.llm.exchange import Records, estimated_words, from_binary, reduce_by_hash, to_binary
 from keyloom.llm.frames import (
     WIDE_CHUNK_BYTES,
     broadcast_limit,
@@ -75,7 +80,7 @@ _PARTIAL_SCHEMA = ", ".join(map(" ".join, _PARTIAL.items()))
 _WORDS_PER_PASS = 1 << 23
 _MOST_PASSES = 12
 
-# Words are hashed faster in pieces of text whose arrays fit the processor's cache.
+# Words and n-grams are hashed faster in pieces of text whose arrays fit the processor's cache.
 _PIECE_BYTES = 1 << 17
 
 
@@ -100,16 +105,19 @@ def fit_language_model(docs: DataFrame, order: int = 3, bits_per_entry: float =
         raise ValueError("the order of a language model is at least 1")
     texts = docs.select(whole_text())
     vocabulary, tokens = stage_counted(_token_counts(texts), F.col("count"))
-    repeated = vocabulary.where("count > 1")
-    statistics = [_discounted(repeated)]
+    discounted = vocabulary.where("count > 1").select("key", (F.col("count") - 1).alias("count"))
     with workspace(docs.sparkSession) as stage_briefly:
+        contexts = stage_briefly(pack_counts(discounted))
+        statistics = [contexts]
         for length in range(2, order + 1):
             # The longer the n-grams, the fewer of them merge within a chunk.
             passes = _passes(tokens, most=length - 1)
             shares = [stage_briefly(_repeated_ngrams(texts, length, tokens, no, passes)) for no in range(passes)]
-            contexts, repeated = repeated, union_all(shares)
-            statistics += [_discounted(repeated), stage_briefly(_context_statistics(contexts, repeated))]
-        stored = LogFrequencyFilter.build(union_all(statistics), bits_per_entry)
+            repeated = union_all(shares)
+            statistics.append(stage_briefly(_context_statistics(contexts, repeated)))
+            contexts = repeated.drop("contexts")
+            statistics.append(contexts)
+        stored = LogFrequencyFilter.build_packed(union_all(statistics), bits_per_entry)
     return LanguageModel(order, stored, vocabulary, tokens, vocabulary.count())
 
 
@@ -162,87 +170,107 @@ def score_documents(
 
 
 class _Tokens:
-    """A chunk of texts, each between two boundary tokens. The first of those is only a context."""
+    """A few texts, each between two boundary tokens. The first of those is only a context."""
 
     def __init__(self, texts: pa.Array):
-        pieces = [split_words(pc.ascii_lower(texts[piece])) for piece in chunks(texts, _PIECE_BYTES)]
-        counts = np.concatenate([words.counts() for words in pieces])
-        self.bounds = bounds_of(counts + 2)
-        self.places = ranges(np.zeros(len(texts), np.int64), counts + 2)
-        self.hashes = np.full(self.bounds[-1], _BOUNDARY, np.uint64)
+        words = split_words(pc.ascii_lower(texts))
+        self.lengths = words.counts() + 2
+        self.places = ranges(np.zeros(len(texts), np.int64), self.lengths)
+        self.hashes = np.full(len(self.places), _BOUNDARY, np.uint64)
         is_word = self.places > 0
-        is_word[self.bounds[1:] - 1] = False
-        self.hashes[is_word] = np.concatenate([words.hashes() for words in pieces])
+        is_word[np.cumsum(self.lengths) - 1] = False
+        self.hashes[is_word] = words.hashes()
 
-    def ngrams(self, length: int) -> np.ndarray:
-        """The key of the n-gram that ends at each token; 0 where the text has too few before it."""
-        keys = self.hashes
-        for _ in range(length - 1):
-            keys = chain(np.roll(keys, 1), self.hashes.astype(np.uint32))
-        return keys * (self.places >= length - 1)
+    def ngrams(self, order: int) -> list[np.ndarray]:
+        """For each length up to `order`, the key of the n-gram that ends at each token; 0 if too few precede it."""
+        keys, lasts = [self.hashes], self.hashes & 0xFFFFFFFF
+        for length in range(2, order + 1):
+            keys.append(chain(np.roll(keys[-1], 1), lasts))
+            keys[-1][self.places < length - 1] = 0
+        return keys
+
+
+def _from_tokens(texts: pa.Array, compute: Callable[[_Tokens], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The arrays that `compute` makes of the tokens of a chunk of texts, taken a piece at a time."""
+    pieces = [compute(_Tokens(texts[piece])) for piece in chunks(texts, _PIECE_BYTES)]
+    return [np.concatenate(parts) for parts in zip(*pieces)]
 
 
 def _passes(words: float, most: int) -> int:
     return max(1, min(most, math.ceil(words / _WORDS_PER_PASS)))
 
 
+def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> Records:
+    """Each distinct key, with the sum of each of its amounts."""
+    order, runs = grouped_hashes(keys.view(np.uint64))
+    keys = keys.take(order.take(runs[:-1]))
+    return keys, (keys, *(np.diff(bounds_of(amount.take(order)).take(runs)) for amount in amounts))
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def emit(chunk):
-        tokens = _Tokens(chunk["text"])
-        keys, counts = np.unique(tokens.hashes[tokens.places > 0], return_counts=True)
+        (hashes,) = _from_tokens(chunk["text"], lambda tokens: [tokens.hashes[tokens.places > 0]])
+        keys, counts = np.unique(hashes, return_counts=True)
         return keys, (keys, counts)
 
-    def merge(keys, counts):
-        order, runs = grouped(keys)
-        keys = keys[order[runs[:-1]]]
-        return keys, (keys, sums(counts[order], runs))
-
     def report(*records):
-        return pa.record_batch(list(merge(*records)[1]), ["key", "count"])
+        return pa.record_batch(list(_add_up(*records)[1]), ["key", "count"])
 
     fields = {"keys": "long", "counts": "long"}
-    return reduce_by_hash(texts, fields, emit, merge, report, "key long, count long", estimated_words(texts))
+    return reduce_by_hash(texts, fields, emit, _add_up, report, "key long, count long", estimated_words(texts))
 
 
 def _repeated_ngrams(texts: DataFrame, length: int, token_count: int, share: int, shares: int) -> DataFrame:
-    """(key, context, count) for one share, by key, of the n-grams of one length that occur more than once."""
+    """Discounted `COUNTS`, and `contexts`, for one share, by key, of the repeated n-grams of one length."""
+
+    def in_share(tokens):
+        *_, contexts, keys = tokens.ngrams(length)
+        ends = np.flatnonzero((tokens.places >= length - 1) & (remainders(keys, shares) == share))
+        return keys.take(ends), contexts.take(ends - 1), tokens.hashes.take(ends).astype(np.int32)
 
     def emit(chunk):
-        tokens = _Tokens(chunk["text"])
-        contexts, lasts = np.roll(tokens.ngrams(length - 1), 1), tokens.hashes.astype(np.uint32)
-        ends = np.flatnonzero((tokens.places >= length - 1) & (chain(contexts, lasts) % shares == share))
-        keys, (contexts, lasts, counts) = merge(contexts[ends], lasts[ends], np.ones(len(ends)))
-        return keys, (contexts, lasts, counts.astype(np.int32))
+        keys, contexts, lasts = _from_tokens(chunk["text"], in_share)
+        order, runs = grouped_hashes(keys)
+        first = order.take(runs[:-1])
+        return keys.take(first), (contexts.view(np.int64).take(first), lasts.take(first), np.diff(runs))
 
     def merge(contexts, lasts, counts):
         keys = chain(contexts.view(np.uint64), lasts.view(np.uint32))
-        order, runs = grouped(keys)
-        first = order[runs[:-1]]
-        return keys[first], (contexts[first], lasts[first], sums(counts[order].astype(np.int64), runs))
+        order, runs = grouped_hashes(keys)
+        first, totals = order.take(runs[:-1]), np.diff(bounds_of(counts.take(order)).take(runs))
+        return keys.take(first), (contexts.take(first), lasts.take(first), totals)
 
     def report(*records):
         keys, (contexts, _, counts) = merge(*records)
-        return pa.record_batch({"key": keys.view(np.int64), "context": contexts, "count": counts}).filter(counts > 1)
+        kept = np.flatnonzero(counts > 1)
+        return counts_row(keys[kept], counts[kept] - 1).append_column("contexts", to_binary(contexts[kept]))
 
     fields, records = {"contexts": "long", "lasts": "int", "counts": "int"}, token_count / shares
-    return reduce_by_hash(texts, fields, emit, merge, report, "key long, context long, count long", records)
+    return reduce_by_hash(texts, fields, emit, merge, report, f"{COUNTS}, contexts binary", records)
 
 
-def _discounted(repeated: DataFrame) -> DataFrame:
-    return repeated.select("key", (F.col("count") - 1).alias("count"))
+def _context_statistics(contexts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`COUNTS` with two keys per context that has a surplus. Its count less that surplus is its number of followers.
 
+    Both tables hold discounted counts: of the contexts themselves, and of the n-grams that extend them.
+    """
 
-def _context_statistics(contexts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Two rows (key, count) per context with a surplus. Its count less that surplus is its number of followers."""
+    def emit(batch):
+        (keys, bounds), (counts, _) = from_binary(batch["keys"], np.uint64), from_binary(batch["counts"], np.int64)
+        extends = np.repeat(batch["extends"].to_numpy(zero_copy_only=False), np.diff(bounds))
+        return _add_up(keys, counts * ~extends, counts * extends)
 
-    def keyed(batches):
-        for batch in batches:
-            keys, surplus = batch["key"].to_numpy().view(np.uint64), batch["surplus"].to_numpy()
-            for statistic, counts in ((_SURPLUS, surplus), (_FOLLOWERS, batch["count"].to_numpy() - surplus)):
-                yield pa.record_batch({"key": chain(keys, statistic).view(np.int64), "count": counts})
+    def report(*records):
+        _, (keys, discounted, surplus) = _add_up(*records)
+        kept = np.flatnonzero((discounted > 0) & (surplus > 0))
+        keys, counts, surplus = keys[kept].view(np.uint64), discounted[kept] + 1, surplus[kept]
+        statistics = np.concatenate([chain(keys, _SURPLUS), chain(keys, _FOLLOWERS)])
+        return counts_row(statistics, np.concatenate([surplus, counts - surplus]))
 
-    surpluses = repeated.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("count") - 1).alias("surplus"))
-    return surpluses.join(contexts.select("key", "count"), "key").mapInArrow(keyed, "key long, count long")
+    extensions = repeated.select(F.col("contexts").alias("keys"), "counts", "entries", F.lit(True).alias("extends"))
+    both = contexts.withColumn("extends", F.lit(False)).unionByName(extensions)
+    fields = {"keys": "long", "discounted": "long", "surplus": "long"}
+    return reduce_by_hash(both, fields, emit, _add_up, report, COUNTS, total_entries(both))
 
 
 def _least_frequent_level(vocabulary: DataFrame, max_words: int) -> int:
@@ -265,10 +293,9 @@ def _probes(distinct: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast, texts: pa.Array, levels_of) -> tuple:
     """The `_PARTIAL` columns: the model's score, the baseline's share from frequent words, and the other words."""
-    tokens = _Tokens(texts)
-    is_scored = tokens.places > 0
-    ngrams = [tokens.ngrams(length) for length in range(1, order + 1)]
-    numbered = [unique_with_examples(keys) for keys in ngrams]
+    lengths, places, *ngrams = _from_tokens(texts, lambda few: [few.lengths, few.places, *few.ngrams(order)])
+    bounds, is_scored = bounds_of(lengths), places > 0
+    numbered = [unique_with_examples(keys, grouped_hashes) for keys in ngrams]
     probes = _probes([keys[examples] for keys, (examples, _) in zip(ngrams, numbered)])
     found = iter(np.split(levels_of(np.concatenate(probes)), np.cumsum([len(keys) for keys in probes])))
 
@@ -283,8 +310,8 @@ def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast,
     for length in range(2, order + 1):
         # What implies an absent entry overrules the filter, which removes most false hits.
         surplus = next(found) * (levels > 0)
-        followers = (next(found) * (surplus > 0))[np.roll(which, 1)]
-        surplus, has_context = surplus[np.roll(which, 1)], (tokens.places >= length - 1) & (followers > 0)
+        followers = np.roll((next(found) * (surplus > 0)).take(which), 1)
+        surplus, has_context = np.roll(surplus.take(which), 1), (places >= length - 1) & (followers > 0)
 
         # Nor can an n-gram be more frequent than its ending or its context.
         ceiling = np.minimum(level, surplus) * has_context
@@ -296,11 +323,11 @@ def _score_chunk(order: int, token_count: int, types: int, frequent: Broadcast,
         probability = np.where(has_context, smoothed, probability)
 
     return (
-        np.diff(tokens.bounds) - 1,
-        sums(np.log10(probability) * is_scored, tokens.bounds),
-        sums(exact > 0, tokens.bounds),
-        sums(np.log10(1 + exact / BASELINE_PSEUDOCOUNT), tokens.bounds),
-        to_lists(tokens.hashes[is_rare], bounds_of(sums(is_rare, tokens.bounds))),
+        lengths - 1,
+        sums(np.log10(probability) * is_scored, bounds),
+        sums(exact > 0, bounds),
+        sums(np.log10(1 + exact / BASELINE_PSEUDOCOUNT), bounds),
+        to_lists(ngrams[0][is_rare], bounds_of(sums(is_rare, bounds))),
     )
 
 
@@ -325,8 +352,7 @@ def _score_by_routing(texts: DataFrame, model: LanguageModel, score) -> DataFram
     def ask(batches):
         for batch in batches:
             for asker, chunk in zip(batch["chunk"].to_pylist(), batch["texts"]):
-                tokens = _Tokens(chunk.values)
-                ngrams = (np.sort(tokens.ngrams(length)) for length in range(1, order + 1))
+                ngrams = map(np.sort, _from_tokens(chunk.values, lambda tokens: tokens.ngrams(order)))
                 probes = _probes([keys[run_bounds(keys)[:-1]] for keys in ngrams])
                 yield requests_for(asker, np.concatenate(probes), shards)
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 
 from keyloom.llm import language_model, queries
-from keyloom.llm.arrays import mix
-from keyloom.llm.bloom import LogFrequencyFilter, answered_levels, count_of, read_levels, requests_for
+from keyloom.llm.arrays import grouped_hashes, mix
+from keyloom.llm.bloom import LogFrequencyFilter, answered_levels, count_of, counts_row, read_levels, requests_for
 from keyloom.llm.language_model import fit_language_model, score_documents
 from keyloom.sources.scratch import small_table
 from tests.llm.support import ODD_TEXTS, corpus, overflowing_buckets, prose, with_clashes, words_of
@@ -118,6 +118,34 @@ def test_a_large_corpus_is_shuffled_a_share_at_a_time_with_the_same_scores(spark
     assert answer.call_count > 2
 
 
+def test_fitting_shuffles_far_fewer_rows_than_there_are_ngrams(spark):
+    docs, grouped_rows = corpus(spark, [" ".join(f"w{no}" for no in range(10_000))] * 2), []
+    group_by = type(docs).groupBy
+
+    def counting(rows, *keys):
+        grouped_rows.append(rows.count())
+        return group_by(rows, *keys)
+
+    with patch.object(type(docs), "groupBy", counting):
+        assert fit_language_model(docs).types == 10_001
+    assert 0 < max(grouped_rows) < 1000
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 1000, 1024])
+def test_hashes_that_differ_only_in_their_low_bits_are_grouped_apart(size):
+    high, low = np.random.default_rng(1).integers(0, 20, (2, size), np.uint64)
+    hashes = mix(high) ^ low
+    order, runs = grouped_hashes(hashes)
+    assert sorted(order) == list(range(size))
+    assert hashes[order].tolist() == sorted(hashes.tolist())
+    assert np.diff(runs).tolist() == np.unique(hashes, return_counts=True)[1].tolist()
+
+
+def test_a_count_takes_one_entry_per_binary_digit():
+    for count in (1, 2, 3, 4, 2**31, 2**62 - 1, 2**62, 2**63 - 1):
+        assert counts_row(np.array([7]), np.array([count]))["entries"].to_pylist() == [count.bit_length()]
+
+
 def test_neither_ngram_counts_nor_texts_stay_on_disk(spark, training):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
